@@ -59,6 +59,10 @@ class Analyzer:
         by_language = {lang: sorted(row.word for row in rows if row.lang == lang) for lang in _STOP_STAGES.values()}
         return cls(stages, by_language)
 
+    def stop_words_of(self, stage: str) -> Sequence[str]:
+        """The words that a stage drops; none unless it is a stop stage."""
+        return self.stop_words.get(_STOP_STAGES.get(stage), ())
+
     def is_stop_word(self, word: Column, lang: str) -> Column:
         """Whether a word is on the stop list of one language."""
         return word.isin(list(self.stop_words.get(lang, ())))

@@ -1,0 +1,72 @@
+"""Approximate nearest neighbours among sparse vectors: similar documents, and terms that are used alike."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelindex.functions.relevance import inverse_frequency
+from reelindex.operators.frames import use_all_cores
+from reelindex.operators.ranking import top_per_group
+from reelindex.storage.scratch import materialize
+
+
+def document_vectors(postings: DataFrame) -> DataFrame:
+    """TF-IDF vectors ``(id, feature, weight)`` from an index's postings, with all of its fields pooled."""
+    counts = materialize(postings.groupBy("id", "term").agg(F.sum("tf").alias("tf")))
+    frequencies = materialize(counts.groupBy("term").agg(F.count("*").alias("df")))
+    documents = counts.agg(F.count_distinct("id")).scalar()
+    weight = (1 + F.log("tf")) * inverse_frequency(F.col("df"), documents)
+    return counts.join(frequencies, "term").select("id", F.col("term").alias("feature"), weight.alias("weight"))
+
+
+def context_vectors(texts: DataFrame, window: int = 5, min_count: int = 2) -> DataFrame:
+    """For each term of the lists ``terms``, a vector ``(id, feature, weight)`` of the terms that stand near it.
+
+    The weight is the positive pointwise mutual information of the pair (Levy, Goldberg and Dagan
+    2015). Pairs seen fewer than ``min_count`` times are taken for chance.
+    """
+    following = f"slice(terms, at + 2, {window})"
+    neighbours = f"flatten(transform(terms, (term, at) -> transform({following}, near -> struct(term, near))))"
+    pairs = texts.selectExpr(f"inline({neighbours})").selectExpr("stack(2, term, near, near, term) AS (id, feature)")
+    pairs = materialize(pairs.groupBy("id", "feature").agg(F.count("*").alias("together")))
+    totals = materialize(pairs.groupBy("id").agg(F.sum("together").alias("total")))
+    everything = totals.agg(F.sum("total")).scalar()
+    information = F.log(F.col("together") / F.col("total") * everything / F.col("feature_total"))
+    return (
+        pairs.where(F.col("together") >= min_count)
+        .join(totals, "id")
+        .join(totals.toDF("feature", "feature_total"), "feature")
+        .select("id", "feature", information.alias("weight"))
+        .where(F.col("weight") > 0)
+    )
+
+
+def nearest_neighbours(vectors: DataFrame, size: int = 10, probes: int = 25, champions: int = 50) -> DataFrame:
+    """For every vector, about the ``size`` others with the highest cosine ``similarity``, as ``other`` and ``rank``.
+
+    Candidates are found through champion lists (Manning, Raghavan and Schütze 2008, chapter 7): an
+    item's ``probes`` heaviest features each propose the ``champions`` items in which that feature
+    weighs most. The work per item is thus constant, however common a feature is. Only the choice of
+    candidates is approximate; the similarity is then computed from the whole vectors.
+    """
+    vectors = materialize(vectors)
+    norms = materialize(vectors.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")))
+    units = materialize(vectors.join(norms, "id").selectExpr("id", "feature", "weight / norm AS weight"))
+    others = units.toDF("other", "feature", "other_weight")
+
+    proposed = materialize(top_per_group(others, ["feature"], [F.round("other_weight", 9).desc(), "other"], champions))
+    # A feature that only one item has can't lead to another.
+    shared = units.join(proposed.where("rank = 2"), "feature", "left_semi")
+    probing = materialize(top_per_group(shared, ["id"], [F.round("weight", 9).desc(), "feature"], probes).drop("rank"))
+    partial = use_all_cores(probing, "id").join(proposed.drop("rank"), "feature").where("id != other")
+    shortlist = materialize(_best_by_dot_product(partial, 3 * size).select("id", "other"))
+
+    whole = use_all_cores(shortlist, "id").join(units, "id").join(others, ["other", "feature"])
+    return _best_by_dot_product(whole, size)
+
+
+def _best_by_dot_product(products: DataFrame, size: int) -> DataFrame:
+    similarity = F.round(F.sum(F.col("weight") * F.col("other_weight")), 9)
+    pairs = products.groupBy("id", "other").agg(similarity.alias("similarity"))
+    return top_per_group(pairs, ["id"], [F.desc("similarity"), "other"], size)
