@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.functions.literals import is_one_of
 from reelindex.functions.stemming import stem_english, stem_russian, strip_possessive
 
 # Runs of letters, marks, numbers and underscores. As in Unicode word segmentation (UAX #29), a run
@@ -16,6 +18,10 @@ TOKEN_PATTERN = r"(?:\p{L}++(?:['’.:](?=\p{L}))?|\p{N}++(?:[.,;'](?=\p{N}))?|[
 
 ENGLISH_AND_RUSSIAN = ("lowercase", "english_stop", "english_stem", "possessive", "russian_stop", "russian_stem")
 
+# The English stop words that search engines use by default. Spark's own list is over five times as long.
+ENGLISH_STOP_WORDS = """a an and are as at be but by for if in into is it no not of on or such that the their then there
+    these they this to was will with""".split()
+
 # Stop words become constants of the query plan, so their number has to stay modest.
 MAX_STOP_WORDS = 20_000
 
@@ -49,6 +55,11 @@ class Analyzer:
         if unknown:
             raise ValueError(f"unknown analyzer stages: {unknown}")
 
+    @classmethod
+    def standard(cls) -> Analyzer:
+        """The whole chain with the usual English stop words and the Russian ones that come with Spark."""
+        return cls(stop_words={"en": ENGLISH_STOP_WORDS, "ru": StopWordsRemover.loadDefaultStopWords("russian")})
+
     @classmethod
     def from_table(cls, stop_words: DataFrame, stages: Sequence[str] = ENGLISH_AND_RUSSIAN) -> Analyzer:
         """An analyzer whose stop words come from a table of ``(word, lang)``."""
@@ -63,9 +74,9 @@ class Analyzer:
         """The words that a stage drops; none unless it is a stop stage."""
         return self.stop_words.get(_STOP_STAGES.get(stage), ())
 
-    def is_stop_word(self, word: Column, lang: str) -> Column:
-        """Whether a word is on the stop list of one language."""
-        return word.isin(list(self.stop_words.get(lang, ())))
+    def is_stop_word(self, word: str, lang: str) -> str:
+        """The SQL condition that the column or variable ``word`` is on one language's stop list."""
+        return is_one_of(word, self.stop_words.get(lang, ()))
 
     def slots(self, text: Column) -> Column:
         """One entry per token of a text: its term, or null where a stop word left a gap."""
@@ -83,13 +94,12 @@ class Analyzer:
         # One ``transform`` per stage binds the word to a variable. Nesting the stages directly
         # would copy each one's expression into every place where the next one uses the word.
         for stage in self.stages:
-            tokens = F.transform(tokens, self._stage(stage))
+            if stage in _STOP_STAGES:
+                leave_gap = F.expr(f"word -> if({self.is_stop_word('word', _STOP_STAGES[stage])}, NULL, word)")
+                tokens = F.call_function("transform", tokens, leave_gap)
+            else:
+                tokens = F.transform(tokens, _REWRITING_STAGES[stage])
         return tokens
 
-    def _stage(self, name: str) -> Callable[[Column], Column]:
-        if name in _STOP_STAGES:
-            return lambda word: F.when(~self.is_stop_word(word, _STOP_STAGES[name]), word)
-        return _REWRITING_STAGES[name]
-
 
 LOWERCASE_ONLY = Analyzer(stages=("lowercase",))

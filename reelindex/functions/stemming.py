@@ -28,11 +28,15 @@ def _measure_above(count: int, vowels: str) -> str:
     return "(?=" + f"[{vowels}]*+[^{vowels}]++[{vowels}]" * (count + 1) + ")"
 
 
-def _rewrite_backwards(word: Column, rewrites: list[Rewrite]) -> Column:
-    backwards = F.reverse(word)
+def _rewrite(backwards: Column, rewrites: list[Rewrite]) -> Column:
     for pattern, replacement in rewrites:
         backwards = F.regexp_replace(backwards, f"^(?:{pattern})", replacement)
-    return F.reverse(backwards)
+    return backwards
+
+
+def _removals(*patterns: str) -> Rewrite:
+    """Consecutive steps that only remove letters, joined into one pass over the word."""
+    return "".join(f"(?:{pattern})?" for pattern in patterns), ""
 
 
 # The suffix tables of steps 2 to 4 in Porter, "An algorithm for suffix stripping" (1980), with the
@@ -77,39 +81,45 @@ def _longest_suffix_step(rules: Mapping[str, str], condition: str) -> list[Rewri
     patterns = defaultdict(list)
     for suffix, replacement in rules.items():
         kept = len(commonprefix([suffix, replacement]))
-        no_longer = "".join(f"(?!{other[::-1]})" for other in rules if other != suffix and other.endswith(suffix))
-        patterns[replacement[kept:]].append(f"{no_longer}{suffix[kept:][::-1]}(?={suffix[:kept][::-1]}{condition})")
+        longer = (other.removesuffix(suffix) for other in rules if other != suffix and other.endswith(suffix))
+        no_longer = "".join(f"(?!{beginning[::-1]})" for beginning in longer)
+        patterns[replacement[kept:]].append(f"{suffix[kept:][::-1]}(?={suffix[:kept][::-1]}{no_longer}{condition})")
     return [("|".join(patterns[appended]), appended[::-1]) for appended in sorted(patterns, key=len, reverse=True)]
 
 
-def _porter_rewrites() -> list[Rewrite]:
+def _porter_steps() -> tuple[list[Rewrite], list[Rewrite]]:
+    """The rewrites of step 1, which undoes inflection, and those of steps 2 to 5, which undo derivation."""
     vowels = _ENGLISH_VOWELS
     has_vowel, above_0, above_1 = _has_vowel(vowels), _measure_above(0, vowels), _measure_above(1, vowels)
     short_stem = f"[^{vowels}wx{_CONSONANT_Y}][{vowels}][^{vowels}]++$"
     ed_or_ing = f"(?:de(?!e)|gni){has_vowel}"
-    ion_only_after_s_or_t = "(?:(?<!^noi)|(?=[st]))"
-    return [
-        # Step 1a: -sses, -ies and a single -s.
+    inflection = [
+        # -sses, -ies and a single -s.
         ("se(?=ss|i)|s(?!s)", ""),
-        # Step 1b: -eed, and -ed or -ing where an "e" comes back (-at, -bl, -iz, short stems).
+        # -eed, and -ed or -ing where an "e" comes back: behind -at, -bl, -iz or a short stem.
         (f"de(?=e{above_0})|{ed_or_ing}(?=ta|lb|zi|{short_stem})", "e"),
-        # Step 1b: any other -ed or -ing, with the consonant that it doubled.
+        # Any other -ed or -ing, with the consonant that it doubled.
         (rf"{ed_or_ing}(?:([^{vowels}lsz])(?=\1))?", ""),
-        # Step 1c: a final "y".
         (f"[y{_CONSONANT_Y}]{has_vowel}", "i"),
-        *_longest_suffix_step(_PORTER_STEP_2, above_0),
-        *_longest_suffix_step(_PORTER_STEP_3, above_0),
-        *_longest_suffix_step(dict.fromkeys(_PORTER_STEP_4, ""), ion_only_after_s_or_t + above_1),
-        # Step 5: a final "e", then a double "l".
-        (f"(?=[el])(?:e{above_0}(?!{short_stem}))?(?:{above_1}l(?=l))?", ""),
     ]
 
+    ion_only_after_s_or_t = "(?:(?<!noi)|(?=[st]))"
+    *step_2_appending, (step_2, _) = _longest_suffix_step(_PORTER_STEP_2, above_0)
+    [(step_3, _)] = _longest_suffix_step(_PORTER_STEP_3, above_0)
+    [(step_4, _)] = _longest_suffix_step(dict.fromkeys(_PORTER_STEP_4, ""), ion_only_after_s_or_t + above_1)
+    final_e, double_l = f"e{above_0}(?!{short_stem})", f"l(?=l){above_1}"
+    return inflection, [*step_2_appending, _removals(step_2, step_3, step_4, final_e, double_l)]
+
 
 def stem_english(word: Column) -> Column:
     """The Porter stem of a word. Words of one or two characters and other scripts stay as they are."""
+    inflection, derivation = _porter_steps()
+    last_letter = F.substring(word, -1, 1)
     marked = F.regexp_replace(word, f"(^|[{_ENGLISH_VOWELS}])y", f"$1{_CONSONANT_Y}")
-    stem = F.replace(_rewrite_backwards(marked, _porter_rewrites()), F.lit(_CONSONANT_Y), F.lit("y"))
-    return F.when((F.length(word) > 2) & F.substring(word, -1, 1).between("a", "z"), stem).otherwise(word)
+    backwards = F.reverse(F.when(word.contains("y"), marked).otherwise(word))
+    uninflected = F.when(F.lit("sdgy").contains(last_letter), _rewrite(backwards, inflection)).otherwise(backwards)
+    stem = F.replace(F.reverse(_rewrite(uninflected, derivation)), F.lit(_CONSONANT_Y), F.lit("y"))
+    return F.when((F.length(word) > 2) & last_letter.between("a", "z"), stem).otherwise(word)
 
 
 def strip_possessive(word: Column) -> Column:
@@ -144,21 +154,20 @@ def _russian_ending(endings: str, after_a: str = "") -> str:
 
 
 def _russian_rewrite() -> Rewrite:
-    """Every step only removes letters, so the four of them join into one pattern."""
+    """The algorithm's four steps."""
     gerund = _russian_ending(_GERUND, _GERUND_AFTER_A)
     adjectival = f"{_russian_ending(_ADJECTIVE)}{_russian_ending(_PARTICIPLE, _PARTICIPLE_AFTER_A)}?"
     verb = _russian_ending(_VERB, _VERB_AFTER_A)
     double_n = f"(?:н(?=н{_has_vowel(_RUSSIAN_VOWELS)}))"
-    steps = [
+    return _removals(
         f"{gerund}|{_russian_ending(_REFLEXIVE)}?(?:{adjectival}|{verb}|{_russian_ending(_NOUN)})?",
         _russian_ending("и"),
         _russian_ending(_DERIVATIONAL) + _measure_above(1, _RUSSIAN_VOWELS),
         f"{_russian_ending(_SUPERLATIVE)}{double_n}?|{double_n}|{_russian_ending('ь')}",
-    ]
-    return "".join(f"(?:{step})?" for step in steps), ""
+    )
 
 
 def stem_russian(word: Column) -> Column:
     """The Snowball stem of a Russian word. "ё" is not folded, and other scripts stay as they are."""
     is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, word).otherwise(_rewrite_backwards(word, [_russian_rewrite()]))
+    return F.when(is_ascii, word).otherwise(F.reverse(_rewrite(F.reverse(word), [_russian_rewrite()])))

@@ -13,6 +13,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.operators.links import join_by_member
+from reelindex.operators.skew import salted_join
 from reelindex.storage.scratch import Materialize, materialize, scratch_space
 
 
@@ -26,14 +28,15 @@ def root_components(roots: DataFrame, links: DataFrame) -> DataFrame:
         links = keep(links)
         # A member ties its roots together just as well through one of them.
         anchors = keep(links.groupBy("member_id").agg(F.min("id").alias("anchor")))
-        labels = _label_nodes(links.join(anchors, "member_id").select("id", "anchor"), keep)
+        labels = _label_nodes(join_by_member(links, anchors).select("id", "anchor"), keep)
         members = anchors.groupBy(F.col("anchor").alias("id")).agg(F.count("*").alias("anchored"))
         labelled = roots.select("id").join(labels, "id", "left").join(members, "id", "left")
         labelled = materialize(labelled.withColumn("label", F.coalesce("label", "id")).fillna({"anchored": 0}))
     components = labelled.groupBy("label").agg(
         F.min("id").alias("component"), F.count("*").alias("roots"), F.sum("anchored").alias("members")
     )
-    return labelled.join(materialize(components), "label").select("id", "component", "roots", "members")
+    described = salted_join(labelled, components, "label", spread_by="id")
+    return described.select("id", "component", "roots", "members")
 
 
 def _label_nodes(edges: DataFrame, keep: Materialize) -> DataFrame:
@@ -44,15 +47,16 @@ def _label_nodes(edges: DataFrame, keep: Materialize) -> DataFrame:
         edges = keep(edges.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
         if edges.isEmpty():
             break
-        lower = F.expr(f"least(struct(xxhash64({step}, one) AS hash, one AS id), struct(xxhash64({step}, other) AS hash, other AS id))")
+        lower = F.least(*(F.expr(f"struct(xxhash64({step}, {end}) AS hash, {end} AS id)") for end in edges.columns))
         offers = edges.select(F.explode(F.array("one", "other")).alias("id"), lower.alias("offer"))
         renaming = keep(offers.groupBy("id").agg(F.min("offer")["id"].alias("label")))
         renamings.append(renaming)
-        edges = edges.join(renaming.toDF("one", "new_one"), "one").join(renaming.toDF("other", "new_other"), "other")
+        half = salted_join(edges, renaming.toDF("one", "new_one"), "one", spread_by="other")
+        edges = salted_join(half, renaming.toDF("other", "new_other"), "other", spread_by="one", skewed_like=edges)
         edges = edges.select("new_one", "new_other")
 
     labels = edges.toDF("id", "label")
     for renaming in reversed(renamings):
-        later = labels.toDF("label", "final")
-        labels = renaming.join(later, "label", "left").select("id", F.coalesce("final", "label").alias("label"))
+        followed = salted_join(renaming, labels.toDF("label", "final"), "label", "left", spread_by="id")
+        labels = followed.select("id", F.coalesce("final", "label").alias("label"))
     return labels

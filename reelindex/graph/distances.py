@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.operators.frames import union_all
+from reelindex.operators.links import join_by_member, join_by_root
 from reelindex.storage.scratch import materialize, scratch_space
 
 
@@ -18,14 +19,15 @@ def member_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
     ``origin_id`` is the smallest origin that near. A step goes from members to their roots and on
     to those roots' members, so the pairs within a large cast are never formed.
     """
-    levels = [materialize(origins.select("member_id", F.col("member_id").alias("origin_id"), F.lit(0).alias("distance")))]
+    levels = [materialize(origins.selectExpr("member_id", "member_id AS origin_id", "0 AS distance"))]
+    smallest_origin = F.min("origin_id").alias("origin_id")
     with scratch_space(links.sparkSession) as keep:
         links = keep(links)
         for distance in count(1):
             if levels[-1].isEmpty():
                 break
-            roots = links.join(levels[-1], "member_id").groupBy("id").agg(F.min("origin_id").alias("origin_id"))
-            members = links.join(roots, "id").groupBy("member_id").agg(F.min("origin_id").alias("origin_id"))
+            roots = join_by_member(links, levels[-1]).groupBy("id").agg(smallest_origin)
+            members = join_by_root(links, roots).groupBy("member_id").agg(smallest_origin)
             # Steps go both ways, so a neighbour that was seen before is on one of the last two levels.
             unseen = members.join(union_all(levels[-2:]), "member_id", "left_anti")
             levels.append(materialize(unseen.withColumn("distance", F.lit(distance))))

@@ -19,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.operators.links import join_by_member
 from reelindex.operators.ranking import top_per_group
+from reelindex.operators.skew import salted_join
 from reelindex.storage.scratch import materialize
 
 
@@ -33,7 +35,7 @@ def most_overlapping(
     if min_shared < 1:
         raise ValueError("related documents share at least one member")
     spread = links.groupBy("member_id").agg(F.count("*").alias("spread")).where("spread > 1")
-    links = materialize(links.join(materialize(spread), "member_id"))
+    links = materialize(join_by_member(links, materialize(spread)))
 
     most_common_first = F.sort_array(F.collect_list(F.struct("spread", "member_id")), asc=False)["member_id"]
     casts = materialize(links.where(F.col("spread") > rare_up_to).groupBy("id").agg(most_common_first.alias("cast")))
@@ -42,7 +44,7 @@ def most_overlapping(
     # One more than asked for, because a document is among the best matches of its own cast.
     large_casts = casts.where(F.size("cast") >= min_shared)
     best_for_cast = materialize(_best_by_cast(large_casts, size + 1, min_shared, subset_members))
-    by_cast_alone = large_casts.join(best_for_cast, "cast").select("id", "related_id", "shared")
+    by_cast_alone = salted_join(large_casts, best_for_cast, "cast", spread_by="id").drop("cast")
 
     candidates = with_rare.unionByName(by_cast_alone).where(f"id != related_id AND shared >= {min_shared}")
     pairs = candidates.groupBy("id", "related_id").agg(F.max("shared").cast("int").alias("shared"))
@@ -79,7 +81,7 @@ def _through_subsets(casts: DataFrame, size: int, min_shared: int, subset_member
         .withColumn("subset", F.expr(f"filter(slice(cast, 1, {subset_members}), (member, at) -> getbit(mask, at) = 1)"))
     )
     leaders = top_per_group(subsets, ["subset"], [F.col("first_ids")[0]], size).select("subset", "first_ids")
-    offers = subsets.select("cast", "subset").join(materialize(leaders), "subset")
+    offers = salted_join(subsets.select("cast", "subset"), materialize(leaders), "subset", spread_by="cast")
     return offers.select("cast", "first_ids", F.size("subset").alias("shared"))
 
 

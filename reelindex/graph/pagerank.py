@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.operators.links import join_by_member, join_by_root
 from reelindex.storage.scratch import materialize, scratch_space
 
 # How many iterations run as one plan before the scores are written out.
@@ -51,8 +52,7 @@ def _directed_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     roots = nodes.where("is_root").selectExpr("id", "struct(node, degree) AS root")
     members = nodes.where("NOT is_root").selectExpr("id AS member_id", "struct(node, degree) AS member")
     return (
-        links.join(roots, "id")
-        .join(members, "member_id")
+        join_by_member(join_by_root(links, roots), members, table=links)
         .selectExpr("stack(2, root, member, member, root) AS (here, there)")
         .selectExpr("here.node", "here.degree", "there.node AS neighbour", "there.degree AS neighbour_degree")
     )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelindex.operators.skew import salted_join
 from reelindex.storage.scratch import materialize
 
 
@@ -48,7 +49,7 @@ class LabelModel:
         """Add to ``items`` the likeliest ``label`` and its probability as ``confidence``."""
         # Among the labels that no term speaks for, only the commonest can win.
         by_default = items.select("id", self.commonest_label().scalar().alias("label"), F.lit(0).alias("evidence"))
-        spoken_for = terms.join(self.weights, "term").select("id", "label", "evidence")
+        spoken_for = salted_join(terms, self.weights, "term", spread_by="id").select("id", "label", "evidence")
         candidates = spoken_for.unionByName(by_default).groupBy("id", "label").agg(F.sum("evidence").alias("evidence"))
         scored = candidates.join(self.priors, "label").withColumn("score", F.log("share") + F.col("evidence"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.operators.frames import union_all
+from reelindex.operators.skew import salted_join
 from reelindex.storage.scratch import materialize
 
 
@@ -29,11 +30,12 @@ def estimate_from_traits(items: DataFrame, traits: Mapping[str, DataFrame], smoo
         return items.withColumn("prediction", F.lit(None).cast("double"))
 
     values = union_all(rows.toDF("id", "value").withColumn("trait", F.lit(name)) for name, rows in traits.items())
-    values = materialize(values.join(items.select("id", (F.col("target") - mean).alias("deviation")), "id"))
+    deviations = items.select("id", (F.col("target") - mean).alias("deviation"))
+    values = materialize(salted_join(values, deviations, "id", spread_by="value"))
     totals = values.groupBy("trait", "value").agg(F.sum("deviation").alias("total"), F.count("deviation").alias("seen"))
     # A training item is left out of its own encoding, or a value that only it has would give its target away.
     effect = F.expr(f"(total - coalesce(deviation, 0)) / (seen - int(deviation IS NOT NULL) + {smoothing})")
-    effects = values.join(materialize(totals), ["trait", "value"]).groupBy("id")
+    effects = salted_join(values, materialize(totals), ["trait", "value"], spread_by="id").groupBy("id")
     effects = effects.agg(*(F.avg(F.when(F.col("trait") == name, effect)).alias(name) for name in traits))
 
     encoded = materialize(items.join(effects, "id", "left").fillna(0.0, list(traits)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelindex.functions.relevance import inverse_frequency
 from reelindex.operators.frames import use_all_cores
 from reelindex.operators.ranking import top_per_group
+from reelindex.operators.skew import salted_join
 from reelindex.storage.scratch import materialize
 
 
@@ -17,7 +18,8 @@ def document_vectors(postings: DataFrame) -> DataFrame:
     frequencies = materialize(counts.groupBy("term").agg(F.count("*").alias("df")))
     documents = counts.agg(F.count_distinct("id")).scalar()
     weight = (1 + F.log("tf")) * inverse_frequency(F.col("df"), documents)
-    return counts.join(frequencies, "term").select("id", F.col("term").alias("feature"), weight.alias("weight"))
+    entries = salted_join(counts, frequencies, "term", spread_by="id")
+    return entries.select("id", F.col("term").alias("feature"), weight.alias("weight"))
 
 
 def context_vectors(texts: DataFrame, window: int = 5, min_count: int = 2) -> DataFrame:
@@ -57,10 +59,10 @@ def nearest_neighbours(vectors: DataFrame, size: int = 10, probes: int = 25, cha
 
     proposed = materialize(top_per_group(others, ["feature"], [F.round("other_weight", 9).desc(), "other"], champions))
     # A feature that only one item has can't lead to another.
-    shared = units.join(proposed.where("rank = 2"), "feature", "left_semi")
+    shared = salted_join(units, proposed.where("rank = 2").select("feature"), "feature", "left_semi", spread_by="id")
     probing = materialize(top_per_group(shared, ["id"], [F.round("weight", 9).desc(), "feature"], probes).drop("rank"))
-    partial = use_all_cores(probing, "id").join(proposed.drop("rank"), "feature").where("id != other")
-    shortlist = materialize(_best_by_dot_product(partial, 3 * size).select("id", "other"))
+    partial = salted_join(use_all_cores(probing, "id"), proposed.drop("rank"), "feature", spread_by="id")
+    shortlist = materialize(_best_by_dot_product(partial.where("id != other"), 3 * size).select("id", "other"))
 
     whole = use_all_cores(shortlist, "id").join(units, "id").join(others, ["other", "feature"])
     return _best_by_dot_product(whole, size)

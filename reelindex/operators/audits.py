@@ -9,8 +9,9 @@ from pyspark.sql.types import ArrayType, StructField
 from reelindex.functions.times import micros_between
 from reelindex.model import DocumentModel, Relation, Tables
 from reelindex.operators.frames import union_all
-from reelindex.operators.links import has_listed_role, links_of, members_of, roots_of
+from reelindex.operators.links import has_listed_role, join_by_member, join_by_root, links_of, members_of, roots_of
 from reelindex.operators.ordering import with_preceding_max
+from reelindex.operators.skew import salted_join
 
 
 def compare_collections(stored: DataFrame, fresh: DataFrame, ignore_list_order: bool = False) -> DataFrame:
@@ -60,10 +61,11 @@ def link_issues(tables: Tables, model: DocumentModel) -> DataFrame:
 
 
 def _classify_links(tables: Tables, model: DocumentModel, relation: Relation) -> DataFrame:
-    copies = links_of(tables, relation).groupBy("id", "member_id", "role").agg(F.count("*").alias("copies"))
-    resolved = copies.join(roots_of(tables, model).select("id", F.lit(True).alias("has_root")), "id", "left").join(
-        members_of(tables, relation).select("member_id", F.lit(True).alias("has_member")), "member_id", "left"
-    )
+    links = links_of(tables, relation)
+    copies = links.groupBy("id", "member_id", "role").agg(F.count("*").alias("copies"))
+    roots = roots_of(tables, model).select("id", F.lit(True).alias("has_root"))
+    members = members_of(tables, relation).select("member_id", F.lit(True).alias("has_member"))
+    resolved = join_by_member(join_by_root(copies, roots, "left", table=links), members, "left", table=links)
     fault = (
         F.when(F.col("id").isNull() | F.col("member_id").isNull(), "null_id")
         .when(F.col("has_root").isNull(), "absent_root")
@@ -87,7 +89,9 @@ def late_changes(records: DataFrame) -> DataFrame:
     # Changes that arrive together don't see each other, so the cursor moves once per instant.
     instants = changes.groupBy("feed", "arrived_at").agg(F.max("updated_at").alias("newest"))
     cursors = with_preceding_max(instants, F.col("newest"), ["arrived_at"], ["feed"], "cursor_at")
-    late = changes.join(cursors, ["feed", "arrived_at"]).where(F.col("updated_at") <= F.col("cursor_at"))
+    arrivals = records.withColumnRenamed("received_at", "arrived_at")
+    with_cursor = salted_join(changes, cursors, ["feed", "arrived_at"], spread_by="id", skewed_like=arrivals)
+    late = with_cursor.where(F.col("updated_at") <= F.col("cursor_at"))
     behind = micros_between(F.col("updated_at"), F.col("cursor_at"))
     return late.select("feed", "id", "updated_at", "arrived_at", "cursor_at", behind.alias("behind_micros"))
 

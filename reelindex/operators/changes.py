@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from reelindex.functions.times import time_literal
 from reelindex.model import DocumentModel, Tables
 from reelindex.operators.frames import union_all
-from reelindex.operators.links import links_of, members_of, roots_of
+from reelindex.operators.links import join_by_member, join_by_root, links_of, members_of, roots_of
 from reelindex.operators.ordering import with_position
+from reelindex.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def trace_changes(tables: Tables, model: DocumentModel, changes: DataFrame) -> D
     for relation in model.relations:
         if feed := relation.member.feed:
             changed = changes.where(F.col("feed") == feed).select(F.col("id").alias("member_id"))
-            links = links_of(tables, relation).where(F.col("id").isNotNull()).join(changed, "member_id", "left_semi")
+            links = join_by_member(links_of(tables, relation).where(F.col("id").isNotNull()), changed, "left_semi")
             traced.append(links.select("id", F.lit(feed).alias("feed"), F.col("member_id").alias("changed_id")))
     return union_all(traced)
 
@@ -110,15 +111,14 @@ def batch_manifest(changes: DataFrame, size: int = 500) -> DataFrame:
 
 def rebuild_costs(tables: Tables, model: DocumentModel) -> DataFrame:
     """For every member (``feed``, ``id``), the ``roots`` that editing it rebuilds and their ``link_rows``."""
-    # Counting from one union, a root is known to exist without a further join on a possibly hot key.
-    mentions = [roots_of(tables, model).select("id", F.lit(False).alias("is_link"))]
-    mentions += [links_of(tables, relation).select("id", F.lit(True).alias("is_link")) for relation in model.relations]
-    sizes = union_all(mentions).groupBy("id").agg(F.count_if("is_link").alias("size"), F.every("is_link").alias("absent"))
-    sizes = sizes.where(~F.col("absent"))
+    all_links = union_all(links_of(tables, relation).select("id") for relation in model.relations)
+    sizes = all_links.groupBy("id").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.join(roots_of(tables, model).select("id"), "id"))
 
     costs = []
     for relation in model.relations:
-        pairs = links_of(tables, relation).select("id", "member_id").distinct().join(sizes, "id")
+        links = links_of(tables, relation)
+        pairs = join_by_root(links.select("id", "member_id").distinct(), sizes, table=links)
         totals = pairs.groupBy("member_id").agg(F.count("*").alias("roots"), F.sum("size").alias("link_rows"))
         members = members_of(tables, relation).join(totals, "member_id", "left").fillna(0, ["roots", "link_rows"])
         feed = F.lit(relation.member.feed).alias("feed")

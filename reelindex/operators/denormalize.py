@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from reelindex.model import DocumentModel, Relation, Tables, names_of
 from reelindex.operators.changes import ranges_after, scan_changes, trace_changes
-from reelindex.operators.links import has_listed_role, has_role, links_of, members_of, roots_of
+from reelindex.operators.links import (
+    has_listed_role,
+    has_role,
+    join_by_member,
+    join_by_root,
+    links_of,
+    members_of,
+    roots_of,
+)
 from reelindex.operators.validation import is_valid
 
 
@@ -20,10 +28,11 @@ def denormalize(tables: Tables, model: DocumentModel, only: DataFrame | None = N
     Each relation is reduced to one row per root before it meets the others. Joining them first
     would multiply a root's credits by its genres.
     """
-    documents = _restricted(roots_of(tables, model), only)
+    documents = roots_of(tables, model)
+    if only is not None:
+        documents = documents.join(only, "id", "left_semi")
     for relation in model.relations:
-        links = _restricted(links_of(tables, relation), only)
-        documents = documents.join(nested_lists(links, members_of(tables, relation), relation), "id", "left")
+        documents = documents.join(nested_lists(tables, relation, only), "id", "left")
     lists = {name: F.coalesce(name, F.array()) for name in model.lists}
     return with_names(documents.withColumns(lists), model).select(*model.schema.names)
 
@@ -34,17 +43,19 @@ def loadable_documents(tables: Tables, model: DocumentModel) -> DataFrame:
     return denormalize(tables, model).where(is_valid(model)).join(reached.select("id").distinct(), "id")
 
 
-def nested_lists(links: DataFrame, members: DataFrame, relation: Relation) -> DataFrame:
+def nested_lists(tables: Tables, relation: Relation, only: DataFrame | None = None) -> DataFrame:
     """One row per linked root ``id`` with all lists of the relation, filled in one pass.
 
-    Both sides reach the join straight from their scans, which lets adaptive execution split a
-    member with very many links. A group holds no more than the document itself will.
+    Repeats are dropped before the shuffle, so a group holds no more than the document itself will.
     """
+    listed = links_of(tables, relation).where(has_listed_role(relation))
+    links = listed if only is None else join_by_root(listed, only.select("id"), "left_semi")
+    named = join_by_member(links, members_of(tables, relation), table=listed)
     member = F.struct(F.col("member_id").alias("id"), "name")
     lists = (
         F.sort_array(F.collect_set(F.when(has_role(role), member))).alias(name) for name, role in relation.lists.items()
     )
-    return links.where(has_listed_role(relation)).join(members, "member_id").groupBy("id").agg(*lists)
+    return named.groupBy("id").agg(*lists)
 
 
 def with_names(documents: DataFrame, model: DocumentModel) -> DataFrame:
@@ -58,12 +69,10 @@ def flatten(tables: Tables, model: DocumentModel, relation: Relation) -> DataFra
     Beside the root's fields come the link's ``role``, the member's ``member_id`` and ``name`` (both
     null unless the member exists), and ``listed``: whether the document would show the member.
     """
+    roots, links = roots_of(tables, model), links_of(tables, relation)
     members = members_of(tables, relation).withColumn("found_id", F.col("member_id"))
-    links = links_of(tables, relation).join(members, "member_id", "left")
-    links = links.select("id", F.col("found_id").alias("member_id"), "name", "role")
-    rows = roots_of(tables, model).join(links, "id", "left")
+    linked = join_by_root(join_by_member(links, members, "left"), roots, table=links)
+    linked = linked.select(*roots.columns, F.col("found_id").alias("member_id"), "name", "role")
+    unlinked = roots.join(links.select("id").distinct(), "id", "left_anti")
+    rows = linked.unionByName(unlinked, allowMissingColumns=True)
     return rows.withColumn("listed", F.col("member_id").isNotNull() & has_listed_role(relation))
-
-
-def _restricted(rows: DataFrame, only: DataFrame | None) -> DataFrame:
-    return rows if only is None else rows.join(only, "id", "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.model import DocumentModel, Relation, Tables
+from reelindex.operators.skew import salted_join
 
 
 def roots_of(tables: Tables, model: DocumentModel) -> DataFrame:
@@ -26,15 +27,25 @@ def links_of(tables: Tables, relation: Relation) -> DataFrame:
     return links.toDF("id", "member_id", "role")
 
 
+def join_by_member(links: DataFrame, lookup: DataFrame, how: str = "inner", table: DataFrame | None = None) -> DataFrame:
+    """Join links with one row per ``member_id``, where one member may hold many of them.
+
+    If the links were derived from a link ``table``, hot members are looked for there.
+    """
+    return salted_join(links, lookup, "member_id", how, spread_by="id", skewed_like=table)
+
+
+def join_by_root(links: DataFrame, lookup: DataFrame, how: str = "inner", table: DataFrame | None = None) -> DataFrame:
+    """Like ``join_by_member``, with one row per root ``id``."""
+    return salted_join(links, lookup, "id", how, spread_by="member_id", skewed_like=table)
+
+
 def sound_links(tables: Tables, model: DocumentModel, relation: Relation) -> DataFrame:
     """The distinct ``(id, member_id)`` pairs whose two ends exist, whatever the role."""
-    return (
-        links_of(tables, relation)
-        .join(roots_of(tables, model), "id", "left_semi")
-        .join(members_of(tables, relation), "member_id", "left_semi")
-        .select("id", "member_id")
-        .distinct()
-    )
+    links = links_of(tables, relation)
+    pairs = join_by_root(links.select("id", "member_id"), roots_of(tables, model).select("id"), "left_semi")
+    pairs = join_by_member(pairs, members_of(tables, relation).select("member_id"), "left_semi", table=links)
+    return pairs.select("id", "member_id").distinct()
 
 
 def has_role(role: str | None) -> Column:

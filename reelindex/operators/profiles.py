@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from reelindex.catalogue import CREDITS, FILMS, GENRES
 from reelindex.model import Tables
-from reelindex.operators.links import has_listed_role, links_of, members_of, roots_of
+from reelindex.operators.links import has_listed_role, join_by_root, links_of, members_of, roots_of
 from reelindex.operators.ranking import in_rank_order, top_per_group
 
 
 def person_profiles(tables: Tables, top: int = 10) -> DataFrame:
     """Every person with their ``film_count``, their listed ``roles`` and their best rated ``top_films``."""
-    credits = links_of(tables, CREDITS).where(has_listed_role(CREDITS))
-    credits = credits.groupBy("member_id", "id").agg(F.sort_array(F.collect_set("role")).alias("roles"))
-    films = credits.join(roots_of(tables, FILMS), "id")
+    links = links_of(tables, CREDITS).where(has_listed_role(CREDITS))
+    credits = links.groupBy("member_id", "id").agg(F.sort_array(F.collect_set("role")).alias("roles"))
+    films = join_by_root(credits, _films(tables), table=links)
     totals = films.groupBy("member_id").agg(
         F.count("*").alias("film_count"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("roles")))).alias("roles"),
@@ -40,7 +40,8 @@ def person_profiles(tables: Tables, top: int = 10) -> DataFrame:
 
 def genre_profiles(tables: Tables, top: int = 10) -> DataFrame:
     """Every genre with its ``film_count``, their ``mean_rating`` and its best rated ``top_films``."""
-    films = links_of(tables, GENRES).select("member_id", "id").distinct().join(roots_of(tables, FILMS), "id")
+    links = links_of(tables, GENRES)
+    films = join_by_root(links.select("member_id", "id").distinct(), _films(tables), table=links)
     totals = films.groupBy("member_id").agg(F.count("*").alias("film_count"), F.avg("imdb_rating").alias("mean_rating"))
     entry = F.struct("id", "title", F.col("imdb_rating").alias("rating"))
     profiles = totals.join(_best_films(films, entry, top), "member_id")
@@ -57,6 +58,10 @@ def genre_profiles(tables: Tables, top: int = 10) -> DataFrame:
     )
 
 
+def _films(tables: Tables) -> DataFrame:
+    return roots_of(tables, FILMS).select("id", "title", "imdb_rating")
+
+
 def _best_films(films: DataFrame, entry: Column, top: int) -> DataFrame:
     best = top_per_group(films, ["member_id"], [F.desc_nulls_last("imdb_rating"), "id"], top)
     return best.groupBy("member_id").agg(in_rank_order(entry).alias("top_films"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelindex.model import DocumentModel, Relation, Tables
 from reelindex.operators.denormalize import with_names
 from reelindex.operators.frames import union_all
-from reelindex.operators.links import members_of
+from reelindex.operators.links import join_by_member, members_of
 
 
 def patch_member_names(documents: DataFrame, tables: Tables, model: DocumentModel) -> DataFrame:
@@ -31,7 +31,7 @@ def _outdated_members(documents: DataFrame, tables: Tables, relation: Relation)
     all_members = F.concat(*(F.coalesce(name, F.array()) for name in relation.lists))
     embedded = documents.select("id", F.inline(all_members).alias("member_id", "stored_name"))
     current = members_of(tables, relation).where(F.col("name").isNotNull())
-    outdated = embedded.join(current, "member_id").where(~F.col("stored_name").eqNullSafe(F.col("name")))
+    outdated = join_by_member(embedded, current).where(~F.col("stored_name").eqNullSafe(F.col("name")))
     return outdated.select("id", F.lit(relation.member.table).alias("member_table"), "member_id", "name")
 
 

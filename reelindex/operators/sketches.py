@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reelindex.functions.times import micros_between
 from reelindex.model import DocumentModel, Tables
-from reelindex.operators.frames import union_all
-from reelindex.operators.links import links_of, roots_of
+from reelindex.operators.changes import trace_changes
+from reelindex.operators.links import roots_of
+from reelindex.operators.skew import salted_join
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -43,13 +44,9 @@ def daily_reach(tables: Tables, model: DocumentModel, records: DataFrame) -> Dat
     records = records.where(F.col("feed").isin(*model.feeds))
     changed = records.groupBy(F.col("received_at").cast("date").alias("day"), "feed", "id").count()
 
-    roots = roots_of(tables, model)
-    reach = [roots.select(F.lit(model.root.feed).alias("feed"), "id", F.col("id").alias("root"))]
-    for relation in model.relations:
-        links = links_of(tables, relation).join(roots, "id", "left_semi")
-        reach.append(links.select(F.lit(relation.member.feed), "member_id", "id").toDF("feed", "id", "root"))
-    needed = union_all(reach).join(records, ["feed", "id"], "left_semi")
-    sketches = needed.groupBy("feed", "id").agg(_sketch("root").alias("roots"))
+    traced = trace_changes(tables, model, records.select("feed", "id").distinct())
+    reach = salted_join(traced, roots_of(tables, model).select("id"), "id", "left_semi", spread_by="changed_id")
+    sketches = reach.groupBy("feed", "changed_id").agg(_sketch("id")).toDF("feed", "id", "roots")
 
     return (
         changed.join(sketches, ["feed", "id"], "left")

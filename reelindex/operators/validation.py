@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelindex.model import DocumentModel, Tables
 from reelindex.operators.frames import union_all
-from reelindex.operators.links import has_listed_role, links_of, members_of, roots_of
+from reelindex.operators.links import has_listed_role, join_by_member, links_of, members_of, roots_of
 
 
 def rejection_reasons(model: DocumentModel) -> Column:
@@ -35,5 +35,5 @@ def invalid_roots(tables: Tables, model: DocumentModel) -> DataFrame:
     for relation in model.relations:
         nameless = members_of(tables, relation).where(F.col("name").isNull())
         links = links_of(tables, relation).where(has_listed_role(relation))
-        found.append(links.join(nameless, "member_id", "left_semi"))
+        found.append(join_by_member(links, nameless, "left_semi"))
     return roots.select("id").join(union_all(rows.select("id") for rows in found).distinct(), "id", "left_semi")

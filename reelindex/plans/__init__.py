@@ -4,3 +4,23 @@ Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store s
 new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain
 DuckDB SQL, as an independent specification for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_JOB_MODULES = "sync changes documents quality bulk analysis index search browse streams graph learning".split()
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job by name: the public functions of the job modules."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in _JOB_MODULES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

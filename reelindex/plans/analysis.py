@@ -29,8 +29,8 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         use_all_cores(table(spark, data_dir, "movie_docs"), "id")
         .withColumn("words", LOWERCASE_ONLY.slots(F.coalesce("description", F.lit(""))))
-        .withColumn("not_english", F.filter("words", lambda word: ~analyzer.is_stop_word(word, "en")))
-        .withColumn("tokens", F.filter("not_english", lambda word: ~analyzer.is_stop_word(word, "ru")))
+        .withColumn("not_english", F.expr(f"filter(words, word -> NOT {analyzer.is_stop_word('word', 'en')})"))
+        .withColumn("tokens", F.expr(f"filter(not_english, word -> NOT {analyzer.is_stop_word('word', 'ru')})"))
         .selectExpr(
             "id", "tokens", "size(words) - size(not_english) AS dropped_en", "size(not_english) - size(tokens) AS dropped_ru"
         )
@@ -39,16 +39,16 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_english_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English stem dictionary: each word of the titles and descriptions with its stem and final term."""
-    analyzer = catalogue_analyzer(spark, data_dir)
-    words = _vocabulary(spark, data_dir).where(~analyzer.is_stop_word(F.col("token"), "en"))
+    is_stop_word = F.expr(catalogue_analyzer(spark, data_dir).is_stop_word("token", "en"))
+    words = _vocabulary(spark, data_dir).where(~is_stop_word)
     stems = words.withColumn("stem", stem_english(F.col("token")))
     return stems.select("token", "stem", strip_possessive(F.col("stem")).alias("term"), "occurrences")
 
 
 def stem_russian_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Russian stem dictionary: each Cyrillic word of the titles and descriptions with its stem."""
-    analyzer, token = catalogue_analyzer(spark, data_dir), F.col("token")
-    words = _vocabulary(spark, data_dir).where(token.rlike(r"\p{InCyrillic}") & ~analyzer.is_stop_word(token, "ru"))
+    token, is_stop_word = F.col("token"), F.expr(catalogue_analyzer(spark, data_dir).is_stop_word("token", "ru"))
+    words = _vocabulary(spark, data_dir).where(token.rlike(r"\p{InCyrillic}") & ~is_stop_word)
     return words.select("token", stem_russian(token).alias("stem"), "occurrences")
 
 

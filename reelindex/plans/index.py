@@ -9,6 +9,7 @@ from reelindex.catalogue import FILM_SEARCH
 from reelindex.functions.relevance import inverse_frequency
 from reelindex.operators import sketches
 from reelindex.operators.frames import use_all_cores
+from reelindex.operators.skew import salted_join
 from reelindex.plans.inputs import catalogue_analyzer, new_index, running_service, table
 from reelindex.search.facets import bucket_counts, in_buckets
 from reelindex.search.postings import postings_of, tokens_of
@@ -31,7 +32,7 @@ def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     service.run_cycle()
     store.follow(service.documents)
     index = store.open()
-    return index.postings.join(index.frequencies, ["field", "term"]).select(*_POSTING_COLUMNS, "df")
+    return salted_join(index.postings, index.frequencies, ["field", "term"], spread_by="id").select(*_POSTING_COLUMNS, "df")
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

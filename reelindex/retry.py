@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
+from time import sleep
 from typing import TypeVar
 
 log = logging.getLogger(__name__)
@@ -48,5 +48,5 @@ class Backoff:
                 if not is_transient(error):
                     raise
                 log.warning("trying again in %.1f s after %s", wait, type(error).__name__)
-                time.sleep(wait)
+                sleep(wait)
         return action()

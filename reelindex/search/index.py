@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from reelindex.concurrency import run_together
 from reelindex.functions.analysis import Analyzer
+from reelindex.functions.literals import is_one_of
 from reelindex.schemas import LONG, TEXT, record
 from reelindex.search.postings import posting_schema, postings_of
 from reelindex.storage.keyed_table import KeyedTable
@@ -17,7 +20,7 @@ from reelindex.storage.scratch import materialize
 from reelindex.storage.totals import RunningTotals
 
 # Up to this many query terms are handed to the Parquet reader as a filter.
-MAX_PUSHED_TERMS = 2000
+MAX_PUSHED_TERMS = 5000
 
 _FILE_ORDER = ("term", "field")
 
@@ -29,7 +32,8 @@ def term_frequencies(postings: DataFrame) -> DataFrame:
 
 def field_lengths(postings: DataFrame) -> DataFrame:
     """Per ``field``, the ``units`` that have any term and the ``total_terms`` in them."""
-    return postings.groupBy("field").agg(F.count_if("opens_unit").alias("units"), F.sum("tf").alias("total_terms"))
+    units = postings.where("opens_unit")
+    return units.groupBy("field").agg(F.count("*").alias("units"), F.sum("dl").alias("total_terms"))
 
 
 @dataclass(frozen=True)
@@ -40,24 +44,34 @@ class SearchIndex:
     postings: DataFrame
     frequencies: DataFrame
     lengths: DataFrame
+    is_stored: bool = True
 
     @classmethod
     def of(cls, documents: DataFrame, fields: Sequence[str], analyzer: Analyzer) -> SearchIndex:
-        """An index for one batch of searches. Texts are analyzed once; statistics are derived as needed."""
-        postings = materialize(postings_of(documents, fields, analyzer))
-        return cls(analyzer, postings, term_frequencies(postings), field_lengths(postings))
+        """An index for one batch of searches, which analyzes the texts once and keeps only what it needs."""
+        return cls._derived(analyzer, postings_of(documents, fields, analyzer), is_stored=False)
+
+    def whole(self) -> SearchIndex:
+        """The index for a reader who needs its entire vocabulary."""
+        return self if self.is_stored else self._derived(self.analyzer, materialize(self.postings))
 
     def narrowed_to(self, terms: DataFrame) -> SearchIndex:
-        """The same index for a reader who needs only the values of ``terms.term``.
+        """The index for a reader who needs only the values of ``terms.term``.
 
         A few terms become a filter by which Parquet skips most pages of the sorted files. With
         more, the index stays whole and the reader's join does the selecting.
         """
-        wanted = terms.select("term").distinct().take(MAX_PUSHED_TERMS + 1)
+        wanted = terms.select("term").take(MAX_PUSHED_TERMS + 1)
         if len(wanted) > MAX_PUSHED_TERMS:
-            return self
-        is_wanted = F.col("term").isin([row.term for row in wanted])
-        return SearchIndex(self.analyzer, self.postings.where(is_wanted), self.frequencies.where(is_wanted), self.lengths)
+            return self.whole()
+        index, is_wanted = self, F.expr(is_one_of("term", sorted({row.term for row in wanted})))
+        if not self.is_stored:
+            index = self._derived(self.analyzer, materialize(self.postings.where(is_wanted | F.col("opens_unit"))))
+        return replace(index, postings=index.postings.where(is_wanted), frequencies=index.frequencies.where(is_wanted))
+
+    @classmethod
+    def _derived(cls, analyzer: Analyzer, postings: DataFrame, is_stored: bool = True) -> SearchIndex:
+        return cls(analyzer, postings, term_frequencies(postings), field_lengths(postings), is_stored)
 
 
 class IndexStore:
@@ -80,7 +94,7 @@ class IndexStore:
         )
         self.lengths = RunningTotals(
             KeyedTable(spark, f"{folder}/lengths", record(field=TEXT, units=LONG, total_terms=LONG), key=("field",)),
-            lambda rows: field_lengths(_without_markers(rows)),
+            field_lengths,
         )
 
     def open(self) -> SearchIndex:
@@ -112,8 +126,8 @@ class IndexStore:
             self.refresh(collection.written_after(done, current), current)
 
     def _update_statistics(self) -> None:
-        self.frequencies.follow(self.postings)
-        self.lengths.follow(self.postings)
+        updates = [partial(totals.follow, self.postings) for totals in (self.frequencies, self.lengths)]
+        run_together(self.postings.spark, updates)
 
 
 def _without_markers(postings: DataFrame) -> DataFrame:

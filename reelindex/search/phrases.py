@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelindex.operators.skew import salted_join
 from reelindex.search.index import SearchIndex
 from reelindex.storage.scratch import materialize
 
@@ -23,7 +24,7 @@ def phrase_hits(index: SearchIndex, phrases: DataFrame) -> DataFrame:
             {"distance": F.col("pos") - F.min("pos").over(phrase), "votes_needed": F.count("*").over(phrase)}
         )
     )
-    matches = index.narrowed_to(terms).postings.join(terms, ["field", "term"])
+    matches = salted_join(index.narrowed_to(terms).postings, terms, ["field", "term"], spread_by="id")
     votes = matches.select("request_id", "id", "votes_needed", "distance", F.explode("positions").alias("position"))
     return (
         votes.repartition("request_id", "id")

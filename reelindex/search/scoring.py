@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelindex.functions.analysis import Analyzer
 from reelindex.functions.relevance import Bm25, best_first
 from reelindex.operators.ranking import page_per_group
+from reelindex.operators.skew import salted_join
 from reelindex.search.fuzzy import expand_terms
 from reelindex.search.index import SearchIndex
 from reelindex.storage.scratch import materialize
@@ -33,11 +34,12 @@ def query_terms(clauses: DataFrame, analyzer: Analyzer) -> DataFrame:
 def term_scores(index: SearchIndex, clauses: DataFrame, similarity: Bm25 = Bm25()) -> DataFrame:
     """One row per clause, unit and matching term: its ``contribution`` and the statistics behind that.
 
-    The query side is completed and stored first. The postings are then read once, and joined by
-    broadcast if that side is small or else by a shuffle in which Spark splits hot terms.
+    The query side is completed and stored first, so that its size is known. While it is small it is
+    broadcast, and the postings are never shuffled by term.
     """
     terms = materialize(query_terms(clauses, index.analyzer).withColumn("weight", F.lit(1.0)))
     if not terms.where("fuzzy").isEmpty():
+        index = index.whole()
         typed = terms.where("fuzzy").drop("weight").withColumnRenamed("term", "query_term")
         widened = typed.join(expand_terms(index.frequencies, typed), ["field", "query_term"])
         terms = materialize(terms.where("NOT fuzzy").unionByName(widened.select(*terms.columns)))
@@ -47,7 +49,7 @@ def term_scores(index: SearchIndex, clauses: DataFrame, similarity: Bm25 = Bm25(
     terms = materialize(index.frequencies.drop("total_tf").join(terms, ["field", "term"]).join(lengths, "field"))
 
     bm25 = similarity.weight(*map(F.col, ["tf", "dl", "df", "units", "mean_dl"]))
-    matches = index.postings.join(terms, ["field", "term"])
+    matches = salted_join(index.postings, terms, ["field", "term"], spread_by="id")
     return matches.withColumn("contribution", F.col("query_tf") * F.col("weight") * bm25)
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.concurrency import run_together
 from reelindex.model import Tables
 from reelindex.operators.frames import union_all
 from reelindex.sources.base import Source
@@ -20,8 +22,7 @@ def land_tables(source: Source, columns_by_table: Mapping[str, Sequence[str] | N
     """
     tables = {table: source.read(table, columns) for table, columns in columns_by_table.items()}
     landed = ParquetSource(source.spark, folder, {table: rows.schema for table, rows in tables.items()})
-    for table, rows in tables.items():
-        rows.write.parquet(landed.path_of(table))
+    run_together(source.spark, [partial(rows.write.parquet, landed.path_of(table)) for table, rows in tables.items()])
     return landed
 
 

@@ -24,7 +24,7 @@ def sync_changes(
     """
 
     def handle(batch: DataFrame) -> None:
-        collection.update(source, batch)
+        collection.update(source, batch.select("feed", "id").distinct())
         for follow in followers:
             follow(collection.documents)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelindex.concurrency import run_together
 from reelindex.model import DocumentModel
 from reelindex.operators.actions import judge_actions, merge_actions, tracking_schema
 from reelindex.operators.frames import use_all_cores
@@ -49,9 +50,11 @@ class BulkTarget:
         """Merge a batch of actions into the documents. Applying it again changes nothing."""
         with scratch_space(self.documents.spark) as materialize:
             judged = materialize(judge_actions(use_all_cores(actions, "action_id"), self.model))
-            self.quarantine_refused(judged)
-            self.documents.upsert(merge_actions(self.documents.read(), judged, self.model))
+            run_together(self.documents.spark, [lambda: self.quarantine_refused(judged), lambda: self._merge(judged)])
 
     def quarantine_refused(self, judged: DataFrame) -> None:
         """Store the judged actions that aren't ``ok``, each once."""
         self.quarantine.upsert(judged.where(F.col("status") != "ok").select(*self.quarantine.schema.names).distinct())
+
+    def _merge(self, judged: DataFrame) -> None:
+        self.documents.upsert(merge_actions(self.documents.read(), judged, self.model))

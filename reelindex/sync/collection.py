@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelindex.concurrency import run_together
 from reelindex.model import DocumentModel
 from reelindex.operators.changes import trace_changes
 from reelindex.operators.denormalize import denormalize
@@ -93,12 +95,12 @@ class Collection:
     def _store(self, judged: DataFrame, replace: bool) -> dict[str, Tally]:
         # One row per combination of a few flags, however many documents there are.
         counts = judged.groupBy("_valid", *map(_reached_by, self.model.feeds)).count().collect()
+        writes = []
         if not all(row["_valid"] for row in counts):
-            self.quarantine.add_invalid(judged.where("NOT _valid"), self.documents.version)
-        if replace:
-            self.documents.replace(judged.where("_valid"))
-        elif any(row["_valid"] for row in counts):
-            self.documents.upsert(judged.where("_valid"))
+            writes.append(partial(self.quarantine.add_invalid, judged.where("NOT _valid"), self.documents.version))
+        if replace or any(row["_valid"] for row in counts):
+            writes.append(partial(self.documents.replace if replace else self.documents.upsert, judged.where("_valid")))
+        run_together(self.spark, writes)
         return {
             feed: Tally(
                 reached=sum(row["count"] for row in counts if row[_reached_by(feed)]),

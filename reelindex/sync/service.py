@@ -7,10 +7,10 @@ cycle always covers whole timestamps, so rows that share one are never split by
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame, Row
 
@@ -87,7 +87,7 @@ class SyncService:
         """
         while True:
             yield self.settings.backoff.call(self.run_cycle, self.source.is_outage)
-            time.sleep(self.settings.pause.total_seconds())
+            sleep(self.settings.pause.total_seconds())
 
     def catch_up(self, span: timedelta = timedelta(days=7)) -> Iterator[list[FeedReport]]:
         """Work off a backlog in separately committed cycles, until nothing is pending.
