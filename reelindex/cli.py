@@ -132,7 +132,8 @@ def _job(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _workspace(spark: SparkSession, options: Namespace) -> Workspace:
     path = getattr(options, "stop_words", None)
-    return Workspace(spark, options.store, spark.read.schema(TABLE_SCHEMAS["stop_words"]).parquet(path) if path else None)
+    stop_words = spark.read.schema(TABLE_SCHEMAS["stop_words"]).parquet(path) if path else None
+    return Workspace(spark, options.store, stop_words)
 
 
 def _source(spark: SparkSession, options: Namespace) -> Source:
@@ -140,7 +141,8 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
         return ParquetSource(spark, options.source)
     login = {name: _from_environment(f"jdbc-{name}") for name in ("user", "password")}
     properties = {name: value for name, value in login.items() if value}
-    return JdbcSource(spark, options.source, options.namespace, properties, slices_by_uuid_keys(FILMS, options.connections))
+    slices = slices_by_uuid_keys(FILMS, options.connections)
+    return JdbcSource(spark, options.source, options.namespace, properties, slices)
 
 
 def _followers(workspace: Workspace, options: Namespace) -> list[Follower]:
@@ -165,7 +167,9 @@ def _variable_for(option: str) -> str:
     return "REELINDEX_" + option.upper().replace("-", "_")
 
 
-def _add_setting(parser: ArgumentParser, name: str, about: str, default=None, required: bool = False, **details) -> None:
+def _add_setting(
+    parser: ArgumentParser, name: str, about: str, default: object = None, required: bool = False, **details
+) -> None:
     """An option that falls back on an environment variable."""
     default = _from_environment(name) or default
     about = f"{about} [{_variable_for(name)}]"
@@ -184,7 +188,7 @@ def _shared_options() -> list[ArgumentParser]:
     _add_setting(syncing, "service-url", "also send the documents to this search service")
     _add_setting(syncing, "stop-words", "Parquet table (word, lang) for a new index, in place of the standard lists")
     syncing.add_argument("--index", action="store_true", help="also keep the search index current")
-    output.add_argument("--output", help=f"write the whole result here as Parquet, instead of showing {ROWS_SHOWN} rows")
+    output.add_argument("--output", help=f"write the whole result here as Parquet instead of showing {ROWS_SHOWN} rows")
     return groups
 
 

@@ -45,7 +45,7 @@ def neighbourhood_keys(word_column: str, edits: int) -> Column:
     keys = []
     for deleted in (chosen for count in range(edits + 1) for chosen in combinations(places, count)):
         stretches = zip((0, *deleted), (*deleted, _KEY_LENGTH + 1))
-        kept = (f"substr(`{word_column}`, {left + 1}, {right - left - 1})" for left, right in stretches if right > left + 1)
+        kept = (f"substr(`{word_column}`, {gap + 1}, {end - gap - 1})" for gap, end in stretches if end > gap + 1)
         keys.append(f"concat({', '.join(kept)})")
     return F.expr(f"array_distinct(array({', '.join(keys)}))")
 

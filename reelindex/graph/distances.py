@@ -17,7 +17,8 @@ def member_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
 
     ``distance`` is the least number of steps, each between two members of one root, and
     ``origin_id`` is the smallest origin that near. A step goes from members to their roots and on
-    to those roots' members, so the pairs within a large cast are never formed.
+    to those roots' members, so the pairs within a large cast are never formed. While a frontier is
+    small it is broadcast, and the links aren't shuffled.
     """
     levels = [materialize(origins.selectExpr("member_id", "member_id AS origin_id", "0 AS distance"))]
     smallest_origin = F.min("origin_id").alias("origin_id")
@@ -26,7 +27,7 @@ def member_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
         for distance in count(1):
             if levels[-1].isEmpty():
                 break
-            roots = join_by_member(links, levels[-1]).groupBy("id").agg(smallest_origin)
+            roots = keep(join_by_member(links, levels[-1]).groupBy("id").agg(smallest_origin))
             members = join_by_root(links, roots).groupBy("member_id").agg(smallest_origin)
             # Steps go both ways, so a neighbour that was seen before is on one of the last two levels.
             unseen = members.join(union_all(levels[-2:]), "member_id", "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.operators.links import join_by_member, join_by_root
@@ -34,12 +34,8 @@ def pagerank(
         edges = edges.drop("degree").repartition("node", "shard").persist()
         try:
             scores = nodes.select("node", "degree", F.lit(1.0).alias("score"))
-            share, shard = (F.col("score") / F.col("degree")).alias("share"), F.explode(F.sequence(F.lit(0), shards - 1))
-            new_score = 1 - damping + damping * F.sum("share")
             for iteration in range(1, iterations + 1):
-                shares = scores.select("node", share, shard.alias("shard"))
-                received = edges.join(shares.hint("shuffle_hash"), ["node", "shard"])
-                scores = received.groupBy("neighbour", "neighbour_degree").agg(new_score).toDF("node", "degree", "score")
+                scores = _pass_scores_on(scores, edges, shards, damping)
                 if iteration % _ITERATIONS_PER_PLAN == 0 and iteration < iterations:
                     scores = keep(scores)
             return materialize(nodes.join(scores.drop("degree"), "node").drop("node"))
@@ -47,6 +43,14 @@ def pagerank(
             edges.unpersist()
 
 
+def _pass_scores_on(scores: DataFrame, edges: DataFrame, shards: Column, damping: float) -> DataFrame:
+    """One iteration: every node divides its score among its neighbours."""
+    each_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    shares = scores.select("node", F.expr("score / degree AS share"), each_shard.alias("shard"))
+    received = edges.join(shares.hint("shuffle_hash"), ["node", "shard"]).groupBy("neighbour", "neighbour_degree")
+    return received.agg(1 - damping + damping * F.sum("share")).toDF("node", "degree", "score")
+
+
 def _directed_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each link in both directions, between numbered nodes and with the degrees of both."""
     roots = nodes.where("is_root").selectExpr("id", "struct(node, degree) AS root")

@@ -34,7 +34,8 @@ class LabelModel:
         priors = materialize(counts.select("label", (F.col("count") / total).alias("share")))
 
         pairs = terms.join(items, "id").select("term", F.posexplode("labels").alias("place", "label"))
-        pairs = pairs.groupBy("term", "label").agg(F.count("*").alias("seen"), F.count_if(F.col("place") == 0).alias("items"))
+        # Counting each item under its first label only, a term's items add up across labels to its df.
+        pairs = pairs.groupBy("term", "label").agg(F.expr("count(*) AS seen"), F.expr("count_if(place = 0) AS items"))
         pairs = pairs.withColumn("df", F.sum("items").over(Window.partitionBy("term"))).join(priors, "label")
         significant = pairs.where(f"seen > 1 AND seen - df * share > {min_z_score} * sqrt(df * share * (1 - share))")
         # Decimals add up to the same sum in any order, which keeps predictions repeatable.

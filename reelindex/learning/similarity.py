@@ -22,11 +22,12 @@ def document_vectors(postings: DataFrame) -> DataFrame:
     return entries.select("id", F.col("term").alias("feature"), weight.alias("weight"))
 
 
-def context_vectors(texts: DataFrame, window: int = 5, min_count: int = 2) -> DataFrame:
+def context_vectors(texts: DataFrame, window: int = 5, min_together: int = 2, min_contexts: int = 100) -> DataFrame:
     """For each term of the lists ``terms``, a vector ``(id, feature, weight)`` of the terms that stand near it.
 
     The weight is the positive pointwise mutual information of the pair (Levy, Goldberg and Dagan
-    2015). Pairs seen fewer than ``min_count`` times are taken for chance.
+    2015). A pair seen fewer than ``min_together`` times is taken for chance, and nothing is learned
+    about a term with fewer than ``min_contexts`` neighbours in all.
     """
     following = f"slice(terms, at + 2, {window})"
     neighbours = f"flatten(transform(terms, (term, at) -> transform({following}, near -> struct(term, near))))"
@@ -34,14 +35,12 @@ def context_vectors(texts: DataFrame, window: int = 5, min_count: int = 2) -> Da
     pairs = materialize(pairs.groupBy("id", "feature").agg(F.count("*").alias("together")))
     totals = materialize(pairs.groupBy("id").agg(F.sum("together").alias("total")))
     everything = totals.agg(F.sum("total")).scalar()
-    information = F.log(F.col("together") / F.col("total") * everything / F.col("feature_total"))
-    return (
-        pairs.where(F.col("together") >= min_count)
-        .join(totals, "id")
-        .join(totals.toDF("feature", "feature_total"), "feature")
-        .select("id", "feature", information.alias("weight"))
-        .where(F.col("weight") > 0)
-    )
+
+    repeated, known = pairs.where(F.col("together") >= min_together), totals.where(F.col("total") >= min_contexts)
+    entries = salted_join(repeated, known, "id", spread_by="feature")
+    entries = salted_join(entries, known.toDF("feature", "other_total"), "feature", spread_by="id", skewed_like=pairs)
+    information = F.log(F.col("together") / F.col("total") * everything / F.col("other_total"))
+    return entries.select("id", "feature", information.alias("weight")).where(F.col("weight") > 0)
 
 
 def nearest_neighbours(vectors: DataFrame, size: int = 10, probes: int = 25, champions: int = 50) -> DataFrame:

@@ -42,7 +42,8 @@ def tag_with_topics(
     topic_terms = F.lit([[vocabulary[index] for index in row.termIndices] for row in described])
     mixtures = model.transform(counts).select("id", vector_to_array("topicDistribution").alias("mixture"))
     weight = F.nullif(F.array_max("mixture"), F.lit(0.0))
-    tagged = mixtures.select("id", (F.array_position("mixture", weight) - 1).cast("int").alias("topic"), F.round(weight, 6).alias("weight"))
+    topic = (F.array_position("mixture", weight) - 1).cast("int")
+    tagged = mixtures.select("id", topic.alias("topic"), F.round(weight, 6).alias("weight"))
     return tagged.withColumn("topic_terms", F.get(topic_terms, F.col("topic")))
 
 

@@ -87,14 +87,14 @@ def merge_actions(stored: DataFrame, judged: DataFrame, model: DocumentModel) ->
     fields = [name for name in model.schema.names if name != "id"]
 
     def supplier(name: str) -> Column:
-        return F.expr(f"if(array_contains(supplied, '{name}'), action_id, NULL)")
+        return F.expr("action_id" if name == "id" else f"if(array_contains(supplied, '{name}'), action_id, NULL)")
 
     patches = (
         judged.where(F.col("status") == "ok")
         .groupBy(F.col("doc_id").alias("id"))
         .agg(
             F.struct(*(F.max_by(f"values.{name}", supplier(name)).alias(name) for name in fields)).alias("_new"),
-            F.struct(F.max("action_id").alias("id"), *(F.max(supplier(name)).alias(name) for name in fields)).alias("_by"),
+            F.struct(*(F.max(supplier(name)).alias(name) for name in model.schema.names)).alias("_by"),
         )
     )
     pairs = patches.join(stored, "id", "left")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
@@ -96,6 +99,17 @@ def late_changes(records: DataFrame) -> DataFrame:
     return late.select("feed", "id", "updated_at", "arrived_at", "cursor_at", behind.alias("behind_micros"))
 
 
+def overlap_coverage(late: DataFrame, overlaps: Sequence[timedelta]) -> DataFrame:
+    """Per feed and overlap, how many of its ``late_changes`` a poll that looks this far back has ``recovered``."""
+    seconds = [int(overlap.total_seconds()) for overlap in overlaps]
+    outcomes = (
+        F.expr(f"struct({span}L AS overlap_seconds, count_if(behind_micros < {span * 1_000_000}) AS recovered)")
+        for span in seconds
+    )
+    feeds = late.groupBy("feed").agg(F.count("*").alias("late_changes"), F.array(*outcomes).alias("outcomes"))
+    return feeds.select("feed", "late_changes", F.inline("outcomes"))
+
+
 def lost_updates(actions: DataFrame) -> DataFrame:
     """Actions that take effect after a more recently built action on the same document.
 

@@ -27,7 +27,9 @@ def links_of(tables: Tables, relation: Relation) -> DataFrame:
     return links.toDF("id", "member_id", "role")
 
 
-def join_by_member(links: DataFrame, lookup: DataFrame, how: str = "inner", table: DataFrame | None = None) -> DataFrame:
+def join_by_member(
+    links: DataFrame, lookup: DataFrame, how: str = "inner", table: DataFrame | None = None
+) -> DataFrame:
     """Join links with one row per ``member_id``, where one member may hold many of them.
 
     If the links were derived from a link ``table``, hot members are looked for there.

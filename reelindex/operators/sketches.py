@@ -51,7 +51,10 @@ def daily_reach(tables: Tables, model: DocumentModel, records: DataFrame) -> Dat
     return (
         changed.join(sketches, ["feed", "id"], "left")
         .groupBy("day")
-        .agg(F.sum("count").alias("records"), F.hll_sketch_estimate(F.hll_union_agg("roots", True)).alias("approx_roots"))
+        .agg(
+            F.sum("count").alias("records"),
+            F.hll_sketch_estimate(F.hll_union_agg("roots", allowDifferentLgConfigK=True)).alias("approx_roots"),
+        )
     )
 
 

@@ -67,7 +67,7 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each hot key, hottest first, its number of salts. Found by a sketch, without a shuffle of rows."""
+    """The number of salts for the hash of each hot key, hottest first. A sketch finds them without shuffling rows."""
     sketch = f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS}, {4 * _MAX_HOT_KEYS})"
     hottest, total = rows.selectExpr(sketch, "count(*)").first()
     pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.model import DocumentModel, Tables
+from reelindex.model import DocumentModel, Relation, Tables
 from reelindex.operators.frames import union_all
-from reelindex.operators.links import has_listed_role, join_by_member, links_of, members_of, roots_of
+from reelindex.operators.links import has_listed_role, join_by_member, join_by_root, links_of, members_of, roots_of
 
 
 def rejection_reasons(model: DocumentModel) -> Column:
@@ -32,8 +32,20 @@ def invalid_roots(tables: Tables, model: DocumentModel) -> DataFrame:
     """The ``id`` of every root whose document would be rejected, found without building any."""
     roots = roots_of(tables, model)
     found = [roots.where(F.col(field).isNull()) for field in model.required]
-    for relation in model.relations:
-        nameless = members_of(tables, relation).where(F.col("name").isNull())
-        links = links_of(tables, relation).where(has_listed_role(relation))
-        found.append(join_by_member(links, nameless, "left_semi"))
+    found += [_links_to_nameless(tables, relation) for relation in model.relations]
     return roots.select("id").join(union_all(rows.select("id") for rows in found).distinct(), "id", "left_semi")
+
+
+def blocking_members(tables: Tables, model: DocumentModel) -> DataFrame:
+    """Each nameless member (``table_name``, ``id``) that makes documents invalid, and how many are ``blocked``."""
+    counts = []
+    for relation in model.relations:
+        links = _links_to_nameless(tables, relation).select("id", "member_id").distinct()
+        blocked = join_by_root(links, roots_of(tables, model).select("id"), "left_semi").groupBy("member_id").count()
+        counts.append(blocked.select(F.lit(relation.member.table), "*").toDF("table_name", "id", "blocked"))
+    return union_all(counts)
+
+
+def _links_to_nameless(tables: Tables, relation: Relation) -> DataFrame:
+    nameless = members_of(tables, relation).where(F.col("name").isNull())
+    return join_by_member(links_of(tables, relation).where(has_listed_role(relation)), nameless, "left_semi")

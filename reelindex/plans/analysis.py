@@ -32,7 +32,10 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("not_english", F.expr(f"filter(words, word -> NOT {analyzer.is_stop_word('word', 'en')})"))
         .withColumn("tokens", F.expr(f"filter(not_english, word -> NOT {analyzer.is_stop_word('word', 'ru')})"))
         .selectExpr(
-            "id", "tokens", "size(words) - size(not_english) AS dropped_en", "size(not_english) - size(tokens) AS dropped_ru"
+            "id",
+            "tokens",
+            "size(words) - size(not_english) AS dropped_en",
+            "size(not_english) - size(tokens) AS dropped_ru",
         )
     )
 

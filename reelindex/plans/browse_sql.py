@@ -25,7 +25,8 @@ SORT_BY_TITLE = """
     FROM (SELECT *, row_number() OVER (ORDER BY title, id) AS place FROM movie_docs)"""
 
 SORT_BY_GENRE = " UNION ALL ".join(
-    f"""SELECT '{direction}' AS direction, row_number() OVER (ORDER BY sort_value {direction} NULLS LAST, id)::INT AS rank,
+    f"""SELECT '{direction}' AS direction,
+        row_number() OVER (ORDER BY sort_value {direction} NULLS LAST, id)::INT AS rank,
         id, title, sort_value
     FROM (SELECT *, {extreme}(genres_names) AS sort_value FROM movie_docs) QUALIFY rank <= 10"""
     for direction, extreme in (("asc", "list_min"), ("desc", "list_max"))

@@ -6,4 +6,6 @@ LOST_UPDATE_AUDIT = """
         this.action_id = (SELECT max(action_id) FROM actions WHERE doc_id = this.doc_id) AS is_last
     FROM actions this JOIN actions earlier
         ON earlier.doc_id = this.doc_id AND earlier.action_id < this.action_id AND earlier.built_at > this.built_at
-    QUALIFY row_number() OVER (PARTITION BY this.action_id ORDER BY earlier.built_at DESC, earlier.action_id DESC) = 1"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY this.action_id ORDER BY earlier.built_at DESC, earlier.action_id DESC
+    )"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def change_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(_pending_changes(spark, data_dir), ["updated_at", "id"], group=["feed"])
 
 
+def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind each feed is: its number of pending changes with the oldest and newest time."""
+    return changes.high_water_marks(_pending_changes(spark, data_dir)).withColumnRenamed("updated_at", "newest")
+
+
 def change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the plan of a backfill: every feed's rows in batches of 500, with safe stopping points marked."""
     everything = changes.scan_changes(film_tables(spark, data_dir), FILMS, changes.ranges_after(FILMS, {}))
@@ -63,6 +70,12 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_changes(table(spark, data_dir, "change_feed"))
 
 
+def overlap_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each feed's late changes an overlap of a minute, an hour, a day or a week would recover."""
+    overlaps = [timedelta(minutes=1), timedelta(hours=1), timedelta(days=1), timedelta(weeks=1)]
+    return audits.overlap_coverage(audits.late_changes(table(spark, data_dir, "change_feed")), overlaps)
+
+
 def classify_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the pending source edits would create, update, leave alone or invalidate each document."""
     return edits.preview_edits(film_tables(spark, data_dir), FILMS, table(spark, data_dir, "source_edits"))

@@ -25,10 +25,15 @@ def edited_tables(condition: str = "true") -> tuple[str, str, str]:
 CHANGE_SCAN = f"""
     SELECT *, row_number() OVER (PARTITION BY feed ORDER BY updated_at, id) AS position FROM ({PENDING_CHANGES})"""
 
+SYNC_BACKLOG = f"""
+    SELECT feed, count(*) AS changes, min(updated_at) AS oldest, max(updated_at) AS newest
+    FROM ({PENDING_CHANGES}) GROUP BY feed"""
+
 CHANGE_BATCHES = f"""
     SELECT feed, batch_no, count(*) AS changes, arg_min(id, place) AS first_id, arg_max(id, place) AS last_id,
         max(updated_at) AS high_water_mark,
-        coalesce(lead(min(updated_at)) OVER (PARTITION BY feed ORDER BY batch_no) = max(updated_at), false) AS splits_tie
+        coalesce(lead(min(updated_at)) OVER (PARTITION BY feed ORDER BY batch_no) = max(updated_at), false)
+            AS splits_tie
     FROM (
         SELECT *, row_number() OVER (PARTITION BY feed ORDER BY updated_at, id) AS place, (place - 1) // 500 AS batch_no
         FROM ({stamped_rows()})
@@ -63,6 +68,12 @@ LATE_RECORD_AUDIT = """
         FROM (SELECT feed, id, updated_at, min(received_at) AS arrived_at FROM change_feed GROUP BY ALL)
     ) WHERE updated_at <= cursor_at"""
 
+OVERLAP_COVERAGE = f"""
+    SELECT feed, count(*) AS late_changes, overlap_seconds,
+        count(*) FILTER (updated_at > cursor_at - to_seconds(overlap_seconds)) AS recovered
+    FROM (SELECT *, unnest([60, 3600, 86400, 604800]::BIGINT[]) AS overlap_seconds FROM ({LATE_RECORD_AUDIT}))
+    GROUP BY feed, overlap_seconds"""
+
 CLASSIFY_WRITES = f"""
     SELECT id, CASE
         WHEN NOT later.valid THEN 'rejected'
@@ -84,4 +95,5 @@ EXACT_REBUILD_VOLUME = f"""
     GROUP BY day"""
 
 SORTED_DELAYS = """
-    SELECT feed, list_sort(list(epoch_us(received_at) - epoch_us(updated_at))) AS delays FROM change_feed GROUP BY feed"""
+    SELECT feed, list_sort(list(epoch_us(received_at) - epoch_us(updated_at))) AS delays
+    FROM change_feed GROUP BY feed"""

@@ -15,7 +15,7 @@ from reelindex.schemas import LONG, NAMES, TEXT, record
 from reelindex.sources.landing import column_counts, land_tables
 from reelindex.sources.parquet import ParquetSource
 from reelindex.storage.keyed_table import KeyedTable
-from reelindex.storage.scratch import new_folder
+from reelindex.storage.scratch import materialize, new_folder
 
 _ORDER_MEMBERS = ArrayType(record(id=LONG, name=TEXT))
 
@@ -89,9 +89,10 @@ def denormalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_embedded_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct outdated person and genre names in the stored collection; returns the corrected lists."""
     collection = _stored(table(spark, data_dir, "movie_docs"), "documents")
-    patched = _stored(patch_member_names(collection.read(), film_tables(spark, data_dir), FILMS), "patched").read()
-    collection.upsert(patched)
-    return patched.select("id", "patched", *(name for name in FILMS.schema.names[1:] if name not in FILMS.fields))
+    lists = collection.read().drop(*FILMS.fields)
+    patched = materialize(patch_member_names(lists, film_tables(spark, data_dir), FILMS))
+    collection.upsert_columns(patched.drop("patched"))
+    return patched.select("id", "patched", *lists.drop("id").columns)
 
 
 def _stored(documents: DataFrame, name: str) -> KeyedTable:

@@ -81,7 +81,9 @@ PATCH_EMBEDDED_NAMES = f"""
             current_name IS NOT NULL AND current_name IS DISTINCT FROM member.name AS outdated
         FROM ({STORED_MEMBERS}) stored LEFT JOIN genre ON genre.id = member.id LEFT JOIN person ON person.id = member.id
     ),
-    corrected AS (SELECT * REPLACE (if(outdated, {{'id': member.id, 'name': current_name}}, member) AS member) FROM compared)
+    corrected AS (
+        SELECT * REPLACE (if(outdated, {{'id': member.id, 'name': current_name}}, member) AS member) FROM compared
+    )
     SELECT id, count(*) FILTER (outdated)::INT AS patched,
         {_patched("genres", "member.name")} AS genres_names,
         {_patched("genres")} AS genres,

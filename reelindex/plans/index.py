@@ -32,7 +32,8 @@ def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     service.run_cycle()
     store.follow(service.documents)
     index = store.open()
-    return salted_join(index.postings, index.frequencies, ["field", "term"], spread_by="id").select(*_POSTING_COLUMNS, "df")
+    postings = salted_join(index.postings, index.frequencies, ["field", "term"], spread_by="id")
+    return postings.select(*_POSTING_COLUMNS, "df")
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from reelindex.model import names_of
 from reelindex.operators import audits
 from reelindex.operators.denormalize import denormalize, loadable_documents
 from reelindex.operators.ranking import top_rows
-from reelindex.operators.validation import invalid_roots
+from reelindex.operators.validation import blocking_members, invalid_roots
 from reelindex.plans.inputs import film_tables, table
 from reelindex.storage.scratch import new_folder, scratch_space
 from reelindex.sync.collection import Quarantine
@@ -28,6 +28,11 @@ def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.table.read().select("id", "reasons", "nameless_ids")
 
 
+def repair_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nameless persons and genres, each with the number of films that it keeps out of the collection."""
+    return blocking_members(film_tables(spark, data_dir), FILMS).withColumnRenamed("blocked", "blocked_films")
+
+
 def collection_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the stored collection with the source: missing, orphaned, unloadable and stale documents."""
     tables = film_tables(spark, data_dir)

@@ -10,10 +10,17 @@ REJECTED_DOCUMENTS = f"""
         [reason FOR reason IN
             [if(title IS NULL, 'title', NULL), if(filmwork_type IS NULL, 'filmwork_type', NULL), {_NAMELESS_LISTS}]
             IF reason IS NOT NULL] AS reasons,
-        list_sort(list_distinct([member.id FOR member IN genres || directors || actors || writers IF member.name IS NULL]))
+        list_sort(list_distinct([one.id FOR one IN genres || directors || actors || writers IF one.name IS NULL]))
             AS nameless_ids
     FROM ({all_documents()}) WHERE NOT valid"""
 
+REPAIR_WORKLIST = """
+    SELECT table_name, id, count(DISTINCT film_work_id) AS blocked_films FROM (
+        SELECT 'person' AS table_name, id, film_work_id FROM person JOIN person_film_work ON person_id = id
+        WHERE full_name IS NULL AND role IN ('director', 'actor', 'writer')
+        UNION ALL SELECT 'genre', id, film_work_id FROM genre JOIN genre_film_work ON genre_id = id WHERE name IS NULL
+    ) WHERE film_work_id IN (SELECT id FROM film_work) GROUP BY table_name, id"""
+
 _DIFFERING_FIELDS = ", ".join(
     f"if(stored.{name} IS DISTINCT FROM fresh.{name}, '{name}', NULL)"
     if name in FILMS.fields
@@ -66,7 +73,7 @@ DOCUMENT_COMPLETENESS = """
 
 LARGEST_DOCUMENTS = """
     SELECT row_number() OVER (ORDER BY len(everyone) DESC, id)::INT AS rank, id, title, len(everyone) AS members,
-        (strlen(concat(title, description)) + coalesce(list_sum([strlen(member.name) FOR member IN everyone]), 0))::BIGINT
+        (strlen(concat(title, description)) + coalesce(list_sum([strlen(one.name) FOR one IN everyone]), 0))::BIGINT
             AS text_bytes
     FROM (SELECT *, genres || directors || actors || writers AS everyone FROM movie_docs)
     QUALIFY rank <= 100"""

@@ -6,24 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from reelindex.catalogue import FILM_SEARCH
 from reelindex.functions.analysis import LOWERCASE_ONLY
 from reelindex.functions.relevance import best_first
-from reelindex.operators.frames import literal_rows
 from reelindex.operators.ordering import with_position
 from reelindex.operators.ranking import page_per_group
 from reelindex.plans.inputs import catalogue_analyzer, new_index, new_service, running_service, table
-from reelindex.schemas import INT, LONG, TEXT, record
 from reelindex.search import requests, scoring
 from reelindex.search.acceptance import run_acceptance_checks
 from reelindex.search.facets import hit_facets
-from reelindex.search.fuzzy import expand_terms
+from reelindex.search.fuzzy import expand_terms, suggest_corrections
 from reelindex.search.index import SearchIndex
 from reelindex.search.keywords import completion_hits, exact_hits
 from reelindex.search.phrases import phrase_hits
 from reelindex.search.postings import tokens_of
+from reelindex.search.searcher import Searcher
 from reelindex.storage.scratch import materialize
 
 
@@ -67,6 +65,14 @@ def fuzzy_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
     return expansions.select("request_id", "field", "query_term", "term", "edits", "weight")
 
 
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did you mean: for each word of a single-field search that finds nothing, the likeliest indexed term."""
+    index = _index(spark, data_dir, FILM_SEARCH.top_level)
+    terms = scoring.query_terms(requests.clauses_of(_saved(spark, data_dir, "match"), FILM_SEARCH), index.analyzer)
+    suggestions = suggest_corrections(materialize(index.frequencies), terms.withColumnRenamed("term", "query_term"))
+    return suggestions.selectExpr("request_id", "field", "query_term", "term AS suggestion", "edits", "df AS documents")
+
+
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in which the words of a search stand together and in order, and how often."""
     phrases = requests.phrases_of(table(spark, data_dir, "search_requests"), FILM_SEARCH)
@@ -130,9 +136,7 @@ def ranking_shift_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_text_search(spark: SparkSession, data_dir: str, text: str = "erin thor") -> DataFrame:
     """Rank all long texts of a second corpus that hold a word of ``text``, without stop words or stemming."""
     corpus = table(spark, data_dir, "documents").withColumnRenamed("doc_id", "id")
-    clause = record(request_id=LONG, clause=INT, field=TEXT, text=TEXT, fuzzy=BooleanType(), must_match=INT)
-    clauses = literal_rows(spark, [(1, 0, "text", text, False, None)], clause)
-    hits = scoring.score_hits(scoring.term_scores(SearchIndex.of(corpus, ["text"], LOWERCASE_ONLY), clauses))
+    hits = Searcher(SearchIndex.of(corpus, ["text"], LOWERCASE_ONLY)).match("text", text)
     return with_position(hits, best_first(), name="rank").selectExpr("id AS doc_id", "rank", "score")
 
 

@@ -16,7 +16,8 @@ TERM_LOOKUP = """
         END, query_text)"""
 
 TITLE_PREFIX_SUGGEST = """
-    SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY imdb_rating DESC NULLS LAST, id)::INT AS rank,
+    SELECT request_id,
+        row_number() OVER (PARTITION BY request_id ORDER BY imdb_rating DESC NULLS LAST, id)::INT AS rank,
         id, title, count(*) OVER (PARTITION BY request_id) AS total_hits
     FROM search_requests JOIN movie_docs ON starts_with(lower(title), lower(query_text))
     WHERE kind = 'prefix' AND query_text != ''
@@ -24,7 +25,9 @@ TITLE_PREFIX_SUGGEST = """
 
 LONG_TEXT_SEARCH = f"""
     WITH tokens AS (SELECT doc_id, unnest({words("text")}) AS token FROM documents),
-    lengths AS (SELECT doc_id, count(*) AS dl, count(*) OVER () AS n, avg(count(*)) OVER () AS avgdl FROM tokens GROUP BY doc_id),
+    lengths AS (
+        SELECT doc_id, count(*) AS dl, count(*) OVER () AS n, avg(count(*)) OVER () AS avgdl FROM tokens GROUP BY doc_id
+    ),
     postings AS (
         SELECT doc_id, count(*) AS tf, count(*) OVER (PARTITION BY token) AS df
         FROM tokens WHERE token IN ('erin', 'thor') GROUP BY doc_id, token

@@ -50,7 +50,8 @@ def catch_up_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         for cycle, reports in enumerate(service.catch_up(), start=1)
         for report in reports
     ]
-    return literal_rows(spark, lines, record(feed=TEXT, cycle=INT, changes=LONG, films=LONG, written=LONG, cursor_at=TIME))
+    schema = record(feed=TEXT, cycle=INT, changes=LONG, films=LONG, written=LONG, cursor_at=TIME)
+    return literal_rows(spark, lines, schema)
 
 
 def _sync_one_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()

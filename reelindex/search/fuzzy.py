@@ -13,7 +13,7 @@ from reelindex.storage.scratch import materialize
 MAX_EXPANSIONS = 50
 
 
-def expand_terms(vocabulary: DataFrame, query_terms: DataFrame, limit: int = MAX_EXPANSIONS) -> DataFrame:
+def expand_terms(vocabulary: DataFrame, query_terms: DataFrame, limit: int | None = MAX_EXPANSIONS) -> DataFrame:
     """For each ``(field, query_term)``, its ``limit`` closest terms in a vocabulary of ``(field, term)``.
 
     A term qualifies within the query term's ``allowed_edits``. Its ``weight`` is one less the share
@@ -29,7 +29,22 @@ def expand_terms(vocabulary: DataFrame, query_terms: DataFrame, limit: int = MAX
 
     pairs = entries.join(probes, ["field", "key"]).where(F.abs(F.length(term) - F.length(query_term)) <= allowed)
     # The aggregate both drops repeated pairs and keeps the filter from computing the distance again.
-    distances = pairs.groupBy("field", "query_term", "term").agg(F.first(edit_distance(query_term, term)).alias("edits"))
+    edits = F.first(edit_distance(query_term, term))
+    distances = pairs.groupBy("field", "query_term", "term").agg(edits.alias("edits"))
     weight = 1 - F.col("edits") / F.least(F.length(query_term), F.length(term))
     close = distances.where(F.col("edits") <= allowed).withColumn("weight", weight)
+    if limit is None:
+        return close
     return top_per_group(close, ["field", "query_term"], [F.desc("weight"), "term"], limit).drop("rank")
+
+
+def suggest_corrections(frequencies: DataFrame, query_terms: DataFrame) -> DataFrame:
+    """Add a correction to those ``query_terms`` that their field lacks: its ``term``, ``edits`` and ``df``.
+
+    The fewest edits win, and then the term that most documents hold. A word without any close term gives no row.
+    """
+    known = frequencies.selectExpr("field", "term AS query_term")
+    unknown = materialize(query_terms.join(known, ["field", "query_term"], "left_anti"))
+    close = expand_terms(frequencies, unknown, limit=None).join(frequencies, ["field", "term"])
+    best = top_per_group(close, ["field", "query_term"], ["edits", F.desc("df"), "term"], 1)
+    return unknown.join(best.select("field", "query_term", "term", "edits", "df"), ["field", "query_term"])

@@ -51,6 +51,11 @@ class SearchIndex:
         """An index for one batch of searches, which analyzes the texts once and keeps only what it needs."""
         return cls._derived(analyzer, postings_of(documents, fields, analyzer), is_stored=False)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads the index."""
+        return self.postings.sparkSession
+
     def whole(self) -> SearchIndex:
         """The index for a reader who needs its entire vocabulary."""
         return self if self.is_stored else self._derived(self.analyzer, materialize(self.postings))
@@ -75,7 +80,7 @@ class SearchIndex:
 
 
 class IndexStore:
-    """An index of ``fields`` that is stored in a folder and kept current at the cost of the changes.
+    """An index of ``fields`` that is stored in a folder and kept current by analyzing only what changed.
 
     Postings are keyed by document, so a rewritten document replaces all of its own and no others.
     The statistics follow the postings, and catch up by themselves after a crash.

@@ -17,7 +17,8 @@ def phrase_hits(index: SearchIndex, phrases: DataFrame) -> DataFrame:
     term votes for the position where the phrase would have to start, and a position that all of the
     terms vote for is an occurrence. A phrase of any length takes this one join.
     """
-    slots = phrases.select("request_id", "field", F.posexplode(index.analyzer.slots(F.col("text"))).alias("pos", "term"))
+    analyzed = index.analyzer.slots(F.col("text"))
+    slots = phrases.select("request_id", "field", F.posexplode(analyzed).alias("pos", "term"))
     phrase = Window.partitionBy("request_id")
     terms = materialize(
         slots.where(F.col("term").isNotNull()).withColumns(

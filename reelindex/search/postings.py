@@ -10,11 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reelindex.functions.analysis import Analyzer
 from reelindex.operators.frames import use_all_cores
-from reelindex.schemas import INT, LONG, TEXT, record
+from reelindex.schemas import FLAG, INT, LONG, TEXT, record
 
 # A unit's occurrences, sorted by term. The entries of a list lie 2^32 positions apart, so that no
 # phrase can span two of them.
@@ -43,7 +43,7 @@ _RUNS = """
 def posting_schema(id_type: DataType = TEXT) -> StructType:
     """The columns that ``postings_of`` gives."""
     return record(
-        field=TEXT, term=TEXT, id=id_type, elem=INT, tf=INT, dl=INT, positions=ArrayType(LONG), opens_unit=BooleanType()
+        field=TEXT, term=TEXT, id=id_type, elem=INT, tf=INT, dl=INT, positions=ArrayType(LONG), opens_unit=FLAG
     )
 
 

@@ -83,7 +83,8 @@ def scored_hits(index: SearchIndex, documents: DataFrame, requests: DataFrame, m
     # An id scores like a term that only one document holds, as one more clause of its request.
     id_score = inverse_frequency(F.lit(1), documents.agg(F.count("*")).scalar())
     as_ids = texts_of(requests, "query_string").withColumn("field", F.lit("id"))
-    by_id = exact_hits(documents.select("id"), as_ids, ["id"]).withColumns({"elem": F.lit(-1), "contribution": id_score})
+    by_id = exact_hits(documents.select("id"), as_ids, ["id"])
+    by_id = by_id.withColumns({"elem": F.lit(-1), "contribution": id_score})
     return score_hits(in_texts.unionByName(by_id, allowMissingColumns=True))
 
 
@@ -101,7 +102,9 @@ def answer_requests(
         (exact_hits(documents, texts_of(requests, "term"), mapping.keywords), unranked),
         (completion_hits(documents, texts_of(requests, "prefix"), mapping.completion), F.col(mapping.prominence)),
     ]
-    hits = union_all(hits.select("request_id", "id", order.cast("double").alias("order")) for hits, order in hits_and_orders)
+    hits = union_all(
+        found.select("request_id", "id", order.cast("double").alias("order")) for found, order in hits_and_orders
+    )
     pages = page_per_group(hits, ["request_id"], [F.desc_nulls_last("order"), "id"], size)
     answers = pages.groupBy("request_id", "total_hits").agg(in_rank_order(F.col("id")).alias("top_ids"))
     is_known = F.col("kind").isin(*KINDS)

@@ -18,12 +18,15 @@ from reelindex.functions.analysis import Analyzer
 from reelindex.functions.relevance import Bm25, best_first
 from reelindex.operators.ranking import page_per_group
 from reelindex.operators.skew import salted_join
+from reelindex.schemas import FLAG, INT, LONG, TEXT, record
 from reelindex.search.fuzzy import expand_terms
 from reelindex.search.index import SearchIndex
 from reelindex.storage.scratch import materialize
 
 PAGE_SIZE = 10
 
+CLAUSE = record(request_id=LONG, clause=INT, field=TEXT, text=TEXT, fuzzy=FLAG, must_match=INT)
+
 
 def query_terms(clauses: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Replace each clause's ``text`` by one row per distinct ``term``, with its count as ``query_tf``."""

@@ -71,12 +71,11 @@ class JdbcSource(Source):
         self.max_lookup_keys = max_lookup_keys
 
     def read_for_changes(self, model: DocumentModel, changes: DataFrame) -> Tables:
-        return {
-            relation.link_table: self._look_up(
-                relation.link_table, relation.member_ref, self._few(changes.where(F.col("feed") == relation.member.feed))
-            )
-            for relation in model.relations
-        }
+        tables = {}
+        for relation in model.relations:
+            member_ids = self._few(changes.where(F.col("feed") == relation.member.feed))
+            tables[relation.link_table] = self._look_up(relation.link_table, relation.member_ref, member_ids)
+        return tables
 
     def read_for_roots(self, model: DocumentModel, roots: DataFrame) -> Tables:
         root_ids = self._few(roots)
@@ -109,4 +108,7 @@ class JdbcSource(Source):
         rows = self.spark.read.jdbc(
             self.url, f"{self.namespace}.{table}", predicates=slices and list(slices), properties=self.properties
         )
-        return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+        # A needless cast of a VARCHAR column would keep filters on it from reaching the database.
+        rows = rows.select(*schema.names)
+        differing = [field for field, found in zip(schema, rows.schema) if field.dataType != found.dataType]
+        return rows.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in differing})

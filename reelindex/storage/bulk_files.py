@@ -65,7 +65,9 @@ def read_line_pairs(spark: SparkSession, folder: str) -> DataFrame:
     lines = F.split(F.rtrim(F.col("value"), F.lit("\r\n")), "\r?\n")
     files = files.where(F.col("value").rlike(r"\S")).select(F.col("_metadata.file_path"), lines.alias("lines"))
     pairs = F.expr(
-        "transform(sequence(0, size(lines) - 1, 2), at -> struct(lines[at] AS action_line, get(lines, at + 1) AS body_line))"
+        """transform(
+            sequence(0, size(lines) - 1, 2), at -> struct(lines[at] AS action_line, get(lines, at + 1) AS body_line)
+        )"""
     )
     return files.select("file_path", F.posexplode(pairs).alias("pair", "both")).select(
         F.get_json_object("both.action_line", "$.update._id").alias("id"),

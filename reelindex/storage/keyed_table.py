@@ -69,10 +69,12 @@ class KeyedTable:
         """The mark that the last complete write left; 0 without one."""
         return next((write.progress for write in self._complete_writes()), 0)
 
-    def create_if_missing(self) -> None:
-        """Store an empty table with the declared schema, unless there is a table already."""
-        if not self.version:
+    def create_if_missing(self) -> bool:
+        """Store an empty table with the declared schema unless there is one; tell whether it was missing."""
+        is_missing = not self.version
+        if is_missing:
             self.replace(self.read())
+        return is_missing
 
     def replace(self, rows: DataFrame, progress: int = 0) -> None:
         """Switch to ``rows`` as the whole table, once they are completely written."""
@@ -84,6 +86,11 @@ class KeyedTable:
             self.compact()
         self._write(self._stamped(rows), "upsert", progress)
 
+    def upsert_columns(self, rows: DataFrame) -> None:
+        """Like ``upsert`` for some of the columns, nulls included. The others stay, or are null for a new key."""
+        others = self.read().drop(*(column for column in rows.columns if column not in self.key))
+        self.upsert(rows.join(others, list(self.key), "left"))
+
     def compact(self) -> None:
         """Fold all upserts into one folder. Rows keep the version that wrote them."""
         self._write(self.read_with_versions(), "compact", self.progress)

@@ -110,7 +110,7 @@ class SearchService:
 
         def attempt() -> None:
             _, answer = self._request("POST", "/_bulk", "\n".join(waiting) + "\n")
-            outcomes = [(action, item["update"]) for action, item in zip(waiting, json.loads(answer)["items"], strict=True)]
+            outcomes = list(zip(waiting, (item["update"] for item in json.loads(answer)["items"]), strict=True))
             waiting[:] = [action for action, outcome in outcomes if outcome["status"] in _TRY_LATER]
             receipts.extend(_receipt(outcome) for _, outcome in outcomes if outcome["status"] not in _TRY_LATER)
             if waiting:

@@ -1,4 +1,4 @@
-"""Stored sums that follow a keyed table at the cost of its changes, not of its size."""
+"""Stored sums that follow a keyed table. An update aggregates and writes only what changed."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ class RunningTotals:
             self.table.replace(self._sum(self.contributions(followed.read(current))), current)
             return
         written = followed.written_after(done, current)
-        replaced = followed.read(done).join(written, list(followed.key), "left_semi")
+        replaced = followed.read(done).join(written.select(*followed.key).distinct(), list(followed.key), "left_semi")
         taken_back = self.contributions(replaced).withColumns({name: -F.col(name) for name in self._measures})
         change = self._sum(self.contributions(written).unionByName(taken_back))
         change = change.where(" OR ".join(f"`{name}` != 0" for name in self._measures))

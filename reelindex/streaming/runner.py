@@ -41,7 +41,8 @@ class StreamJob:
 
     def start(self, checkpoint: str, every: timedelta = timedelta(seconds=2.5)) -> StreamingQuery:
         """Keep handling what arrives, from where ``checkpoint`` left off, until the query is stopped."""
-        return self._writer(checkpoint).trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
+        interval = f"{every // timedelta(milliseconds=1)} milliseconds"
+        return self._writer(checkpoint).trigger(processingTime=interval).start()
 
     def drain(self, checkpoint: str) -> None:
         """Handle all that has arrived since ``checkpoint`` left off, batch by batch, and return."""

@@ -64,19 +64,20 @@ class SyncService:
         feeds = list(self.model.feeds if feeds is None else feeds)
         if unknown := [feed for feed in feeds if feed not in self.model.feeds]:
             raise ValueError(f"unknown feeds {unknown}; the model has {list(self.model.feeds)}")
+        is_new = self.documents.create_if_missing()
         cursors, limits = self.cursors.load(feeds), up_to or {}
         starts = {feed: cursor - self.settings.overlap for feed, cursor in cursors.items()}
         marks = self._high_water_marks({feed: TimeRange(starts.get(feed), limits.get(feed)) for feed in feeds})
-
-        tallies = {}
-        if marks:
-            # The marks close each range, so whatever is committed from here on waits for the next cycle.
-            changes = self._changes({feed: TimeRange(starts.get(feed), marks[feed].updated_at) for feed in marks})
-            if self.model.root.feed in marks.keys() - cursors.keys() - limits.keys():
-                tallies = self.collection.load(self.source, changes, replace=not self.documents.version)
-            else:
-                tallies = self.collection.update(self.source, changes)
-        self.documents.create_if_missing()
+        if not marks:
+            return self._finish(marks, tallies={}, cursors={})
+
+        # The marks close each range, so whatever is stamped from here on waits for the next cycle.
+        changes = self._changes({feed: TimeRange(starts.get(feed), marks[feed].updated_at) for feed in marks})
+        root_feed = self.model.root.feed
+        if root_feed in marks and root_feed not in cursors:
+            tallies = self.collection.load(self.source, changes, replace=is_new)
+        else:
+            tallies = self.collection.update(self.source, changes)
         moved = {feed: max(mark.updated_at, cursors.get(feed, datetime.min)) for feed, mark in marks.items()}
         return self._finish(marks, tallies, moved)
 
@@ -108,7 +109,8 @@ class SyncService:
         all_time = ranges_after(self.model, {})
         marks = self._high_water_marks(all_time)
         tallies = self.collection.load(self.source, self._changes(all_time), replace=True)
-        return self._finish(marks, tallies, {feed: marks[feed].updated_at if feed in marks else None for feed in all_time})
+        newest = {feed: marks[feed].updated_at if feed in marks else None for feed in all_time}
+        return self._finish(marks, tallies, newest)
 
     def _changes(self, ranges: Mapping[str, TimeRange]) -> DataFrame:
         tables = self.source.read_all(self.model.feeds[feed].table for feed in ranges)

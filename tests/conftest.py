@@ -2,6 +2,7 @@
 
 By default that is the odd catalogue which the tests build. ``TEST_CATALOGUES`` names folders under
 ``TEST_DATA_DIR`` to use in its place, as in ``TEST_CATALOGUES="sf0.001 sf0.01"``.
+``TEST_SPARK_SETTINGS`` takes further ``name=value`` settings for the session.
 """
 
 import os
@@ -25,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            **dict(setting.split("=", 1) for setting in os.environ.get("TEST_SPARK_SETTINGS", "").split()),
         },
     )
     session.sparkContext.setLogLevel("OFF")

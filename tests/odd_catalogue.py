@@ -13,6 +13,7 @@ from reelindex.search.requests import KINDS
 WORDS = """camp Camp CAMPING camps lamp cmap harbour harbor horbuor relational rational ponies caresses Lucas's it's
     don’t N/A sci-fi 3.14 1,000 K.V.R. tv_show the of a city night young erin Thor café café 𝐀'b 😀 ｚ x ii
     Книги фильмы и ещё верностью вернувшись город гроод Ёлка "quoted" back\\slash 100%""".split()
+TYPING_ERRORS = ["kamp", "nihgt yuong", "ahrbuor", "Vlera stonn", "кинги"]
 NAMES = ["Velra Camp", "Velra Stone", "Omar Camp", "Ivan Stone", "ivan  stone", "Анна Ёлкина", "N/A", "", "The"]
 GENRE_NAMES = ["Drama", "Drama", "drama", "Drama ", "Sci-Fi", "Coming of Age", "Сказки и легенды", "", None]
 ROLES = ["actor"] * 5 + ["director", "writer"] * 2 + ["Actor", "actor ", "producer", "", None]
@@ -130,7 +131,8 @@ def _change_tables(dice, all_ids):
         feed = dice.choice([f"{table}_data"] * 8 + [f"{table}_data".upper(), "award_data"])
         delay = dice.choice([timedelta(seconds=seconds) for seconds in (-5, 0, 60, 60.000001, 3 * 86400)])
         records.append((feed, dice.skewed(all_ids[table][::-1]), stamped, stamped + delay))
-    cursors = [(feed, START + timedelta(days=day)) for feed, day in (("film_work_data", 7), ("person_data", 13), ("old", 0))]
+    cursor_days = {"film_work_data": 7, "person_data": 13, "retired_data": 0}
+    cursors = [(feed, START + timedelta(days=day)) for feed, day in cursor_days.items()]
     return {"source_edits": edits, "change_feed": records + records[:15], "sync_cursors": cursors}
 
 
@@ -155,7 +157,8 @@ def _collection_tables(dice, stored_ids, all_ids):
 
 def _request(dice, stored_ids):
     def text():
-        return dice.choice([dice.text(3)] * 6 + [dice.choice(NAMES), dice.choice(GENRE_NAMES), dice.choice(stored_ids)])
+        others = [dice.choice(texts) for texts in (NAMES, GENRE_NAMES, TYPING_ERRORS, TYPING_ERRORS, stored_ids)]
+        return dice.choice([dice.text(3)] * 7 + others)
 
     def field():
         return dice.choice([*FILM_SEARCH.top_level, *["description"] * 10, "actors.name", "budget", None])
@@ -169,7 +172,8 @@ def _request(dice, stored_ids):
         return kind, field(), dice.maybe(dice.choice(WORDS)[: dice.randrange(5)].swapcase()), None
     if kind == "nested":
         path = dice.choice([*FILMS.lists, "actors", "title", None])
-        clauses = [(dice.choice([f"{path}.name"] * 9 + ["writers.name"]), dice.choice(NAMES + ["drama"])) for _ in range(2)]
+        fields = [f"{path}.name"] * 9 + ["writers.name"]
+        clauses = [(dice.choice(fields), dice.choice(NAMES + ["drama"])) for _ in range(2)]
     else:
         path, clauses = field(), [(field(), text()) for _ in range(2)]
     clauses = [dice.maybe({"field_name": name, "query_text": words}, 0.05) for name, words in clauses]

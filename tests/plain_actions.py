@@ -30,7 +30,8 @@ def undeclared(doc):
     found = {("", key) for key in doc if key not in FIELDS}
     for name in FILMS.lists:
         members = doc[name] if isinstance(doc.get(name), list) else []
-        found |= {(name, key) for member in members if isinstance(member, dict) for key in member.keys() - {"id", "name"}}
+        keys = {key for member in members if isinstance(member, dict) for key in member}
+        found |= {(name, key) for key in keys - {"id", "name"}}
     return found
 
 

@@ -44,7 +44,9 @@ def expansions(query_term, vocabulary, limit=50):
     possible = (term for term in vocabulary if abs(len(term) - len(query_term)) <= allowed)
     possible = (term for term in possible if len(set(term) - set(query_term)) <= allowed)
     distances = ((term, alignment_distance(query_term, term)) for term in possible)
-    close = [(term, edits, 1 - edits / min(len(term), len(query_term))) for term, edits in distances if edits <= allowed]
+    close = [
+        (term, edits, 1 - edits / min(len(term), len(query_term))) for term, edits in distances if edits <= allowed
+    ]
     return sorted(close, key=lambda found: (-found[2], found[0]))[:limit]
 
 
@@ -96,8 +98,10 @@ class PlainIndex:
                 for elem, unit in enumerate([[text] for text in texts]) if "." in field else [(-1, texts)]:
                     if counts := Counter(self.analyzer.terms(*unit)):
                         units[key, elem] = counts
-        self.df = {field: Counter(term for unit in units.values() for term in unit) for field, units in self.units.items()}
-        self.mean_dl = {field: mean([float(unit.total()) for unit in units.values()] or [0]) for field, units in self.units.items()}
+        self.df, self.mean_dl = {}, {}
+        for field, units in self.units.items():
+            self.df[field] = Counter(term for unit in units.values() for term in unit)
+            self.mean_dl[field] = mean([float(unit.total()) for unit in units.values()] or [0])
 
     def postings(self):
         return [
@@ -171,7 +175,7 @@ class PlainIndex:
             return sorted(self.phrase_occurrences(request))
         if kind == "term":
             usable = text is not None and field in FILM_SEARCH.keywords
-            return sorted(key for key, document in self.documents.items() if usable and text in values_of(document, field))
+            return sorted(key for key, row in self.documents.items() if usable and text in values_of(row, field))
         if kind == "prefix":
             hits = [row for row in self.documents.values() if text and row["title"].lower().startswith(text.lower())]
             return ranked({row["id"]: -1 if row["imdb_rating"] is None else row["imdb_rating"] for row in hits})

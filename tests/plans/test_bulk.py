@@ -34,7 +34,8 @@ def test_statuses(spark, catalogue):
 
 
 def test_undeclared_fields(spark, catalogue):
-    uses = grouped((field, action) for action, doc in parsed_actions(catalogue) for field in plain_actions.undeclared(doc))
+    parsed = parsed_actions(catalogue)
+    uses = grouped((field, action) for action, doc in parsed for field in plain_actions.undeclared(doc))
     expected = [
         dict(
             parent=parent,
@@ -50,9 +51,10 @@ def test_undeclared_fields(spark, catalogue):
 
 def test_ratings(spark, catalogue):
     expected = [
-        dict(zip(["action_id", "form", "imdb_rating"], [action["action_id"], *plain_actions.rating(doc["imdb_rating"])]))
+        dict(action_id=action["action_id"], form=form, imdb_rating=number)
         for action, doc in parsed_actions(catalogue)
         if "imdb_rating" in doc
+        for form, number in [plain_actions.rating(doc["imdb_rating"])]
     ]
     assert_same_rows(bulk.normalize_ratings(spark, catalogue.folder), expected)
 

@@ -6,7 +6,8 @@ from tests.support import assert_same_rows, by_key, grouped
 
 def credit_graph(catalogue, persons):
     films = by_key(catalogue.rows("film_work"))
-    links = [(("film", row["film_work_id"]), ("person", row["person_id"])) for row in catalogue.rows("person_film_work")]
+    credits = catalogue.rows("person_film_work")
+    links = [(("film", row["film_work_id"]), ("person", row["person_id"])) for row in credits]
     links = [(film, person) for film, person in links if film[1] in films and person[1] in persons]
     return grouped(links + [(person, film) for film, person in links])
 
@@ -16,7 +17,7 @@ def walk(neighbours, starts):
     reached, frontier = {}, {start: (0, start) for start in starts}
     while frontier:
         reached.update(frontier)
-        offers = ((other, (steps + 1, start)) for node, (steps, start) in frontier.items() for other in neighbours[node])
+        offers = ((near, (steps + 1, start)) for node, (steps, start) in frontier.items() for near in neighbours[node])
         frontier = {node: min(found) for node, found in grouped(offers).items() if node not in reached}
     return reached
 
@@ -32,7 +33,8 @@ def test_components(spark, catalogue):
 
 
 def test_collaboration_distance(spark, catalogue):
-    names = {row["id"]: row["full_name"] for row in catalogue.rows("person") if row["full_name"] != graph.PLACEHOLDER_PERSON}
+    names = {row["id"]: row["full_name"] for row in catalogue.rows("person")}
+    names = {key: name for key, name in names.items() if name != graph.PLACEHOLDER_PERSON}
     starts = [("person", key) for key, name in names.items() if name == "Velra Camp"]
     expected = [
         dict(id=key, distance=steps // 2, origin_id=start[1])

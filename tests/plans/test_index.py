@@ -72,7 +72,8 @@ def test_a_refreshed_index_equals_one_built_from_scratch(spark, catalogue):
 
 
 def test_streamed_statistics_equal_those_built_from_scratch(spark, catalogue):
-    assert_same_rows(streams.stream_search_index(spark, catalogue.folder), frequencies(plain_index(catalogue, STREAM_SYNC)))
+    expected = frequencies(plain_index(catalogue, STREAM_SYNC))
+    assert_same_rows(streams.stream_search_index(spark, catalogue.folder), expected)
 
 
 def test_term_statistics(spark, catalogue):

@@ -33,7 +33,7 @@ def themed_texts(spark, themes, count):
 
 def test_genres_beat_the_commonest_genre_on_held_out_films(spark, sample, caplog):
     known = by_key(sample.rows("genre"))
-    genres = grouped((row["film_work_id"], row["genre_id"]) for row in sample.rows("genre_film_work") if row["genre_id"] in known)
+    genres = grouped(tuple(row.values()) for row in sample.rows("genre_film_work") if row["genre_id"] in known)
     with caplog.at_level("INFO", "reelindex"):
         predictions = by_key(learning.predict_genres(spark, sample.folder))
     trained = Counter(genre for key in predictions if not is_held_out(key) for genre in set(genres[key]))
@@ -53,18 +53,22 @@ def test_ratings_beat_the_mean_on_held_out_films(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("job", "column", "highest"), [(learning.predict_genres, "confidence", 1), (learning.predict_ratings, "predicted_rating", 10)]
+    ("job", "column", "highest"),
+    [(learning.predict_genres, "confidence", 1), (learning.predict_ratings, "predicted_rating", 10)],
 )
-def test_every_odd_film_gets_a_prediction_that_held_out_answers_do_not_touch(spark, tmp_path_factory, job, column, highest):
+def test_odd_films_get_predictions_that_held_out_answers_do_not_touch(spark, tmp_path_factory, job, column, highest):
     tables = odd_tables()
     predictions = job(spark, write_tables(tmp_path_factory.mktemp("known"), tables).folder).drop("rating")
     assert by_key(predictions).keys() == by_key(tables["film_work"]).keys()
-    assert all(0 <= row[column] <= highest and row["held_out"] == is_held_out(row["id"]) for row in collected(predictions))
+    for row in collected(predictions):
+        assert 0 <= row[column] <= highest and row["held_out"] == is_held_out(row["id"])
 
     tables["film_work"] = [{**film, "rating": 1.0} if is_held_out(film["id"]) else film for film in tables["film_work"]]
     if job is learning.predict_genres:
-        tables["genre_film_work"] = [(film, "g5" if is_held_out(film) else genre) for film, genre in tables["genre_film_work"]]
-    assert_same_rows(job(spark, write_tables(tmp_path_factory.mktemp("altered"), tables).folder).drop("rating"), predictions)
+        links = tables["genre_film_work"]
+        tables["genre_film_work"] = [(film, "g5" if is_held_out(film) else genre) for film, genre in links]
+    altered = write_tables(tmp_path_factory.mktemp("altered"), tables)
+    assert_same_rows(job(spark, altered.folder).drop("rating"), predictions)
 
 
 def test_without_training_films_nothing_is_predicted(spark, tmp_path):
@@ -77,11 +81,12 @@ def test_without_training_films_nothing_is_predicted(spark, tmp_path):
 
 def test_similar_documents_are_nearly_the_exact_ones(spark, sample):
     index = plain_index(sample)
-    counts = {key: Counter(index.analyzer.terms(row["title"], row["description"])) for key, row in index.documents.items()}
+    texts = {key: (row["title"], row["description"]) for key, row in index.documents.items()}
+    counts = {key: Counter(index.analyzer.terms(*both)) for key, both in texts.items()}
     counts = {key: terms for key, terms in counts.items() if terms}
     spread = Counter(term for terms in counts.values() for term in terms)
     idf = {term: math.log(1 + (len(counts) - df + 0.5) / (df + 0.5)) for term, df in spread.items()}
-    vectors = {key: {term: (1 + math.log(tf)) * idf[term] for term, tf in terms.items()} for key, terms in counts.items()}
+    vectors = {key: {term: (1 + math.log(tf)) * idf[term] for term, tf in counts[key].items()} for key in counts}
     norms = {key: math.hypot(*vector.values()) for key, vector in vectors.items()}
 
     found, recalled = grouped((row["id"], row) for row in collected(learning.more_like_this(spark, sample.folder))), []
@@ -112,6 +117,7 @@ def test_topics_tell_themes_apart(spark):
 def test_odd_descriptions_get_topics_and_related_terms(spark, catalogue):
     index = plain_index(catalogue)
     assert by_key(learning.learn_description_topics(spark, catalogue.folder)).keys() == index.documents.keys()
-    for term, rows in grouped((row["term"], row) for row in collected(learning.learn_related_terms(spark, catalogue.folder))).items():
+    related = collected(learning.learn_related_terms(spark, catalogue.folder))
+    for term, rows in grouped((row["term"], row) for row in related).items():
         assert sorted(row["rank"] for row in rows) == list(range(1, len(rows) + 1))[:10]
         assert {term, *by_key(rows, "related_term")} <= index.df["description"].keys()

@@ -47,6 +47,18 @@ def test_fuzzy_expansions(spark, catalogue):
     assert_same_rows(search.fuzzy_expansions(spark, catalogue.folder), expected)
 
 
+def test_spelling_suggestions(spark, catalogue):
+    index, expected = plain_index(catalogue), []
+    for request in saved(catalogue, "match"):
+        field = request["field_name"]
+        spread = index.df[field] if field in FILM_SEARCH.top_level else {}
+        for typed in set(index.analyzer.terms(request["query_text"])) - spread.keys():
+            close = sorted((edits, -spread[term], term) for term, edits, _ in expansions(typed, spread, limit=None))
+            asked = dict(request_id=request["request_id"], field=field, query_term=typed)
+            expected += [dict(asked, suggestion=term, edits=edits, documents=-df) for edits, df, term in close[:1]]
+    assert_same_rows(search.spelling_suggestions(spark, catalogue.folder), expected)
+
+
 def test_phrase_search(spark, catalogue):
     expected = [
         dict(request_id=request["request_id"], id=key, occurrences=count)

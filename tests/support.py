@@ -76,12 +76,16 @@ def assert_same_rows(actual, expected):
     def order(row):
         return repr([round(value, 3) + 0 if isinstance(value, float) else value for value in row.values()])
 
+    def tolerant(value):
+        return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+
     actual, expected = (collected(rows) if isinstance(rows, DataFrame) else list(rows) for rows in (actual, expected))
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert list(got) == list(wanted), f"columns {list(got)} != {list(wanted)}"
-        close = {name: pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for name, value in wanted.items()}
+        close = {name: tolerant(value) for name, value in wanted.items()}
         assert got == close, f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert expected, "the comparison covered no row"
 
 
 def physical_plan(rows):

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, by_key, frame
 def documents(spark):
     source = EditableSource(spark)
     source.edit("film_work", "f3", description='Two\r\nlines, "quotes", a \\,   and 😀')
-    return frame(spark, FILMS.schema, [row.asDict(True).values() for row in denormalize(source.read_all(FILMS.tables), FILMS).collect()])
+    return materialize(denormalize(source.read_all(FILMS.tables), FILMS))
 
 
 def actions(spark, *docs):
@@ -53,8 +53,10 @@ def test_a_broken_pair_of_lines_affects_no_other(spark, tmp_path):
     # The damaged lines are made up for the test.
     (tmp_path / "files").mkdir()
     address = '{"update":{"_id":"f1"}}'
-    first = [address, '{"doc_as_upsert": true, "doc": {"title": "One", "imdb_rating": "7.5"}}', "{cut", '{"doc":{},"doc_as_upsert":true}']
-    second = [address, '{"doc":{"title":"cut,"doc_as_upsert":true}', address, '{"doc":{"title":"Two"},"doc_as_upsert":true}', address]
+    spaced = '{"doc_as_upsert": true, "doc": {"title": "One", "imdb_rating": "7.5"}}'
+    body = '{"doc":%s,"doc_as_upsert":true}'
+    first = [address, spaced, "{cut", body % "{}"]
+    second = [address, body % '{"title":"cut', address, body % '{"title":"Two"}', address]
     (tmp_path / "files" / "1.ndjson").write_text("\r\n".join(first) + "\r\n")
     (tmp_path / "files" / "2.ndjson").write_text("\n".join(second))
 

@@ -25,7 +25,8 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_distances_along_a_chain_from_both_ends(spark):
     origins = frame(spark, "member_id long", [(0,), (8,), (99,)])
-    found = {row.member_id: (row.distance, row.origin_id) for row in member_distances(frame(spark, LINKS, chain(8)), origins).collect()}
+    distances = member_distances(frame(spark, LINKS, chain(8)), origins)
+    found = {row.member_id: (row.distance, row.origin_id) for row in distances.collect()}
     assert found == {99: (0, 99), **{member: (member, 0) if member <= 4 else (8 - member, 8) for member in range(9)}}
 
 
@@ -39,7 +40,8 @@ def test_sharding_a_hub_does_not_change_its_rank(spark):
 @pytest.mark.parametrize(("rare_up_to", "subset_members", "min_shared"), [(1, 2, 2), (4, 3, 2), (6, 8, 3), (3, 2, 1)])
 def test_overlaps_are_exact_whichever_route_finds_them(spark, rare_up_to, subset_members, min_shared):
     dice = random.Random(rare_up_to)
-    casts = [set(dice.choices(range(150), [1 / rank for rank in range(1, 151)], k=dice.randrange(9))) for _ in range(120)]
+    popularity = [1 / rank for rank in range(1, 151)]
+    casts = [set(dice.choices(range(150), popularity, k=dice.randrange(9))) for _ in range(120)]
     casts += [set(range(200, 212)) | {dice.randrange(150)} for _ in range(30)]
     casts += [set(dice.sample(range(300, 312), 9)) for _ in range(30)] + [set(range(150))]
     dice.shuffle(casts)
@@ -48,6 +50,7 @@ def test_overlaps_are_exact_whichever_route_finds_them(spark, rare_up_to, subset
     for key, cast in enumerate(casts):
         others = sorted((-len(cast & other), other_key) for other_key, other in enumerate(casts) if other_key != key)
         best = [(other_key, -shared) for shared, other_key in others[:5] if -shared >= min_shared]
-        expected += [dict(id=key, related_id=other, shared=shared, rank=rank) for rank, (other, shared) in enumerate(best, 1)]
+        for rank, (other, shared) in enumerate(best, start=1):
+            expected.append(dict(id=key, related_id=other, shared=shared, rank=rank))
     links = frame(spark, LINKS, [(key, member) for key, cast in enumerate(casts) for member in cast])
     assert_same_rows(most_overlapping(links, 5, min_shared, rare_up_to, subset_members), expected)

@@ -1,14 +1,15 @@
 """Keeping a stored index current, and the plans by which it is built and read."""
 
+import math
+
 import pytest
 
-from reelindex.catalogue import FILM_SEARCH
 from reelindex.functions.analysis import LOWERCASE_ONLY, Analyzer
-from reelindex.schemas import SEARCH_REQUEST, TEXT, record
+from reelindex.functions.relevance import Bm25
+from reelindex.schemas import TEXT, record
 from reelindex.search.index import IndexStore, SearchIndex
 from reelindex.search.postings import postings_of
-from reelindex.search.requests import clauses_of
-from reelindex.search.scoring import score_hits, term_scores
+from reelindex.search.searcher import Searcher
 from reelindex.storage.keyed_table import KeyedTable
 from tests.support import assert_same_rows, by_key, frame, physical_plan
 
@@ -30,8 +31,7 @@ def store(spark, tmp_path, collection):
 
 
 def search(index, text):
-    request = frame(index.postings.sparkSession, SEARCH_REQUEST, [(1, "match", "title", text, None)])
-    return score_hits(term_scores(index, clauses_of(request, FILM_SEARCH)))
+    return Searcher(index).match("title", text)
 
 
 def assert_equals_a_fresh_index(store, collection):
@@ -40,6 +40,14 @@ def assert_equals_a_fresh_index(store, collection):
         assert_same_rows(getattr(stored, table), getattr(fresh, table))
 
 
+def test_single_searches(store):
+    searcher = Searcher(store.open(), Bm25(k1=0))
+    common, rare = math.log(1 + 1.5 / 2.5), math.log(1 + 2.5 / 1.5)
+    assert searcher.all_of(("title", "camp"), ("title", "fire lost")).collect() == [("b", pytest.approx(common + rare))]
+    assert searcher.match("title", "lots", fuzzy=True).collect() == [("c", pytest.approx(0.75 * rare))]
+    assert searcher.phrase("title", "camp camp").collect() == [("a", 1.0)]
+
+
 def test_replaced_text_stops_matching_and_refreshing_again_changes_nothing(spark, store, collection):
     rewritten = frame(spark, TITLES, [("a", "new camp"), ("c", None), ("d", "new")])
     collection.upsert(rewritten)

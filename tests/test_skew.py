@@ -64,7 +64,8 @@ def test_preceding_maxima_equal_those_of_one_window(rows):
 @pytest.mark.parametrize("size", [3, 1500])
 def test_pages_equal_those_of_one_window(rows, size):
     order, group = [F.desc("value"), "id"], Window.partitionBy("key")
-    ranked = rows.withColumns({"rank": F.row_number().over(group.orderBy(*order)), "total_hits": F.count("*").over(group)})
+    ranked = rows.withColumn("rank", F.row_number().over(group.orderBy(*order)))
+    ranked = ranked.withColumn("total_hits", F.count("*").over(group))
     expected = ranked.where(F.col("rank") <= size)
     assert_same_rows(page_per_group(rows, ["key"], order, size), expected)
     assert_same_rows(top_per_group(rows, ["key"], order, size), expected.drop("total_hits"))

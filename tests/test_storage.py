@@ -38,6 +38,13 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_writes_nothing_else(spark, tab
     assert "SortMergeJoin" not in physical_plan(table.read())
 
 
+def test_upserting_some_columns_keeps_the_others(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), record(id=TEXT, title=TEXT, value=LONG))
+    table.replace(frame(spark, table.schema, [("a", "kept", 1)]))
+    table.upsert_columns(frame(spark, SCHEMA, [("a", None), ("b", 2)]))
+    assert contents(table.read()) == [("a", "kept", None), ("b", None, 2)]
+
+
 def test_an_existing_table_is_never_recreated(table):
     table.create_if_missing()
     assert (table.version, table.read().count()) == (1, 2)

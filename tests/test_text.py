@@ -49,7 +49,8 @@ def test_tokens_of_random_characters_and_of_one_enormous_word(spark):
 
 def test_stems_from_porters_paper(spark):
     examples = """ties>ti cats>cat feed>feed agreed>agre plastered>plaster bled>bled motoring>motor sing>sing
-        conflated>conflat troubled>troubl sized>size hopping>hop falling>fall fizzed>fizz filing>file happy>happi sky>sky
+        conflated>conflat troubled>troubl sized>size hopping>hop falling>fall fizzed>fizz filing>file
+        happy>happi sky>sky
         rational>ration vietnamization>vietnam sensibiliti>sensibl triplicate>triplic replacement>replac adoption>adopt
         probate>probat rate>rate cease>ceas controll>control roll>roll generalizations>gener oscillators>oscil is>is"""
     expected = dict(example.split(">") for example in examples.split())
@@ -57,7 +58,7 @@ def test_stems_from_porters_paper(spark):
 
 
 def test_english_stems_of_every_suffix_on_every_kind_of_stem(spark):
-    stems = ["", "r", "a", "y", "by", "ay", "hop", "hopp", "fil", "tax", "roll", "toy", "adopt", "control", "café", "b2"]
+    stems = ["", *"r a y by ay hop hopp fil tax roll toy adopt control café b2".split()]
     suffixes = ["", "e", "ee", "at", "bl", "iz", *stemmers.STEP_2, *stemmers.STEP_3, *stemmers.STEP_4]
     endings = ["", "s", "es", "ed", "d", "ing", "ings", "y", "ly", "ity", "ness", "ization", "ion", "'s"]
     words = set(map("".join, product(stems, suffixes, endings)))
