@@ -9,7 +9,8 @@ finds the same answer without those pairs, by treating rare and common members d
 3. If a best match shares exactly the members S, it is among the first few documents that contain S,
    as every earlier one would rank above it. So each subset of a cast just looks up those few.
 4. A long cast has too many subsets. It uses them for its most common members only, and follows its
-   other, less common ones directly.
+   other, less common ones directly. Casts list their members most common first, so of all that are
+   equal up to a member, again only the first few can be a best match through that member.
 
 No candidate is dropped. The thresholds shift work between the routes and never change the result.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.operators.frames import union_all
 from reelindex.operators.links import join_by_member
 from reelindex.operators.ranking import top_per_group
 from reelindex.operators.skew import salted_join
@@ -66,7 +68,7 @@ def _best_by_cast(casts: DataFrame, size: int, min_shared: int, subset_members:
     firsts = top_per_group(casts, ["cast"], ["id"], size)
     distinct = materialize(firsts.groupBy("cast").agg(F.sort_array(F.collect_list("id")).alias("first_ids")))
     found = _through_subsets(distinct, size, min_shared, subset_members).unionByName(
-        _through_other_members(distinct, subset_members)
+        _through_other_members(distinct, size, subset_members)
     )
     documents = found.select("cast", F.explode("first_ids").alias("related_id"), "shared")
     exact = documents.groupBy("cast", "related_id").agg(F.max("shared").alias("shared"))
@@ -85,12 +87,20 @@ def _through_subsets(casts: DataFrame, size: int, min_shared: int, subset_member
     return offers.select("cast", "first_ids", F.size("subset").alias("shared"))
 
 
-def _through_other_members(casts: DataFrame, subset_members: int) -> DataFrame:
-    """Offer each other the casts that meet in a member which one of them left out of its subsets."""
-    members = casts.select(F.col("first_ids")[0].alias("one"), F.posexplode("cast").alias("at", "member_id"))
-    others = members.selectExpr("member_id", "one AS other")
-    met = members.where(F.col("at") >= subset_members).join(others, "member_id")
-    pairs = met.selectExpr("stack(2, one, other, other, one) AS (one, other)").distinct()
-    pairs = pairs.join(casts.selectExpr("first_ids[0] AS one", "cast"), "one")
-    pairs = pairs.join(casts.selectExpr("first_ids[0] AS other", "cast AS other_cast", "first_ids"), "other")
+def _through_other_members(casts: DataFrame, size: int, subset_members: int) -> DataFrame:
+    """Offer each cast those that it meets in a member which one of the two left out of its subsets."""
+    casts = casts.withColumn("first_id", F.col("first_ids")[0])
+    members = casts.select("*", F.posexplode("cast").alias("at", "member_id"))
+    up_to_member = members.withColumn("beginning", F.expr("slice(cast, 1, at + 1)"))
+    offered = top_per_group(up_to_member, ["beginning"], ["first_id"], size)
+    offered = materialize(offered.selectExpr("member_id", "first_id AS other", f"at >= {subset_members} AS left_out"))
+
+    asking = members.selectExpr("member_id", "first_id AS id", f"at < {subset_members} AS in_subsets")
+    met = [
+        join_by_member(asking.where("NOT in_subsets"), offered),
+        join_by_member(asking.where("in_subsets"), offered.where("left_out")),
+    ]
+    pairs = materialize(union_all(met).select("id", "other").distinct())
+    others = casts.selectExpr("first_id AS other", "cast AS other_cast", "first_ids")
+    pairs = salted_join(pairs, others, "other", spread_by="id").join(casts.selectExpr("first_id AS id", "cast"), "id")
     return pairs.select("cast", "first_ids", F.size(F.array_intersect("cast", "other_cast")).alias("shared"))

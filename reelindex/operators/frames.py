@@ -30,6 +30,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the frame's session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread an input that is too small to give every core a task, ahead of heavy work per row.
 

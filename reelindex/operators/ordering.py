@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelindex.operators.frames import shuffle_partitions
 from reelindex.operators.ranking import Order
 from reelindex.storage.scratch import materialize
 
@@ -48,5 +49,6 @@ def _aggregate_preceding(
     )
 
     earlier_rows = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = ranges.withColumn("_within", aggregate("_value").over(earlier_rows))
+    one_task_per_range = ranges.repartitionById(shuffle_partitions(rows), "_range")
+    within = one_task_per_range.withColumn("_within", aggregate("_value").over(earlier_rows))
     return within.join(F.broadcast(carried), F.struct(*group, "_range") == F.col("_part"), "left")

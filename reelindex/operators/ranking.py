@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelindex.operators.frames import shuffle_partitions
+
 Order = Sequence[Column | str]
 
 
@@ -36,7 +38,7 @@ def page_per_group(
     Groups are split into shards by a hash of ``spread_by``. Every shard is counted and cut to its
     best rows, and only those meet for the final ranking.
     """
-    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    shards = shuffle_partitions(rows) * 4
     shard, whole = Window.partitionBy(*group, "_shard"), Window.partitionBy(*group)
     best_of_shards = (
         rows.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), F.lit(shards)))

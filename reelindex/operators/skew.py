@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.operators.frames import estimated_bytes
+from reelindex.operators.frames import estimated_bytes, shuffle_partitions
 
 # Any key beyond the hottest thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
@@ -70,5 +70,5 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of salts for the hash of each hot key, hottest first. A sketch finds them without shuffling rows."""
     sketch = f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS}, {4 * _MAX_HOT_KEYS})"
     hottest, total = rows.selectExpr(sketch, "count(*)").first()
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    pieces = shuffle_partitions(rows) * _PIECES_PER_PARTITION
     return {key: math.ceil(pieces * count / total) for key, count in hottest if pieces * count > total}

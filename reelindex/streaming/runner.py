@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from reelindex.operators.frames import TASK_BYTES, estimated_bytes
 
+_SMALLEST_FILE_BYTES = 100_000
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a declared schema."""
@@ -23,7 +25,8 @@ def replay(log: DataFrame, folder: str, batches: int = 3) -> DataFrame:
 
     The files are sized so that they come in about ``batches`` batches, each spread over many tasks.
     """
-    files_per_batch = 1 + estimated_bytes(log) // (batches * TASK_BYTES)
+    batch_bytes, cores = estimated_bytes(log) // batches, log.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = max(1, batch_bytes // TASK_BYTES, min(cores, batch_bytes // _SMALLEST_FILE_BYTES))
     log.repartition(batches * files_per_batch).write.mode("append").parquet(folder)
     return read_arrivals(log.sparkSession, folder, log.schema, files_per_batch)
 

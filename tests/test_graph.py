@@ -8,6 +8,7 @@ from reelindex.graph.components import root_components
 from reelindex.graph.distances import member_distances
 from reelindex.graph.overlap import most_overlapping
 from reelindex.graph.pagerank import pagerank
+from reelindex.storage.scratch import materialize
 from tests.support import assert_same_rows, frame
 
 LINKS = "id long, member_id long"
@@ -37,6 +38,22 @@ def test_sharding_a_hub_does_not_change_its_rank(spark):
     assert sum(row.score for row in sharded.collect()) == pytest.approx(42)
 
 
+def test_many_casts_with_one_large_core_are_not_paired(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("reelindex.graph.overlap.materialize", measured)
+    cast = "concat(sequence(1L, 12L), array(100 + id % 50, 200 + id DIV 50))"
+    links = spark.range(2500).selectExpr("id", f"explode({cast}) AS member_id")
+    related = most_overlapping(links, rare_up_to=2)
+    assert related.groupBy("shared").count().collect() == [(13, 2500 * 5)]
+    assert max(sizes) < 2500 * 2500 / 20
+
+
 @pytest.mark.parametrize(("rare_up_to", "subset_members", "min_shared"), [(1, 2, 2), (4, 3, 2), (6, 8, 3), (3, 2, 1)])
 def test_overlaps_are_exact_whichever_route_finds_them(spark, rare_up_to, subset_members, min_shared):
     dice = random.Random(rare_up_to)

@@ -43,6 +43,16 @@ def test_a_salted_join_spreads_the_hot_key_even_if_its_rows_are_copies(spark, ro
     assert largest_share(salted_join(rows, lookup, "key", spread_by=spread_by)) < limit
 
 
+def test_a_salted_join_is_whole_after_shuffle_output_was_lost(spark, rows):
+    lookup = spark.range(500).toDF("key")
+    joined = salted_join(rows, lookup, "key", spread_by="id").select("id").rdd
+    context = spark.sparkContext
+    first_half = context.runJob(joined, list, [0, 1, 2, 3])
+    context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(context._jsc.sc().env().executorId())
+    second_half = context.runJob(joined, list, [4, 5, 6, 7])
+    assert sorted(first_half + second_half) == sorted(rows.join(lookup, "key").select("id").collect())
+
+
 def test_a_salted_join_of_nothing(rows):
     assert salted_join(rows.where("id < 0"), rows.select("key").distinct(), "key", spread_by="id").isEmpty()
 
@@ -58,7 +68,8 @@ def test_preceding_maxima_equal_those_of_one_window(rows):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     maxima = with_preceding_max(rows, F.col("value"), ["id"], ["key"], "record")
     assert_same_rows(maxima, rows.withColumn("record", F.max("value").over(earlier)))
-    assert largest_share(maxima) < 0.3
+    assert largest_share(maxima) < 0.2
+    assert physical_plan(maxima).count("Exchange shufflepartitionidpassthrough") == 1
 
 
 @pytest.mark.parametrize("size", [3, 1500])
