@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,9 +12,8 @@ from pyspark.sql import SparkSession
 _MAX_THREADS = 8
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
-    """Run all actions to their end, then raise the first failure if there was one."""
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Run all actions to their end and give their results, or raise the first failure if there was one."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

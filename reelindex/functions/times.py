@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,14 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast(TIME)
 
 
+def shifted(moment: datetime, by: timedelta) -> datetime | None:
+    """A bound of a time range, moved. Beyond the calendar's ends it is ``None``, which leaves the range open."""
+    try:
+        return moment + by
+    except OverflowError:
+        return None
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Exactly how many microseconds ``end`` lies after ``start``; negative if it lies before."""
     seconds = (end - start).cast("decimal(20, 6)")

@@ -74,6 +74,17 @@ def trace_changes(tables: Tables, model: DocumentModel, changes: DataFrame) -> D
     return union_all(traced)
 
 
+def reached_by(feed: str) -> str:
+    """The name of the column that tells whether a change of ``feed`` reaches a root."""
+    return f"_reached_by_{feed}"
+
+
+def reached_roots(tables: Tables, model: DocumentModel, changes: DataFrame) -> DataFrame:
+    """Each ``id`` that ``trace_changes`` finds, once, with a ``reached_by`` flag for every feed."""
+    flags = (F.bool_or(F.col("feed") == feed).alias(reached_by(feed)) for feed in model.feeds)
+    return trace_changes(tables, model, changes).groupBy("id").agg(*flags)
+
+
 def affected_roots(tables: Tables, model: DocumentModel, changes: DataFrame) -> DataFrame:
     """One row per existing root that needs rebuilding, with its own ``updated_at``.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.model import DocumentModel, Relation, Tables, names_of
-from reelindex.operators.changes import ranges_after, scan_changes, trace_changes
+from reelindex.model import DocumentModel, Entity, Relation, Tables, names_of
+from reelindex.operators.changes import TimeRange, ranges_after, reached_by
 from reelindex.operators.links import (
     has_listed_role,
     has_role,
@@ -28,19 +30,41 @@ def denormalize(tables: Tables, model: DocumentModel, only: DataFrame | None = N
     Each relation is reduced to one row per root before it meets the others. Joining them first
     would multiply a root's credits by its genres.
     """
-    documents = roots_of(tables, model)
+    roots = roots_of(tables, model)
     if only is not None:
-        documents = documents.join(only, "id", "left_semi")
+        roots = roots.join(only, "id", "left_semi")
+    lists = [nested_lists(tables, relation, only) for relation in model.relations]
+    return _assemble(roots, lists, model).select(*model.schema.names)
+
+
+def denormalize_changed(tables: Tables, model: DocumentModel, ranges: Mapping[str, TimeRange]) -> DataFrame:
+    """The documents that the feeds' changes within ``ranges`` reach, with a ``reached_by`` flag for every feed.
+
+    For changes that reach nearly all documents. The flags travel with the members' names, so the
+    links are read and shuffled once, instead of once to trace the changes and once to build.
+    """
+
+    def flags(entity: Entity) -> list[Column]:
+        times = ranges.get(entity.feed)
+        changed = times.contains(F.col(entity.changed_at)) if times else F.lit(False)
+        return [changed.alias(reached_by(entity.feed))] if entity.feed else []
+
+    lists = []
     for relation in model.relations:
-        documents = documents.join(nested_lists(tables, relation, only), "id", "left")
-    lists = {name: F.coalesce(name, F.array()) for name in model.lists}
-    return with_names(documents.withColumns(lists), model).select(*model.schema.names)
+        members = members_of(tables, relation, *flags(relation.member))
+        any_changed = (F.bool_or(flag).alias(flag) for flag in members.drop("member_id", "name").columns)
+        named = join_by_member(links_of(tables, relation).dropna(subset="id"), members)
+        lists.append(named.groupBy("id").agg(*_member_lists(relation), *any_changed))
+
+    names = list(map(reached_by, model.feeds))
+    documents = _assemble(roots_of(tables, model, *flags(model.root)), lists, model).fillna(False, names)
+    return documents.where(F.array_contains(F.array(*names), True)).select(*model.schema.names, *names)
 
 
 def loadable_documents(tables: Tables, model: DocumentModel) -> DataFrame:
     """The documents that a first load stores: valid, and within reach of a row that has a timestamp."""
-    reached = trace_changes(tables, model, scan_changes(tables, model, ranges_after(model, {})))
-    return denormalize(tables, model).where(is_valid(model)).join(reached.select("id").distinct(), "id")
+    documents = denormalize_changed(tables, model, ranges_after(model, {}))
+    return documents.where(is_valid(model)).select(*model.schema.names)
 
 
 def nested_lists(tables: Tables, relation: Relation, only: DataFrame | None = None) -> DataFrame:
@@ -51,11 +75,7 @@ def nested_lists(tables: Tables, relation: Relation, only: DataFrame | None = No
     listed = links_of(tables, relation).where(has_listed_role(relation))
     links = listed if only is None else join_by_root(listed, only.select("id"), "left_semi")
     named = join_by_member(links, members_of(tables, relation), table=listed)
-    member = F.struct(F.col("member_id").alias("id"), "name")
-    lists = (
-        F.sort_array(F.collect_set(F.when(has_role(role), member))).alias(name) for name, role in relation.lists.items()
-    )
-    return named.groupBy("id").agg(*lists)
+    return named.groupBy("id").agg(*_member_lists(relation))
 
 
 def with_names(documents: DataFrame, model: DocumentModel) -> DataFrame:
@@ -76,3 +96,17 @@ def flatten(tables: Tables, model: DocumentModel, relation: Relation) -> DataFra
     unlinked = roots.join(links.select("id").distinct(), "id", "left_anti")
     rows = linked.unionByName(unlinked, allowMissingColumns=True)
     return rows.withColumn("listed", F.col("member_id").isNotNull() & has_listed_role(relation))
+
+
+def _member_lists(relation: Relation) -> list[Column]:
+    member = F.struct(F.col("member_id").alias("id"), "name")
+    return [
+        F.sort_array(F.collect_set(F.when(has_role(role), member))).alias(name) for name, role in relation.lists.items()
+    ]
+
+
+def _assemble(roots: DataFrame, lists: Sequence[DataFrame], model: DocumentModel) -> DataFrame:
+    documents = roots
+    for of_relation in lists:
+        documents = documents.join(of_relation, "id", "left")
+    return with_names(documents.withColumns({name: F.expr(f"ifnull({name}, array())") for name in model.lists}), model)

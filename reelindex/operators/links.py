@@ -9,15 +9,16 @@ from reelindex.model import DocumentModel, Relation, Tables
 from reelindex.operators.skew import salted_join
 
 
-def roots_of(tables: Tables, model: DocumentModel) -> DataFrame:
-    """The root table as ``id`` and the document's plain fields."""
-    fields = (F.col(column).alias(field) for field, column in model.fields.items())
-    return tables[model.root.table].select(F.col(model.root.key).alias("id"), *fields)
+def roots_of(tables: Tables, model: DocumentModel, *further: Column) -> DataFrame:
+    """The root table as ``id``, the document's plain fields and any ``further`` columns."""
+    fields = (f"`{column}` AS `{field}`" for field, column in {"id": model.root.key, **model.fields}.items())
+    return tables[model.root.table].select(*map(F.expr, fields), *further)
 
 
-def members_of(tables: Tables, relation: Relation) -> DataFrame:
-    """A relation's members as ``(member_id, name)``."""
-    return tables[relation.member.table].select(relation.member.key, relation.name_column).toDF("member_id", "name")
+def members_of(tables: Tables, relation: Relation, *further: Column) -> DataFrame:
+    """A relation's members as ``member_id``, ``name`` and any ``further`` columns."""
+    key, name = F.col(relation.member.key).alias("member_id"), F.col(relation.name_column).alias("name")
+    return tables[relation.member.table].select(key, name, *further)
 
 
 def links_of(tables: Tables, relation: Relation) -> DataFrame:

@@ -18,6 +18,9 @@ from reelindex.operators.frames import estimated_bytes, shuffle_partitions
 _MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces this many times smaller than an average partition, so that they even out.
 _PIECES_PER_PARTITION = 16
+# Hot keys stand out in a random share of a large input: at least this many bytes and this fraction of it.
+_PROBED_BYTES = 4 * 1024 * 1024
+_PROBED_FRACTION = 0.01
 
 
 def salted_join(
@@ -69,6 +72,7 @@ def _key_hash(keys: Sequence[str]) -> str:
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of salts for the hash of each hot key, hottest first. A sketch finds them without shuffling rows."""
     sketch = f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS}, {4 * _MAX_HOT_KEYS})"
-    hottest, total = rows.selectExpr(sketch, "count(*)").first()
+    fraction = min(1.0, max(_PROBED_FRACTION, _PROBED_BYTES / max(1, estimated_bytes(rows))))
+    hottest, total = rows.select(*keys).sample(fraction, seed=0).selectExpr(sketch, "count(*)").first()
     pieces = shuffle_partitions(rows) * _PIECES_PER_PARTITION
     return {key: math.ceil(pieces * count / total) for key, count in hottest if pieces * count > total}

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelindex.catalogue import FILM_SEARCH, FILMS
+from reelindex.concurrency import run_together
 from reelindex.functions.analysis import Analyzer
 from reelindex.model import Tables
 from reelindex.search.index import IndexStore
@@ -39,8 +41,8 @@ def new_service(spark: SparkSession, data_dir: str) -> SyncService:
 def running_service(spark: SparkSession, data_dir: str) -> SyncService:
     """A sync that takes over the folder's ``movie_docs`` and ``sync_cursors``, which stay untouched."""
     service = new_service(spark, data_dir)
-    service.documents.replace(service.source.read("movie_docs"))
-    service.cursors.table.replace(service.source.read("sync_cursors"))
+    copies = {"movie_docs": service.documents, "sync_cursors": service.cursors.table}
+    run_together(spark, [partial(copy.replace, service.source.read(name)) for name, copy in copies.items()])
     return service
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _hadoop_class(spark.sparkContext, "Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -17,9 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is missing."""
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob ``pattern``; none if the folder is missing."""
     files, hadoop_path = file_system(spark, folder)
     if not files.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(hadoop_path))
+    matching = files.listStatus(hadoop_path, _hadoop_class(spark.sparkContext, "GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in matching)
+
+
+@cache
+def _hadoop_class(context: SparkContext, name: str):
+    return getattr(context._jvm, f"org.apache.hadoop.fs.{name}")

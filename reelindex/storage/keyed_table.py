@@ -16,11 +16,11 @@ at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,8 @@ from reelindex.storage import folders
 
 VERSION = "_version"
 
+# The partition column of a screened write.
+_ACCEPTED = "_accepted"
 _FOLDER_NAME = re.compile(r"(\d{10})-(replace|upsert|compact)(?:-at-(\d+))?")
 
 
@@ -40,6 +42,14 @@ class _Write:
     progress: int
 
 
+@dataclass(frozen=True)
+class Screening:
+    """The stored outcome of a screened write. Only the ``accepted`` rows belong to the table."""
+
+    accepted: DataFrame
+    refused: DataFrame
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table whose rows are replaced by ``key``.
@@ -78,13 +88,22 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, progress: int = 0) -> None:
         """Switch to ``rows`` as the whole table, once they are completely written."""
-        self._write(self._stamped(rows), "replace", progress)
+        self._add(rows, "replace", progress)
 
     def upsert(self, rows: DataFrame, progress: int = 0) -> None:
         """Replace or add the keys of ``rows``. Nothing else is written."""
-        if sum(write.kind == "upsert" for write in self._live_writes()) >= self.max_upserts:
-            self.compact()
-        self._write(self._stamped(rows), "upsert", progress)
+        self._add(rows, "upsert", progress)
+
+    def write_screened(self, rows: DataFrame, is_accepted: Column, replace: bool = False) -> Screening:
+        """Upsert only the rows that are accepted, or ``replace`` the table by them, and hand back both kinds.
+
+        ``rows`` are computed and written once. Columns that the table lacks are handed back too.
+        """
+        further = [column for column in rows.columns if column not in self.schema.names]
+        marked = rows.withColumn(_ACCEPTED, is_accepted.eqNullSafe(True))
+        folder = self._add(marked, "replace" if replace else "upsert", further=[*further, _ACCEPTED])
+        reader = self.spark.read.schema(StructType([*self.schema, *(rows.schema[column] for column in further)]))
+        return Screening(*(reader.parquet(*self._files_in(folder, accepted)) for accepted in (True, False)))
 
     def upsert_columns(self, rows: DataFrame) -> None:
         """Like ``upsert`` for some of the columns, nulls included. The others stay, or are null for a new key."""
@@ -118,15 +137,28 @@ class KeyedTable:
         live = self._live_writes(as_of)
         return [write.path for write in self._begun_writes() if live and write.version < live[0].version]
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
-        return rows.selectExpr(*columns, f"{self._next_version()}L AS {VERSION}")
+    def _add(self, rows: DataFrame, kind: str, progress: int = 0, further: Sequence[str] = ()) -> str:
+        if kind == "upsert" and sum(write.kind == "upsert" for write in self._live_writes()) >= self.max_upserts:
+            self.compact()
+        declared = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
+        stamp = f"{self._next_version()}L AS {VERSION}"
+        return self._write(rows.selectExpr(*declared, stamp, *(f"`{column}`" for column in further)), kind, progress)
 
-    def _write(self, rows: DataFrame, kind: str, progress: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, progress: int) -> str:
         folder = f"{self.path}/{self._next_version():010d}-{kind}" + (f"-at-{progress}" if progress else "")
+        partitions = [_ACCEPTED] if _ACCEPTED in rows.columns else []
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
+        writer = rows.write.partitionBy(partitions).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder)
+        return folder
+
+    def _files_in(self, folder: str, accepted: bool = True) -> list[str]:
+        """Where one write's accepted or refused rows lie, if there are any."""
+        parts = folders.children(self.spark, folder, f"{_ACCEPTED}=*")
+        if not parts:
+            return [folder] if accepted else []
+        return [f"{folder}/{name}" for name in parts if name.endswith("=true") == accepted]
 
     def _newest_rows(self, writes: list[_Write]) -> DataFrame:
         rows = self._scan(writes)
@@ -141,7 +173,7 @@ class KeyedTable:
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.schema(extended(self.schema, **{VERSION: LONG}))
-        return reader.parquet(*(write.path for write in writes))
+        return reader.parquet(*(path for write in writes for path in self._files_in(write.path)))
 
     def _begun_writes(self) -> list[_Write]:
         """All writes, complete or not, oldest first."""

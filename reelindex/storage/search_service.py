@@ -1,41 +1,24 @@
-"""Publishing a collection to a search service that takes bulk actions over HTTP.
+"""The client of a search service that takes bulk actions over HTTP.
 
-Every task sends its own share of the documents in bounded chunks. Actions are upserts of whole
-documents, so a chunk that a retried task sends twice does no harm.
+This module and ``reelindex.retry`` are the only library code that tasks run. Both travel with the job,
+so that executors need no install, and must therefore import nothing else from the library.
 """
 
 from __future__ import annotations
 
 import json
-import sys
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
-from itertools import islice
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from reelindex import retry
 from reelindex.retry import Backoff
-from reelindex.schemas import INT, TEXT, record
-from reelindex.storage.bulk_files import to_line_pairs
-from reelindex.storage.keyed_table import KeyedTable
-
-# This is the only library code that tasks run. It travels with the job, so executors need no install.
-cloudpickle.register_pickle_by_value(retry)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Takes a method, a path and a body, and gives the response's status and body.
 Transport = Callable[[str, str, str | None], tuple[int, str]]
 
-RECEIPT = record(id=TEXT, status=INT, error=TEXT)
-
 _TRY_LATER = (
     HTTPStatus.TOO_MANY_REQUESTS,
     HTTPStatus.BAD_GATEWAY,
@@ -92,18 +75,6 @@ class SearchService:
 
         self.backoff.call(attempt, _is_outage)
 
-    def push(self, documents: DataFrame) -> DataFrame:
-        """A ``RECEIPT`` per document. The documents are sent when, and as often as, the result is computed."""
-
-        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            columns = pa.schema({"id": pa.string(), "status": pa.int32(), "error": pa.string()})
-            actions = (action for batch in batches for action in batch.column(0).to_pylist())
-            while chunk := list(islice(actions, self.chunk_size)):
-                yield pa.RecordBatch.from_pylist(self.send_chunk(chunk), columns)
-
-        pairs = to_line_pairs(documents, self.collection)
-        return pairs.select(F.concat_ws("\n", "action_line", "body_line")).mapInArrow(send_all, RECEIPT)
-
     def send_chunk(self, actions: Sequence[str]) -> list[dict]:
         """Send two-line actions until each is accepted or refused for good, and give their receipts."""
         receipts, waiting = [], list(actions)
@@ -128,26 +99,6 @@ class SearchService:
         return status, answer
 
 
-class Publisher:
-    """Sends what is written to a stored collection on to a search service, and keeps each document's receipt."""
-
-    def __init__(self, spark: SparkSession, receipts_path: str, service: SearchService, definition: Mapping) -> None:
-        self.receipts = KeyedTable(spark, receipts_path, RECEIPT)
-        self.service = service
-        self.definition = definition
-
-    def follow(self, collection: KeyedTable) -> None:
-        """Send the documents written since the last call that completed. Nothing is deleted in the service."""
-        done, current = self.receipts.progress, collection.version
-        if done != current:
-            self.service.create_if_missing(self.definition)
-            self.receipts.upsert(self.service.push(collection.written_after(done, current)), progress=current)
-
-    def refused(self) -> DataFrame:
-        """The documents whose latest version the service wouldn't take, with its ``error``."""
-        return self.receipts.read().where(F.col("error").isNotNull())
-
-
 def _receipt(outcome: Mapping) -> dict:
     error = outcome.get("error")
     return {"id": outcome["_id"], "status": outcome["status"], "error": json.dumps(error) if error else None}

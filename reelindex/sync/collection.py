@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelindex.concurrency import run_together
 from reelindex.model import DocumentModel
-from reelindex.operators.changes import trace_changes
-from reelindex.operators.denormalize import denormalize
-from reelindex.operators.validation import nameless_member_ids, rejection_reasons
+from reelindex.operators.changes import TimeRange, reached_by, reached_roots
+from reelindex.operators.denormalize import denormalize, denormalize_changed
+from reelindex.operators.validation import is_valid, nameless_member_ids, rejection_reasons
 from reelindex.schemas import LONG, NAMES, extended
 from reelindex.sources.base import Source
-from reelindex.storage.keyed_table import VERSION, KeyedTable
+from reelindex.storage.keyed_table import VERSION, KeyedTable, Screening
 from reelindex.storage.scratch import scratch_space
 
 
@@ -66,49 +65,30 @@ class Collection:
         self.documents = KeyedTable(spark, path, model.schema)
         self.quarantine = Quarantine(spark, model, quarantine_path)
 
-    def update(self, source: Source, changes: DataFrame) -> dict[str, Tally]:
+    def update(self, source: Source, changes: DataFrame) -> Screening:
         """Rebuild and upsert the documents that ``changes`` reach, each once. Others aren't touched."""
         with scratch_space(self.spark) as materialize:
             # Fixed once: a live source could otherwise give the root and its links different ids.
-            reached = materialize(self._reached(source, changes))
+            reached = materialize(reached_roots(source.read_for_changes(self.model, changes), self.model, changes))
             documents = denormalize(source.read_for_roots(self.model, reached), self.model, only=reached)
-            return self._store(materialize(self._judged(documents, reached)), replace=False)
+            return self._store(documents.join(reached, "id"), replace=False)
 
-    def load(self, source: Source, changes: DataFrame, replace: bool = False) -> dict[str, Tally]:
-        """Like ``update`` for changes that reach nearly every document, where narrowing the links is wasted work.
+    def load(self, source: Source, ranges: Mapping[str, TimeRange], replace: bool = False) -> Screening:
+        """Like ``update`` for all changes within ``ranges``, when those reach nearly every document.
 
         With ``replace`` the result takes the place of the whole collection.
         """
-        documents = denormalize(source.read_all(self.model.tables), self.model)
-        with scratch_space(self.spark) as materialize:
-            return self._store(materialize(self._judged(documents, self._reached(source, changes))), replace)
-
-    def _reached(self, source: Source, changes: DataFrame) -> DataFrame:
-        traced = trace_changes(source.read_for_changes(self.model, changes), self.model, changes)
-        return traced.groupBy("id").agg(
-            *(F.max(F.col("feed") == feed).alias(_reached_by(feed)) for feed in self.model.feeds)
-        )
-
-    def _judged(self, documents: DataFrame, reached: DataFrame) -> DataFrame:
-        return documents.join(reached, "id").withColumn("_valid", F.size(rejection_reasons(self.model)) == 0)
-
-    def _store(self, judged: DataFrame, replace: bool) -> dict[str, Tally]:
-        # One row per combination of a few flags, however many documents there are.
-        counts = judged.groupBy("_valid", *map(_reached_by, self.model.feeds)).count().collect()
-        writes = []
-        if not all(row["_valid"] for row in counts):
-            writes.append(partial(self.quarantine.add_invalid, judged.where("NOT _valid"), self.documents.version))
-        if replace or any(row["_valid"] for row in counts):
-            writes.append(partial(self.documents.replace if replace else self.documents.upsert, judged.where("_valid")))
-        run_together(self.spark, writes)
-        return {
-            feed: Tally(
-                reached=sum(row["count"] for row in counts if row[_reached_by(feed)]),
-                written=sum(row["count"] for row in counts if row[_reached_by(feed)] and row["_valid"]),
-            )
-            for feed in self.model.feeds
-        }
-
-
-def _reached_by(feed: str) -> str:
-    return f"_reached_by_{feed}"
+        return self._store(denormalize_changed(source.read_all(self.model.tables), self.model, ranges), replace)
+
+    def tallies(self, outcome: Screening) -> dict[str, Tally]:
+        """Each feed's share of what ``update`` or ``load`` did. Only the stored flags are read."""
+        built = outcome.accepted.withColumn("_valid", F.lit(True)).union(outcome.refused.selectExpr("*", "false"))
+        flags = map(reached_by, self.model.feeds)
+        counts = built.selectExpr(*(f"array(count_if(`{flag}`), count_if(`{flag}` AND _valid))" for flag in flags))
+        return {feed: Tally(*figures) for feed, figures in zip(self.model.feeds, counts.first())}
+
+    def _store(self, documents: DataFrame, replace: bool) -> Screening:
+        outcome = self.documents.write_screened(documents, is_valid(self.model), replace)
+        if outcome.refused.inputFiles():
+            self.quarantine.add_invalid(outcome.refused, self.documents.version)
+        return outcome

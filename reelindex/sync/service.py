@@ -14,10 +14,12 @@ from time import sleep
 
 from pyspark.sql import DataFrame, Row
 
+from reelindex.concurrency import run_together
+from reelindex.functions.times import shifted
 from reelindex.operators.changes import TimeRange, high_water_marks, ranges_after, scan_changes
 from reelindex.storage.cursors import CursorStore
-from reelindex.storage.keyed_table import KeyedTable
-from reelindex.sync.collection import Collection, Tally
+from reelindex.storage.keyed_table import KeyedTable, Screening
+from reelindex.sync.collection import Collection
 from reelindex.sync.settings import SyncSettings
 
 log = logging.getLogger(__name__)
@@ -64,22 +66,7 @@ class SyncService:
         feeds = list(self.model.feeds if feeds is None else feeds)
         if unknown := [feed for feed in feeds if feed not in self.model.feeds]:
             raise ValueError(f"unknown feeds {unknown}; the model has {list(self.model.feeds)}")
-        is_new = self.documents.create_if_missing()
-        cursors, limits = self.cursors.load(feeds), up_to or {}
-        starts = {feed: cursor - self.settings.overlap for feed, cursor in cursors.items()}
-        marks = self._high_water_marks({feed: TimeRange(starts.get(feed), limits.get(feed)) for feed in feeds})
-        if not marks:
-            return self._finish(marks, tallies={}, cursors={})
-
-        # The marks close each range, so whatever is stamped from here on waits for the next cycle.
-        changes = self._changes({feed: TimeRange(starts.get(feed), marks[feed].updated_at) for feed in marks})
-        root_feed = self.model.root.feed
-        if root_feed in marks and root_feed not in cursors:
-            tallies = self.collection.load(self.source, changes, replace=is_new)
-        else:
-            tallies = self.collection.update(self.source, changes)
-        moved = {feed: max(mark.updated_at, cursors.get(feed, datetime.min)) for feed, mark in marks.items()}
-        return self._finish(marks, tallies, moved)
+        return self._run_cycle(feeds, self.cursors.load(feeds), up_to or {})
 
     def poll(self) -> Iterator[list[FeedReport]]:
         """Run cycles of all feeds for as long as the caller iterates, with a pause between them.
@@ -97,9 +84,13 @@ class SyncService:
         """
         if span <= timedelta(0):
             raise ValueError("a cycle must span some time")
-        while pending := self._high_water_marks(ranges_after(self.model, self.cursors.load(self.model.feeds))):
-            up_to = {feed: mark.oldest + span - timedelta.resolution for feed, mark in pending.items()}
-            yield self.run_cycle(pending, up_to)
+        cursors = self.cursors.load(self.model.feeds)
+        self.documents.create_if_missing()
+        while pending := self._high_water_marks(ranges_after(self.model, cursors)):
+            up_to = {feed: shifted(mark.oldest, span - timedelta.resolution) for feed, mark in pending.items()}
+            reports = self._run_cycle(list(pending), cursors, up_to)
+            cursors.update({report.feed: report.cursor for report in reports})
+            yield reports
 
     def rebuild(self) -> list[FeedReport]:
         """Build the whole collection anew beside the live one, then switch to it and reset the cursors.
@@ -108,9 +99,29 @@ class SyncService:
         """
         all_time = ranges_after(self.model, {})
         marks = self._high_water_marks(all_time)
-        tallies = self.collection.load(self.source, self._changes(all_time), replace=True)
+        outcome = self.collection.load(self.source, all_time, replace=True)
         newest = {feed: marks[feed].updated_at if feed in marks else None for feed in all_time}
-        return self._finish(marks, tallies, newest)
+        return self._commit(marks, outcome, newest)
+
+    def _run_cycle(
+        self, feeds: Sequence[str], cursors: Mapping[str, datetime], up_to: Mapping[str, datetime]
+    ) -> list[FeedReport]:
+        is_new = self.documents.create_if_missing()
+        starts = {feed: shifted(cursor, -self.settings.overlap) for feed, cursor in cursors.items()}
+        marks = self._high_water_marks({feed: TimeRange(starts.get(feed), up_to.get(feed)) for feed in feeds})
+        if not marks:
+            self._update_followers()
+            return []
+
+        # The marks close each range, so whatever is stamped from here on waits for the next cycle.
+        ranges = {feed: TimeRange(starts.get(feed), mark.updated_at) for feed, mark in marks.items()}
+        root_feed = self.model.root.feed
+        if root_feed in marks and root_feed not in cursors:
+            outcome = self.collection.load(self.source, ranges, replace=is_new)
+        else:
+            outcome = self.collection.update(self.source, self._changes(ranges))
+        moved = {feed: max(mark.updated_at, cursors.get(feed, datetime.min)) for feed, mark in marks.items()}
+        return self._commit(marks, outcome, moved)
 
     def _changes(self, ranges: Mapping[str, TimeRange]) -> DataFrame:
         tables = self.source.read_all(self.model.feeds[feed].table for feed in ranges)
@@ -120,13 +131,17 @@ class SyncService:
         """One row for each feed that has changes in its range."""
         return {mark.feed: mark for mark in high_water_marks(self._changes(ranges)).collect()} if ranges else {}
 
-    def _finish(
-        self, marks: Mapping[str, Row], tallies: Mapping[str, Tally], cursors: Mapping[str, datetime | None]
-    ) -> list[FeedReport]:
+    def _update_followers(self) -> None:
         for follow in self.followers:
             follow(self.documents)
-        if cursors:
-            self.cursors.save(cursors)
+
+    def _commit(
+        self, marks: Mapping[str, Row], outcome: Screening, cursors: Mapping[str, datetime | None]
+    ) -> list[FeedReport]:
+        self._update_followers()
+        _, tallies = run_together(
+            self.source.spark, [lambda: self.cursors.save(cursors), lambda: self.collection.tallies(outcome)]
+        )
         reports = [
             FeedReport(feed, marks[feed].changes, tallies[feed].reached, tallies[feed].written, cursors[feed])
             for feed in sorted(marks)

@@ -13,7 +13,8 @@ from reelindex.schemas import TABLE_SCHEMAS
 from reelindex.search.definition import collection_definition
 from reelindex.search.index import IndexStore, SearchIndex
 from reelindex.storage.keyed_table import KeyedTable
-from reelindex.storage.search_service import Publisher, SearchService
+from reelindex.storage.publisher import Publisher
+from reelindex.storage.search_service import SearchService
 from reelindex.sync.collection import Collection
 
 

@@ -2,10 +2,13 @@
 
 import io
 import json
+import subprocess
+import sys
 import urllib.error
 import uuid
 
 import pytest
+from pyspark import cloudpickle
 
 from reelindex.catalogue import FILM_SEARCH, FILMS
 from reelindex.functions.analysis import Analyzer
@@ -13,7 +16,8 @@ from reelindex.retry import Backoff
 from reelindex.schemas import TEXT, record
 from reelindex.search.definition import collection_definition
 from reelindex.storage.keyed_table import KeyedTable
-from reelindex.storage.search_service import HttpTransport, Publisher, SearchService
+from reelindex.storage.publisher import Publisher
+from reelindex.storage.search_service import HttpTransport, SearchService
 from tests.support import by_key, frame
 
 
@@ -88,6 +92,12 @@ def test_a_publisher_sends_each_write_once_in_bounded_chunks(spark, tmp_path):
     assert by_key(publisher.refused()) == {"e": {"id": "e", "status": 400, "error": '{"type": "too_long"}'}}
 
 
+def test_the_client_loads_on_an_executor_without_the_library():
+    client = SearchService(HttpTransport("http://search.invalid"), "films", chunk_size=7)
+    program = "import pickle, sys; sys.modules['reelindex'] = None; print(pickle.load(sys.stdin.buffer).chunk_size)"
+    assert subprocess.check_output([sys.executable, "-c", program], input=cloudpickle.dumps(client)).strip() == b"7"
+
+
 def test_the_definition_is_strict_and_mirrors_the_analyzer():
     definition = collection_definition(FILMS.schema, FILM_SEARCH, Analyzer(stop_words={"en": ["the"]}))
     text, keyword = {"type": "text", "analyzer": "ru_en"}, {"type": "keyword"}
