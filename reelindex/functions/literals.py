@@ -4,8 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def is_one_of(expression: str, words: Iterable[str]) -> str:
-    """The SQL condition that ``expression`` equals one of the words. Anything but letters and digits goes as bytes."""
-    literals = [f"'{word}'" if word.isalnum() else f"string(X'{word.encode().hex()}')" for word in words]
-    return f"{expression} IN ({', '.join(literals)})" if literals else "false"
+    """The SQL condition that ``expression`` equals one of the words."""
+    literals = ", ".join(map(_quoted, words))
+    return f"{expression} IN ({literals})" if literals else "false"
+
+
+def texts_literal(texts: Iterable[str]) -> Column:
+    """A constant list of texts."""
+    return F.expr(f"array({', '.join(map(_quoted, texts))})")
+
+
+def _quoted(text: str) -> str:
+    """Anything but letters, digits and underscores goes as bytes, so that nothing needs escaping."""
+    return f"'{text}'" if text.replace("_", "").isalnum() else f"string(X'{text.encode().hex()}')"

@@ -119,7 +119,11 @@ def stem_english(word: Column) -> Column:
     backwards = F.reverse(F.when(word.contains("y"), marked).otherwise(word))
     uninflected = F.when(F.lit("sdgy").contains(last_letter), _rewrite(backwards, inflection)).otherwise(backwards)
     stem = F.replace(F.reverse(_rewrite(uninflected, derivation)), F.lit(_CONSONANT_Y), F.lit("y"))
-    return F.when((F.length(word) > 2) & last_letter.between("a", "z"), stem).otherwise(word)
+    # Most words end in a way that no rule knows, and are spared the patterns.
+    suffixes = ("ed", "ing", "ll", *_PORTER_STEP_2, *_PORTER_STEP_3, *_PORTER_STEP_4)
+    known_endings = F.lit(" ".join(sorted({suffix[-2:] for suffix in suffixes})))
+    may_change = F.lit("esy").contains(last_letter) | known_endings.contains(F.substring(word, -2, 2))
+    return F.when(may_change & (F.length(word) > 2), stem).otherwise(word)
 
 
 def strip_possessive(word: Column) -> Column:

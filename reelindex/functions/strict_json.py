@@ -7,10 +7,15 @@ every value's own kind.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StringType, StructType
 
+from reelindex.functions.literals import texts_literal
+
 # Text that may stand for a number: digits with an optional sign and decimal point, and nothing else.
 NUMERIC_TEXT = r"\A-?[0-9]+([.][0-9]+)?\z"
 
@@ -63,23 +68,15 @@ def to_type(value: Column, data_type: DataType) -> Column:
     return to_number(value) if isinstance(data_type, DoubleType) else value.try_cast(data_type)
 
 
-def has_type(value: Column, data_type: DataType) -> Column:
-    """Whether a variant is a value of ``data_type``, with no nulls inside it. Never null."""
-    if isinstance(data_type, StringType):
-        fits = F.schema_of_variant(value) == "STRING"
-    elif isinstance(data_type, IntegralType):
-        fits = (F.schema_of_variant(value) == "BIGINT") & value.try_cast(data_type).isNotNull()
-    elif isinstance(data_type, DoubleType):
-        fits = ~is_null(value) & (number_form(value) != "invalid")
-    elif isinstance(data_type, ArrayType):
-        fits = F.forall(as_array(value), lambda element: has_type(element, data_type.elementType))
-    elif isinstance(data_type, StructType):
-        fits = F.lit(True)
-        for field in data_type:
-            fits &= has_type(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType)
-    else:
-        raise TypeError(f"no JSON rule for {data_type.simpleString()}")
-    return F.coalesce(fits, F.lit(False))
+def has_type(value: Column, converted: Column, data_type: DataType) -> Column:
+    """Whether a variant is exactly a value of ``data_type``: no nulls inside it, and no further keys. Never null.
+
+    ``converted`` is what ``to_type`` made of it.
+    """
+    if isinstance(data_type, DoubleType):
+        return ~is_null(value) & (number_form(value) != "invalid")
+    fits = F.schema_of_variant(value).rlike(f"^{_kind_pattern(data_type)}$") & _is_filled(converted, data_type)
+    return fits.eqNullSafe(True)
 
 
 def undeclared_keys(members: Column, schema: StructType) -> Column:
@@ -89,7 +86,7 @@ def undeclared_keys(members: Column, schema: StructType) -> Column:
     """
 
     def beyond(keys: Column, declared: StructType, parent: str) -> Column:
-        extra = F.array_except(F.coalesce(keys, F.array()), F.lit(declared.names))
+        extra = F.array_except(F.coalesce(keys, F.array()), texts_literal(declared.names))
         return F.transform(extra, lambda key: F.struct(F.lit(parent).alias("parent"), key.alias("field_name")))
 
     def keys_of(element: Column) -> Column:
@@ -101,3 +98,25 @@ def undeclared_keys(members: Column, schema: StructType) -> Column:
             keys = F.flatten(F.transform(as_array(members[field.name]), keys_of))
             found.append(beyond(keys, field.dataType.elementType, field.name))
     return F.concat(*found)
+
+
+def _kind_pattern(data_type: DataType) -> str:
+    """What ``schema_of_variant`` may say of such a value. It overlooks nulls, and keys that some objects lack."""
+    if isinstance(data_type, StringType):
+        return "STRING"
+    if isinstance(data_type, IntegralType):
+        return "BIGINT"
+    if isinstance(data_type, ArrayType):
+        return f"ARRAY<(VOID|{_kind_pattern(data_type.elementType)})>"
+    if isinstance(data_type, StructType):
+        fields = (f"{name}: {_kind_pattern(data_type[name].dataType)}" for name in sorted(data_type.names))
+        return f"OBJECT<{', '.join(fields)}>"
+    raise TypeError(f"no JSON rule for {data_type.simpleString()}")
+
+
+def _is_filled(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType):
+        return F.forall(value, lambda element: _is_filled(element, data_type.elementType))
+    if isinstance(data_type, StructType):
+        return reduce(and_, (_is_filled(value[field.name], field.dataType) for field in data_type))
+    return value.isNotNull()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from reelindex.functions import strict_json
+from reelindex.functions.literals import texts_literal
 from reelindex.model import DocumentModel
 from reelindex.schemas import LONG, extended, record
 
@@ -24,22 +25,21 @@ def judge_actions(actions: DataFrame, model: DocumentModel) -> DataFrame:
     The status is the first that applies: ``malformed`` (not exactly one JSON object),
     ``unknown_field`` (at the top or in a nested list), ``bad_value`` or ``ok``.
     """
-    members = F.col("_members")
-    nullable = set(model.fields) - set(model.required)
-    all_fit = F.lit(True)
+    members, nullable = F.col("_members"), set(model.fields) - set(model.required)
+    values, all_fit = [], F.size(F.array_except("supplied", texts_literal(model.schema.names))) == 0
     for field in model.schema:
         value = members[field.name]
-        excused = strict_json.is_null(value) if field.name in nullable else ~F.map_contains_key(members, field.name)
-        all_fit &= excused | strict_json.has_type(value, field.dataType)
+        values.append(strict_json.to_type(value, field.dataType).alias(field.name))
+        excused = strict_json.is_null(value) if field.name in nullable else ~F.array_contains("supplied", field.name)
+        all_fit &= excused | strict_json.has_type(value, F.col(f"values.{field.name}"), field.dataType)
     status = (
         F.when(members.isNull(), "malformed")
-        .when(F.size(strict_json.undeclared_keys(members, model.schema)) > 0, "unknown_field")
         .when(all_fit, "ok")
+        .when(F.size(strict_json.undeclared_keys(members, model.schema)) > 0, "unknown_field")
         .otherwise("bad_value")
     )
-    values = (strict_json.to_type(members[field.name], field.dataType).alias(field.name) for field in model.schema)
-    judged = {"status": status, "supplied": F.map_keys(members), "values": F.struct(*values)}
-    return with_members(actions).withColumns(judged).drop("_members")
+    converted = with_members(actions).withColumns({"supplied": F.map_keys(members), "values": F.struct(*values)})
+    return converted.withColumn("status", status).drop("_members")
 
 
 def with_members(rows: DataFrame, json_column: str = "doc") -> DataFrame:

@@ -17,7 +17,7 @@ from reelindex.model import DocumentModel, Tables
 from reelindex.operators.frames import union_all
 from reelindex.operators.links import join_by_member, join_by_root, links_of, members_of, roots_of
 from reelindex.operators.ordering import with_position
-from reelindex.storage.scratch import materialize
+from reelindex.storage.scratch import materialize, with_known_size
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def affected_roots(tables: Tables, model: DocumentModel, changes: DataFrame) ->
     A column per feed, named after it, counts that feed's distinct changed rows behind the rebuild.
     """
     per_feed = (F.count_if(F.col("feed") == feed).alias(feed) for feed in model.feeds)
-    causes = trace_changes(tables, model, changes).distinct().groupBy("id").agg(*per_feed)
+    causes = trace_changes(tables, model, with_known_size(changes)).distinct().groupBy("id").agg(*per_feed)
     roots = tables[model.root.table].select(model.root.key, model.root.changed_at).toDF("id", "updated_at")
     return roots.join(causes, "id")
 

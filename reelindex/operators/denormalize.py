@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelindex.model import DocumentModel, Entity, Relation, Tables, names_of
 from reelindex.operators.changes import TimeRange, ranges_after, reached_by
+from reelindex.operators.frames import estimated_bytes, is_small
 from reelindex.operators.links import (
     has_listed_role,
     has_role,
@@ -19,10 +20,14 @@ from reelindex.operators.links import (
     roots_of,
 )
 from reelindex.operators.validation import is_valid
+from reelindex.storage.scratch import Materialize, materialize, with_known_size
 
+# Beyond this share of the roots, setting their links aside costs more than it saves.
+_SMALL_SHARE = 0.1
 
-def denormalize(tables: Tables, model: DocumentModel, only: DataFrame | None = None) -> DataFrame:
-    """One nested document per root row, or per root whose ``id`` is in ``only``.
+
+def denormalize(tables: Tables, model: DocumentModel) -> DataFrame:
+    """One nested document per root row.
 
     A list holds the distinct ``(id, name)`` of its members, ordered by id, and is empty rather than
     null. Repeated links count once; null links, dangling links and other roles add nothing.
@@ -30,11 +35,31 @@ def denormalize(tables: Tables, model: DocumentModel, only: DataFrame | None = N
     Each relation is reduced to one row per root before it meets the others. Joining them first
     would multiply a root's credits by its genres.
     """
-    roots = roots_of(tables, model)
-    if only is not None:
-        roots = roots.join(only, "id", "left_semi")
-    lists = [nested_lists(tables, relation, only) for relation in model.relations]
-    return _assemble(roots, lists, model).select(*model.schema.names)
+    lists = [
+        _nested_lists(_listed_links(tables, relation), members_of(tables, relation), relation)
+        for relation in model.relations
+    ]
+    return _assemble(roots_of(tables, model), lists, model).select(*model.schema.names)
+
+
+def denormalize_some(
+    tables: Tables, model: DocumentModel, wanted: DataFrame, keep: Materialize = materialize
+) -> DataFrame:
+    """The documents of the roots that ``wanted`` lists once each by ``id``, with its further columns.
+
+    Where those are a small share of all roots, their links are picked out first. The large tables
+    are then only scanned, and what is shuffled is in proportion to the documents built.
+    """
+    roots, ids = roots_of(tables, model), wanted.select("id")
+    is_small_share = estimated_bytes(ids) < _SMALL_SHARE * estimated_bytes(roots.select("id"))
+    lists = []
+    for relation in model.relations:
+        listed, members = _listed_links(tables, relation), members_of(tables, relation)
+        links = join_by_root(listed, ids, "left_semi")
+        if is_small_share and not is_small(members):
+            listed = links = with_known_size(links, keep)
+        lists.append(_nested_lists(links, members, relation, table=listed))
+    return _assemble(roots.join(wanted, "id"), lists, model).select(*model.schema.names, *wanted.drop("id").columns)
 
 
 def denormalize_changed(tables: Tables, model: DocumentModel, ranges: Mapping[str, TimeRange]) -> DataFrame:
@@ -52,9 +77,7 @@ def denormalize_changed(tables: Tables, model: DocumentModel, ranges: Mapping[st
     lists = []
     for relation in model.relations:
         members = members_of(tables, relation, *flags(relation.member))
-        any_changed = (F.bool_or(flag).alias(flag) for flag in members.drop("member_id", "name").columns)
-        named = join_by_member(links_of(tables, relation).dropna(subset="id"), members)
-        lists.append(named.groupBy("id").agg(*_member_lists(relation), *any_changed))
+        lists.append(_nested_lists(links_of(tables, relation).dropna(subset="id"), members, relation))
 
     names = list(map(reached_by, model.feeds))
     documents = _assemble(roots_of(tables, model, *flags(model.root)), lists, model).fillna(False, names)
@@ -67,17 +90,6 @@ def loadable_documents(tables: Tables, model: DocumentModel) -> DataFrame:
     return documents.where(is_valid(model)).select(*model.schema.names)
 
 
-def nested_lists(tables: Tables, relation: Relation, only: DataFrame | None = None) -> DataFrame:
-    """One row per linked root ``id`` with all lists of the relation, filled in one pass.
-
-    Repeats are dropped before the shuffle, so a group holds no more than the document itself will.
-    """
-    listed = links_of(tables, relation).where(has_listed_role(relation))
-    links = listed if only is None else join_by_root(listed, only.select("id"), "left_semi")
-    named = join_by_member(links, members_of(tables, relation), table=listed)
-    return named.groupBy("id").agg(*_member_lists(relation))
-
-
 def with_names(documents: DataFrame, model: DocumentModel) -> DataFrame:
     """Derive every ``*_names`` field from its list, keeping order and namesakes."""
     return documents.withColumns({names_of(name): F.col(f"{name}.name") for name in model.lists})
@@ -98,11 +110,23 @@ def flatten(tables: Tables, model: DocumentModel, relation: Relation) -> DataFra
     return rows.withColumn("listed", F.col("member_id").isNotNull() & has_listed_role(relation))
 
 
-def _member_lists(relation: Relation) -> list[Column]:
+def _listed_links(tables: Tables, relation: Relation) -> DataFrame:
+    return links_of(tables, relation).where(has_listed_role(relation))
+
+
+def _nested_lists(
+    links: DataFrame, members: DataFrame, relation: Relation, table: DataFrame | None = None
+) -> DataFrame:
+    """One row per linked root ``id`` with all lists of the relation, and whether any member has each further flag.
+
+    Repeats are dropped before the shuffle, so a group holds no more than the document itself will.
+    """
     member = F.struct(F.col("member_id").alias("id"), "name")
-    return [
+    lists = (
         F.sort_array(F.collect_set(F.when(has_role(role), member))).alias(name) for name, role in relation.lists.items()
-    ]
+    )
+    flags = (F.bool_or(flag).alias(flag) for flag in members.columns if flag not in ("member_id", "name"))
+    return join_by_member(links, members, table=table).groupBy("id").agg(*lists, *flags)
 
 
 def _assemble(roots: DataFrame, lists: Sequence[DataFrame], model: DocumentModel) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelindex.model import DocumentModel, Tables
 from reelindex.operators.changes import trace_changes
-from reelindex.operators.denormalize import denormalize
+from reelindex.operators.denormalize import denormalize_some
 from reelindex.operators.frames import union_all
 from reelindex.operators.ranking import top_per_group
 from reelindex.operators.validation import is_valid
@@ -49,8 +49,8 @@ def preview_edits(tables: Tables, model: DocumentModel, edits: DataFrame) -> Dat
     reached = materialize(trace_changes(edited, model, changes).select("id").distinct())
 
     if_valid = F.when(is_valid(model), F.struct(*model.schema.names))
-    before = denormalize(tables, model, reached).select("id", if_valid.alias("before"))
-    after = denormalize(edited, model, reached).select("id", if_valid.alias("after"))
+    before = denormalize_some(tables, model, reached).select("id", if_valid.alias("before"))
+    after = denormalize_some(edited, model, reached).select("id", if_valid.alias("after"))
     outcome = (
         F.when(F.col("after").isNull(), "rejected")
         .when(F.col("before").isNull(), "created")

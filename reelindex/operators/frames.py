@@ -30,6 +30,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark can tell, before running anything, that the frame is small enough to broadcast."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many parts the frame's session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ from reelindex.model import DocumentModel, Relation, Tables
 from reelindex.operators.denormalize import with_names
 from reelindex.operators.frames import union_all
 from reelindex.operators.links import join_by_member, members_of
+from reelindex.storage.scratch import with_known_size
 
 
 def patch_member_names(documents: DataFrame, tables: Tables, model: DocumentModel) -> DataFrame:
@@ -23,7 +24,7 @@ def patch_member_names(documents: DataFrame, tables: Tables, model: DocumentMode
         F.count("*").cast("int").alias("patched"), F.map_from_entries(F.collect_set(correction)).alias("new_names")
     )
     lists = {name: _renamed(name, relation) for relation in model.relations for name in relation.lists}
-    patched = with_names(documents.join(corrections, "id").withColumns(lists), model)
+    patched = with_names(documents.join(with_known_size(corrections), "id").withColumns(lists), model)
     return patched.select(*documents.columns, "patched")
 
 

@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.operators.frames import estimated_bytes, shuffle_partitions
+from reelindex.operators.frames import estimated_bytes, is_small, shuffle_partitions
 
 # Any key beyond the hottest thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces this many times smaller than an average partition, so that they even out.
 _PIECES_PER_PARTITION = 16
 # Hot keys stand out in a random share of a large input: at least this many bytes and this fraction of it.
+# The share only decides how the join is spread. Every row takes part in the join itself.
 _PROBED_BYTES = 4 * 1024 * 1024
 _PROBED_FRACTION = 0.01
 
@@ -47,7 +48,7 @@ def salted_join(
         raise ValueError(f"a {how} join would show the copied lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
     skewed = rows if skewed_like is None else skewed_like
-    salts = {} if _is_small(lookup) or _is_small(skewed) else _salts_of_hot_keys(skewed, keys)
+    salts = {} if is_small(lookup) or is_small(skewed) else _salts_of_hot_keys(skewed, keys)
     if not salts:
         return rows.join(lookup, keys, how)
 
@@ -60,10 +61,6 @@ def salted_join(
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _key_hash(keys: Sequence[str]) -> str:
     """Keys are hashed as text, so that both sides agree even if their numeric types differ."""
     return f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"

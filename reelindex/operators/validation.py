@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelindex.model import DocumentModel, Relation, Tables
 from reelindex.operators.frames import union_all
 from reelindex.operators.links import has_listed_role, join_by_member, join_by_root, links_of, members_of, roots_of
+from reelindex.storage.scratch import with_known_size
 
 
 def rejection_reasons(model: DocumentModel) -> Column:
@@ -47,5 +48,5 @@ def blocking_members(tables: Tables, model: DocumentModel) -> DataFrame:
 
 
 def _links_to_nameless(tables: Tables, relation: Relation) -> DataFrame:
-    nameless = members_of(tables, relation).where(F.col("name").isNull())
+    nameless = with_known_size(members_of(tables, relation).where(F.col("name").isNull()))
     return join_by_member(links_of(tables, relation).where(has_listed_role(relation)), nameless, "left_semi")

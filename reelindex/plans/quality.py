@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelindex.catalogue import FILMS
 from reelindex.model import names_of
 from reelindex.operators import audits
-from reelindex.operators.denormalize import denormalize, loadable_documents
+from reelindex.operators.denormalize import denormalize_some, loadable_documents
 from reelindex.operators.ranking import top_rows
 from reelindex.operators.validation import blocking_members, invalid_roots
 from reelindex.plans.inputs import film_tables, table
@@ -23,8 +23,8 @@ def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every film that can't be loaded, and list its reasons and the rows to repair."""
     tables = film_tables(spark, data_dir)
     quarantine = Quarantine(spark, FILMS, new_folder(spark, "quarantine"))
-    with scratch_space(spark) as materialize:
-        quarantine.add_invalid(denormalize(tables, FILMS, only=materialize(invalid_roots(tables, FILMS))))
+    with scratch_space(spark) as keep:
+        quarantine.add_invalid(denormalize_some(tables, FILMS, keep(invalid_roots(tables, FILMS)), keep))
     return quarantine.table.read().select("id", "reasons", "nameless_ids")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,14 @@ from reelindex.functions.analysis import LOWERCASE_ONLY
 from reelindex.functions.relevance import best_first
 from reelindex.operators.ordering import with_position
 from reelindex.operators.ranking import page_per_group
-from reelindex.plans.inputs import catalogue_analyzer, new_index, new_service, running_service, table
+from reelindex.plans.inputs import (
+    catalogue_analyzer,
+    index_during_cycle,
+    new_index,
+    new_service,
+    running_service,
+    table,
+)
 from reelindex.search import requests, scoring
 from reelindex.search.acceptance import run_acceptance_checks
 from reelindex.search.facets import hit_facets
@@ -123,14 +131,15 @@ def ranking_shift_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     service, store = running_service(spark, data_dir), new_index(spark, data_dir, FILM_SEARCH.top_level)
     clauses = requests.clauses_of(_saved(spark, data_dir, "match"), FILM_SEARCH)
 
-    def current_page(moment: str) -> DataFrame:
-        store.follow(service.documents)
-        page = scoring.first_page(scoring.score_hits(scoring.term_scores(store.open(), clauses)))
+    def first_page(index: SearchIndex, moment: str) -> DataFrame:
+        page = scoring.first_page(scoring.score_hits(scoring.term_scores(index, clauses)))
         return page.selectExpr("request_id", "id", f"rank AS rank_{moment}", f"score AS score_{moment}")
 
-    before = current_page("before")
-    service.run_cycle()
-    return before.join(current_page("after"), ["request_id", "id"], "full")
+    index_during_cycle(service, store)
+    search_before = partial(first_page, store.open(), "before")
+    store.follow(service.documents)
+    before, after = run_together(spark, [search_before, partial(first_page, store.open(), "after")])
+    return before.join(after, ["request_id", "id"], "full")
 
 
 def long_text_search(spark: SparkSession, data_dir: str, text: str = "erin thor") -> DataFrame:

@@ -16,7 +16,7 @@ from reelindex.functions.literals import is_one_of
 from reelindex.schemas import LONG, TEXT, record
 from reelindex.search.postings import posting_schema, postings_of
 from reelindex.storage.keyed_table import KeyedTable
-from reelindex.storage.scratch import materialize
+from reelindex.storage.scratch import materialize, scratch_space
 from reelindex.storage.totals import RunningTotals
 
 # Up to this many query terms are handed to the Parquet reader as a filter.
@@ -121,14 +121,24 @@ class IndexStore:
         self._update_statistics()
 
     def follow(self, collection: KeyedTable) -> None:
-        """Index whatever was written to a stored collection since the last call."""
+        """Index the documents of a stored collection whose texts have changed since the last call."""
         done, current = self.postings.progress, collection.version
         if done == current:
             self._update_statistics()
         elif collection.replaced_after(done):
             self.build(collection.read(current), current)
         else:
-            self.refresh(collection.written_after(done, current), current)
+            written = collection.written_after(done, current)
+            changed = self._with_new_texts(written, collection.lookup(written.select("id"), as_of=done))
+            with scratch_space(collection.spark) as keep:
+                self.refresh(keep(changed), current)
+
+    def _with_new_texts(self, written: DataFrame, indexed: DataFrame) -> DataFrame:
+        """Overlapping polls, replays and new ratings all rewrite documents whose postings are still right."""
+        texts = F.struct(*dict.fromkeys(field.split(".")[0] for field in self.fields))
+        old = indexed.select("id", texts.alias("old"))
+        pairs = written.select("id", texts.alias("new")).join(old, "id", "left")
+        return pairs.where("NOT new <=> old").select("id", "new.*")
 
     def _update_statistics(self) -> None:
         updates = [partial(totals.follow, self.postings) for totals in (self.frequencies, self.lengths)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelindex.operators.ranking import top_rows
+from reelindex.operators.skew import salted_join
 from reelindex.storage.scratch import materialize
 
 
@@ -31,7 +32,7 @@ def exact_hits(documents: DataFrame, lookups: DataFrame, fields: Sequence[str])
     keywords = documents.selectExpr("*", f"inline(array({', '.join(values)})) AS (_field, _texts)")
     keywords = keywords.withColumn("_text", F.explode("_texts"))
     wanted = lookups.selectExpr("request_id", "field AS _field", "text AS _text")
-    return keywords.join(wanted, ["_field", "_text"]).select("request_id", *documents.columns)
+    return salted_join(keywords, wanted, ["_field", "_text"], spread_by="id").select("request_id", *documents.columns)
 
 
 def completion_hits(documents: DataFrame, beginnings: DataFrame, field: str) -> DataFrame:
@@ -47,7 +48,7 @@ def completion_hits(documents: DataFrame, beginnings: DataFrame, field: str) ->
         .join(lengths, F.expr("left(_value, 1) = _initial AND length(_value) >= _length"))
         .withColumn("_typed", F.left("_value", "_length"))
     )
-    return cuts.join(typed, "_typed").select("request_id", *documents.columns)
+    return salted_join(cuts, typed, "_typed", spread_by="id").select("request_id", *documents.columns)
 
 
 def first_by_keyword(documents: DataFrame, field: str, size: int, descending: bool = False) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.functions.literals import texts_literal
 from reelindex.functions.relevance import inverse_frequency
 from reelindex.model import SearchMapping
 from reelindex.operators.frames import union_all
@@ -59,8 +60,8 @@ def clauses_of(requests: DataFrame, mapping: SearchMapping) -> DataFrame:
     specs = (
         F.when(has_own_clauses, F.col("clauses"))
         .when(kind == "match", text_in(F.array("field_name")))
-        .when(kind.isin("multi_match", "fuzzy"), text_in(F.lit(list(mapping.search_box))))
-        .when(kind == "query_string", text_in(F.lit(list(mapping.top_level))))
+        .when(kind.isin("multi_match", "fuzzy"), text_in(texts_literal(mapping.search_box)))
+        .when(kind == "query_string", text_in(texts_literal(mapping.top_level)))
     )
     in_own_list = field.isin(*mapping.nested) & (F.substring_index(field, ".", 1) == F.col("field_name"))
     return (

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cache
-
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    hadoop_path = _hadoop_class(spark.sparkContext, "Path")(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -20,15 +17,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path)
 
 
-def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in a folder that match a glob ``pattern``; none if the folder is missing."""
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it is missing."""
     files, hadoop_path = file_system(spark, folder)
     if not files.exists(hadoop_path):
         return []
-    matching = files.listStatus(hadoop_path, _hadoop_class(spark.sparkContext, "GlobFilter")(pattern))
-    return sorted(status.getPath().getName() for status in matching)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(hadoop_path))
+    if not paths:
+        return []
+    # Fetched as one text "{path,path}", since asking the JVM for each name takes long in a large folder.
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = f"{paths[0].getParent()}/"
+    return sorted(listing[1:-1].removeprefix(parent).split(f",{parent}"))
 
 
-@cache
-def _hadoop_class(context: SparkContext, name: str):
-    return getattr(context._jvm, f"org.apache.hadoop.fs.{name}")
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -1,22 +1,14 @@
 """Upserts on plain Parquet.
 
 Parquet can't be changed in place, and rewriting a large collection for a handful of changes is
-wasteful. So every write goes to a new numbered folder, and a read takes each key from the newest
-folder that has it::
-
-    movies/0000000001-replace/
-    movies/0000000002-upsert/
-    movies/0000000003-upsert/
-
-A folder counts only once Spark has put its ``_SUCCESS`` marker there. A failed write is therefore
-invisible, and a DataFrame that has been read keeps showing the same rows. There must be one writer
-at a time.
+wasteful. So every write goes to a new folder (see ``reelindex.storage.versions``), and a read takes
+each key from the newest folder that has it. A DataFrame that has been read keeps showing the same
+rows. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
@@ -24,22 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelindex.operators.frames import estimated_bytes
 from reelindex.schemas import LONG, extended
 from reelindex.storage import folders
+from reelindex.storage.versions import Write, begun_writes, complete_writes, live_writes
 
 VERSION = "_version"
 
 # The partition column of a screened write.
 _ACCEPTED = "_accepted"
-_FOLDER_NAME = re.compile(r"(\d{10})-(replace|upsert|compact)(?:-at-(\d+))?")
-
-
-@dataclass(frozen=True)
-class _Write:
-    path: str
-    version: int
-    kind: str
-    progress: int
 
 
 @dataclass(frozen=True)
@@ -54,9 +39,9 @@ class Screening:
 class KeyedTable:
     """A stored table whose rows are replaced by ``key``.
 
-    A key may have several rows, which are then replaced together. It must not be null. After
-    ``max_upserts`` upserts the table is compacted, to keep reads fast. Each file is ordered by
-    ``sort_by``, so that filters on those columns skip most of it.
+    A key may have several rows, which are then replaced together. It must not be null. Once
+    ``max_upserts`` folders lie on top of the first, they are compacted to keep reads fast. Each file
+    is ordered by ``sort_by``, so that filters on those columns skip most of it.
 
     A table that is derived from another one passes that table's version as ``progress``. The mark
     is stored in the same step as the rows, so after a crash the two never disagree.
@@ -72,12 +57,12 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The number of the last complete write; 0 if the table doesn't exist."""
-        return next((write.version for write in self._complete_writes()), 0)
+        return next((write.version for write in complete_writes(self.spark, self.path)), 0)
 
     @property
     def progress(self) -> int:
         """The mark that the last complete write left; 0 without one."""
-        return next((write.progress for write in self._complete_writes()), 0)
+        return next((write.progress for write in complete_writes(self.spark, self.path)), 0)
 
     def create_if_missing(self) -> bool:
         """Store an empty table with the declared schema unless there is one; tell whether it was missing."""
@@ -94,6 +79,11 @@ class KeyedTable:
         """Replace or add the keys of ``rows``. Nothing else is written."""
         self._add(rows, "upsert", progress)
 
+    def upsert_columns(self, rows: DataFrame) -> None:
+        """Like ``upsert`` for some of the columns, nulls included. The others stay, or are null for a new key."""
+        others = self.lookup(rows.select(*self.key)).drop(*rows.drop(*self.key).columns)
+        self.upsert(rows.join(others, list(self.key), "left"))
+
     def write_screened(self, rows: DataFrame, is_accepted: Column, replace: bool = False) -> Screening:
         """Upsert only the rows that are accepted, or ``replace`` the table by them, and hand back both kinds.
 
@@ -101,18 +91,23 @@ class KeyedTable:
         """
         further = [column for column in rows.columns if column not in self.schema.names]
         marked = rows.withColumn(_ACCEPTED, is_accepted.eqNullSafe(True))
-        folder = self._add(marked, "replace" if replace else "upsert", further=[*further, _ACCEPTED])
+        write = self._add(marked, "replace" if replace else "upsert", further=[*further, _ACCEPTED])
         reader = self.spark.read.schema(StructType([*self.schema, *(rows.schema[column] for column in further)]))
-        return Screening(*(reader.parquet(*self._files_in(folder, accepted)) for accepted in (True, False)))
-
-    def upsert_columns(self, rows: DataFrame) -> None:
-        """Like ``upsert`` for some of the columns, nulls included. The others stay, or are null for a new key."""
-        others = self.read().drop(*(column for column in rows.columns if column not in self.key))
-        self.upsert(rows.join(others, list(self.key), "left"))
+        return Screening(*(reader.parquet(*self._paths_of(write, accepted)) for accepted in (True, False)))
 
     def compact(self) -> None:
-        """Fold all upserts into one folder. Rows keep the version that wrote them."""
-        self._write(self.read_with_versions(), "compact", self.progress)
+        """Fold the newest folders into one. Rows keep the version that wrote them.
+
+        A folder that is over twice as large as all later ones together is left alone, so a run of small
+        upserts never causes the bulk of the table to be copied.
+        """
+        live = live_writes(self.spark, self.path)
+        sizes = [estimated_bytes(self._scan([write])) for write in live]
+        kept = 0
+        while kept < len(live) - 2 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
+            kept += 1
+        write = Write(self._next_version(), "compact", live[kept - 1].version + 1 if kept else 0, self.progress)
+        self._store(self._newest_rows(live[kept:]), write)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
@@ -120,80 +115,70 @@ class KeyedTable:
 
     def read_with_versions(self, as_of: int | None = None) -> DataFrame:
         """Like ``read``, with a column ``_version`` that tells which write each row came from."""
-        return self._newest_rows(self._live_writes(as_of))
+        return self._newest_rows(live_writes(self.spark, self.path, as_of))
+
+    def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows of ``read(as_of)`` that match ``keys``, which has all or some of the key's columns.
+
+        The files are narrowed before anything else is done, so a few keys never shuffle the table.
+        """
+        return self._newest_rows(live_writes(self.spark, self.path, as_of), keys.distinct()).drop(VERSION)
 
     def written_after(self, version: int, as_of: int | None = None) -> DataFrame:
         """The rows of ``read(as_of)`` that were written later than ``version``. Older folders stay unread."""
-        rows = self._newest_rows([write for write in self._live_writes(as_of) if write.version > version])
-        return rows.where(F.col(VERSION) > version).drop(VERSION)
+        later = [write for write in live_writes(self.spark, self.path, as_of) if write.version > version]
+        return self._newest_rows(later).where(F.col(VERSION) > version).drop(VERSION)
 
     def replaced_after(self, version: int) -> bool:
         """Whether the table started afresh later than ``version``, so that keys may have vanished."""
-        later = takewhile(lambda write: write.version > version, self._complete_writes())
+        later = takewhile(lambda write: write.version > version, complete_writes(self.spark, self.path))
         return version == 0 or any(write.kind == "replace" for write in later)
 
     def obsolete_folders(self, as_of: int | None = None) -> list[str]:
         """Folders that no read of version ``as_of`` or later needs, for a retention job to remove."""
-        live = self._live_writes(as_of)
-        return [write.path for write in self._begun_writes() if live and write.version < live[0].version]
+        live = live_writes(self.spark, self.path, as_of)
+        earlier = (write for write in begun_writes(self.spark, self.path) if live and write.version < live[-1].version)
+        return [f"{self.path}/{write.name}" for write in earlier if write not in live]
 
-    def _add(self, rows: DataFrame, kind: str, progress: int = 0, further: Sequence[str] = ()) -> str:
-        if kind == "upsert" and sum(write.kind == "upsert" for write in self._live_writes()) >= self.max_upserts:
+    def _add(self, rows: DataFrame, kind: str, progress: int = 0, further: Sequence[str] = ()) -> Write:
+        if kind == "upsert" and len(live_writes(self.spark, self.path)) > self.max_upserts:
             self.compact()
+        write = Write(self._next_version(), kind, progress=progress)
         declared = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
-        stamp = f"{self._next_version()}L AS {VERSION}"
-        return self._write(rows.selectExpr(*declared, stamp, *(f"`{column}`" for column in further)), kind, progress)
+        stamped = rows.selectExpr(*declared, f"{write.version}L AS {VERSION}", *(f"`{name}`" for name in further))
+        self._store(stamped, write)
+        return write
 
-    def _write(self, rows: DataFrame, kind: str, progress: int) -> str:
-        folder = f"{self.path}/{self._next_version():010d}-{kind}" + (f"-at-{progress}" if progress else "")
+    def _store(self, rows: DataFrame, write: Write) -> None:
         partitions = [_ACCEPTED] if _ACCEPTED in rows.columns else []
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
         writer = rows.write.partitionBy(partitions).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder)
-        return folder
+        writer.parquet(f"{self.path}/{write.name}")
 
-    def _files_in(self, folder: str, accepted: bool = True) -> list[str]:
-        """Where one write's accepted or refused rows lie, if there are any."""
-        parts = folders.children(self.spark, folder, f"{_ACCEPTED}=*")
-        if not parts:
-            return [folder] if accepted else []
-        return [f"{folder}/{name}" for name in parts if name.endswith("=true") == accepted]
+    def _next_version(self) -> int:
+        return max((write.version for write in begun_writes(self.spark, self.path)), default=0) + 1
 
-    def _newest_rows(self, writes: list[_Write]) -> DataFrame:
-        rows = self._scan(writes)
+    def _newest_rows(self, writes: Sequence[Write], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(writes, keys)
         if len(writes) < 2:
             return rows
         # Only the keys of the later writes are needed to hide older rows. While they are few, Spark
         # broadcasts them and the bulk of the table is never shuffled.
-        later = self._scan(writes[1:]).groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
+        later = self._scan(writes[1:], keys).groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
         same_key = " AND ".join(f"stored.`{column}` = later.`{column}`" for column in self.key)
         is_hidden = F.expr(f"{same_key} AND stored.{VERSION} < later.{VERSION}")
         return rows.alias("stored").join(later.alias("later"), is_hidden, "left_anti")
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(extended(self.schema, **{VERSION: LONG}))
-        return reader.parquet(*(path for write in writes for path in self._files_in(write.path)))
+    def _scan(self, writes: Sequence[Write], keys: DataFrame | None = None) -> DataFrame:
+        schema = extended(self.schema, **{VERSION: LONG})
+        rows = self.spark.read.schema(schema).parquet(*(path for write in writes for path in self._paths_of(write)))
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi").selectExpr(*schema.names)
 
-    def _begun_writes(self) -> list[_Write]:
-        """All writes, complete or not, oldest first."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, folders.children(self.spark, self.path)))
-        return [_Write(f"{self.path}/{name[0]}", int(name[1]), name[2], int(name[3] or 0)) for name in names]
-
-    def _next_version(self) -> int:
-        return max((write.version for write in self._begun_writes()), default=0) + 1
-
-    def _complete_writes(self) -> Iterator[_Write]:
-        """The complete writes, newest first."""
-        newest_first = reversed(self._begun_writes())
-        return (write for write in newest_first if folders.exists(self.spark, f"{write.path}/_SUCCESS"))
-
-    def _live_writes(self, as_of: int | None = None) -> list[_Write]:
-        """The newest write of the whole table and the upserts behind it, oldest first."""
-        live: list[_Write] = []
-        for write in self._complete_writes():
-            if as_of is None or write.version <= as_of:
-                live.insert(0, write)
-                if write.kind != "upsert":
-                    break
-        return live
+    def _paths_of(self, write: Write, accepted: bool = True) -> list[str]:
+        """The folder of a write's accepted or refused rows; none if it has no such rows."""
+        folder = f"{self.path}/{write.name}"
+        parts = [name for name in folders.children(self.spark, folder) if name.startswith(f"{_ACCEPTED}=")]
+        if not parts:
+            return [folder] if accepted else []
+        return [f"{folder}/{name}" for name in parts if name.endswith("=true") == accepted]

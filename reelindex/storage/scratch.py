@@ -14,6 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelindex.operators.frames import is_small
 from reelindex.storage.folders import file_system
 
 Materialize = Callable[[DataFrame], DataFrame]
@@ -25,8 +26,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once. Like a checkpoint, the files outlive the call."""
-    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, "result"))
+    """Compute ``rows`` once. The files outlive the call, and are removed when the application ends."""
+    spark, own_folder = rows.sparkSession, new_folder(rows.sparkSession, "result")
+    stored = _write_and_read(spark, rows, own_folder)
+    files, path = file_system(spark, own_folder)
+    files.deleteOnExit(path)
+    return stored
+
+
+def with_known_size(rows: DataFrame, keep: Materialize = materialize) -> DataFrame:
+    """Prepare what is probably a small part of a large table for a join.
+
+    Spark takes a filtered table to be as large as the whole. It would shuffle the join's other side
+    before learning better, so such rows are written out first.
+    """
+    return rows if is_small(rows) else keep(rows)
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.storage.keyed_table import KeyedTable
+from reelindex.storage.scratch import scratch_space
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,13 @@ class RunningTotals:
             self.table.replace(self._sum(self.contributions(followed.read(current))), current)
             return
         written = followed.written_after(done, current)
-        replaced = followed.read(done).join(written.select(*followed.key).distinct(), list(followed.key), "left_semi")
+        replaced = followed.lookup(written.select(*followed.key), as_of=done)
         taken_back = self.contributions(replaced).withColumns({name: -F.col(name) for name in self._measures})
         change = self._sum(self.contributions(written).unionByName(taken_back))
-        change = change.where(" OR ".join(f"`{name}` != 0" for name in self._measures))
-        totals = change.alias("change").join(self.table.read().alias("before"), list(self.table.key), "left")
-        sums = (F.expr(f"change.`{name}` + coalesce(before.`{name}`, 0)").alias(name) for name in self._measures)
-        self.table.upsert(totals.select(*self.table.key, *sums), current)
+        with scratch_space(self.table.spark) as keep:
+            change = keep(change.where(" OR ".join(f"`{name}` != 0" for name in self._measures)))
+            before = self.table.lookup(change.select(*self.table.key))
+            self.table.upsert(self._sum(before.unionByName(change)), current)
 
     @property
     def _measures(self) -> list[str]:

@@ -66,8 +66,7 @@ class LatestChanges:
         self.versions.upsert(changed_versions)
         touched = self.versions.written_after(self.entries.progress).select("feed", "id")
         entries = (
-            self.versions.read()
-            .join(touched, ["feed", "id"], "left_semi")
+            self.versions.lookup(touched)
             .groupBy("feed", "id")
             .agg(
                 F.max("updated_at").alias("updated_at"),

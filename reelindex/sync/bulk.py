@@ -48,8 +48,8 @@ class BulkTarget:
 
     def apply(self, actions: DataFrame) -> None:
         """Merge a batch of actions into the documents. Applying it again changes nothing."""
-        with scratch_space(self.documents.spark) as materialize:
-            judged = materialize(judge_actions(use_all_cores(actions, "action_id"), self.model))
+        with scratch_space(self.documents.spark) as keep:
+            judged = keep(judge_actions(use_all_cores(actions, "action_id"), self.model))
             run_together(self.documents.spark, [lambda: self.quarantine_refused(judged), lambda: self._merge(judged)])
 
     def quarantine_refused(self, judged: DataFrame) -> None:
@@ -57,4 +57,5 @@ class BulkTarget:
         self.quarantine.upsert(judged.where(F.col("status") != "ok").select(*self.quarantine.schema.names).distinct())
 
     def _merge(self, judged: DataFrame) -> None:
-        self.documents.upsert(merge_actions(self.documents.read(), judged, self.model))
+        addressed = self.documents.lookup(judged.select(F.col("doc_id").alias("id")))
+        self.documents.upsert(merge_actions(addressed, judged, self.model))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from reelindex.model import DocumentModel
 from reelindex.operators.changes import TimeRange, reached_by, reached_roots
-from reelindex.operators.denormalize import denormalize, denormalize_changed
+from reelindex.operators.denormalize import denormalize_changed, denormalize_some
 from reelindex.operators.validation import is_valid, nameless_member_ids, rejection_reasons
 from reelindex.schemas import LONG, NAMES, extended
 from reelindex.sources.base import Source
 from reelindex.storage.keyed_table import VERSION, KeyedTable, Screening
-from reelindex.storage.scratch import scratch_space
+from reelindex.storage.scratch import scratch_space, with_known_size
 
 
 @dataclass(frozen=True)
@@ -67,11 +67,12 @@ class Collection:
 
     def update(self, source: Source, changes: DataFrame) -> Screening:
         """Rebuild and upsert the documents that ``changes`` reach, each once. Others aren't touched."""
-        with scratch_space(self.spark) as materialize:
+        with scratch_space(self.spark) as keep:
+            changes = with_known_size(changes, keep)
             # Fixed once: a live source could otherwise give the root and its links different ids.
-            reached = materialize(reached_roots(source.read_for_changes(self.model, changes), self.model, changes))
-            documents = denormalize(source.read_for_roots(self.model, reached), self.model, only=reached)
-            return self._store(documents.join(reached, "id"), replace=False)
+            reached = keep(reached_roots(source.read_for_changes(self.model, changes), self.model, changes))
+            documents = denormalize_some(source.read_for_roots(self.model, reached), self.model, reached, keep)
+            return self._store(documents, replace=False)
 
     def load(self, source: Source, ranges: Mapping[str, TimeRange], replace: bool = False) -> Screening:
         """Like ``update`` for all changes within ``ranges``, when those reach nearly every document.
@@ -82,7 +83,7 @@ class Collection:
 
     def tallies(self, outcome: Screening) -> dict[str, Tally]:
         """Each feed's share of what ``update`` or ``load`` did. Only the stored flags are read."""
-        built = outcome.accepted.withColumn("_valid", F.lit(True)).union(outcome.refused.selectExpr("*", "false"))
+        built = outcome.accepted.selectExpr("*", "true AS _valid").union(outcome.refused.selectExpr("*", "false"))
         flags = map(reached_by, self.model.feeds)
         counts = built.selectExpr(*(f"array(count_if(`{flag}`), count_if(`{flag}` AND _valid))" for flag in flags))
         return {feed: Tally(*figures) for feed, figures in zip(self.model.feeds, counts.first())}

@@ -35,6 +35,11 @@ ODD_JSON = [
     '{"actors":[{"id":"1","name":null}]}', '{"actors":[7,{"id":"1","name":"a","age":null},{"age":1}]}',
     '{"genres":[[{"age":1}]]}', '{"genres":[{"id":{"deep":1},"name":"a"}]}', '{"actors_names":[null]}',
     '{"actors_names":"a"}', '{"actors_names":[{"age":1}]}', '{"title":7,"budget":1}',
+    '{"actors_names":["a",1]}', '{"actors_names":["a",null]}', '{"actors_names":["a",["b"]]}', '{"actors":[{}]}',
+    '{"actors":[{"name":"a","id":"1"},{"id":"2"}]}', '{"actors":[{"id":"1","name":"a"},null]}',
+    '{"actors":[{"id":"1","name":"a"},{"id":2,"name":"b"}]}', '{"actors":[{"id: STRING, name":"a"}]}',
+    '{"actors":[{"id":"1","name":"a"},{"id":"2","name":"b","age":null}]}',
+    '{"actors":[{"id":"1","name":"a"},{"ID":"2","name":"b"}]}', '{"actors":[{"id":"1","name":"a","Name":"b"}]}',
 ]
 
 

@@ -57,6 +57,14 @@ def test_replaced_text_stops_matching_and_refreshing_again_changes_nothing(spark
     assert_equals_a_fresh_index(store, collection)
 
 
+def test_a_document_that_is_rewritten_with_the_same_texts_is_not_analyzed_again(spark, store, collection):
+    before = store.postings.version
+    collection.upsert(frame(spark, TITLES, [("a", "old camp camp"), ("b", None), ("d", "new")]))
+    store.follow(collection)
+    assert {row.id for row in store.postings.written_after(before).collect()} == {"b", "d"}
+    assert_equals_a_fresh_index(store, collection)
+
+
 def test_statistics_catch_up_after_a_crash(spark, store, collection, monkeypatch):
     collection.upsert(frame(spark, TITLES, [("a", "first change")]))
     with monkeypatch.context() as patch:

@@ -72,6 +72,36 @@ def test_compaction_keeps_rows_history_and_progress(spark, table):
     assert not table.replaced_after(1)
 
 
+def test_small_upserts_are_compacted_without_copying_the_bulk(spark, table):
+    table.replace(spark.range(20_000).selectExpr("string(id) AS id", "id AS value"))
+    bulk = table.version
+    for value in range(6):
+        table.upsert(frame(spark, SCHEMA, [(str(value % 4), -value)]))
+    assert spark.read.parquet(f"{table.path}/*").count() < 20_100
+    assert contents(table.written_after(bulk)) == [("0", -4), ("1", -5), ("2", -2), ("3", -3)]
+    assert table.read().count() == 20_000
+
+    needed = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
+    assert len(needed) == 3
+    assert set(map(Path, table.obsolete_folders())) == set(Path(table.path).iterdir()) - needed
+
+
+def test_a_lookup_gives_the_newest_rows_of_its_keys(spark, table):
+    table.upsert(frame(spark, SCHEMA, [("b", 3), ("c", 4)]))
+    keys = frame(spark, "id string", [("b",), ("b",), ("absent",), (None,)])
+    assert contents(table.lookup(keys)) == [("b", 3)]
+    assert contents(table.lookup(keys, as_of=1)) == [("b", 2)]
+
+
+@pytest.mark.parametrize(("limit", "accepted"), [(0, ""), (6, "a"), (9, "ab")])
+def test_refused_rows_are_handed_back_and_never_hide_stored_ones(spark, table, limit, accepted):
+    rows = [("a", 5, "x"), ("b", 7, "y"), ("c", None, "z")]
+    outcome = table.write_screened(frame(spark, "id string, value long, note string", rows), F.col("value") < limit)
+    assert contents(outcome.accepted) == [row for row in rows if row[0] in accepted]
+    assert contents(outcome.refused) == [row for row in rows if row[0] not in accepted]
+    assert contents(table.read()) == [("a", 5 if "a" in accepted else 1), ("b", 7 if "b" in accepted else 2)]
+
+
 def test_totals_take_back_what_was_replaced_and_count_nothing_twice(spark, tmp_path):
     documents = KeyedTable(spark, str(tmp_path / "documents"), record(id=TEXT, tags=NAMES), max_upserts=1)
     facet = stored_facet(spark, str(tmp_path / "facet"), "tags")
