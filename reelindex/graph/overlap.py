@@ -17,7 +17,7 @@ No candidate is dropped. The thresholds shift work between the routes and never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelindex.operators.frames import union_all
@@ -91,7 +91,10 @@ def _through_other_members(casts: DataFrame, size: int, subset_members: int) ->
     """Offer each cast those that it meets in a member which one of the two left out of its subsets."""
     casts = casts.withColumn("first_id", F.col("first_ids")[0])
     members = casts.select("*", F.posexplode("cast").alias("at", "member_id"))
-    up_to_member = members.withColumn("beginning", F.expr("slice(cast, 1, at + 1)"))
+    # A beginning is known by a 128-bit running hash. Spelling each one out would square a long cast.
+    so_far = Window.partitionBy("first_id").orderBy("at")
+    beginning = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "member_id")).over(so_far) for seed in (1, 2)))
+    up_to_member = members.select("first_id", "at", "member_id", beginning.alias("beginning"))
     offered = top_per_group(up_to_member, ["beginning"], ["first_id"], size)
     offered = materialize(offered.selectExpr("member_id", "first_id AS other", f"at >= {subset_members} AS left_out"))
 

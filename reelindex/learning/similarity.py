@@ -29,9 +29,9 @@ def context_vectors(texts: DataFrame, window: int = 5, min_together: int = 2, mi
     2015). A pair seen fewer than ``min_together`` times is taken for chance, and nothing is learned
     about a term with fewer than ``min_contexts`` neighbours in all.
     """
-    following = f"slice(terms, at + 2, {window})"
-    neighbours = f"flatten(transform(terms, (term, at) -> transform({following}, near -> struct(term, near))))"
-    pairs = texts.selectExpr(f"inline({neighbours})").selectExpr("stack(2, term, near, near, term) AS (id, feature)")
+    shifted = (F.slice("terms", distance + 1, F.size("terms")).alias("near") for distance in range(1, window + 1))
+    neighbours = texts.select(F.inline(F.concat(*(F.arrays_zip("terms", near) for near in shifted))))
+    pairs = neighbours.toDF("term", "near").dropna().selectExpr("stack(2, term, near, near, term) AS (id, feature)")
     pairs = materialize(pairs.groupBy("id", "feature").agg(F.count("*").alias("together")))
     totals = materialize(pairs.groupBy("id").agg(F.sum("together").alias("total")))
     everything = totals.agg(F.sum("total")).scalar()

@@ -19,26 +19,35 @@ def patch_member_names(documents: DataFrame, tables: Tables, model: DocumentMode
     absent from the source, or nameless there, keeps the stored name.
     """
     outdated = union_all(_outdated_members(documents, tables, relation) for relation in model.relations)
-    correction = F.struct(F.struct("member_table", "member_id"), "name")
+    of_each_list = (
+        F.sort_array(F.collect_list(F.when(F.col("list_name") == name, F.struct("at", "name")))).alias(name)
+        for name in model.lists
+    )
     corrections = outdated.groupBy("id").agg(
-        F.count("*").cast("int").alias("patched"), F.map_from_entries(F.collect_set(correction)).alias("new_names")
+        F.count("*").cast("int").alias("patched"), F.struct(*of_each_list).alias("corrections")
     )
-    lists = {name: _renamed(name, relation) for relation in model.relations for name in relation.lists}
-    patched = with_names(documents.join(with_known_size(corrections), "id").withColumns(lists), model)
-    return patched.select(*documents.columns, "patched")
+    pairs = documents.join(with_known_size(corrections), "id")
+    patched = pairs.withColumns({name: _renamed(F.col(name), F.col("corrections")[name]) for name in model.lists})
+    return with_names(patched, model).select(*documents.columns, "patched")
 
 
 def _outdated_members(documents: DataFrame, tables: Tables, relation: Relation) -> DataFrame:
-    all_members = F.concat(*(F.coalesce(name, F.array()) for name in relation.lists))
-    embedded = documents.select("id", F.inline(all_members).alias("member_id", "stored_name"))
+    """The current ``name`` for each outdated member, who stands ``at`` a place of the list ``list_name``."""
+    lists = documents.unpivot("id", list(relation.lists), "list_name", "members")
+    embedded = lists.select("id", "list_name", F.posexplode("members").alias("at", "member"))
     current = members_of(tables, relation).where(F.col("name").isNotNull())
-    outdated = join_by_member(embedded, current).where(~F.col("stored_name").eqNullSafe(F.col("name")))
-    return outdated.select("id", F.lit(relation.member.table).alias("member_table"), "member_id", "name")
+    named = join_by_member(embedded.withColumn("member_id", F.col("member.id")), current)
+    return named.where("NOT member.name <=> name").select("id", "list_name", "at", "name")
+
+
+def _renamed(members: Column, corrections: Column) -> Column:
+    """Apply corrections that are ordered by place. They are padded to line up, so none has to be searched for."""
 
+    def behind_its_gap(correction: Column, number: Column) -> Column:
+        gap = correction["at"] - F.coalesce(F.get(corrections, number - 1)["at"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None).cast("string"), gap), F.array(correction["name"]))
 
-def _renamed(list_name: str, relation: Relation) -> Column:
-    def with_current_name(member: Column) -> Column:
-        key = F.struct(F.lit(relation.member.table).alias("member_table"), member["id"].alias("member_id"))
-        return member.withField("name", F.coalesce(F.try_element_at("new_names", key), member["name"]))
+    def with_name(member: Column, name: Column) -> Column:
+        return member.withField("name", F.coalesce(name, member["name"]))
 
-    return F.transform(list_name, with_current_name)
+    return F.zip_with(members, F.flatten(F.transform(corrections, behind_its_gap)), with_name)

@@ -33,10 +33,15 @@ _RUN_STARTS = """
         at -> at = 0 OR occurrences[at].term != occurrences[at - 1].term
     )
 """
+# Each run's term and positions. ``slice`` would copy the whole list for every run.
 _RUNS = """
-    transform(starts, (start, run) ->
-        slice(occurrences, start + 1, coalesce(get(starts, run + 1), size(occurrences)) - start)
-    )
+    transform(starts, (start, run) -> struct(
+        occurrences[start].term AS term,
+        transform(
+            array_repeat(start, coalesce(get(starts, run + 1), dl) - start),
+            (origin, step) -> occurrences[origin + step].position
+        ) AS positions
+    ))
 """
 
 
@@ -65,12 +70,12 @@ def postings_of(documents: DataFrame, fields: Sequence[str], analyzer: Analyzer)
         .selectExpr("id", "field", "elem", "dl", f"posexplode({_RUNS}) AS (run_no, run)")
         .selectExpr(
             "field",
-            "run[0].term AS term",
+            "run.term",
             "id",
             "elem",
-            "size(run) AS tf",
+            "size(run.positions) AS tf",
             "dl",
-            "run.position AS positions",
+            "run.positions",
             "run_no = 0 AS opens_unit",
         )
     )

@@ -88,6 +88,13 @@ def test_few_terms_are_pushed_into_the_scan_and_many_give_the_same_hits(store, m
     assert_same_rows(search(store.open(), "camp fire"), pushed)
 
 
+def test_an_enormous_text_is_indexed_whole(spark):
+    words = [f"w{number % 100_000}" for number in range(200_000)]
+    postings = postings_of(frame(spark, TITLES, [("a", " ".join(words))]), ["title"], LOWERCASE_ONLY)
+    is_right = "positions = array(bigint(substr(term, 2)), bigint(substr(term, 2)) + 100000) AS is_right"
+    assert postings.selectExpr("tf", "dl", is_right).groupBy(1, 2, 3).count().collect() == [(2, 200_000, True, 100_000)]
+
+
 def test_a_large_collection_is_analyzed_once_in_the_jvm_without_a_shuffle(collection, monkeypatch):
     monkeypatch.setattr("reelindex.operators.frames.TASK_BYTES", 1)
     plan = physical_plan(postings_of(collection.read(), ["title"], Analyzer.standard()).where("term = 'camp'"))
