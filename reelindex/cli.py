@@ -8,7 +8,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections import deque
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +83,22 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         job.start(checkpoint).awaitTermination()
 
 
+def _status(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show each feed's cursor and how many changes wait behind it."""
+    return SyncService(SyncSettings.in_folder(_source(spark, options), options.store)).backlog().orderBy("feed")
+
+
+def _set_cursor(spark: SparkSession, options: Namespace) -> None:
+    """Set a feed's cursor, to take over from another loader or to handle some changes again."""
+    _workspace(spark, options).cursors.save({options.feed: options.time})
+
+
+def _obsolete(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of old versions that a retention job may remove, one to a line."""
+    for folder in _workspace(spark, options).obsolete_folders():
+        print(folder)
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write the stored collection as bulk files."""
     export_documents(_workspace(spark, options).documents(), options.collection, options.files, options.chunk_size)
@@ -159,6 +175,11 @@ def _service(spark: SparkSession, options: Namespace, **pacing: timedelta) -> Sy
     return SyncService(settings, _followers(_workspace(spark, options), options))
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _from_environment(option: str) -> str | None:
     return os.environ.get(_variable_for(option))
 
@@ -177,26 +198,27 @@ def _add_setting(
 
 
 def _shared_options() -> list[ArgumentParser]:
-    groups = store, sending, syncing, output = [ArgumentParser(add_help=False) for _ in range(4)]
+    store, sending, reading, output = (ArgumentParser(add_help=False) for _ in range(4))
     _add_setting(store, "store", "folder of the collection, cursors, quarantine and index", required=True)
     _add_setting(sending, "collection", "the collection's name in the search service", COLLECTION_NAME)
     _add_setting(sending, "chunk-size", "documents per bulk request or file", 500, type=int)
-    _add_setting(syncing, "source", "folder of Parquet tables, or a jdbc: address", required=True)
-    _add_setting(syncing, "namespace", "database schema of the tables", "content")
-    _add_setting(syncing, "connections", "parallel reads of each database table", 8, type=int)
+    _add_setting(reading, "source", "folder of Parquet tables, or a jdbc: address", required=True)
+    _add_setting(reading, "namespace", "database schema of the tables", "content")
+    _add_setting(reading, "connections", "parallel reads of each database table", 8, type=int)
+    syncing = ArgumentParser(add_help=False, parents=[reading])
     _add_setting(syncing, "overlap-seconds", "look this far behind each cursor for late commits", 0.0, type=float)
     _add_setting(syncing, "service-url", "also send the documents to this search service")
     _add_setting(syncing, "stop-words", "Parquet table (word, lang) for a new index, in place of the standard lists")
     syncing.add_argument("--index", action="store_true", help="also keep the search index current")
     output.add_argument("--output", help=f"write the whole result here as Parquet instead of showing {ROWS_SHOWN} rows")
-    return groups
+    return [store, sending, reading, syncing, output]
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reelindex", description=__doc__)
     _add_setting(parser, "master", "Spark master, such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
-    store, sending, syncing, output = _shared_options()
+    store, sending, reading, syncing, output = _shared_options()
 
     def command(run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         name, about = run.__name__.strip("_").replace("_", "-"), inspect.getdoc(run)
@@ -214,6 +236,12 @@ def _parser() -> ArgumentParser:
     stream.add_argument("changes", help="folder in which Parquet files of change records arrive")
     stream.add_argument("--until-drained", action="store_true", help="stop when nothing more has arrived")
 
+    command(_status, store, reading, output)
+    set_cursor = command(_set_cursor, store)
+    set_cursor.add_argument("feed", choices=FILMS.feeds)
+    set_cursor.add_argument("time", type=_utc_time, help="in ISO format; UTC unless it has an offset")
+    command(_obsolete, store)
+
     command(_export, store, sending).add_argument("files", help="folder for the bulk files")
     command(_replay, store).add_argument("files", help="folder of the bulk files")
 

@@ -8,7 +8,7 @@ from reelindex.catalogue import COLLECTION_NAME, FILMS
 from reelindex.operators import actions, audits
 from reelindex.operators.denormalize import loadable_documents
 from reelindex.operators.frames import use_all_cores
-from reelindex.plans.inputs import film_tables, table
+from reelindex.plans.inputs import film_tables, running_service, table
 from reelindex.storage.bulk_files import export_documents, read_line_pairs
 from reelindex.storage.scratch import materialize, new_folder
 from reelindex.sync.bulk import BulkTarget
@@ -18,7 +18,16 @@ def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every valid film as an update-or-insert action to files of 500, and read the files back."""
     folder = new_folder(spark, "export")
     export_documents(loadable_documents(film_tables(spark, data_dir), FILMS), COLLECTION_NAME, folder)
-    return read_line_pairs(spark, folder).select("id", "action_line", "body_line", "chunk_file")
+    return read_line_pairs(spark, folder).drop("pair")
+
+
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one sync cycle and export only the documents that it wrote: what a search service has yet to be sent."""
+    service, folder = running_service(spark, data_dir), new_folder(spark, "export")
+    before = service.documents.version
+    service.run_cycle()
+    export_documents(service.documents.written_after(before), COLLECTION_NAME, folder)
+    return read_line_pairs(spark, folder).drop("pair")
 
 
 def bulk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """DuckDB statements of the results of the bulk jobs that don't depend on strict JSON parsing."""
 
+from reelindex.plans.sync_sql import PENDING_CHANGES, rebuilt
+
+CHANGED_DOCUMENTS = rebuilt(PENDING_CHANGES)
+
 LOST_UPDATE_AUDIT = """
     WITH actions AS (SELECT DISTINCT action_id, doc_id, built_at FROM bulk_actions)
     SELECT this.*, earlier.action_id AS newer_action_id, earlier.built_at AS newer_built_at,

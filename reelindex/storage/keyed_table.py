@@ -178,7 +178,8 @@ class KeyedTable:
     def _paths_of(self, write: Write, accepted: bool = True) -> list[str]:
         """The folder of a write's accepted or refused rows; none if it has no such rows."""
         folder = f"{self.path}/{write.name}"
-        parts = [name for name in folders.children(self.spark, folder) if name.startswith(f"{_ACCEPTED}=")]
-        if not parts:
-            return [folder] if accepted else []
-        return [f"{folder}/{name}" for name in parts if name.endswith("=true") == accepted]
+        wanted, other = (f"{folder}/{_ACCEPTED}={str(kind).lower()}" for kind in (accepted, not accepted))
+        if folders.exists(self.spark, wanted):
+            return [wanted]
+        was_screened = folders.exists(self.spark, other)
+        return [folder] if accepted and not was_screened else []

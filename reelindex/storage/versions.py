@@ -53,18 +53,21 @@ def begun_writes(spark: SparkSession, table: str) -> list[Write]:
 
 def complete_writes(spark: SparkSession, table: str) -> Iterator[Write]:
     """The complete writes, newest first."""
-    newest_first = reversed(begun_writes(spark, table))
-    return (write for write in newest_first if folders.exists(spark, f"{table}/{write.name}/_SUCCESS"))
+    return (write for write in reversed(begun_writes(spark, table)) if _is_complete(spark, table, write))
 
 
 def live_writes(spark: SparkSession, table: str, as_of: int | None = None) -> list[Write]:
     """The writes that make up the table now, or at the version ``as_of``, oldest first."""
     live: list[Write] = []
     newest_wanted = as_of
-    for write in complete_writes(spark, table):
-        if newest_wanted is None or write.version <= newest_wanted:
+    for write in reversed(begun_writes(spark, table)):
+        if (newest_wanted is None or write.version <= newest_wanted) and _is_complete(spark, table, write):
             live.insert(0, write)
             newest_wanted = (write.version if write.kind == "upsert" else write.compacted_from) - 1
             if newest_wanted < 1:
                 break
     return live
+
+
+def _is_complete(spark: SparkSession, table: str, write: Write) -> bool:
+    return folders.exists(spark, f"{table}/{write.name}/_SUCCESS")

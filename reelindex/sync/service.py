@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Row
 from reelindex.concurrency import run_together
 from reelindex.functions.times import shifted
 from reelindex.operators.changes import TimeRange, high_water_marks, ranges_after, scan_changes
+from reelindex.operators.frames import literal_rows
+from reelindex.schemas import CURSOR
 from reelindex.storage.cursors import CursorStore
 from reelindex.storage.keyed_table import KeyedTable, Screening
 from reelindex.sync.collection import Collection
@@ -55,6 +57,14 @@ class SyncService:
         """The stored collection."""
         return self.collection.documents
 
+    def backlog(self) -> DataFrame:
+        """Per feed, its ``cursor``, the number of pending ``changes`` and their ``oldest`` and ``newest`` time."""
+        cursors = self.cursors.load(self.model.feeds)
+        feeds = literal_rows(self.source.spark, [(feed, cursors.get(feed)) for feed in self.model.feeds], CURSOR)
+        pending = high_water_marks(self._changes(ranges_after(self.model, cursors)))
+        backlog = feeds.toDF("feed", "cursor").join(pending, "feed", "left")
+        return backlog.withColumnRenamed("updated_at", "newest").fillna({"changes": 0})
+
     def run_cycle(
         self, feeds: Iterable[str] | None = None, up_to: Mapping[str, datetime] | None = None
     ) -> list[FeedReport]:

@@ -12,14 +12,16 @@ from reelindex.operators.frames import literal_rows
 from reelindex.schemas import TABLE_SCHEMAS
 from reelindex.search.definition import collection_definition
 from reelindex.search.index import IndexStore, SearchIndex
+from reelindex.storage import folders
+from reelindex.storage.cursors import CursorStore
 from reelindex.storage.keyed_table import KeyedTable
-from reelindex.storage.publisher import Publisher
+from reelindex.storage.publisher import RECEIPT, Publisher
 from reelindex.storage.search_service import SearchService
 from reelindex.sync.collection import Collection
 
 
 class Workspace:
-    """The collection, its index and its receipts under ``folder``.
+    """The collection with its cursors, index and receipts under ``folder``.
 
     The stop words are stored when the analyzer is first needed: those of ``stop_words`` (``word``,
     ``lang``), or the standard ones. Later runs keep to them, so queries always match the index.
@@ -29,6 +31,7 @@ class Workspace:
         self.spark = spark
         self.folder = folder
         self.collection = Collection(spark, FILMS, f"{folder}/documents", f"{folder}/quarantine")
+        self.cursors = CursorStore(spark, f"{folder}/cursors")
         self._first_stop_words = stop_words
 
     @cached_property
@@ -62,6 +65,25 @@ class Workspace:
             raise FileNotFoundError(f"{self.folder} holds no search index")
         return self.index.open(), self.collection.documents.read(indexed_version)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of old versions that neither a new reader nor a follower that is behind still needs."""
+        index = IndexStore(self.spark, f"{self.folder}/index", FILM_SEARCH.text_fields, Analyzer())
+        statistics = [index.frequencies.table, index.lengths.table]
+        receipts = [
+            KeyedTable(self.spark, f"{self.folder}/receipts/{name}", RECEIPT)
+            for name in folders.children(self.spark, f"{self.folder}/receipts")
+        ]
+        obsolete = _unneeded_by(self.collection.documents, followers=[index.postings, *receipts])
+        obsolete += _unneeded_by(index.postings, followers=statistics)
+        for table in (self.collection.quarantine.table, self.cursors.table, *statistics, *receipts):
+            obsolete += table.obsolete_folders()
+        return obsolete
+
     def _standard_stop_words(self) -> DataFrame:
         rows = [(word, lang) for lang, words in Analyzer.standard().stop_words.items() for word in words]
         return literal_rows(self.spark, rows, TABLE_SCHEMAS["stop_words"])
+
+
+def _unneeded_by(table: KeyedTable, followers: list[KeyedTable]) -> list[str]:
+    slowest = min((follower.progress for follower in followers if follower.version), default=None)
+    return table.obsolete_folders(as_of=slowest)

@@ -3,8 +3,11 @@
 import json
 from collections import Counter
 
+import pytest
+
 from reelindex.catalogue import FILM_SEARCH
 from reelindex.plans import bulk, streams
+from reelindex.plans.bulk_sql import CHANGED_DOCUMENTS
 from reelindex.plans.sync_sql import FULL_LOAD
 from tests import plain_actions
 from tests.plain_search import PlainAnalyzer, values_of
@@ -16,9 +19,14 @@ def parsed_actions(catalogue):
     return [(action, doc) for action in actions if (doc := plain_actions.parse(action["doc"])) is not None]
 
 
-def test_exported_lines_parse_back_to_the_documents(spark, catalogue):
-    exported, documents = by_key(bulk.bulk_export(spark, catalogue.folder)), by_key(catalogue.query(FULL_LOAD))
-    assert exported.keys() == documents.keys()
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(bulk.bulk_export, FULL_LOAD), (bulk.export_changes, CHANGED_DOCUMENTS)],
+    ids=["everything", "changes"],
+)
+def test_exported_lines_parse_back_to_the_documents(spark, catalogue, job, statement):
+    exported, documents = by_key(job(spark, catalogue.folder)), by_key(catalogue.query(statement))
+    assert documents and exported.keys() == documents.keys()
     for key, row in exported.items():
         assert row["action_line"] == '{"update":{"_index":"movies","_id":' + json.dumps(key, ensure_ascii=False) + "}}"
         assert json.loads(row["body_line"]) == {"doc": documents[key], "doc_as_upsert": True}

@@ -1,10 +1,13 @@
 """The command line, from source tables to search results, on four films."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
 from reelindex.cli import main
-from tests.small_catalogue import later, small_tables
+from reelindex.workspace import Workspace
+from tests.small_catalogue import LOADED_AT, later, small_tables
 from tests.support import write_tables
 
 
@@ -68,6 +71,27 @@ def test_streaming_from_a_folder(run, source, tmp_path):
     assert run("facet", "--store", str(tmp_path / "store")) == [("Sci-Fi", 1, 1)]
 
 
+def test_taking_over_another_loaders_cursor(run, source, tmp_path):
+    main(["set-cursor", "--store", str(tmp_path), "person_data", "2024-01-01 03:00:00+03:00"])
+    assert run("status", "--store", str(tmp_path), "--source", source) == [
+        ("film_work_data", None, 4, LOADED_AT, LOADED_AT),
+        ("genre_data", None, 3, LOADED_AT, LOADED_AT),
+        ("person_data", LOADED_AT, 0, None, None),
+    ]
+
+
+def test_a_version_is_obsolete_only_once_the_index_has_moved_on(spark, store, tmp_path, capsys):
+    def obsolete():
+        main(["obsolete", "--store", workspace.folder])
+        return [line.removeprefix(f"{workspace.folder}/") for line in capsys.readouterr().out.splitlines()]
+
+    workspace = Workspace(spark, shutil.copytree(store, str(tmp_path / "copy")))
+    workspace.collection.documents.replace(workspace.documents().where("id = 'f1'"))
+    assert obsolete() == ["documents/0000000001-replace"]
+    workspace.index.follow(workspace.collection.documents)
+    assert {"documents/0000000002-replace", "index/postings/0000000001-replace-at-2"} < set(obsolete())
+
+
 def test_a_ready_made_job(run, source):
     assert ("f3", "Quiet Harbour", None, None) in run("job", "flat_genres", source)
 

@@ -74,13 +74,14 @@ def test_syncing_from_a_database(spark, tmp_path, database_url, max_lookup_keys)
     database = JdbcSource(spark, database_url, slices=slices_by_uuid_keys(FILMS, 3), max_lookup_keys=max_lookup_keys)
     service = SyncService(SyncSettings.in_folder(database, str(tmp_path / "store")))
     service.run_cycle()
+    loaded = service.documents.version
 
     edited = EditableSource(spark)
     edited.edit("person", "p2", full_name="Ivan Vale", updated_at=later(microseconds=1))
     renaming = f"SET full_name = 'Ivan Vale', updated_at = '{later(microseconds=1)}' WHERE id = 'p2'"
     execute(spark, database_url, f"UPDATE content.person {renaming}")
     service.run_cycle()
-    assert by_key(service.documents.written_after(1)).keys() == {"f1", "f4"}
+    assert by_key(service.documents.written_after(loaded)).keys() == {"f1", "f4"}
     assert_same_rows(service.documents.read(), denormalize(edited.read_all(FILMS.tables), FILMS))
 
 

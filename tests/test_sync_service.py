@@ -1,7 +1,7 @@
 """What a cycle writes, what it leaves alone, and how it survives failures."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -113,6 +113,12 @@ def test_a_late_commit_needs_an_overlap(loaded, source, settings):
     assert overlapping.cursors.load([FILM_FEED]) == {FILM_FEED: LOADED_AT}
 
 
+def test_an_overlap_may_reach_back_beyond_the_first_day_of_the_calendar(settings):
+    service = SyncService(replace(settings, overlap=timedelta(hours=1)))
+    service.cursors.save({FILM_FEED: datetime.min})
+    assert len(written_by_cycle(service, feeds=[FILM_FEED])) == 4
+
+
 def test_an_invalid_rebuild_is_quarantined_until_it_is_repaired(loaded, source):
     quarantine = loaded.collection.quarantine
     source.edit("person", "p3", full_name=None, updated_at=later(days=1))
