@@ -1,22 +1,25 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor 2020).
 
-In each step every node takes the name of the neighbour, or itself, with the lowest hash, and the
-edges are renamed likewise. The graph shrinks by a constant factor per step, so even a long chain
-needs only a logarithmic number of them. A node's choice is a partial aggregate, so a hub costs no
-more than any other node.
+In each step every node takes the name of the neighbour, or itself, that comes first in some order, and
+the edges are renamed likewise. A random order shrinks any graph by a constant factor, so even a long
+chain needs only a logarithmic number of steps. A node's choice is a partial aggregate, so a hub costs
+no more than any other node.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.operators.links import join_by_member
 from reelindex.operators.skew import salted_join
 from reelindex.storage.scratch import Materialize, materialize, scratch_space
 
+# The first steps go by id. A large cluster soon has a small one, and then takes in all its neighbours at once.
+_STEPS_BY_ID = 4
+
 
 def root_components(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Group ``roots`` (``id``) that chains of ``links`` (``id``, ``member_id``) connect.
@@ -47,7 +50,7 @@ def _label_nodes(edges: DataFrame, keep: Materialize) -> DataFrame:
         edges = keep(edges.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
         if edges.isEmpty():
             break
-        lower = F.least(*(F.expr(f"struct(xxhash64({step}, {end}) AS hash, {end} AS id)") for end in edges.columns))
+        lower = F.least(*(_in_order_of_step(end, step) for end in edges.columns))
         offers = edges.select(F.explode(F.array("one", "other")).alias("id"), lower.alias("offer"))
         renaming = keep(offers.groupBy("id").agg(F.min("offer")["id"].alias("label")))
         renamings.append(renaming)
@@ -60,3 +63,8 @@ def _label_nodes(edges: DataFrame, keep: Materialize) -> DataFrame:
         followed = salted_join(renaming, labels.toDF("label", "final"), "label", "left", spread_by="id")
         labels = followed.select("id", F.coalesce("final", "label").alias("label"))
     return labels
+
+
+def _in_order_of_step(node: str, step: int) -> Column:
+    place = "0L" if step < _STEPS_BY_ID else f"xxhash64({step}, {node})"
+    return F.expr(f"struct({place} AS place, {node} AS id)")

@@ -31,11 +31,13 @@ def pagerank(
 
         shards = F.ceil(F.col("degree") / edges_per_shard)
         edges = _directed_edges(links, nodes).withColumn("shard", F.pmod(F.xxhash64("neighbour"), shards))
-        edges = edges.drop("degree").repartition("node", "shard").persist()
+        # Without a hub, scores are summed where their node's edges lie, and an iteration is one shuffle.
+        placement = ["node"] if nodes.where(shards > 1).isEmpty() else ["node", "shard"]
+        edges = edges.drop("degree").repartition(*placement).persist()
         try:
             scores = nodes.select("node", "degree", F.lit(1.0).alias("score"))
             for iteration in range(1, iterations + 1):
-                scores = _pass_scores_on(scores, edges, shards, damping)
+                scores = _pass_scores_on(scores, edges, placement, shards, damping)
                 if iteration % _ITERATIONS_PER_PLAN == 0 and iteration < iterations:
                     scores = keep(scores)
             return materialize(nodes.join(scores.drop("degree"), "node").drop("node"))
@@ -43,12 +45,16 @@ def pagerank(
             edges.unpersist()
 
 
-def _pass_scores_on(scores: DataFrame, edges: DataFrame, shards: Column, damping: float) -> DataFrame:
+def _pass_scores_on(
+    scores: DataFrame, edges: DataFrame, placement: list[str], shards: Column, damping: float
+) -> DataFrame:
     """One iteration: every node divides its score among its neighbours."""
-    each_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-    shares = scores.select("node", F.expr("score / degree AS share"), each_shard.alias("shard"))
-    received = edges.join(shares.hint("shuffle_hash"), ["node", "shard"]).groupBy("neighbour", "neighbour_degree")
-    return received.agg(1 - damping + damping * F.sum("share")).toDF("node", "degree", "score")
+    shares = scores.withColumn("share", F.expr("score / degree"))
+    if "shard" in placement:
+        shares = shares.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    received = edges.join(shares.hint("shuffle_hash"), placement).groupBy("neighbour")
+    score = F.expr(f"1 - {damping}D + {damping}D * sum(share)")
+    return received.agg(F.max("neighbour_degree"), score).toDF("node", "degree", "score")
 
 
 def _directed_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:

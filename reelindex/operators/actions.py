@@ -6,6 +6,8 @@ text ``doc`` with some of the document's fields.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -13,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from reelindex.functions import strict_json
 from reelindex.functions.literals import texts_literal
 from reelindex.model import DocumentModel
+from reelindex.operators.frames import computed_once
 from reelindex.schemas import LONG, extended, record
 
 # In a collection that takes actions out of order: for each field, the action that last set it.
@@ -39,15 +42,12 @@ def judge_actions(actions: DataFrame, model: DocumentModel) -> DataFrame:
         .otherwise("bad_value")
     )
     converted = with_members(actions).withColumns({"supplied": F.map_keys(members), "values": F.struct(*values)})
-    return converted.withColumn("status", status).drop("_members")
+    return converted.withColumn("status", computed_once(status)).drop("_members")
 
 
 def with_members(rows: DataFrame, json_column: str = "doc") -> DataFrame:
-    """Add ``_members``: the parsed JSON object, or null.
-
-    Exploding a list of one keeps the optimizer from copying the parse into every later filter.
-    """
-    return rows.withColumn("_members", F.explode(F.array(strict_json.parse_object(F.col(json_column)))))
+    """Add ``_members``: the parsed JSON object, or null."""
+    return rows.withColumn("_members", computed_once(strict_json.parse_object(F.col(json_column))))
 
 
 def undeclared_field_report(actions: DataFrame, schema: StructType) -> DataFrame:
@@ -86,24 +86,27 @@ def merge_actions(stored: DataFrame, judged: DataFrame, model: DocumentModel) ->
     """
     fields = [name for name in model.schema.names if name != "id"]
 
-    def supplier(name: str) -> Column:
-        return F.expr("action_id" if name == "id" else f"if(array_contains(supplied, '{name}'), action_id, NULL)")
+    def supplier(name: str) -> str:
+        return "action_id" if name == "id" else f"if(array_contains(supplied, '{name}'), action_id, NULL)"
+
+    def merged(name: str) -> Column:
+        overwrites = f"coalesce(_by.`{name}` > {SET_BY}.`{name}`, _by.`{name}` IS NOT NULL)"
+        return F.expr(f"if({overwrites}, _new.`{name}`, `{name}`)")
 
     patches = (
-        judged.where(F.col("status") == "ok")
+        judged.where("status = 'ok'")
         .groupBy(F.col("doc_id").alias("id"))
         .agg(
-            F.struct(*(F.max_by(f"values.{name}", supplier(name)).alias(name) for name in fields)).alias("_new"),
-            F.struct(*(F.max(supplier(name)).alias(name) for name in model.schema.names)).alias("_by"),
+            _struct_of(fields, lambda name: f"max_by(values.`{name}`, {supplier(name)})").alias("_new"),
+            _struct_of(model.schema.names, lambda name: f"max({supplier(name)})").alias("_by"),
         )
     )
     pairs = patches.join(stored, "id", "left")
     if SET_BY not in stored.columns:
         pairs = pairs.withColumn(SET_BY, F.lit(None).cast(patches.schema["_by"].dataType))
+    set_by = _struct_of(model.schema.names, lambda name: f"greatest(_by.`{name}`, {SET_BY}.`{name}`)")
+    return pairs.withColumns({**{name: merged(name) for name in fields}, SET_BY: set_by}).select(*stored.columns)
 
-    def merged(name: str) -> Column:
-        overwrites = f"coalesce(_by.`{name}` > {SET_BY}.`{name}`, _by.`{name}` IS NOT NULL)"
-        return F.expr(f"if({overwrites}, _new.`{name}`, `{name}`)")
 
-    set_by = F.struct(*(F.greatest(f"_by.{name}", f"{SET_BY}.{name}").alias(name) for name in model.schema.names))
-    return pairs.withColumns({**{name: merged(name) for name in fields}, SET_BY: set_by}).select(*stored.columns)
+def _struct_of(names: Sequence[str], expression_for: Callable[[str], str]) -> Column:
+    return F.expr(f"struct({', '.join(f'{expression_for(name)} AS `{name}`' for name in names)})")

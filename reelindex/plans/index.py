@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.catalogue import FILM_SEARCH
+from reelindex.concurrency import run_together
 from reelindex.functions.relevance import inverse_frequency
 from reelindex.operators import sketches
 from reelindex.operators.frames import use_all_cores
 from reelindex.operators.skew import salted_join
-from reelindex.plans.inputs import catalogue_analyzer, index_during_cycle, new_index, running_service, table
+from reelindex.plans.inputs import catalogue_analyzer, new_index, running_service, table
 from reelindex.search.facets import bucket_counts, in_buckets
 from reelindex.search.postings import postings_of, tokens_of
 from reelindex.storage.scratch import materialize
@@ -28,7 +31,8 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the collection, run a sync cycle and index only what it wrote; returns postings with their ``df``."""
     service, store = running_service(spark, data_dir), new_index(spark, data_dir)
-    index_during_cycle(service, store)
+    build_first_index = partial(store.build, service.documents.read(), progress=service.documents.version)
+    run_together(spark, [build_first_index, service.run_cycle])
     store.follow(service.documents)
     index = store.open()
     postings = salted_join(index.postings, index.frequencies, ["field", "term"], spread_by="id")

@@ -46,12 +46,6 @@ def running_service(spark: SparkSession, data_dir: str) -> SyncService:
     return service
 
 
-def index_during_cycle(service: SyncService, store: IndexStore) -> None:
-    """Index the collection as it is now, while a cycle already writes its next version."""
-    build = partial(store.build, service.documents.read(), progress=service.documents.version)
-    run_together(service.source.spark, [build, service.run_cycle])
-
-
 def new_index(spark: SparkSession, data_dir: str, fields: Sequence[str] = FILM_SEARCH.text_fields) -> IndexStore:
     """An index that is still empty, with the catalogue's analyzer."""
     return IndexStore(spark, new_folder(spark, "index"), fields, catalogue_analyzer(spark, data_dir))

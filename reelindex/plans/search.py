@@ -14,14 +14,7 @@ from reelindex.functions.analysis import LOWERCASE_ONLY
 from reelindex.functions.relevance import best_first
 from reelindex.operators.ordering import with_position
 from reelindex.operators.ranking import page_per_group
-from reelindex.plans.inputs import (
-    catalogue_analyzer,
-    index_during_cycle,
-    new_index,
-    new_service,
-    running_service,
-    table,
-)
+from reelindex.plans.inputs import catalogue_analyzer, new_index, new_service, running_service, table
 from reelindex.search import requests, scoring
 from reelindex.search.acceptance import run_acceptance_checks
 from reelindex.search.facets import hit_facets
@@ -129,18 +122,16 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_shift_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one sync cycle changes the first page of each single-field search."""
-    service, store = running_service(spark, data_dir), new_index(spark, data_dir, FILM_SEARCH.top_level)
+    service, analyzer = running_service(spark, data_dir), catalogue_analyzer(spark, data_dir)
     clauses = requests.clauses_of(_saved(spark, data_dir, "match"), FILM_SEARCH)
 
-    def first_page(index: SearchIndex, moment: str) -> DataFrame:
+    def first_page(documents: DataFrame, moment: str) -> DataFrame:
+        index = SearchIndex.of(documents, FILM_SEARCH.top_level, analyzer)
         page = scoring.first_page(scoring.score_hits(scoring.term_scores(index, clauses)))
         return page.selectExpr("request_id", "id", f"rank AS rank_{moment}", f"score AS score_{moment}")
 
-    index_during_cycle(service, store)
-    search_before = partial(first_page, store.open(), "before")
-    store.follow(service.documents)
-    before, after = run_together(spark, [search_before, partial(first_page, store.open(), "after")])
-    return before.join(after, ["request_id", "id"], "full")
+    before, _ = run_together(spark, [partial(first_page, service.documents.read(), "before"), service.run_cycle])
+    return before.join(first_page(service.documents.read(), "after"), ["request_id", "id"], "full")
 
 
 def long_text_search(spark: SparkSession, data_dir: str, text: str = "erin thor") -> DataFrame:

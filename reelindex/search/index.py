@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,7 +14,7 @@ from reelindex.concurrency import run_together
 from reelindex.functions.analysis import Analyzer
 from reelindex.functions.literals import is_one_of
 from reelindex.schemas import LONG, TEXT, record
-from reelindex.search.postings import posting_schema, postings_of
+from reelindex.search.postings import analyzed_units, count_terms, posting_schema, postings_of
 from reelindex.storage.keyed_table import KeyedTable
 from reelindex.storage.scratch import materialize, scratch_space
 from reelindex.storage.totals import RunningTotals
@@ -38,18 +38,22 @@ def field_lengths(postings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The tables that searches read, and the ``analyzer`` that queries have to pass as the documents did."""
+    """The tables that searches read, and the ``analyzer`` that queries have to pass as the documents did.
+
+    An index that isn't stored also has a way to ``analyze_only`` the terms that a search needs.
+    """
 
     analyzer: Analyzer
     postings: DataFrame
     frequencies: DataFrame
     lengths: DataFrame
-    is_stored: bool = True
+    analyze_only: Callable[[Sequence[str]], DataFrame] | None = None
 
     @classmethod
     def of(cls, documents: DataFrame, fields: Sequence[str], analyzer: Analyzer) -> SearchIndex:
         """An index for one batch of searches, which analyzes the texts once and keeps only what it needs."""
-        return cls._derived(analyzer, postings_of(documents, fields, analyzer), is_stored=False)
+        units = analyzed_units(documents, fields, analyzer)
+        return replace(cls._derived(analyzer, count_terms(units)), analyze_only=partial(count_terms, units))
 
     @property
     def spark(self) -> SparkSession:
@@ -58,7 +62,7 @@ class SearchIndex:
 
     def whole(self) -> SearchIndex:
         """The index for a reader who needs its entire vocabulary."""
-        return self if self.is_stored else self._derived(self.analyzer, materialize(self.postings))
+        return self._derived(self.analyzer, materialize(self.postings)) if self.analyze_only else self
 
     def narrowed_to(self, terms: DataFrame) -> SearchIndex:
         """The index for a reader who needs only the values of ``terms.term``.
@@ -66,17 +70,18 @@ class SearchIndex:
         A few terms become a filter by which Parquet skips most pages of the sorted files. With
         more, the index stays whole and the reader's join does the selecting.
         """
-        wanted = terms.select("term").take(MAX_PUSHED_TERMS + 1)
-        if len(wanted) > MAX_PUSHED_TERMS:
+        rows = terms.select("term").take(MAX_PUSHED_TERMS + 1)
+        if len(rows) > MAX_PUSHED_TERMS:
             return self.whole()
-        index, is_wanted = self, F.expr(is_one_of("term", sorted({row.term for row in wanted})))
-        if not self.is_stored:
-            index = self._derived(self.analyzer, materialize(self.postings.where(is_wanted | F.col("opens_unit"))))
+        index, wanted = self, sorted({row.term for row in rows})
+        if self.analyze_only:
+            index = self._derived(self.analyzer, materialize(self.analyze_only(wanted)))
+        is_wanted = is_one_of("term", wanted)
         return replace(index, postings=index.postings.where(is_wanted), frequencies=index.frequencies.where(is_wanted))
 
     @classmethod
-    def _derived(cls, analyzer: Analyzer, postings: DataFrame, is_stored: bool = True) -> SearchIndex:
-        return cls(analyzer, postings, term_frequencies(postings), field_lengths(postings), is_stored)
+    def _derived(cls, analyzer: Analyzer, postings: DataFrame) -> SearchIndex:
+        return cls(analyzer, postings, term_frequencies(postings), field_lengths(postings))
 
 
 class IndexStore:

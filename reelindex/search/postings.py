@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reelindex.functions.analysis import Analyzer
+from reelindex.functions.literals import is_one_of
 from reelindex.operators.frames import use_all_cores
 from reelindex.schemas import FLAG, INT, LONG, TEXT, record
 
-# A unit's occurrences, sorted by term. The entries of a list lie 2^32 positions apart, so that no
-# phrase can span two of them.
+# A unit's wanted occurrences, sorted by term. The entries of a list lie 2^32 positions apart, so that
+# no phrase can span two of them.
 _OCCURRENCES = """
-    sort_array(filter(
-        flatten(transform(slots, (terms, entry) -> transform(
-            coalesce(terms, array()), (term, place) -> struct(term, shiftleft(bigint(entry), 32) + place AS position)
-        ))),
-        occurrence -> occurrence.term IS NOT NULL
-    ))
+    sort_array(array_compact(flatten(transform(slots, (terms, entry) -> transform(
+        coalesce(terms, array()),
+        (term, place) -> if({is_wanted}, struct(term, shiftleft(bigint(entry), 32) + place AS position), NULL)
+    )))))
 """
+_LENGTH = "aggregate(array_compact(slots), 0, (so_far, terms) -> so_far + size(array_compact(terms)))"
 # Where each term's run of occurrences starts.
 _RUN_STARTS = """
     filter(
@@ -38,7 +38,7 @@ _RUNS = """
     transform(starts, (start, run) -> struct(
         occurrences[start].term AS term,
         transform(
-            array_repeat(start, coalesce(get(starts, run + 1), dl) - start),
+            array_repeat(start, coalesce(get(starts, run + 1), size(occurrences)) - start),
             (origin, step) -> occurrences[origin + step].position
         ) AS positions
     ))
@@ -62,12 +62,28 @@ def postings_of(documents: DataFrame, fields: Sequence[str], analyzer: Analyzer)
     A unit's terms are counted inside its own row. Indexing therefore needs no shuffle, and a term
     that occurs everywhere burdens no task more than another.
     """
+    return count_terms(analyzed_units(documents, fields, analyzer))
+
+
+def analyzed_units(documents: DataFrame, fields: Sequence[str], analyzer: Analyzer) -> DataFrame:
+    """One row ``(id, field, elem, slots)`` per unit, with the analyzer's slots for each of its texts."""
+    return _units(documents, fields).select("id", "field", "elem", F.transform("texts", analyzer.slots).alias("slots"))
+
+
+def count_terms(units: DataFrame, only_terms: Sequence[str] | None = None) -> DataFrame:
+    """The postings of ``analyzed_units``.
+
+    With ``only_terms``, all others just count towards ``dl``, and a unit that holds none of the
+    wanted ones gives a single row with a null term.
+    """
+    if only_terms is None:
+        explode, occurrences = "posexplode", _OCCURRENCES.format(is_wanted="term IS NOT NULL")
+    else:
+        explode, occurrences = "posexplode_outer", _OCCURRENCES.format(is_wanted=is_one_of("term", only_terms))
     return (
-        _units(documents, fields)
-        .select("id", "field", "elem", F.transform("texts", analyzer.slots).alias("slots"))
-        .selectExpr("id", "field", "elem", f"{_OCCURRENCES} AS occurrences")
-        .selectExpr("*", f"{_RUN_STARTS} AS starts", "size(occurrences) AS dl")
-        .selectExpr("id", "field", "elem", "dl", f"posexplode({_RUNS}) AS (run_no, run)")
+        units.selectExpr("id", "field", "elem", f"{_LENGTH} AS dl", f"{occurrences} AS occurrences")
+        .selectExpr("*", f"{_RUN_STARTS} AS starts")
+        .selectExpr("id", "field", "elem", "dl", f"{explode}({_RUNS}) AS (run_no, run)")
         .selectExpr(
             "field",
             "run.term",
@@ -76,7 +92,7 @@ def postings_of(documents: DataFrame, fields: Sequence[str], analyzer: Analyzer)
             "size(run.positions) AS tf",
             "dl",
             "run.positions",
-            "run_no = 0 AS opens_unit",
+            "coalesce(run_no = 0, dl > 0, false) AS opens_unit",
         )
     )
 

@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Databases hand over zoned timestamps, and cursors are kept in UTC.
     "spark.sql.session.timeZone": "UTC",
-    # Joins from links to their members count on Spark to split a hot member's partition.
+    # Small shuffles are merged into few files, and skew that salting left over is split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A polling service runs the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every streaming query gets a class loader of its own, and compiles all of that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
