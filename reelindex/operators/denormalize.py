@@ -57,7 +57,8 @@ def denormalize_some(
         listed, members = _listed_links(tables, relation), members_of(tables, relation)
         links = join_by_root(listed, ids, "left_semi")
         if is_small_share and not is_small(members):
-            listed = links = with_known_size(links, keep)
+            # Copies of one link would compress to a file that only looks small enough to broadcast.
+            listed = links = with_known_size(links.distinct(), keep)
         lists.append(_nested_lists(links, members, relation, table=listed))
     return _assemble(roots.join(wanted, "id"), lists, model).select(*model.schema.names, *wanted.drop("id").columns)
 

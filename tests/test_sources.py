@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from reelindex.catalogue import FILMS
 from reelindex.operators.changes import TimeRange, scan_changes
-from reelindex.operators.denormalize import denormalize
+from reelindex.operators.denormalize import denormalize, denormalize_some
 from reelindex.schemas import DOUBLE, TABLE_SCHEMAS, TEXT, TIME
 from reelindex.sources.jdbc import JdbcSource, slices_by_uuid_keys, uuid_slices
 from reelindex.sources.landing import column_counts, land_tables
@@ -85,6 +85,12 @@ def test_syncing_from_a_database(spark, tmp_path, database_url, max_lookup_keys)
     assert_same_rows(service.documents.read(), denormalize(edited.read_all(FILMS.tables), FILMS))
 
 
+def test_documents_of_a_few_films_equal_those_of_the_whole_catalogue(spark, database_url):
+    tables = JdbcSource(spark, database_url).read_all(FILMS.tables)
+    wanted = frame(spark, "id string", [("f1",), ("f3",), ("f4",), ("absent",)])
+    assert_same_rows(denormalize_some(tables, FILMS, wanted), denormalize(tables, FILMS).where("id != 'f2'"))
+
+
 def test_a_few_keys_are_looked_up_by_the_database(spark, database_url):
     tables = JdbcSource(spark, database_url).read_for_roots(FILMS, frame(spark, "id string", [("f2",), ("it's",)]))
     assert by_key(tables["person"]).keys() == {"p3", "p4"}
