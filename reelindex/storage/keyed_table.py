@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelindex.operators.frames import estimated_bytes
+from reelindex.operators.frames import estimated_bytes, literal_rows
 from reelindex.schemas import LONG, extended
 from reelindex.storage import folders
 from reelindex.storage.versions import Write, begun_writes, complete_writes, live_writes
@@ -92,8 +92,11 @@ class KeyedTable:
         further = [column for column in rows.columns if column not in self.schema.names]
         marked = rows.withColumn(_ACCEPTED, is_accepted.eqNullSafe(True))
         write = self._add(marked, "replace" if replace else "upsert", further=[*further, _ACCEPTED])
-        reader = self.spark.read.schema(StructType([*self.schema, *(rows.schema[column] for column in further)]))
-        return Screening(*(reader.parquet(*self._paths_of(write, accepted)) for accepted in (True, False)))
+        schema = StructType([*self.schema, *(rows.schema[column] for column in further)])
+        return Screening(
+            accepted=self._read_folders(self._paths_of(write), schema),
+            refused=self._read_folders(self._paths_of(write, accepted=False), schema),
+        )
 
     def compact(self) -> None:
         """Fold the newest folders into one. Rows keep the version that wrote them.
@@ -172,9 +175,12 @@ class KeyedTable:
 
     def _scan(self, writes: Sequence[Write], keys: DataFrame | None = None) -> DataFrame:
         schema = extended(self.schema, **{VERSION: LONG})
-        rows = self.spark.read.schema(schema).parquet(*(path for write in writes for path in self._paths_of(write)))
+        rows = self._read_folders([path for write in writes for path in self._paths_of(write)], schema)
         return rows if keys is None else rows.join(keys, keys.columns, "left_semi").selectExpr(*schema.names)
 
+    def _read_folders(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
+
     def _paths_of(self, write: Write, accepted: bool = True) -> list[str]:
         """The folder of a write's accepted or refused rows; none if it has no such rows."""
         folder = f"{self.path}/{write.name}"
