@@ -31,7 +31,7 @@ def root_components(roots: DataFrame, links: DataFrame) -> DataFrame:
         links = keep(links)
         # A member ties its roots together just as well through one of them.
         anchors = keep(links.groupBy("member_id").agg(F.min("id").alias("anchor")))
-        labels = _label_nodes(join_by_member(links, anchors).select("id", "anchor"), keep)
+        labels = label_nodes(join_by_member(links, anchors).select("id", "anchor"), keep)
         members = anchors.groupBy(F.col("anchor").alias("id")).agg(F.count("*").alias("anchored"))
         labelled = roots.select("id").join(labels, "id", "left").join(members, "id", "left")
         labelled = materialize(labelled.withColumn("label", F.coalesce("label", "id")).fillna({"anchored": 0}))
@@ -42,8 +42,8 @@ def root_components(roots: DataFrame, links: DataFrame) -> DataFrame:
     return described.select("id", "component", "roots", "members")
 
 
-def _label_nodes(edges: DataFrame, keep: Materialize) -> DataFrame:
-    """Rows ``(id, label)`` with one label per component. A node without a neighbour has no row."""
+def label_nodes(edges: DataFrame, keep: Materialize) -> DataFrame:
+    """Rows ``(id, label)`` with one label per component of the two-column ``edges``. A node without a neighbour has no row."""
     renamings = []
     for step in count():
         edges = edges.toDF("one", "other").where("one != other")
