@@ -27,10 +27,10 @@ def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return rows.repartition(cores, "doc_id") if estimated_bytes(docs) < cores * _SMALLEST_SPLIT else rows
 
 
-def in_fold(fold: int | None) -> Column:
-    """Whether the CRC-32 of the id, as text, leaves the remainder ``fold``. False if either is null."""
+def in_fold(fold: int) -> Column:
+    """Whether the CRC-32 of the id, as text, leaves the remainder ``fold``. A null id is in no fold."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
-    return F.coalesce(remainder == F.lit(fold), F.lit(False))
+    return F.coalesce(remainder == fold, F.lit(False))
 
 
 def fingerprint(text: Column) -> Column:

@@ -16,10 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from reelindex.llm.adam import Adam
+
 END = 0
 
 _TOKENS_PER_WINDOW = 4096
-_ADAM_DECAYS = (0.9, 0.99)
 _MAX_GRADIENT_NORM = 1.0
 
 
@@ -106,13 +107,13 @@ class Gru:
         network, steps = self.with_weights(self.weights.copy()), math.ceil(len(symbols) / lanes)
         # The last lane is filled up by starting over.
         inputs, targets = (np.resize(stream, (lanes, steps)).T.copy() for stream in (np.roll(symbols, 1), symbols))
-        optimizer = _Adam(network.weights, learning_rate, passes * math.ceil(steps / window))
+        optimizer = Adam(network.weights, learning_rate, passes * math.ceil(steps / window))
         for _ in range(passes):
             state = np.zeros((self.hidden, lanes), self.weights.dtype)
             for first in range(0, steps, window):
                 part = slice(first, first + window)
                 _, gradient, state = network.backpropagate(inputs[part], targets[part], state)
-                optimizer.step(gradient / (lanes * window))
+                optimizer.step(gradient / max(lanes * window, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM))
         return network
 
     def backpropagate(
@@ -223,24 +224,6 @@ class _Choice(NamedTuple):
         return layers.symbols[self.among], layers.symbol_biases[self.among]
 
 
-class _Adam:
-    """Updates weights in place (Kingma and Ba 2015), with clipped gradients and a rate that falls to zero."""
-
-    def __init__(self, weights: np.ndarray, learning_rate: float, updates: int) -> None:
-        self.weights, self.learning_rate, self.updates, self.done = weights, learning_rate, updates, 0
-        self.mean, self.square = np.zeros((2, len(weights)), weights.dtype)
-
-    def step(self, gradient: np.ndarray) -> None:
-        first, second = _ADAM_DECAYS
-        rate = self.learning_rate * (1 - self.done / self.updates)
-        self.done += 1
-        gradient /= max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM)
-        self.mean += (1 - first) * (gradient - self.mean)
-        self.square += (1 - second) * (gradient * gradient - self.square)
-        unbiased = rate * math.sqrt(1 - second**self.done) / (1 - first**self.done)
-        self.weights -= unbiased * self.mean / (np.sqrt(self.square) + 1e-6)
-
-
 def _squash(values: np.ndarray, slope: int, height: int) -> None:
     """Turn each x into ``height / (1 + exp(-slope * x))``. With 2 and 2 that is tanh(x) + 1, and faster."""
     values *= -slope

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelindex.llm.corpus import whole_text
+from reelindex.llm.corpus import in_fold, whole_text
 from reelindex.llm.decontamination import Benchmark, find_contamination
 from reelindex.llm.encoding import vocabulary_file
+from reelindex.llm.language_model import train_language_model
 from reelindex.llm.near_duplicates import jaccard_join
 from reelindex.llm.packing import plan_packing
 from reelindex.llm.quality import judge_quality
@@ -20,12 +21,16 @@ from reelindex.llm.secret_scan import PATTERN_KINDS, find_secrets
 from reelindex.llm.sharding import ShardTree, with_shard, with_slot
 from reelindex.llm.token_counts import count_tokens
 from reelindex.llm.token_store import write_token_store
+from reelindex.llm.toxicity import score_toxicity, train_toxicity
 from reelindex.storage.scratch import materialize, new_folder
 
 STORE_VOCABULARY = "byte_bpe_50k.json"
 COUNT_VOCABULARY = "piece_bpe_32k.model"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 SHARDS = 40
+# The fifth of the documents that each model is not trained on.
+LANGUAGE_MODEL_FOLD = 1
+TOXICITY_FOLD = 0
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,6 +64,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, data_dir, "documents"), vocabulary_file(COUNT_VOCABULARY))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a recurrent model on four fifths of the documents; score all with it and with word counts alone."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_FOLD)
+    model = train_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    scores = model.score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link documents whose five-word shingles have a similarity of 0.8 or more; give each its class and links."""
     return jaccard_join(read_table(spark, data_dir, "documents")).documents.select("doc_id", "class_id", "n_links")
@@ -76,6 +90,13 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_shard(placed, ShardTree.even(SHARDS + 1), name="grown_shard")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of four fifths of the documents, and score all."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(TOXICITY_FOLD)
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep it if neither it nor its host fails the quality rules."""
     return judge_quality(read_table(spark, data_dir, "documents")).documents.select(
