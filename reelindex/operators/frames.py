@@ -36,6 +36,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of all that a frame reads, which no join inflates. None if a source doesn't tell its size."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size())]
+    return sum(sizes) if max(sizes) < rows.sparkSession._jconf.defaultSizeInBytes() else None
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark can tell, before running anything, that the frame is small enough to broadcast."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

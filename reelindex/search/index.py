@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,16 +13,17 @@ from pyspark.sql.types import DataType
 from reelindex.concurrency import run_together
 from reelindex.functions.analysis import Analyzer
 from reelindex.functions.literals import is_one_of
-from reelindex.schemas import LONG, TEXT, record
-from reelindex.search.postings import analyzed_units, count_terms, posting_schema, postings_of
-from reelindex.storage.keyed_table import KeyedTable
+from reelindex.operators.frames import use_all_cores
+from reelindex.schemas import LONG, TEXT, extended, record
+from reelindex.search.postings import UNITS, analyze, analyzed_units, count_terms, posting_schema, unit_list
+from reelindex.storage.keyed_table import KeyedTable, bucket_of
 from reelindex.storage.scratch import materialize, scratch_space
 from reelindex.storage.totals import RunningTotals
 
 # Up to this many query terms are handed to the Parquet reader as a filter.
 MAX_PUSHED_TERMS = 5000
 
-_FILE_ORDER = ("term", "field")
+_IS_MARKER = "term IS NULL"
 
 
 def term_frequencies(postings: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def field_lengths(postings: DataFrame) -> DataFrame:
 class SearchIndex:
     """The tables that searches read, and the ``analyzer`` that queries have to pass as the documents did.
 
-    An index that isn't stored also has a way to ``analyze_only`` the terms that a search needs.
+    An index that isn't stored also has a way to ``analyze_only`` the terms that a search needs. A
+    stored one can ``open_only`` the buckets that hold them.
     """
 
     analyzer: Analyzer
@@ -48,6 +50,7 @@ class SearchIndex:
     frequencies: DataFrame
     lengths: DataFrame
     analyze_only: Callable[[Sequence[str]], DataFrame] | None = None
+    open_only: Callable[[Collection[int]], SearchIndex] | None = None
 
     @classmethod
     def of(cls, documents: DataFrame, fields: Sequence[str], analyzer: Analyzer) -> SearchIndex:
@@ -60,6 +63,11 @@ class SearchIndex:
         """The session that reads the index."""
         return self.postings.sparkSession
 
+    def without_positions(self) -> SearchIndex:
+        """The index for a reader who looks for no phrases, and so needn't have positions written out."""
+        analyze_only = self.analyze_only and (lambda terms: self.analyze_only(terms).drop("positions"))
+        return replace(self, postings=self.postings.drop("positions"), analyze_only=analyze_only)
+
     def whole(self) -> SearchIndex:
         """The index for a reader who needs its entire vocabulary."""
         return self._derived(self.analyzer, materialize(self.postings)) if self.analyze_only else self
@@ -67,15 +75,17 @@ class SearchIndex:
     def narrowed_to(self, terms: DataFrame) -> SearchIndex:
         """The index for a reader who needs only the values of ``terms.term``.
 
-        A few terms become a filter by which Parquet skips most pages of the sorted files. With
-        more, the index stays whole and the reader's join does the selecting.
+        A few terms become filters by which Spark skips the other buckets, and Parquet most pages of the
+        sorted files. With more, the index stays whole and the reader's join does the selecting.
         """
-        rows = terms.select("term").take(MAX_PUSHED_TERMS + 1)
+        rows = terms.select("term", bucket_of("term").alias("bucket")).take(MAX_PUSHED_TERMS + 1)
         if len(rows) > MAX_PUSHED_TERMS:
             return self.whole()
         index, wanted = self, sorted({row.term for row in rows})
         if self.analyze_only:
             index = self._derived(self.analyzer, materialize(self.analyze_only(wanted)))
+        elif self.open_only:
+            index = self.open_only({row.bucket for row in rows})
         is_wanted = is_one_of("term", wanted)
         return replace(index, postings=index.postings.where(is_wanted), frequencies=index.frequencies.where(is_wanted))
 
@@ -88,7 +98,9 @@ class IndexStore:
     """An index of ``fields`` that is stored in a folder and kept current by analyzing only what changed.
 
     Postings are keyed by document, so a rewritten document replaces all of its own and no others.
-    The statistics follow the postings, and catch up by themselves after a crash.
+    Beside them lies one *marker* row per document, with its texts and no term. Postings are bucketed by
+    term for searches, and markers by id for updates: the terms that an update replaces come from the old
+    marker, so no old posting is read. The statistics catch up by themselves after a crash.
     """
 
     def __init__(
@@ -96,10 +108,17 @@ class IndexStore:
     ) -> None:
         self.fields = fields
         self.analyzer = analyzer
-        self.postings = KeyedTable(spark, f"{folder}/postings", posting_schema(id_type), sort_by=_FILE_ORDER)
+        self.postings = KeyedTable(
+            spark,
+            f"{folder}/postings",
+            extended(posting_schema(id_type), units=UNITS),
+            sort_by=("term", "field", "id"),
+            bucket_by="coalesce(term, string(id))",
+            marker=_IS_MARKER,
+        )
         frequencies = record(field=TEXT, term=TEXT, df=LONG, total_tf=LONG)
         self.frequencies = RunningTotals(
-            KeyedTable(spark, f"{folder}/frequencies", frequencies, key=("field", "term"), sort_by=_FILE_ORDER),
+            KeyedTable(spark, f"{folder}/frequencies", frequencies, key=("term", "field"), sort_by=("term", "field")),
             lambda rows: term_frequencies(_without_markers(rows)),
         )
         self.lengths = RunningTotals(
@@ -109,21 +128,26 @@ class IndexStore:
 
     def open(self) -> SearchIndex:
         """The index as it is stored now."""
-        postings = _without_markers(self.postings.read())
-        return SearchIndex(self.analyzer, postings, self.frequencies.read(), self.lengths.read())
+        postings_version, frequencies_version = self.postings.version, self.frequencies.table.version
+        lengths = self.lengths.read()
+
+        def open_only(buckets: Collection[int] | None) -> SearchIndex:
+            postings = _without_markers(self.postings.read(postings_version, buckets))
+            return SearchIndex(self.analyzer, postings, self.frequencies.read(frequencies_version, buckets), lengths)
+
+        return replace(open_only(None), open_only=open_only)
 
     def build(self, documents: DataFrame, progress: int = 0) -> None:
         """Index ``documents`` in place of whatever was indexed before."""
-        self.postings.replace(postings_of(documents, self.fields, self.analyzer), progress)
-        self._update_statistics()
+        with self.postings.writes.listed_once():
+            self.postings.replace(self._postings_and_markers(documents), progress)
+            self._update_statistics()
 
     def refresh(self, documents: DataFrame, progress: int = 0) -> None:
-        """Index new or rewritten ``documents``. Their old terms stop matching; nothing else is analyzed."""
-        # A marker row for every id also replaces the postings of a document that has no terms left.
-        markers = documents.select("id")
-        postings = postings_of(documents, self.fields, self.analyzer)
-        self.postings.upsert(postings.unionByName(markers, allowMissingColumns=True), progress)
-        self._update_statistics()
+        """Index new or rewritten ``documents``. Their old terms stop matching; no other document is analyzed."""
+        with self.postings.writes.listed_once():
+            self.postings.upsert(self._postings_and_markers(documents), progress)
+            self._update_statistics()
 
     def follow(self, collection: KeyedTable) -> None:
         """Index the documents of a stored collection whose texts have changed since the last call."""
@@ -145,10 +169,27 @@ class IndexStore:
         pairs = written.select("id", texts.alias("new")).join(old, "id", "left")
         return pairs.where("NOT new <=> old").select("id", "new.*")
 
+    def _postings_and_markers(self, documents: DataFrame) -> DataFrame:
+        postings = count_terms(analyzed_units(documents, self.fields, self.analyzer))
+        markers = documents.selectExpr("id", f"{unit_list(documents, self.fields)} AS units")
+        return postings.unionByName(markers, allowMissingColumns=True)
+
     def _update_statistics(self) -> None:
-        updates = [partial(totals.follow, self.postings) for totals in (self.frequencies, self.lengths)]
-        run_together(self.postings.spark, updates)
+        statistics, current = (self.frequencies, self.lengths), self.postings.version
+        behind = {totals.table.progress for totals in statistics} - {current}
+        with scratch_space(self.postings.spark) as keep:
+            # Both statistics are usually at the same version, and share what has been replaced since.
+            replaced = {done: keep(self._replaced(done)) for done in behind if not self.postings.replaced_after(done)}
+            updates = [partial(totals.follow, self.postings, replaced.get) for totals in statistics]
+            run_together(self.postings.spark, updates)
+
+    def _replaced(self, version: int) -> DataFrame:
+        """The postings of ``version`` whose documents have been written again."""
+        rewritten = self.postings.written_after(version).where(_IS_MARKER).select("id")
+        markers = replace(self.postings, bucket_by="id").lookup(rewritten, as_of=version).where(_IS_MARKER)
+        units = use_all_cores(markers.select("id", "units"), "id").selectExpr("id", "inline(units)")
+        return count_terms(analyze(units, self.analyzer)).drop("positions")
 
 
 def _without_markers(postings: DataFrame) -> DataFrame:
-    return postings.where(F.col("term").isNotNull())
+    return postings.where(f"NOT {_IS_MARKER}").drop("units")

@@ -44,6 +44,9 @@ _RUNS = """
     ))
 """
 
+# A document's texts, as ``unit_list`` gives them.
+UNITS = ArrayType(record(field=TEXT, elem=INT, texts=ArrayType(TEXT)))
+
 
 def posting_schema(id_type: DataType = TEXT) -> StructType:
     """The columns that ``postings_of`` gives."""
@@ -67,7 +70,12 @@ def postings_of(documents: DataFrame, fields: Sequence[str], analyzer: Analyzer)
 
 def analyzed_units(documents: DataFrame, fields: Sequence[str], analyzer: Analyzer) -> DataFrame:
     """One row ``(id, field, elem, slots)`` per unit, with the analyzer's slots for each of its texts."""
-    return _units(documents, fields).select("id", "field", "elem", F.transform("texts", analyzer.slots).alias("slots"))
+    return analyze(_units(documents, fields), analyzer)
+
+
+def analyze(units: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Replace each unit's ``texts`` by their ``slots``."""
+    return units.select("id", "field", "elem", F.transform("texts", analyzer.slots).alias("slots"))
 
 
 def count_terms(units: DataFrame, only_terms: Sequence[str] | None = None) -> DataFrame:
@@ -109,8 +117,8 @@ def tokens_of(documents: DataFrame, fields: Sequence[str], analyzer: Analyzer) -
     return texts.select("id", "field", elem.alias("elem"), slots).where(F.col("term").isNotNull())
 
 
-def _units(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row ``(id, field, elem, texts)`` per unit, so that a single analyzer expression serves all fields."""
+def unit_list(documents: DataFrame, fields: Sequence[str]) -> str:
+    """The SQL expression for a document's ``UNITS``, by which a single analyzer expression serves all fields."""
     units = []
     for field in fields:
         if "." in field:
@@ -119,7 +127,11 @@ def _units(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
             texts = field if _is_list(documents, field) else f"array({field})"
             units.append(f"array(struct('{field}' AS field, -1 AS elem, {texts} AS texts))")
     all_units = ", ".join(f"coalesce({unit}, array())" for unit in units)
-    return use_all_cores(documents, "id").selectExpr("id", f"inline(concat({all_units}))")
+    return f"concat({all_units})"
+
+
+def _units(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return use_all_cores(documents, "id").selectExpr("id", f"inline({unit_list(documents, fields)})")
 
 
 def _is_list(documents: DataFrame, field: str) -> bool:

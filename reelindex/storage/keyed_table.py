@@ -4,27 +4,45 @@ Parquet can't be changed in place, and rewriting a large collection for a handfu
 wasteful. So every write goes to a new folder (see ``reelindex.storage.versions``), and a read takes
 each key from the newest folder that has it. A DataFrame that has been read keeps showing the same
 rows. There must be one writer at a time.
+
+A large fresh start or compaction is partitioned by a hash bucket, and its files are sorted. Spark's own
+partition pruning and page indexes then let a lookup of a few keys skip nearly all of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelindex.operators.frames import estimated_bytes, literal_rows
-from reelindex.schemas import LONG, extended
+from reelindex.functions.literals import is_one_of
+from reelindex.operators.frames import TASK_BYTES, estimated_bytes, input_bytes, literal_rows, union_all
+from reelindex.schemas import INT, LONG, TEXT, extended
 from reelindex.storage import folders
-from reelindex.storage.versions import Write, begun_writes, complete_writes, live_writes
+from reelindex.storage.versions import Write, Writes
 
 VERSION = "_version"
 
-# The partition column of a screened write.
+# A bucket is meant to hold this much. Their number is a power of two, so all divide the greatest.
+BUCKET_BYTES = TASK_BYTES
+MAX_BUCKETS = 4096
+# Up to this many keys are handed to the Parquet reader as a filter.
+MAX_PUSHED_KEYS = 5000
+
+_BUCKETS_IF_SIZE_UNKNOWN = 16
+# The partition columns of a screened write and of a large one.
 _ACCEPTED = "_accepted"
+_BUCKET = "_bucket"
+
+
+def bucket_of(value: str) -> Column:
+    """The bucket, among the greatest number of them, that an SQL expression's value belongs to."""
+    return F.expr(f"int(pmod(xxhash64(string({value})), {MAX_BUCKETS}))")
 
 
 @dataclass(frozen=True)
@@ -41,10 +59,14 @@ class KeyedTable:
 
     A key may have several rows, which are then replaced together. It must not be null. Once
     ``max_upserts`` folders lie on top of the first, they are compacted to keep reads fast. Each file
-    is ordered by ``sort_by``, so that filters on those columns skip most of it.
+    is ordered by ``sort_by``, so that filters on those columns skip most of it. ``bucket_by`` is the
+    SQL expression that decides a row's bucket; by default it is the key's first column.
 
     A table that is derived from another one passes that table's version as ``progress``. The mark
     is stored in the same step as the rows, so after a crash the two never disagree.
+
+    If every upsert has a row for each of its keys that meets the SQL condition ``marker``, only those
+    rows are read to hide older ones.
     """
 
     spark: SparkSession
@@ -52,17 +74,24 @@ class KeyedTable:
     schema: StructType
     key: tuple[str, ...] = ("id",)
     sort_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    marker: str | None = None
     max_upserts: int = 30
 
+    @cached_property
+    def writes(self) -> Writes:
+        """The table's folders."""
+        return Writes(self.spark, self.path)
+
     @property
     def version(self) -> int:
         """The number of the last complete write; 0 if the table doesn't exist."""
-        return next((write.version for write in complete_writes(self.spark, self.path)), 0)
+        return next((write.version for write in self.writes.complete()), 0)
 
     @property
     def progress(self) -> int:
         """The mark that the last complete write left; 0 without one."""
-        return next((write.progress for write in complete_writes(self.spark, self.path)), 0)
+        return next((write.progress for write in self.writes.complete()), 0)
 
     def create_if_missing(self) -> bool:
         """Store an empty table with the declared schema unless there is one; tell whether it was missing."""
@@ -104,82 +133,120 @@ class KeyedTable:
         A folder that is over twice as large as all later ones together is left alone, so a run of small
         upserts never causes the bulk of the table to be copied.
         """
-        live = live_writes(self.spark, self.path)
+        live = self.writes.live()
         sizes = [estimated_bytes(self._scan([write])) for write in live]
         kept = 0
         while kept < len(live) - 2 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
             kept += 1
-        write = Write(self._next_version(), "compact", live[kept - 1].version + 1 if kept else 0, self.progress)
+        since = live[kept - 1].version + 1 if kept else 0
+        write = Write(self._next_version(), "compact", since, self.progress, _buckets_for(sum(sizes[kept:])))
         self._store(self._newest_rows(live[kept:]), write)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at an earlier version."""
-        return self.read_with_versions(as_of).drop(VERSION)
+    def read(self, as_of: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or as it was at an earlier version.
+
+        With ``buckets``, which are values of ``bucket_of``, rows of other buckets may be left unread.
+        """
+        return self._newest_rows(self.writes.live(as_of), buckets=buckets).drop(VERSION)
 
     def read_with_versions(self, as_of: int | None = None) -> DataFrame:
         """Like ``read``, with a column ``_version`` that tells which write each row came from."""
-        return self._newest_rows(live_writes(self.spark, self.path, as_of))
+        return self._newest_rows(self.writes.live(as_of))
 
     def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows of ``read(as_of)`` that match ``keys``, which has all or some of the key's columns.
 
         The files are narrowed before anything else is done, so a few keys never shuffle the table.
         """
-        return self._newest_rows(live_writes(self.spark, self.path, as_of), keys.distinct()).drop(VERSION)
+        live, column = self.writes.live(as_of), self._bucket_value
+        if column not in keys.columns or not any(write.buckets for write in live):
+            return self._newest_rows(live, keys.distinct()).drop(VERSION)
+        few = keys.select(column, bucket_of(column)).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+        if len(few) > MAX_PUSHED_KEYS:
+            return self._newest_rows(live, keys.distinct()).drop(VERSION)
+        rows = self._newest_rows(live, keys.distinct(), {bucket for _, bucket in few}).drop(VERSION)
+        is_text = self.schema[column].dataType == TEXT
+        return rows.where(is_one_of(column, (value for value, _ in few))) if is_text else rows
 
     def written_after(self, version: int, as_of: int | None = None) -> DataFrame:
         """The rows of ``read(as_of)`` that were written later than ``version``. Older folders stay unread."""
-        later = [write for write in live_writes(self.spark, self.path, as_of) if write.version > version]
+        later = [write for write in self.writes.live(as_of) if write.version > version]
         return self._newest_rows(later).where(F.col(VERSION) > version).drop(VERSION)
 
     def replaced_after(self, version: int) -> bool:
         """Whether the table started afresh later than ``version``, so that keys may have vanished."""
-        later = takewhile(lambda write: write.version > version, complete_writes(self.spark, self.path))
+        later = takewhile(lambda write: write.version > version, self.writes.complete())
         return version == 0 or any(write.kind == "replace" for write in later)
 
     def obsolete_folders(self, as_of: int | None = None) -> list[str]:
         """Folders that no read of version ``as_of`` or later needs, for a retention job to remove."""
-        live = live_writes(self.spark, self.path, as_of)
-        earlier = (write for write in begun_writes(self.spark, self.path) if live and write.version < live[-1].version)
+        live = self.writes.live(as_of)
+        earlier = (write for write in self.writes.begun() if live and write.version < live[-1].version)
         return [f"{self.path}/{write.name}" for write in earlier if write not in live]
 
     def _add(self, rows: DataFrame, kind: str, progress: int = 0, further: Sequence[str] = ()) -> Write:
-        if kind == "upsert" and len(live_writes(self.spark, self.path)) > self.max_upserts:
+        if kind == "upsert" and len(self.writes.live()) > self.max_upserts:
             self.compact()
-        write = Write(self._next_version(), kind, progress=progress)
+        buckets = _buckets_for(input_bytes(rows)) if kind == "replace" else 0
+        write = Write(self._next_version(), kind, progress=progress, buckets=buckets)
         declared = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
         stamped = rows.selectExpr(*declared, f"{write.version}L AS {VERSION}", *(f"`{name}`" for name in further))
         self._store(stamped, write)
         return write
 
+    @property
+    def _bucket_value(self) -> str:
+        return self.bucket_by or self.key[0]
+
     def _store(self, rows: DataFrame, write: Write) -> None:
         partitions = [_ACCEPTED] if _ACCEPTED in rows.columns else []
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
+        if write.buckets:
+            partitions.append(_BUCKET)
+            # Rebalancing gives each bucket a few files of even size, however hot it is.
+            rows = rows.withColumn(_BUCKET, bucket_of(self._bucket_value) % write.buckets).hint("rebalance", _BUCKET)
+        if self.sort_by or write.buckets:
+            rows = rows.sortWithinPartitions(*partitions, *(self.sort_by or self.key))
+        self.writes.begin(write)
         writer = rows.write.partitionBy(partitions).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{write.name}")
 
     def _next_version(self) -> int:
-        return max((write.version for write in begun_writes(self.spark, self.path)), default=0) + 1
+        return max((write.version for write in self.writes.begun()), default=0) + 1
 
-    def _newest_rows(self, writes: Sequence[Write], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(writes, keys)
+    def _newest_rows(
+        self, writes: Sequence[Write], keys: DataFrame | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        rows = self._scan(writes, keys, buckets)
         if len(writes) < 2:
             return rows
         # Only the keys of the later writes are needed to hide older rows. While they are few, Spark
         # broadcasts them and the bulk of the table is never shuffled.
-        later = self._scan(writes[1:], keys).groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
+        later = self._scan(writes[1:], keys, buckets if self._bucket_value in self.key else None)
+        later = later.where(self.marker or "true").groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
         same_key = " AND ".join(f"stored.`{column}` = later.`{column}`" for column in self.key)
         is_hidden = F.expr(f"{same_key} AND stored.{VERSION} < later.{VERSION}")
         return rows.alias("stored").join(later.alias("later"), is_hidden, "left_anti")
 
-    def _scan(self, writes: Sequence[Write], keys: DataFrame | None = None) -> DataFrame:
+    def _scan(
+        self, writes: Sequence[Write], keys: DataFrame | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
         schema = extended(self.schema, **{VERSION: LONG})
-        rows = self._read_folders([path for write in writes for path in self._paths_of(write)], schema)
+        plain = [path for write in writes if not write.buckets for path in self._paths_of(write)]
+        partitioned = (self._read_buckets(write, schema, buckets) for write in writes if write.buckets)
+        rows = union_all([self._read_folders(plain, schema), *partitioned])
         return rows if keys is None else rows.join(keys, keys.columns, "left_semi").selectExpr(*schema.names)
 
+    def _read_buckets(self, write: Write, schema: StructType, buckets: Collection[int] | None) -> DataFrame:
+        rows = self._read_folders(self._paths_of(write), extended(schema, **{_BUCKET: INT}))
+        if buckets is not None:
+            rows = rows.where(F.col(_BUCKET).isin(sorted({bucket % write.buckets for bucket in buckets})))
+        return rows.drop(_BUCKET)
+
     def _read_folders(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if _BUCKET in schema.names else rows.drop(_BUCKET)
 
     def _paths_of(self, write: Write, accepted: bool = True) -> list[str]:
         """The folder of a write's accepted or refused rows; none if it has no such rows."""
@@ -189,3 +256,9 @@ class KeyedTable:
             return [wanted]
         was_screened = folders.exists(self.spark, other)
         return [folder] if accepted and not was_screened else []
+
+
+def _buckets_for(size: int | None) -> int:
+    if size is None:
+        return _BUCKETS_IF_SIZE_UNKNOWN
+    return min(MAX_BUCKETS, 1 << (size // BUCKET_BYTES).bit_length()) if size >= BUCKET_BYTES else 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,15 +23,16 @@ class RunningTotals:
     table: KeyedTable
     contributions: Callable[[DataFrame], DataFrame]
 
-    def read(self) -> DataFrame:
-        """The groups that something contributes to."""
-        return self.table.read().where(F.col(self._measures[0]) > 0)
+    def read(self, as_of: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The groups that something contributes to, with the options of ``KeyedTable.read``."""
+        return self.table.read(as_of, buckets).where(F.col(self._measures[0]) > 0)
 
-    def follow(self, followed: KeyedTable) -> None:
+    def follow(self, followed: KeyedTable, replaced_since: Callable[[int], DataFrame] | None = None) -> None:
         """Add what was written since the last call, and take back what it replaced.
 
         The totals remember the version that they reflect, so calling this again, or after a crash,
-        counts nothing twice.
+        counts nothing twice. The replaced rows are looked up in ``followed``, unless ``replaced_since``
+        has a cheaper way to give those of a version.
         """
         done, current = self.table.progress, followed.version
         if done == current:
@@ -40,7 +41,7 @@ class RunningTotals:
             self.table.replace(self._sum(self.contributions(followed.read(current))), current)
             return
         written = followed.written_after(done, current)
-        replaced = followed.lookup(written.select(*followed.key), as_of=done)
+        replaced = replaced_since(done) if replaced_since else followed.lookup(written.select(*followed.key), done)
         taken_back = self.contributions(replaced).withColumns({name: -F.col(name) for name in self._measures})
         change = self._sum(self.contributions(written).unionByName(taken_back))
         with scratch_space(self.table.spark) as keep:

@@ -1,6 +1,6 @@
 """The numbered folders that hold a keyed table's writes::
 
-    movies/0000000001-replace/
+    movies/0000000001-replace-in-64/
     movies/0000000002-upsert/
     movies/0000000003-upsert/
     movies/0000000004-compact-from-2/
@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from reelindex.storage import folders
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(replace|upsert|compact)(?:-from-(\d+))?(?:-at-(\d+))?")
+_FOLDER_NAME = re.compile(r"(\d{10})-(replace|upsert|compact)(?:-from-(\d+))?(?:-at-(\d+))?(?:-in-(\d+))?")
 
 
 @dataclass(frozen=True)
@@ -31,43 +32,65 @@ class Write:
         kind: ``replace`` for a fresh start, ``upsert`` for some keys, or ``compact`` for a copy of earlier writes.
         compacted_from: The oldest version that a compaction stands in for.
         progress: The writer's mark of how far it had come.
+        buckets: Into how many hash buckets Spark partitioned it; 0 if into none.
     """
 
     version: int
     kind: str
     compacted_from: int = 0
     progress: int = 0
+    buckets: int = 0
 
     @property
     def name(self) -> str:
         """The folder's name."""
-        marks = {"from": self.compacted_from, "at": self.progress}
+        marks = {"from": self.compacted_from, "at": self.progress, "in": self.buckets}
         return f"{self.version:010d}-{self.kind}" + "".join(f"-{word}-{mark}" for word, mark in marks.items() if mark)
 
 
-def begun_writes(spark: SparkSession, table: str) -> list[Write]:
-    """All writes in a table's folder, complete or not, oldest first."""
-    names = filter(None, map(_FOLDER_NAME.fullmatch, folders.children(spark, table)))
-    return [Write(int(name[1]), name[2], int(name[3] or 0), int(name[4] or 0)) for name in names]
-
-
-def complete_writes(spark: SparkSession, table: str) -> Iterator[Write]:
-    """The complete writes, newest first."""
-    return (write for write in reversed(begun_writes(spark, table)) if _is_complete(spark, table, write))
-
-
-def live_writes(spark: SparkSession, table: str, as_of: int | None = None) -> list[Write]:
-    """The writes that make up the table now, or at the version ``as_of``, oldest first."""
-    live: list[Write] = []
-    newest_wanted = as_of
-    for write in reversed(begun_writes(spark, table)):
-        if (newest_wanted is None or write.version <= newest_wanted) and _is_complete(spark, table, write):
-            live.insert(0, write)
-            newest_wanted = (write.version if write.kind == "upsert" else write.compacted_from) - 1
-            if newest_wanted < 1:
-                break
-    return live
-
-
-def _is_complete(spark: SparkSession, table: str, write: Write) -> bool:
-    return folders.exists(spark, f"{table}/{write.name}/_SUCCESS")
+class Writes:
+    """The writes in one table's folder."""
+
+    def __init__(self, spark: SparkSession, table: str) -> None:
+        self.spark, self.table = spark, table
+        self._listed: list[Write] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Answer from a single listing within the block. This is for the table's one writer, who knows all news."""
+        outer, self._listed = self._listed, self.begun()
+        try:
+            yield
+        finally:
+            self._listed = outer
+
+    def begin(self, write: Write) -> None:
+        """Take note of a write whose folder is about to appear."""
+        if self._listed is not None:
+            self._listed.append(write)
+
+    def begun(self) -> list[Write]:
+        """All writes, complete or not, oldest first."""
+        if self._listed is not None:
+            return self._listed
+        names = filter(None, map(_FOLDER_NAME.fullmatch, folders.children(self.spark, self.table)))
+        return [Write(int(name[1]), name[2], *(int(mark or 0) for mark in name.groups()[2:])) for name in names]
+
+    def complete(self) -> Iterator[Write]:
+        """The complete writes, newest first."""
+        return filter(self._is_complete, reversed(self.begun()))
+
+    def live(self, as_of: int | None = None) -> list[Write]:
+        """The writes that make up the table now, or at the version ``as_of``, oldest first."""
+        live: list[Write] = []
+        newest_wanted = as_of
+        for write in reversed(self.begun()):
+            if (newest_wanted is None or write.version <= newest_wanted) and self._is_complete(write):
+                live.insert(0, write)
+                newest_wanted = (write.version if write.kind == "upsert" else write.compacted_from) - 1
+                if newest_wanted < 1:
+                    break
+        return live
+
+    def _is_complete(self, write: Write) -> bool:
+        return folders.exists(self.spark, f"{self.table}/{write.name}/_SUCCESS")

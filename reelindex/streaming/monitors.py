@@ -44,12 +44,9 @@ class LatestChanges:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         change = {"feed": TEXT, "id": TEXT, "updated_at": TIME, "first_received_at": TIME}
-        self.versions = KeyedTable(
-            spark, f"{folder}/versions", record(**change, deliveries=LONG), key=("feed", "id", "updated_at")
-        )
-        self.entries = KeyedTable(
-            spark, f"{folder}/entries", record(**change, versions=LONG, deliveries=LONG), key=("feed", "id")
-        )
+        version, entry = record(**change, deliveries=LONG), record(**change, versions=LONG, deliveries=LONG)
+        self.versions = KeyedTable(spark, f"{folder}/versions", version, key=("id", "feed", "updated_at"))
+        self.entries = KeyedTable(spark, f"{folder}/entries", entry, key=("id", "feed"))
 
     def job(self, records: DataFrame) -> StreamJob:
         """The job that keeps the table current.

@@ -1,16 +1,22 @@
-"""A few changes to large tables are joined by broadcast, so that the tables are scanned but never shuffled."""
+"""A few changes to large tables are joined by broadcast, and read only the buckets that hold their keys."""
+
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelindex.catalogue import FILMS, PERSON_FEED
-from reelindex.schemas import BULK_ACTION
+from reelindex.functions.analysis import LOWERCASE_ONLY
+from reelindex.schemas import BULK_ACTION, TEXT, record
+from reelindex.search.index import IndexStore
+from reelindex.search.searcher import Searcher
 from reelindex.sources.parquet import ParquetSource
+from reelindex.storage.keyed_table import KeyedTable
 from reelindex.sync.bulk import BulkTarget
 from reelindex.sync.service import SyncService
 from reelindex.sync.settings import SyncSettings
 from tests.small_catalogue import LOADED_AT, later
-from tests.support import by_key, frame, physical_plan, spark_settings, write_tables
+from tests.support import assert_same_rows, by_key, frame, physical_plan, spark_settings, write_tables
 
 FILM_COUNT = 20_000
 
@@ -71,3 +77,42 @@ def test_a_few_actions_pick_their_documents_before_any_shuffle(spark, store, pla
     assert target.documents.written_after(before).select("title", "imdb_rating").collect() == [("Film 9", 1.0)]
     picking = [line for plan in plans for line in plan.splitlines() if "LeftSemi" in line]
     assert picking and all("BroadcastHashJoin" in line for line in picking)
+
+
+@pytest.fixture
+def bucketed(spark, tmp_path, monkeypatch):
+    """A collection and its index that count as large enough to be partitioned."""
+    monkeypatch.setattr("reelindex.storage.keyed_table.BUCKET_BYTES", 2000)
+    collection = KeyedTable(spark, str(tmp_path / "documents"), record(id=TEXT, title=TEXT), max_upserts=1)
+    collection.replace(spark.range(1000).selectExpr("concat('f', id) AS id", "concat('film w', id % 50) AS title"))
+    index = IndexStore(spark, str(tmp_path / "index"), ["title"], LOWERCASE_ONLY)
+    index.follow(collection)
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield collection, index
+
+
+def scans_of(table, plans):
+    return [line for plan in plans for line in plan.splitlines() if f"/{table}/0000000001-replace" in line]
+
+
+def test_one_changed_document_and_one_searched_term_each_read_one_bucket(spark, bucketed, plans):
+    collection, index = bucketed
+    plans.clear()
+    collection.upsert(frame(spark, collection.schema, [("f7", "film w8")]))
+    index.follow(collection)
+    hits = Searcher(index.open()).match("title", "w7")
+    assert by_key(hits).keys() == {f"f{number}" for number in range(57, 1000, 50)}
+    for scans in (scans_of("documents", plans), scans_of("postings", plans), scans_of("postings", [physical_plan(hits)])):
+        assert scans and all(re.search(r"PartitionFilters: \[[^]]*\(_bucket#\d+ = \d+\)", scan) for scan in scans)
+    assert dict(index.frequencies.read().where("df != 20").select("term", "df").collect()) == {"film": 1000, "w7": 19, "w8": 21}
+
+
+def test_lookups_agree_across_folders_with_different_buckets(spark, bucketed, monkeypatch):
+    collection, _ = bucketed
+    for step in (3, 5, 7):
+        collection.upsert(spark.range(0, 1000, step).selectExpr("concat('f', id) AS id", f"'by {step}' AS title"))
+    keys = spark.range(100, 110).selectExpr("concat('f', id) AS id")
+    assert any(write.kind == "compact" and write.buckets for write in collection.writes.live())
+    assert_same_rows(collection.lookup(keys), collection.read().join(keys, "id"))
+    monkeypatch.setattr("reelindex.storage.keyed_table.MAX_PUSHED_KEYS", 2)
+    assert_same_rows(collection.lookup(keys), collection.read().join(keys, "id"))
