@@ -22,9 +22,6 @@ ENGLISH_AND_RUSSIAN = ("lowercase", "english_stop", "english_stem", "possessive"
 ENGLISH_STOP_WORDS = """a an and are as at be but by for if in into is it no not of on or such that the their then there
     these they this to was will with""".split()
 
-# Stop words become constants of the query plan, so their number has to stay modest.
-MAX_STOP_WORDS = 20_000
-
 _REWRITING_STAGES: dict[str, Callable[[Column], Column]] = {
     "lowercase": F.lower,
     "english_stem": stem_english,
@@ -62,11 +59,9 @@ class Analyzer:
 
     @classmethod
     def from_table(cls, stop_words: DataFrame, stages: Sequence[str] = ENGLISH_AND_RUSSIAN) -> Analyzer:
-        """An analyzer whose stop words come from a table of ``(word, lang)``."""
+        """An analyzer whose stop words come from a table of ``(word, lang)``. They become constants of its plans."""
         in_use = stop_words.where(F.col("lang").isin(*_STOP_STAGES.values()))
-        rows = in_use.select("word", "lang").take(MAX_STOP_WORDS + 1)
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"an analyzer takes at most {MAX_STOP_WORDS} stop words")
+        rows = in_use.select("word", "lang").collect()
         by_language = {lang: sorted(row.word for row in rows if row.lang == lang) for lang in _STOP_STAGES.values()}
         return cls(stages, by_language)
 

@@ -3,51 +3,53 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.operators.frames import use_all_cores
+from reelindex.operators.ranking import in_rank_order, top_per_group
 from reelindex.storage.scratch import materialize
 
+_MIN_PARTS = 8
+_TEXTS_PER_PART = 200_000
+_TERMS_SHOWN = 8
+
 
 def tag_with_topics(
-    texts: DataFrame,
-    topics: int = 20,
-    vocabulary_size: int = 5000,
-    max_share: float = 0.1,
-    iterations: int = 20,
-    seed: int = 1,
+    texts: DataFrame, topics: int = 20, features: int = 1 << 14, iterations: int = 20, seed: int = 1
 ) -> DataFrame:
     """For each text (``id``, ``terms``), its main ``topic``, that topic's ``weight`` in it and its ``topic_terms``.
 
-    The model knows the ``vocabulary_size`` most widespread terms, which bounds its size. Terms in
-    more than ``max_share`` of the texts tell no topic from another and are left out. A text without
-    any known term has nulls.
+    All terms of all texts take part in every iteration. Terms are hashed into ``features``, which bounds the
+    model's size. Only a text without any term has nulls. The tags depend on the texts alone, not on how they
+    are partitioned or on the size of the cluster.
     """
     texts = materialize(texts.select("id", F.coalesce("terms", F.array()).alias("terms")))
-    vocabulary = _vocabulary(texts, vocabulary_size, max_share)
-    if not vocabulary:
+    worded = texts.where(F.size("terms") > 0)
+    if not (count := worded.count()):
         return texts.selectExpr(
             "id", "int(NULL) AS topic", "double(NULL) AS weight", "CAST(NULL AS array<string>) AS topic_terms"
         )
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    counts = counter.transform(use_all_cores(texts, "id").sortWithinPartitions("id"))
-    learner = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=0.5, learningOffset=1.0)
-    model = learner.fit(counts)
+    # The learner seeds each partition on its own, so the texts must decide what lies where.
+    dealt = worded.repartition(_MIN_PARTS + count // _TEXTS_PER_PART, "id").sortWithinPartitions("id")
+    counts = HashingTF(numFeatures=features, inputCol="terms", outputCol="features").transform(dealt)
+    model = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0).fit(counts)
 
-    described = model.describeTopics(maxTermsPerTopic=8).orderBy("topic").collect()
-    topic_terms = F.lit([[vocabulary[index] for index in row.termIndices] for row in described])
     mixtures = model.transform(counts).select("id", vector_to_array("topicDistribution").alias("mixture"))
-    weight = F.nullif(F.array_max("mixture"), F.lit(0.0))
+    weight = F.array_max("mixture")
     topic = (F.array_position("mixture", weight) - 1).cast("int")
-    tagged = mixtures.select("id", topic.alias("topic"), F.round(weight, 6).alias("weight"))
-    return tagged.withColumn("topic_terms", F.get(topic_terms, F.col("topic")))
-
-
-def _vocabulary(texts: DataFrame, size: int, max_share: float) -> list[str]:
-    spread = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    telling = spread.where(F.col("count").between(2, max(2, max_share * texts.count())))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(size)]
+    tagged = materialize(mixtures.select("id", topic.alias("topic"), F.round(weight, 6).alias("weight")))
+    # One row per topic.
+    described = tagged.join(F.broadcast(_telling_terms(worded.join(tagged, "id"))), "topic")
+    return texts.select("id").join(described, "id", "left")
+
+
+def _telling_terms(tagged: DataFrame) -> DataFrame:
+    """For each ``topic``, the terms that are in many of its texts and in few others."""
+    in_topic = materialize(tagged.select("topic", F.explode(F.array_distinct("terms")).alias("term")).groupBy(1, 2).count())
+    overall = in_topic.groupBy("term").agg(F.sum("count").alias("overall"))
+    order = [(F.col("count") / F.col("overall") * F.col("count")).desc(), "term"]
+    best = top_per_group(in_topic.join(overall, "term"), ["topic"], order, _TERMS_SHOWN)
+    return best.groupBy("topic").agg(in_rank_order(F.col("term")).alias("topic_terms"))

@@ -11,12 +11,10 @@ from reelindex.catalogue import CREDITS, FILMS, GENRES
 from reelindex.functions.analysis import LOWERCASE_ONLY
 from reelindex.learning.labels import LabelModel
 from reelindex.learning.ratings import estimate_from_traits, prediction_error
-from reelindex.learning.similarity import context_vectors, document_vectors, nearest_neighbours
 from reelindex.learning.topics import tag_with_topics
 from reelindex.operators.frames import use_all_cores
 from reelindex.operators.links import links_of, sound_links
 from reelindex.plans.inputs import catalogue_analyzer, film_tables, table
-from reelindex.search.postings import postings_of
 from reelindex.storage.scratch import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -54,22 +52,10 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, about the ten others whose title and description are most alike by TF-IDF cosine."""
-    documents = table(spark, data_dir, "movie_docs")
-    postings = postings_of(documents, ["title", "description"], catalogue_analyzer(spark, data_dir))
-    return nearest_neighbours(document_vectors(postings)).selectExpr("id", "rank", "other AS similar_id", "similarity")
-
-
-def learn_related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the terms of the descriptions, about the ten that keep the most similar company: synonym candidates."""
-    neighbours = nearest_neighbours(context_vectors(_description_terms(spark, data_dir)))
-    return neighbours.selectExpr("id AS term", "rank", "other AS related_term", "similarity")
-
-
 def learn_description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn twenty topics from the descriptions and tag every document with its main one, as a further facet."""
-    return tag_with_topics(_description_terms(spark, data_dir))
+    terms = catalogue_analyzer(spark, data_dir).terms(F.col("description"))
+    return tag_with_topics(use_all_cores(table(spark, data_dir, "movie_docs"), "id").select("id", terms.alias("terms")))
 
 
 def _words(films: DataFrame) -> DataFrame:
@@ -78,11 +64,6 @@ def _words(films: DataFrame) -> DataFrame:
     return use_all_cores(films, "id").select("id", F.explode(words).alias("term"))
 
 
-def _description_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = catalogue_analyzer(spark, data_dir).terms(F.col("description"))
-    return use_all_cores(table(spark, data_dir, "movie_docs"), "id").select("id", terms.alias("terms"))
-
-
 def _report(name: str, figures: DataFrame) -> None:
     """Store a model's one row of test figures, and log it."""
     spark = figures.sparkSession

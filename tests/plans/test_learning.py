@@ -1,4 +1,4 @@
-"""The learned models: held-out accuracy, no leaks from the held-out films, and closeness to exact answers."""
+"""The learned models: held-out accuracy, no leaks from the held-out films, and a topic for every text."""
 
 import math
 import random
@@ -7,7 +7,6 @@ from statistics import mean
 
 import pytest
 
-from reelindex.learning.similarity import context_vectors, nearest_neighbours
 from reelindex.learning.topics import tag_with_topics
 from reelindex.plans import learning
 from tests.odd_catalogue import odd_tables
@@ -79,45 +78,21 @@ def test_without_training_films_nothing_is_predicted(spark, tmp_path):
     assert set(learning.predict_ratings(spark, folder).select("predicted_rating").collect()) == {(None,)}
 
 
-def test_similar_documents_are_nearly_the_exact_ones(spark, sample):
-    index = plain_index(sample)
-    texts = {key: (row["title"], row["description"]) for key, row in index.documents.items()}
-    counts = {key: Counter(index.analyzer.terms(*both)) for key, both in texts.items()}
-    counts = {key: terms for key, terms in counts.items() if terms}
-    spread = Counter(term for terms in counts.values() for term in terms)
-    idf = {term: math.log(1 + (len(counts) - df + 0.5) / (df + 0.5)) for term, df in spread.items()}
-    vectors = {key: {term: (1 + math.log(tf)) * idf[term] for term, tf in counts[key].items()} for key in counts}
-    norms = {key: math.hypot(*vector.values()) for key, vector in vectors.items()}
-
-    found, recalled = grouped((row["id"], row) for row in collected(learning.more_like_this(spark, sample.folder))), []
-    for key, vector in vectors.items():
-        exact = {
-            other: sum(vector[term] * vectors[other][term] for term in shared) / norms[key] / norms[other]
-            for other in vectors
-            if other != key and (shared := vector.keys() & vectors[other].keys())
-        }
-        assert all(row["similarity"] == pytest.approx(exact[row["similar_id"]], abs=1e-8) for row in found[key])
-        recalled += [other in by_key(found[key], "similar_id") for other in sorted(exact, key=exact.get)[-10:]]
-    assert mean(recalled) >= 0.95
-
-
-def test_related_terms_come_from_the_same_theme(spark):
-    neighbours = collected(nearest_neighbours(context_vectors(themed_texts(spark, 4, 200)), size=5))
-    assert len(neighbours) == 4 * 8 * 5
-    assert all(row["id"][0] == row["other"][0] and row["id"] != row["other"] for row in neighbours)
-
-
 def test_topics_tell_themes_apart(spark):
-    tagged = by_key(tag_with_topics(themed_texts(spark, 3, 300), topics=8, max_share=0.5))
+    tagged = by_key(tag_with_topics(themed_texts(spark, 3, 300), topics=8))
     assert tagged.pop(-1)["topic"] is None and tagged.pop(-2)["topic_terms"] is None
     themes_by_topic = grouped((row["topic"], key % 3) for key, row in tagged.items())
     assert sum(Counter(themes).most_common(1)[0][1] for themes in themes_by_topic.values()) >= 0.95 * len(tagged)
 
 
-def test_odd_descriptions_get_topics_and_related_terms(spark, catalogue):
-    index = plain_index(catalogue)
-    assert by_key(learning.learn_description_topics(spark, catalogue.folder)).keys() == index.documents.keys()
-    related = collected(learning.learn_related_terms(spark, catalogue.folder))
-    for term, rows in grouped((row["term"], row) for row in related).items():
-        assert sorted(row["rank"] for row in rows) == list(range(1, len(rows) + 1))[:10]
-        assert {term, *by_key(rows, "related_term")} <= index.df["description"].keys()
+def test_topics_do_not_depend_on_the_partitioning(spark):
+    texts = themed_texts(spark, 3, 300)
+    assert_same_rows(*(tag_with_topics(texts.repartition(parts), topics=8, iterations=3) for parts in (1, 13)))
+
+
+def test_exactly_the_descriptions_with_a_term_get_a_topic(spark, catalogue):
+    index, tagged = plain_index(catalogue), by_key(learning.learn_description_topics(spark, catalogue.folder))
+    has_term = {key: bool(index.analyzer.terms(row["description"])) for key, row in index.documents.items()}
+    assert {key: row["topic"] is not None for key, row in tagged.items()} == has_term
+    for row in (tagged[key] for key in tagged if has_term[key]):
+        assert row["topic_terms"] and set(row["topic_terms"]) <= index.df["description"].keys()
