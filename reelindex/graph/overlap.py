@@ -6,29 +6,36 @@ finds the same answer without those pairs, by treating rare and common members d
 1. A rare member is in few documents, so pairing them costs a bounded amount per link.
 2. Documents with the same common members, their *cast*, are interchangeable as far as those members
    go. Each distinct cast is handled once, and only its first few documents can be anyone's best.
-3. If a best match shares exactly the members S, it is among the first few documents that contain S,
-   as every earlier one would rank above it. So each subset of a cast just looks up those few.
-4. A long cast has too many subsets. It uses them for its most common members only, and follows its
-   other, less common ones directly. Casts list their members most common first, so of all that are
-   equal up to a member, again only the first few can be a best match through that member.
+3. Casts list their members rarest first. A *circle* is the casts that share some members, each with the
+   *rest* of its list behind the last of those. Casts with equal rests are again interchangeable.
+4. A small circle compares its rests, a bounded number per cast. A crowded one only offers its first few
+   documents, which are the best among those that share nothing more, and splits into one circle for
+   each further member. Two casts thus follow their shared members until a circle settles them.
+
+The work for a cast of c common members is bounded by 2^c however many documents there are. Where a rest is
+so long that splitting would cost more than comparing it with its whole circle, it is compared, in blocks.
+Only a catalogue full of long, different casts from one small pool makes that quadratic.
 
 No candidate is dropped. The thresholds shift work between the routes and never change the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.operators.frames import union_all
 from reelindex.operators.links import join_by_member
 from reelindex.operators.ranking import top_per_group
 from reelindex.operators.skew import salted_join
-from reelindex.storage.scratch import materialize
+from reelindex.storage.scratch import Materialize, materialize, scratch_space
+
+# Comparing two rests costs about as much as this many of the circles that a split could lead to.
+_CIRCLES_PER_COMPARISON = 8
 
 
 def most_overlapping(
-    links: DataFrame, size: int = 5, min_shared: int = 2, rare_up_to: int = 50, subset_members: int = 6
+    links: DataFrame, size: int = 5, min_shared: int = 2, rare_up_to: int = 50, crowd: int = 64
 ) -> DataFrame:
     """From distinct ``links`` (``id``, ``member_id``), each id's first ``size`` others as ``related_id``.
 
@@ -37,15 +44,18 @@ def most_overlapping(
     if min_shared < 1:
         raise ValueError("related documents share at least one member")
     spread = links.groupBy("member_id").agg(F.count("*").alias("spread")).where("spread > 1")
-    links = materialize(join_by_member(links, materialize(spread)))
+    # Members are renumbered, since lists of numbers are far cheaper to carry and compare.
+    numbered = materialize(spread.withColumn("number", F.monotonically_increasing_id()))
+    links = materialize(join_by_member(links, numbered).selectExpr("id", "number AS member_id", "spread"))
 
-    most_common_first = F.sort_array(F.collect_list(F.struct("spread", "member_id")), asc=False)["member_id"]
-    casts = materialize(links.where(F.col("spread") > rare_up_to).groupBy("id").agg(most_common_first.alias("cast")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("spread", "member_id")))["member_id"]
+    casts = materialize(links.where(F.col("spread") > rare_up_to).groupBy("id").agg(rarest_first.alias("cast")))
 
     with_rare = _pairs_with_a_rare_member(links.where(F.col("spread") <= rare_up_to), casts)
     # One more than asked for, because a document is among the best matches of its own cast.
     large_casts = casts.where(F.size("cast") >= min_shared)
-    best_for_cast = materialize(_best_by_cast(large_casts, size + 1, min_shared, subset_members))
+    with scratch_space(links.sparkSession) as keep:
+        best_for_cast = materialize(_best_by_cast(large_casts, size + 1, crowd, keep))
     by_cast_alone = salted_join(large_casts, best_for_cast, "cast", spread_by="id").drop("cast")
 
     candidates = with_rare.unionByName(by_cast_alone).where(f"id != related_id AND shared >= {min_shared}")
@@ -63,47 +73,45 @@ def _pairs_with_a_rare_member(rare_links: DataFrame, casts: DataFrame) -> DataFr
     return pairs.withColumn("shared", shared).select(both_ways, "shared")
 
 
-def _best_by_cast(casts: DataFrame, size: int, min_shared: int, subset_members: int) -> DataFrame:
+def _best_by_cast(casts: DataFrame, size: int, crowd: int, keep: Materialize) -> DataFrame:
     """For each distinct ``cast``, the ``size`` documents that share most of it, as ``related_id`` and ``shared``."""
-    firsts = top_per_group(casts, ["cast"], ["id"], size)
-    distinct = materialize(firsts.groupBy("cast").agg(F.sort_array(F.collect_list("id")).alias("first_ids")))
-    found = _through_subsets(distinct, size, min_shared, subset_members).unionByName(
-        _through_other_members(distinct, size, subset_members)
-    )
-    documents = found.select("cast", F.explode("first_ids").alias("related_id"), "shared")
-    exact = documents.groupBy("cast", "related_id").agg(F.max("shared").alias("shared"))
-    return top_per_group(exact, ["cast"], [F.desc("shared"), "related_id"], size).drop("rank")
-
-
-def _through_subsets(casts: DataFrame, size: int, min_shared: int, subset_members: int) -> DataFrame:
-    """Offer each cast the first casts that contain a subset of its most common members."""
-    subsets = (
-        casts.selectExpr("*", f"explode(sequence(0, shiftleft(1, least(size(cast), {subset_members})) - 1)) AS mask")
-        .where(F.bit_count("mask") >= min_shared)
-        .withColumn("subset", F.expr(f"filter(slice(cast, 1, {subset_members}), (member, at) -> getbit(mask, at) = 1)"))
-    )
-    leaders = top_per_group(subsets, ["subset"], [F.col("first_ids")[0]], size).select("subset", "first_ids")
-    offers = salted_join(subsets.select("cast", "subset"), materialize(leaders), "subset", spread_by="cast")
-    return offers.select("cast", "first_ids", F.size("subset").alias("shared"))
-
-
-def _through_other_members(casts: DataFrame, size: int, subset_members: int) -> DataFrame:
-    """Offer each cast those that it meets in a member which one of the two left out of its subsets."""
-    casts = casts.withColumn("first_id", F.col("first_ids")[0])
-    members = casts.select("*", F.posexplode("cast").alias("at", "member_id"))
-    # A beginning is known by a 128-bit running hash. Spelling each one out would square a long cast.
-    so_far = Window.partitionBy("first_id").orderBy("at")
-    beginning = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "member_id")).over(so_far) for seed in (1, 2)))
-    up_to_member = members.select("first_id", "at", "member_id", beginning.alias("beginning"))
-    offered = top_per_group(up_to_member, ["beginning"], ["first_id"], size)
-    offered = materialize(offered.selectExpr("member_id", "first_id AS other", f"at >= {subset_members} AS left_out"))
-
-    asking = members.selectExpr("member_id", "first_id AS id", f"at < {subset_members} AS in_subsets")
-    met = [
-        join_by_member(asking.where("NOT in_subsets"), offered),
-        join_by_member(asking.where("in_subsets"), offered.where("left_out")),
-    ]
-    pairs = materialize(union_all(met).select("id", "other").distinct())
-    others = casts.selectExpr("first_id AS other", "cast AS other_cast", "first_ids")
-    pairs = salted_join(pairs, others, "other", spread_by="id").join(casts.selectExpr("first_id AS id", "cast"), "id")
-    return pairs.select("cast", "first_ids", F.size(F.array_intersect("cast", "other_cast")).alias("shared"))
+    firsts = keep(top_per_group(casts, ["cast"], ["id"], size).selectExpr("id", "rank = 1 AS asks", "cast"))
+    unsettled, found = firsts.selectExpr("id", "asks", "CAST(array() AS array<long>) AS circle", "cast AS rest"), []
+    while not found or not unsettled.isEmpty():
+        seats = unsettled.select("*", F.posexplode("rest").alias("at", "member")).selectExpr(
+            "id", "asks", "array_append(circle, member) AS circle", "slice(rest, at + 2, size(rest)) AS rest"
+        )
+        offers = keep(_offers(seats, size))
+        sizes = keep(offers.groupBy("circle").agg(F.count("*").alias("rests")))
+        compares = F.expr(f"rests <= greatest({crowd}, pow(2, size(rest)) / {_CIRCLES_PER_COMPARISON})")
+        seats = salted_join(seats, sizes, "circle", spread_by="id").withColumn("compares", compares)
+        offers = salted_join(offers, sizes, "circle", spread_by="ids").withColumn("compares", compares)
+        found.append(keep(_best_of(_compare(seats.where("asks"), offers, size, crowd), size)))
+        unsettled = keep(seats.where("NOT compares AND size(rest) > 0").select(*unsettled.columns))
+    return _best_of(union_all(found), size).join(firsts, "id").select("cast", "related_id", "shared")
+
+
+def _offers(seats: DataFrame, size: int) -> DataFrame:
+    """For each ``circle`` and distinct ``rest``, its first ``ids``. Those of the empty rest are the whole circle's."""
+    either = seats.withColumn("rest", F.explode(F.array_distinct(F.array("rest", F.slice("rest", 1, 0)))))
+    firsts = top_per_group(either.select("circle", "rest", "id"), ["circle", "rest"], ["id"], size)
+    return firsts.groupBy("circle", "rest").agg(F.collect_list("id").alias("ids"))
+
+
+def _compare(seats: DataFrame, offers: DataFrame, size: int, crowd: int) -> DataFrame:
+    """Compare each seat with its circle's offers where either of the two ``compares``, a block to a row."""
+    block = F.pmod(F.xxhash64("rest"), F.ceil(F.col("rests") / crowd))
+    blocks = offers.groupBy("circle", "compares", block).agg(F.collect_list(F.struct("rest", "ids")).alias("offers"))
+    takers = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("compares")))).alias("compares")
+    met = salted_join(seats, blocks.select("circle", "offers", takers), ["circle", "compares"], spread_by="id")
+    candidates = """flatten(transform(offers, offer -> transform(offer.ids, other -> struct(
+        -size(array_intersect(rest, offer.rest)) AS fewer, other AS related_id
+    ))))"""
+    best = met.selectExpr("id", "size(circle) AS depth", f"inline(slice(sort_array({candidates}), 1, {size}))")
+    return best.selectExpr("id", "related_id", "depth - fewer AS shared")
+
+
+def _best_of(found: DataFrame, size: int) -> DataFrame:
+    """A circle that lacks one of a pair's rarer shared members counts too few, so the most is right."""
+    exact = found.groupBy("id", "related_id").agg(F.max("shared").alias("shared"))
+    return top_per_group(exact, ["id"], [F.desc("shared"), "related_id"], size).drop("rank")

@@ -8,7 +8,7 @@ from reelindex.graph.components import root_components
 from reelindex.graph.distances import member_distances
 from reelindex.graph.overlap import most_overlapping
 from reelindex.graph.pagerank import pagerank
-from reelindex.storage.scratch import materialize
+from reelindex.storage import scratch
 from tests.support import assert_same_rows, frame
 
 LINKS = "id long, member_id long"
@@ -38,15 +38,42 @@ def test_sharding_a_hub_does_not_change_its_rank(spark):
     assert sum(row.score for row in sharded.collect()) == pytest.approx(42)
 
 
-def test_many_casts_with_one_large_core_are_not_paired(spark, monkeypatch):
-    sizes = []
+@pytest.fixture
+def sizes(monkeypatch):
+    """The number of rows in every intermediate result."""
+    sizes, write_and_read = [], scratch._write_and_read
 
-    def measured(rows):
-        stored = materialize(rows)
+    def measured(*arguments):
+        stored = write_and_read(*arguments)
         sizes.append(stored.count())
         return stored
 
-    monkeypatch.setattr("reelindex.graph.overlap.materialize", measured)
+    monkeypatch.setattr(scratch, "_write_and_read", measured)
+    return sizes
+
+
+def plain_overlaps(casts, min_shared=2):
+    for key, cast in enumerate(casts):
+        others = sorted((-len(cast & other), other_key) for other_key, other in enumerate(casts) if other_key != key)
+        best = [(other_key, -shared) for shared, other_key in others[:5] if -shared >= min_shared]
+        for rank, (other, shared) in enumerate(best, start=1):
+            yield dict(id=key, related_id=other, shared=shared, rank=rank)
+
+
+def links_of(spark, casts):
+    return frame(spark, LINKS, [(key, member) for key, cast in enumerate(casts) for member in cast])
+
+
+def test_random_casts_from_a_small_pool_are_not_paired(spark, sizes):
+    largest = []
+    for films in (1000, 2000):
+        casts = [set(random.Random(film).sample(range(60), 10)) for film in range(films)]
+        assert_same_rows(most_overlapping(links_of(spark, casts)), plain_overlaps(casts))
+        largest.append(max(sizes))
+    assert largest[1] <= 2.5 * largest[0]
+
+
+def test_many_casts_with_one_large_core_are_not_paired(spark, sizes):
     cast = "concat(sequence(1L, 12L), array(100 + id % 50, 200 + id DIV 50))"
     links = spark.range(2500).selectExpr("id", f"explode({cast}) AS member_id")
     related = most_overlapping(links, rare_up_to=2)
@@ -54,8 +81,8 @@ def test_many_casts_with_one_large_core_are_not_paired(spark, monkeypatch):
     assert max(sizes) < 2500 * 2500 / 20
 
 
-@pytest.mark.parametrize(("rare_up_to", "subset_members", "min_shared"), [(1, 2, 2), (4, 3, 2), (6, 8, 3), (3, 2, 1)])
-def test_overlaps_are_exact_whichever_route_finds_them(spark, rare_up_to, subset_members, min_shared):
+@pytest.mark.parametrize(("rare_up_to", "crowd", "min_shared"), [(1, 2, 2), (4, 3, 2), (6, 8, 3), (3, 2, 1)])
+def test_overlaps_are_exact_whichever_route_finds_them(spark, rare_up_to, crowd, min_shared):
     dice = random.Random(rare_up_to)
     popularity = [1 / rank for rank in range(1, 151)]
     casts = [set(dice.choices(range(150), popularity, k=dice.randrange(9))) for _ in range(120)]
@@ -63,11 +90,5 @@ def test_overlaps_are_exact_whichever_route_finds_them(spark, rare_up_to, subset
     casts += [set(dice.sample(range(300, 312), 9)) for _ in range(30)] + [set(range(150))]
     dice.shuffle(casts)
 
-    expected = []
-    for key, cast in enumerate(casts):
-        others = sorted((-len(cast & other), other_key) for other_key, other in enumerate(casts) if other_key != key)
-        best = [(other_key, -shared) for shared, other_key in others[:5] if -shared >= min_shared]
-        for rank, (other, shared) in enumerate(best, start=1):
-            expected.append(dict(id=key, related_id=other, shared=shared, rank=rank))
-    links = frame(spark, LINKS, [(key, member) for key, cast in enumerate(casts) for member in cast])
-    assert_same_rows(most_overlapping(links, 5, min_shared, rare_up_to, subset_members), expected)
+    related = most_overlapping(links_of(spark, casts), 5, min_shared, rare_up_to, crowd)
+    assert_same_rows(related, plain_overlaps(casts, min_shared))
