@@ -29,7 +29,9 @@ from reelindex.storage.bulk_files import FILE_ACTION, export_documents, read_act
 from reelindex.storage.search_service import HttpTransport, SearchService
 from reelindex.streaming.runner import read_arrivals
 from reelindex.streaming.sync import sync_changes
+from reelindex.sync.backfill import Backfill
 from reelindex.sync.bulk import BulkTarget
+from reelindex.sync.repair import write_repair
 from reelindex.sync.service import Follower, SyncService
 from reelindex.sync.settings import SyncSettings
 from reelindex.workspace import Workspace
@@ -57,7 +59,7 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
 
 
 def _poll(spark: SparkSession, options: Namespace) -> None:
-    """Keep running cycles, waiting out outages of the source and of the search service."""
+    """Keep running cycles."""
     service = _service(spark, options, pause=timedelta(seconds=options.pause_seconds))
     deque(islice(service.poll(), options.cycles), maxlen=0)
 
@@ -67,6 +69,20 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
     deque(_service(spark, options).catch_up(timedelta(days=options.span_days)), maxlen=0)
 
 
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Do the first load in steps that each save progress. Started again, it goes on where it stopped."""
+    sizes = options.batch_size, options.batches_per_step
+    deque(Backfill(_service(spark, options), f"{options.store}/manifest", *sizes).run(), maxlen=0)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Write the bulk actions that bring a search service's copy into line with the source, deletions included."""
+    reader = spark.read.schema(FILMS.schema)
+    held = reader.parquet(options.held) if options.held else _workspace(spark, options).documents()
+    service = SyncService(SyncSettings.in_folder(_source(spark, options), options.store))
+    write_repair(service, held, options.collection, options.files, options.chunk_size)
+
+
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Build the whole collection anew and switch to it, which also drops deleted films."""
     _service(spark, options).rebuild()
@@ -136,9 +152,8 @@ def _check(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _rejected(spark: SparkSession, options: Namespace) -> DataFrame:
-    """List the quarantined documents that haven't been repaired since."""
-    collection = _workspace(spark, options).collection
-    return collection.quarantine.unresolved(collection.documents).select("id", "title", "reasons", "nameless_ids")
+    """List the documents that are still in quarantine, or that a search service refuses."""
+    return _workspace(spark, options).rejected()
 
 
 def _job(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -154,7 +169,7 @@ def _workspace(spark: SparkSession, options: Namespace) -> Workspace:
 
 def _source(spark: SparkSession, options: Namespace) -> Source:
     if not options.source.startswith("jdbc:"):
-        return ParquetSource(spark, options.source)
+        return ParquetSource(spark, options.source, untyped=options.untyped)
     login = {name: _from_environment(f"jdbc-{name}") for name in ("user", "password")}
     properties = {name: value for name, value in login.items() if value}
     slices = slices_by_uuid_keys(FILMS, options.connections)
@@ -205,6 +220,7 @@ def _shared_options() -> list[ArgumentParser]:
     _add_setting(reading, "source", "folder of Parquet tables, or a jdbc: address", required=True)
     _add_setting(reading, "namespace", "database schema of the tables", "content")
     _add_setting(reading, "connections", "parallel reads of each database table", 8, type=int)
+    reading.add_argument("--untyped", action="store_true", help="convert Parquet columns of other types, such as text")
     syncing = ArgumentParser(add_help=False, parents=[reading])
     _add_setting(syncing, "overlap-seconds", "look this far behind each cursor for late commits", 0.0, type=float)
     _add_setting(syncing, "service-url", "also send the documents to this search service")
@@ -231,7 +247,13 @@ def _parser() -> ArgumentParser:
     _add_setting(poll, "pause-seconds", "rest between two polls", SyncSettings.pause.total_seconds(), type=float)
     poll.add_argument("--cycles", type=int, help="stop after this many")
     command(_catch_up, store, syncing, sending).add_argument("--span-days", type=float, default=7)
+    backfill = command(_backfill, store, syncing, sending)
+    backfill.add_argument("--batch-size", type=int, default=500, help="changes in a batch")
+    backfill.add_argument("--batches-per-step", type=int, default=2000, help="batches of each feed between two commits")
     command(_rebuild, store, syncing, sending)
+    repair = command(_repair, store, reading, sending)
+    repair.add_argument("files", help="new folder for the bulk files")
+    repair.add_argument("--held", help="Parquet copy of what the service holds, if it isn't the stored collection")
     stream = command(_stream, store, syncing, sending)
     stream.add_argument("changes", help="folder in which Parquet files of change records arrive")
     stream.add_argument("--until-drained", action="store_true", help="stop when nothing more has arrived")

@@ -5,7 +5,7 @@ A change is a row ``(feed, id, updated_at)``. It says which source row was writt
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.functions.times import time_literal
-from reelindex.model import DocumentModel, Tables
+from reelindex.model import DocumentModel, Entity, Tables
 from reelindex.operators.frames import union_all
 from reelindex.operators.links import join_by_member, join_by_root, links_of, members_of, roots_of
 from reelindex.operators.ordering import with_position
+from reelindex.schemas import UNREADABLE
 from reelindex.storage.scratch import materialize, with_known_size
 
 
@@ -52,6 +53,24 @@ def scan_changes(tables: Tables, model: DocumentModel, ranges: Mapping[str, Time
     return union_all(scans)
 
 
+def has_unreadable_time(tables: Tables, entity: Entity) -> Column:
+    """Whether a row was given a change time that is no time."""
+    is_converted = UNREADABLE in tables[entity.table].columns
+    return F.map_contains_key(UNREADABLE, entity.changed_at) if is_converted else F.lit(False)
+
+
+def undated_changes(tables: Tables, model: DocumentModel, feeds: Iterable[str]) -> list[DataFrame]:
+    """Per feed whose times were converted from text, the ``feed`` and ``id`` of rows with an unreadable one.
+
+    No cursor can tell whether such a row has been handled, so every cycle that runs takes it along.
+    """
+    entities = {feed: model.feeds[feed] for feed in feeds if UNREADABLE in tables[model.feeds[feed].table].columns}
+    return [
+        tables[entity.table].where(has_unreadable_time(tables, entity)).select(F.lit(feed), entity.key).toDF("feed", "id")
+        for feed, entity in entities.items()
+    ]
+
+
 def high_water_marks(changes: DataFrame) -> DataFrame:
     """Per ``feed``, the number of ``changes``, the ``oldest`` time and the newest, ``updated_at``."""
     return changes.groupBy("feed").agg(

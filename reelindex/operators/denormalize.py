@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.model import DocumentModel, Entity, Relation, Tables, names_of
-from reelindex.operators.changes import TimeRange, ranges_after, reached_by
+from reelindex.operators.changes import TimeRange, has_unreadable_time, ranges_after, reached_by
 from reelindex.operators.frames import estimated_bytes, is_small
 from reelindex.operators.links import (
     has_listed_role,
@@ -19,7 +19,8 @@ from reelindex.operators.links import (
     members_of,
     roots_of,
 )
-from reelindex.operators.validation import is_valid
+from reelindex.operators.validation import is_storable
+from reelindex.schemas import UNREADABLE
 from reelindex.storage.scratch import Materialize, materialize, with_known_size
 
 # Beyond this share of the roots, setting their links aside costs more than it saves.
@@ -50,7 +51,7 @@ def denormalize_some(
     Where those are a small share of all roots, their links are picked out first. The large tables
     are then only scanned, and what is shuffled is in proportion to the documents built.
     """
-    roots, ids = roots_of(tables, model), wanted.select("id")
+    (roots, carried), ids = _roots_with_faults(tables, model), wanted.select("id")
     is_small_share = estimated_bytes(ids) < _SMALL_SHARE * estimated_bytes(roots.select("id"))
     lists = []
     for relation in model.relations:
@@ -60,7 +61,8 @@ def denormalize_some(
             # Copies of one link would compress to a file that only looks small enough to broadcast.
             listed = links = with_known_size(links.distinct(), keep)
         lists.append(_nested_lists(links, members, relation, table=listed))
-    return _assemble(roots.join(wanted, "id"), lists, model).select(*model.schema.names, *wanted.drop("id").columns)
+    documents = _assemble(roots.join(wanted, "id"), lists, model)
+    return documents.select(*model.schema.names, *carried, *wanted.drop("id").columns)
 
 
 def denormalize_changed(tables: Tables, model: DocumentModel, ranges: Mapping[str, TimeRange]) -> DataFrame:
@@ -73,7 +75,7 @@ def denormalize_changed(tables: Tables, model: DocumentModel, ranges: Mapping[st
     def flags(entity: Entity) -> list[Column]:
         times = ranges.get(entity.feed)
         changed = times.contains(F.col(entity.changed_at)) if times else F.lit(False)
-        return [changed.alias(reached_by(entity.feed))] if entity.feed else []
+        return [(changed | has_unreadable_time(tables, entity)).alias(reached_by(entity.feed))] if entity.feed else []
 
     lists = []
     for relation in model.relations:
@@ -81,14 +83,15 @@ def denormalize_changed(tables: Tables, model: DocumentModel, ranges: Mapping[st
         lists.append(_nested_lists(links_of(tables, relation).dropna(subset="id"), members, relation))
 
     names = list(map(reached_by, model.feeds))
-    documents = _assemble(roots_of(tables, model, *flags(model.root)), lists, model).fillna(False, names)
-    return documents.where(F.array_contains(F.array(*names), True)).select(*model.schema.names, *names)
+    roots, carried = _roots_with_faults(tables, model, *flags(model.root))
+    documents = _assemble(roots, lists, model).fillna(False, names)
+    return documents.where(F.array_contains(F.array(*names), True)).select(*model.schema.names, *carried, *names)
 
 
 def loadable_documents(tables: Tables, model: DocumentModel) -> DataFrame:
     """The documents that a first load stores: valid, and within reach of a row that has a timestamp."""
     documents = denormalize_changed(tables, model, ranges_after(model, {}))
-    return documents.where(is_valid(model)).select(*model.schema.names)
+    return documents.where(is_storable(model, documents)).select(*model.schema.names)
 
 
 def with_names(documents: DataFrame, model: DocumentModel) -> DataFrame:
@@ -111,6 +114,15 @@ def flatten(tables: Tables, model: DocumentModel, relation: Relation) -> DataFra
     return rows.withColumn("listed", F.col("member_id").isNotNull() & has_listed_role(relation))
 
 
+def _roots_with_faults(tables: Tables, model: DocumentModel, *further: Column) -> tuple[DataFrame, list[str]]:
+    """The roots, and the columns that documents carry along: ``UNREADABLE`` by document field, if the table has it."""
+    if UNREADABLE not in tables[model.root.table].columns:
+        return roots_of(tables, model, *further), []
+    fields = F.map_from_arrays(F.lit(list(model.fields.values())), F.lit(list(model.fields)))
+    by_field = F.transform_keys(UNREADABLE, lambda column, _: F.coalesce(fields[column], column))
+    return roots_of(tables, model, *further, by_field.alias(UNREADABLE)), [UNREADABLE]
+
+
 def _listed_links(tables: Tables, relation: Relation) -> DataFrame:
     return links_of(tables, relation).where(has_listed_role(relation))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelindex.model import DocumentModel, Relation, Tables
 from reelindex.operators.frames import union_all
 from reelindex.operators.links import has_listed_role, join_by_member, join_by_root, links_of, members_of, roots_of
+from reelindex.schemas import RAW_VALUES, UNREADABLE
 from reelindex.storage.scratch import with_known_size
 
 
@@ -23,6 +24,16 @@ def is_valid(model: DocumentModel) -> Column:
     return F.size(rejection_reasons(model)) == 0
 
 
+def unreadable_values(rows: DataFrame) -> Column:
+    """The raw text of what the source couldn't convert, by field; empty for rows that needed no conversion."""
+    return F.col(UNREADABLE) if UNREADABLE in rows.columns else F.create_map().cast(RAW_VALUES)
+
+
+def is_storable(model: DocumentModel, documents: DataFrame) -> Column:
+    """Whether one of the ``documents`` is valid, and all of its root's values were readable."""
+    return is_valid(model) & (F.size(unreadable_values(documents)) == 0)
+
+
 def nameless_member_ids(model: DocumentModel) -> Column:
     """The sorted, distinct ids of a document's members without a name: the source rows to repair."""
     nameless = F.filter(F.concat(*model.lists), lambda member: member["name"].isNull())

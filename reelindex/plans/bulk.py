@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelindex.catalogue import COLLECTION_NAME, FILMS
 from reelindex.operators import actions, audits
@@ -12,6 +13,7 @@ from reelindex.plans.inputs import film_tables, running_service, table
 from reelindex.storage.bulk_files import export_documents, read_line_pairs
 from reelindex.storage.scratch import materialize, new_folder
 from reelindex.sync.bulk import BulkTarget
+from reelindex.sync.repair import write_repair
 
 
 def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,15 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_line_pairs(spark, folder).drop("pair")
 
 
+def repair_search_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a sync cycle, write the updates and deletions that mend what polling left wrong, and read them back."""
+    service, folder = running_service(spark, data_dir), new_folder(spark, "repair")
+    service.run_cycle()
+    write_repair(service, service.documents.read(), COLLECTION_NAME, folder)
+    action = F.json_object_keys("action_line")[0].alias("action")
+    return read_line_pairs(spark, folder).select("id", action, "action_line", "body_line", "chunk_file")
+
+
 def bulk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accepted actions into the stored collection field by field; returns the whole collection."""
     target = BulkTarget.in_folder(spark, FILMS, new_folder(spark, "bulk"))

@@ -5,14 +5,20 @@ from reelindex.plans.sync_sql import FULL_LOAD, all_documents
 
 _NAMELESS_LISTS = ", ".join(f"if(len({name}) > list_count({name}_names), '{name}.name', NULL)" for name in FILMS.lists)
 
-REJECTED_DOCUMENTS = f"""
+
+def rejected(documents: str) -> str:
+    """The invalid ones of ``documents``, with their reasons and nameless members."""
+    return f"""
     SELECT id,
         [reason FOR reason IN
             [if(title IS NULL, 'title', NULL), if(filmwork_type IS NULL, 'filmwork_type', NULL), {_NAMELESS_LISTS}]
             IF reason IS NOT NULL] AS reasons,
         list_sort(list_distinct([one.id FOR one IN genres || directors || actors || writers IF one.name IS NULL]))
             AS nameless_ids
-    FROM ({all_documents()}) WHERE NOT valid"""
+    FROM ({documents}) WHERE NOT valid"""
+
+
+REJECTED_DOCUMENTS = rejected(all_documents())
 
 REPAIR_WORKLIST = """
     SELECT table_name, id, count(DISTINCT film_work_id) AS blocked_films FROM (

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -33,6 +34,10 @@ def extended(schema: StructType, **fields: DataType) -> StructType:
     return StructType([*schema.fields, *record(**fields).fields])
 
 
+# The column in which a source that had to convert types maps the names of unreadable values to their text.
+UNREADABLE = "unreadable"
+RAW_VALUES = MapType(TEXT, TEXT)
+
 NAMES = ArrayType(TEXT)
 MEMBERS = ArrayType(record(id=TEXT, name=TEXT))
 

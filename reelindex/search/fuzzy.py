@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.functions.spelling import MAX_EDITS, allowed_edits, edit_distance, neighbourhood_keys
-from reelindex.operators.frames import use_all_cores
+from reelindex.operators.frames import is_small, use_all_cores
 from reelindex.operators.ranking import top_per_group
 from reelindex.storage.scratch import materialize
 
@@ -24,10 +24,15 @@ def expand_terms(vocabulary: DataFrame, query_terms: DataFrame, limit: int | Non
     allowed = allowed_edits(query_term)
     keys = F.array(*(neighbourhood_keys("query_term", edits) for edits in range(MAX_EDITS + 1)))[allowed]
     probes = materialize(query_terms.select("field", "query_term").distinct().withColumn("key", F.explode(keys)))
-    entries = use_all_cores(vocabulary.select("field", "term"), "term")
+    reach = F.sequence(F.length(query_term) - allowed, F.length(query_term) + allowed)
+    lengths = probes.select("field", F.explode(reach).alias("length")).distinct()
+    entries = vocabulary.select("field", "term", F.length(term).alias("length"))
+    # Fields and lengths make few pairs, so this join would be skewed unless it is a broadcast.
+    entries = entries.join(F.broadcast(lengths), ["field", "length"], "left_semi") if is_small(probes) else entries
+    entries = use_all_cores(entries, "term")
     entries = entries.withColumn("key", F.explode(neighbourhood_keys("term", MAX_EDITS)))
 
-    pairs = entries.join(probes, ["field", "key"]).where(F.abs(F.length(term) - F.length(query_term)) <= allowed)
+    pairs = entries.join(probes, ["field", "key"]).where(F.abs(F.col("length") - F.length(query_term)) <= allowed)
     # The aggregate both drops repeated pairs and keeps the filter from computing the distance again.
     edits = F.first(edit_distance(query_term, term))
     distances = pairs.groupBy("field", "query_term", "term").agg(edits.alias("edits"))

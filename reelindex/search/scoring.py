@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelindex.functions.analysis import Analyzer
 from reelindex.functions.relevance import Bm25, best_first
-from reelindex.operators.ranking import page_per_group
+from reelindex.operators.ranking import top_per_group
 from reelindex.operators.skew import salted_join
 from reelindex.schemas import FLAG, INT, LONG, TEXT, record
 from reelindex.search.fuzzy import expand_terms
@@ -40,6 +40,7 @@ def term_scores(index: SearchIndex, clauses: DataFrame, similarity: Bm25 = Bm25(
     The query side is completed and stored first, so that its size is known. While it is small it is
     broadcast, and the postings are never shuffled by term.
     """
+    index = index.without_positions()
     terms = materialize(query_terms(clauses, index.analyzer).withColumn("weight", F.lit(1.0)))
     if not terms.where("fuzzy").isEmpty():
         index = index.whole()
@@ -76,7 +77,9 @@ def score_hits(contributions: DataFrame) -> DataFrame:
 
 def first_page(hits: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Each request's best hits with their ``rank``, and the exact ``total_hits``."""
-    page = page_per_group(hits, ["request_id"], best_first(), size)
+    # Both are reduced before their shuffles, so no hit travels a second time.
+    totals = hits.groupBy("request_id").agg(F.count("score").alias("total_hits"))
+    page = top_per_group(hits, ["request_id"], best_first(), size).join(totals, "request_id")
     return page.select("request_id", "rank", "id", "score", "total_hits")
 
 

@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streaming monitors drop no late record, so their state must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A polling service runs the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise every streaming query gets a class loader of its own, and compiles all of that code again.

@@ -48,10 +48,14 @@ class Source(ABC):
         """
         return self.read_all(model.tables)
 
+    def check_present(self, tables: Iterable[str]) -> None:
+        """Fail unless the tables are really there, before a job concludes anything from absent rows."""
+        self.read_all(tables)
+
     def is_outage(self, error: Exception) -> bool:
         """Whether a job failed because the source was unreachable, so that trying again later may help."""
         return isinstance(error, (ConnectionError, TimeoutError))
 
     @abstractmethod
     def _scan(self, table: str, schema: StructType) -> DataFrame:
-        """All rows of a table with exactly the declared columns and types."""
+        """All rows of a table with the declared columns and types, and ``UNREADABLE`` if any were converted."""

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from reelindex.model import DocumentModel, Tables
 from reelindex.schemas import TABLE_SCHEMAS
 from reelindex.sources.base import Source
+from reelindex.sources.conversion import convert
 
 # Java exceptions by which JDBC reports a database that is down, starting up or out of reach.
 _OUTAGE = re.compile(
@@ -108,7 +109,4 @@ class JdbcSource(Source):
         rows = self.spark.read.jdbc(
             self.url, f"{self.namespace}.{table}", predicates=slices and list(slices), properties=self.properties
         )
-        # A needless cast of a VARCHAR column would keep filters on it from reaching the database.
-        rows = rows.select(*schema.names)
-        differing = [field for field, found in zip(schema, rows.schema) if field.dataType != found.dataType]
-        return rows.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in differing})
+        return convert(rows, schema)

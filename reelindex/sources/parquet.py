@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelindex.operators.frames import input_bytes
 from reelindex.schemas import TABLE_SCHEMAS
 from reelindex.sources.base import Source
+from reelindex.sources.conversion import convert
 
 
 class ParquetSource(Source):
-    """A folder with one file or dataset ``<table>.parquet`` per table."""
+    """A folder with one file or dataset ``<table>.parquet`` per table.
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType] = TABLE_SCHEMAS) -> None:
+    If it is ``untyped``, its columns may have other types than the declared ones, such as text, and are converted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType] = TABLE_SCHEMAS, untyped: bool = False
+    ) -> None:
         super().__init__(spark, schemas)
         self.folder = str(folder).rstrip("/")
+        self.untyped = untyped
 
     def path_of(self, table: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def check_present(self, tables: Iterable[str]) -> None:
+        """Even a table without rows has a file. A bare folder is a failed copy or a missing mount."""
+        for table, rows in self.read_all(tables).items():
+            if not input_bytes(rows):
+                raise FileNotFoundError(f"{self.path_of(table)} holds no Parquet file")
+
     def _scan(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path_of(table))
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        if self.untyped:
+            return convert(reader.parquet(self.path_of(table)), schema)
+        return reader.schema(schema).parquet(self.path_of(table))

@@ -1,9 +1,10 @@
 """Line-delimited JSON files of update-or-insert actions, as a search service's bulk endpoint takes them.
 
-Every action is two lines::
+An update is two lines, and a deletion one::
 
     {"update":{"_index":"movies","_id":"42"}}
     {"doc":{"id":"42","title":"..."},"doc_as_upsert":true}
+    {"delete":{"_index":"movies","_id":"43"}}
 """
 
 from __future__ import annotations
@@ -12,19 +13,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.operators.actions import with_members
+from reelindex.operators.frames import estimated_bytes
+from reelindex.operators.ordering import with_position
 from reelindex.schemas import INT, TEXT, record
 from reelindex.storage import folders
+from reelindex.storage.scratch import scratch_space
 
 # An action that was read from a file. Its place there stands in for an action id.
 FILE_ACTION = record(
     action_id=record(chunk_file=TEXT, pair=INT), doc_id=TEXT, doc=TEXT, action_line=TEXT, body_line=TEXT
 )
 
+# A file up to this size is read as one row. A larger one is read by lines, in many tasks.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-def action_line(collection: str, doc_id: Column) -> Column:
+_DELETION = r'^\s*\{\s*"delete"\s*:'
+
+
+def action_line(collection: str, doc_id: Column, action: str = "update") -> Column:
     """The line that addresses a document."""
     address = F.struct(F.lit(collection).alias("_index"), doc_id.cast("string").alias("_id"))
-    return F.to_json(F.struct(address.alias("update")))
+    return F.to_json(F.struct(address.alias(action)))
 
 
 def to_line_pairs(documents: DataFrame, collection: str) -> DataFrame:
@@ -36,6 +45,20 @@ def to_line_pairs(documents: DataFrame, collection: str) -> DataFrame:
     )
 
 
+def to_deletions(ids: DataFrame, collection: str) -> DataFrame:
+    """Each ``id`` as an ``action_line`` that deletes it, with a null ``body_line``."""
+    line = action_line(collection, F.col("id"), "delete")
+    return ids.select(line.alias("action_line"), F.lit(None).cast("string").alias("body_line"))
+
+
+def write_actions(actions: DataFrame, folder: str, chunk_size: int) -> None:
+    """Add rows of ``action_line`` and ``body_line`` to a folder, at most ``chunk_size`` to a file."""
+    if chunk_size < 1:
+        raise ValueError("a file holds at least one action")
+    lines = actions.select(F.concat_ws("\n", "action_line", "body_line"))
+    lines.write.mode("append").option("maxRecordsPerFile", chunk_size).text(folder)
+
+
 def export_documents(documents: DataFrame, collection: str, folder: str, chunk_size: int = 500) -> None:
     """Write every document to ``folder`` exactly once, at most ``chunk_size`` to a file.
 
@@ -43,37 +66,60 @@ def export_documents(documents: DataFrame, collection: str, folder: str, chunk_s
     missing. If the folder holds a document that has since changed or gone, the export is refused
     and needs a new folder.
     """
-    if chunk_size < 1:
-        raise ValueError("a file holds at least one document")
     spark, pairs = documents.sparkSession, to_line_pairs(documents, collection)
-    if folders.exists(spark, folder):
-        exported = read_line_pairs(spark, folder)
-        if not exported.join(pairs, pairs.columns, "left_anti").isEmpty():
+    if not folders.children(spark, folder):
+        write_actions(pairs, folder, chunk_size)
+        return
+    digest = F.sha2("body_line", 256)
+    exported = read_line_pairs(spark, folder).select("action_line", F.coalesce(digest, F.lit("")).alias("exported"))
+    with scratch_space(spark) as keep:
+        differing = keep(pairs.join(exported, "action_line", "full").where(~digest.eqNullSafe(F.col("exported"))))
+        if not differing.where("exported IS NOT NULL").isEmpty():
             raise FileExistsError(f"{folder} holds an export of other documents")
-        pairs = pairs.join(exported, "action_line", "left_anti")
-    both_lines = pairs.select(F.concat_ws("\n", "action_line", "body_line"))
-    both_lines.write.mode("append").option("maxRecordsPerFile", chunk_size).text(folder)
+        write_actions(differing, folder, chunk_size)
 
 
 def read_line_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The ``action_line`` and ``body_line`` of every ``pair`` (from 0) in each ``chunk_file``, with the ``id``.
 
-    A file is one request body, so it is small and is read whole. Lines are paired where they lie,
-    without a shuffle. A file that was cut off gives its last action a null body.
+    A deletion has a null body and a negative number. A file that was cut off gives its last action a
+    null body too. A file is usually one request body, so its lines are paired where they lie, without a shuffle.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    pairs = _pair_in_place(spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True).where(~is_large))
+    if estimated_bytes(lines) > WHOLE_FILE_BYTES and not lines.where(is_large).isEmpty():
+        pairs = pairs.unionByName(_pair_by_position(lines.where(is_large)))
+    ids = (F.get_json_object("action_line", f"$.{action}._id") for action in ("update", "delete"))
+    return pairs.select(F.coalesce(*ids).alias("id"), "action_line", "body_line", "chunk_file", "pair")
+
+
+def _pair_in_place(files: DataFrame) -> DataFrame:
     lines = F.split(F.rtrim(F.col("value"), F.lit("\r\n")), "\r?\n")
-    files = files.where(F.col("value").rlike(r"\S")).select(F.col("_metadata.file_path"), lines.alias("lines"))
-    pairs = F.expr(
-        """transform(
-            sequence(0, size(lines) - 1, 2), at -> struct(lines[at] AS action_line, get(lines, at + 1) AS body_line)
-        )"""
-    )
-    return files.select("file_path", F.posexplode(pairs).alias("pair", "both")).select(
-        F.get_json_object("both.action_line", "$.update._id").alias("id"),
-        "both.*",
+    files = files.where(F.col("value").rlike(r"\S")).select("_metadata.file_path", lines.alias("lines"))
+    kinds = files.select(
         F.col("file_path").alias("chunk_file"),
-        "pair",
+        F.filter("lines", lambda line: ~line.rlike(_DELETION)).alias("paired"),
+        F.filter("lines", lambda line: line.rlike(_DELETION)).alias("single"),
+    )
+    actions = """concat(
+        transform(
+            filter(paired, (line, at) -> at % 2 = 0),
+            (line, pair) -> struct(line AS action_line, get(paired, 2 * pair + 1) AS body_line, pair)
+        ),
+        transform(single, (line, at) -> struct(line AS action_line, string(NULL) AS body_line, -1 - at AS pair))
+    )"""
+    return kinds.selectExpr("chunk_file", f"inline({actions})")
+
+
+def _pair_by_position(lines: DataFrame) -> DataFrame:
+    places = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    lines = lines.select("value", F.col("value").rlike(_DELETION), *places).toDF("line", "single", "chunk_file", "block", "at")
+    numbered = with_position(lines, ["block", "at"], group=["chunk_file", "single"])
+    pair = F.expr("int(if(single, -position, (position - 1) DIV 2)) AS pair")
+    return numbered.groupBy("chunk_file", pair).agg(
+        F.expr("max(if(single OR position % 2 = 1, line, NULL)) AS action_line"),
+        F.expr("max(if(single OR position % 2 = 1, NULL, line)) AS body_line"),
     )
 
 
@@ -81,6 +127,7 @@ def read_actions(spark: SparkSession, folder: str) -> DataFrame:
     """The files' actions as ``FILE_ACTION`` rows, which sort by file name and then by line.
 
     ``doc`` is null, and the action thus malformed, unless both of its lines have the expected form.
+    Deletions are refused likewise.
     """
     members = F.col("_members")
     is_upsert = (F.size(members) == 2) & (F.to_json(members["doc_as_upsert"]) == "true")

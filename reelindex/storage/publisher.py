@@ -1,7 +1,7 @@
 """Publishing a stored collection to a search service.
 
 Every task sends its own share of the documents in bounded chunks. Actions are upserts of whole
-documents, so a chunk that a retried task sends twice does no harm.
+documents or deletions, so a chunk that a retried task sends twice does no harm.
 """
 
 from __future__ import annotations
@@ -16,29 +16,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelindex import retry
-from reelindex.schemas import INT, TEXT, record
+from reelindex.schemas import FLAG, INT, TEXT, record
 from reelindex.storage import search_service
-from reelindex.storage.bulk_files import to_line_pairs
+from reelindex.storage.bulk_files import to_deletions, to_line_pairs
 from reelindex.storage.keyed_table import KeyedTable
+from reelindex.storage.scratch import scratch_space
 from reelindex.storage.search_service import SearchService
 
 cloudpickle.register_pickle_by_value(retry)
 cloudpickle.register_pickle_by_value(search_service)
 
-RECEIPT = record(id=TEXT, status=INT, error=TEXT)
+RECEIPT = record(id=TEXT, status=INT, error=TEXT, deleted=FLAG)
 
 
-def push_documents(documents: DataFrame, service: SearchService) -> DataFrame:
-    """A ``RECEIPT`` per document. The documents are sent when, and as often as, the result is computed."""
+def push_actions(actions: DataFrame, service: SearchService) -> DataFrame:
+    """A ``RECEIPT`` per ``action_line`` and ``body_line``. They are sent when, and as often as, it is computed."""
     columns = to_arrow_schema(RECEIPT)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        actions = (action for batch in batches for action in batch.column(0).to_pylist())
-        while chunk := list(islice(actions, service.chunk_size)):
+        lines = (line for batch in batches for line in batch.column(0).to_pylist())
+        while chunk := list(islice(lines, service.chunk_size)):
             yield pa.RecordBatch.from_pylist(service.send_chunk(chunk), columns)
 
-    pairs = to_line_pairs(documents, service.collection)
-    return pairs.select(F.concat_ws("\n", "action_line", "body_line")).mapInArrow(send_all, RECEIPT)
+    return actions.select(F.concat_ws("\n", "action_line", "body_line")).mapInArrow(send_all, RECEIPT)
 
 
 class Publisher:
@@ -48,14 +48,40 @@ class Publisher:
         self.receipts = KeyedTable(spark, receipts_path, RECEIPT)
         self.service = service
         self.definition = definition
-
-    def follow(self, collection: KeyedTable) -> None:
-        """Send the documents written since the last call that completed. Nothing is deleted in the service."""
-        done, current = self.receipts.progress, collection.version
-        if done != current:
-            self.service.create_if_missing(self.definition)
-            self.receipts.upsert(push_documents(collection.written_after(done, current), self.service), current)
+        self._open_refusals: int | None = None
+
+    def follow(self, collection: KeyedTable) -> int:
+        """Send what was written since the last call that completed, and give the number of open refusals.
+
+        Refused documents are sent again along with any news, and once when a publisher starts. After the
+        collection has been rebuilt, the documents that it no longer has are deleted in the service.
+        """
+        with self.receipts.writes.listed_once():
+            done, current = self.receipts.progress, collection.version
+            if done != current or (self._open_refusals is None and not self.refused().isEmpty()):
+                self.service.create_if_missing(self.definition)
+                with scratch_space(collection.spark) as keep:
+                    actions = self._actions(collection, done, current, keep(self._failed()))
+                    self.receipts.upsert(push_actions(actions, self.service), current)
+                self._open_refusals = self.refused().count()
+        self._open_refusals = self._open_refusals or 0
+        return self._open_refusals
 
     def refused(self) -> DataFrame:
-        """The documents whose latest version the service wouldn't take, with its ``error``."""
+        """The documents whose latest action the service wouldn't take, with its ``status`` and ``error``."""
+        return self._failed().drop("deleted")
+
+    def _failed(self) -> DataFrame:
         return self.receipts.read().where(F.col("error").isNotNull())
+
+    def _actions(self, collection: KeyedTable, done: int, current: int, failed: DataFrame) -> DataFrame:
+        own_id = F.col("id").cast(collection.schema["id"].dataType)
+        documents = collection.written_after(done, current)
+        if collection.replaced_after(done):
+            unwanted = self.receipts.read().where("deleted IS NOT TRUE OR error IS NOT NULL")
+        else:
+            unwanted = failed.where("deleted")
+            again = collection.lookup(failed.select(own_id), current).join(documents, "id", "left_anti")
+            documents = documents.unionByName(again)
+        gone = unwanted.select(own_id).join(documents, "id", "left_anti")
+        return to_line_pairs(documents, self.service.collection).union(to_deletions(gone, self.service.collection))

@@ -19,12 +19,8 @@ from reelindex.retry import Backoff
 # Takes a method, a path and a body, and gives the response's status and body.
 Transport = Callable[[str, str, str | None], tuple[int, str]]
 
-_TRY_LATER = (
-    HTTPStatus.TOO_MANY_REQUESTS,
-    HTTPStatus.BAD_GATEWAY,
-    HTTPStatus.SERVICE_UNAVAILABLE,
-    HTTPStatus.GATEWAY_TIMEOUT,
-)
+# A conflict, overload or any fault of the service's own says nothing about the document.
+_TRY_LATER = {HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.CONFLICT, HTTPStatus.TOO_MANY_REQUESTS, *range(500, 600)}
 
 
 @dataclass(frozen=True)
@@ -76,14 +72,14 @@ class SearchService:
         self.backoff.call(attempt, _is_outage)
 
     def send_chunk(self, actions: Sequence[str]) -> list[dict]:
-        """Send two-line actions until each is accepted or refused for good, and give their receipts."""
+        """Send actions until each is accepted or refused for good, and give their receipts."""
         receipts, waiting = [], list(actions)
 
         def attempt() -> None:
             _, answer = self._request("POST", "/_bulk", "\n".join(waiting) + "\n")
-            outcomes = list(zip(waiting, (item["update"] for item in json.loads(answer)["items"]), strict=True))
+            outcomes = list(zip(waiting, map(_receipt, json.loads(answer)["items"]), strict=True))
             waiting[:] = [action for action, outcome in outcomes if outcome["status"] in _TRY_LATER]
-            receipts.extend(_receipt(outcome) for _, outcome in outcomes if outcome["status"] not in _TRY_LATER)
+            receipts.extend(outcome for _, outcome in outcomes if outcome["status"] not in _TRY_LATER)
             if waiting:
                 raise ConnectionError(f"the service put off {len(waiting)} actions")
 
@@ -99,9 +95,12 @@ class SearchService:
         return status, answer
 
 
-def _receipt(outcome: Mapping) -> dict:
-    error = outcome.get("error")
-    return {"id": outcome["_id"], "status": outcome["status"], "error": json.dumps(error) if error else None}
+def _receipt(item: Mapping) -> dict:
+    ((action, outcome),) = item.items()
+    status, is_deletion = outcome["status"], action == "delete"
+    is_done = status < HTTPStatus.MULTIPLE_CHOICES or (is_deletion and status == HTTPStatus.NOT_FOUND)
+    error = None if is_done else json.dumps(outcome.get("error") or {"status": status})
+    return {"id": outcome["_id"], "status": status, "error": error, "deleted": is_deletion}
 
 
 def _is_outage(error: Exception) -> bool:

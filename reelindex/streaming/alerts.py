@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from reelindex.functions.analysis import Analyzer
 from reelindex.model import DocumentModel, SearchMapping
 from reelindex.operators.actions import judge_actions
+from reelindex.operators.frames import is_small
+from reelindex.operators.skew import salted_join
 from reelindex.schemas import LONG, TEXT, record
-from reelindex.search.postings import tokens_of
+from reelindex.search.postings import analyzed_units
 from reelindex.search.requests import clauses_of
 from reelindex.search.scoring import query_terms
 from reelindex.storage.keyed_table import KeyedTable
-from reelindex.storage.scratch import materialize
+from reelindex.storage.scratch import materialize, scratch_space
 from reelindex.streaming.runner import StreamJob
 
 
 class SearchAlerts:
-    """A table of ``alerts``: one per saved search and document, with the actions that matched."""
+    """A table of ``alerts``: one per saved search and document, with the actions that matched.
+
+    The stream keeps no state. Single ``matches`` are stored, and the alerts that they touch are counted anew.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, model: DocumentModel, mapping: SearchMapping, analyzer: Analyzer
+        self, spark: SparkSession, folder: str, model: DocumentModel, mapping: SearchMapping, analyzer: Analyzer
     ) -> None:
-        schema = record(request_id=LONG, doc_id=TEXT, first_action_id=LONG, actions=LONG)
-        self.alerts = KeyedTable(spark, path, schema, key=("request_id", "doc_id"))
+        match = record(request_id=LONG, doc_id=TEXT, action_id=LONG)
+        alert = record(request_id=LONG, doc_id=TEXT, first_action_id=LONG, actions=LONG)
+        self.matches = KeyedTable(spark, f"{folder}/matches", match, key=("doc_id", "request_id", "action_id"))
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", alert, key=("doc_id", "request_id"))
         self.model = model
         self.mapping = mapping
         self.analyzer = analyzer
@@ -36,15 +43,21 @@ class SearchAlerts:
         """
         clauses = clauses_of(requests.where(F.col("kind") == "match"), self.mapping)
         watched = materialize(query_terms(clauses, self.analyzer).select("request_id", "field", "term"))
+        return StreamJob(actions, lambda batch: self._handle(batch, watched))
 
+    def _handle(self, actions: DataFrame, watched: DataFrame) -> None:
         accepted = judge_actions(actions, self.model).where(F.col("status") == "ok")
         fields = self.mapping.top_level
         documents = accepted.select(F.struct("action_id", "doc_id").alias("id"), *(f"values.{name}" for name in fields))
-        matches = tokens_of(documents, fields, self.analyzer).join(watched, ["field", "term"])
-        alerts = (
-            matches.select("request_id", "id.*")
-            .dropDuplicates(["request_id", "action_id"])
-            .groupBy("request_id", "doc_id")
-            .agg(F.min("action_id").alias("first_action_id"), F.count("*").alias("actions"))
-        )
-        return StreamJob(alerts, self.alerts.upsert)
+        distinct_terms = F.expr("explode(array_distinct(array_compact(flatten(array_compact(slots))))) AS term")
+        terms = analyzed_units(documents, fields, self.analyzer).select("id.*", "field", distinct_terms)
+        with scratch_space(self.matches.spark) as keep:
+            # Finding the hot terms takes a pass of its own, which shouldn't analyze the texts again.
+            terms = terms if is_small(watched) else keep(terms)
+            matches = salted_join(terms, watched, ["field", "term"], spread_by="action_id")
+            self.matches.upsert(matches.select(*self.matches.key).distinct())
+
+        touched = self.matches.written_after(self.alerts.progress).select(*self.alerts.key)
+        alerts = self.matches.lookup(touched).groupBy(*self.alerts.key)
+        counted = alerts.agg(F.min("action_id").alias("first_action_id"), F.count("*").alias("actions"))
+        self.alerts.upsert(counted, progress=self.matches.version)

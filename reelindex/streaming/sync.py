@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from reelindex.operators.actions import SET_BY
+from reelindex.retry import Backoff
 from reelindex.sources.base import Source
 from reelindex.streaming.runner import StreamJob
 from reelindex.sync.bulk import BulkTarget
@@ -15,16 +16,21 @@ from reelindex.sync.service import Follower
 
 
 def sync_changes(
-    records: DataFrame, source: Source, collection: Collection, followers: Sequence[Follower] = ()
+    records: DataFrame,
+    source: Source,
+    collection: Collection,
+    followers: Sequence[Follower] = (),
+    backoff: Backoff = Backoff(),
 ) -> StreamJob:
     """Rebuild the documents that each batch of change records (``feed``, ``id``) reaches.
 
     Progress is the stream's offset and not a time, so there is no watermark and a late record counts
-    like any other. ``followers`` are brought up to date after every batch.
+    like any other. ``followers`` are brought up to date after every batch. While the source is
+    unreachable, the batch is repeated with growing waits.
     """
 
     def handle(batch: DataFrame) -> None:
-        collection.update(source, batch.select("feed", "id").distinct())
+        backoff.call(lambda: collection.update(source, batch.select("feed", "id").distinct()), source.is_outage)
         for follow in followers:
             follow(collection.documents)
 

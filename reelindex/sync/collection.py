@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from reelindex.model import DocumentModel
 from reelindex.operators.changes import TimeRange, reached_by, reached_roots
 from reelindex.operators.denormalize import denormalize_changed, denormalize_some
-from reelindex.operators.validation import is_valid, nameless_member_ids, rejection_reasons
-from reelindex.schemas import LONG, NAMES, extended
+from reelindex.operators.validation import is_storable, nameless_member_ids, rejection_reasons, unreadable_values
+from reelindex.schemas import LONG, NAMES, RAW_VALUES, UNREADABLE, extended
 from reelindex.sources.base import Source
 from reelindex.storage.keyed_table import VERSION, KeyedTable, Screening
 from reelindex.storage.scratch import scratch_space, with_known_size
@@ -27,18 +27,22 @@ class Tally:
 
 
 class Quarantine:
-    """The latest rejected version of each document, with its ``reasons`` and the ``nameless_ids`` to repair."""
+    """The latest rejected version of each document, with its ``reasons`` and the ``nameless_ids`` to repair.
+
+    A value that the source couldn't convert is a reason too, and ``unreadable`` has its text.
+    """
 
     def __init__(self, spark: SparkSession, model: DocumentModel, path: str) -> None:
         self.model = model
         schema = extended(model.schema, reasons=NAMES, nameless_ids=NAMES, collection_version=LONG)
-        self.table = KeyedTable(spark, path, schema)
+        self.table = KeyedTable(spark, path, extended(schema, **{UNREADABLE: RAW_VALUES}))
 
     def add_invalid(self, documents: DataFrame, collection_version: int = 0) -> None:
         """Store those of the documents that are invalid."""
         judged = documents.withColumns(
             {
-                "reasons": rejection_reasons(self.model),
+                "reasons": F.concat(rejection_reasons(self.model), F.map_keys(unreadable_values(documents))),
+                UNREADABLE: unreadable_values(documents),
                 "nameless_ids": nameless_member_ids(self.model),
                 "collection_version": F.lit(collection_version),
             }
@@ -46,10 +50,10 @@ class Quarantine:
         self.table.upsert(judged.where(F.size("reasons") > 0))
 
     def unresolved(self, collection: KeyedTable) -> DataFrame:
-        """The entries for which no valid document has been stored since."""
-        stored = collection.read_with_versions().select(F.col("id").alias("stored_id"), VERSION)
-        repaired = (F.col("id") == F.col("stored_id")) & (F.col(VERSION) > F.col("collection_version"))
-        return self.table.read().join(stored, repaired, "left_anti")
+        """The entries for which no valid document has been stored since. ``is_stored`` tells of an earlier one."""
+        entries = self.table.read().join(collection.read_with_versions().select("id", VERSION), "id", "left")
+        still_open = entries.where(F.coalesce(VERSION, F.lit(0)) <= F.col("collection_version"))
+        return still_open.withColumn("is_stored", F.col(VERSION).isNotNull()).drop(VERSION)
 
 
 class Collection:
@@ -89,7 +93,7 @@ class Collection:
         return {feed: Tally(*figures) for feed, figures in zip(self.model.feeds, counts.first())}
 
     def _store(self, documents: DataFrame, replace: bool) -> Screening:
-        outcome = self.documents.write_screened(documents, is_valid(self.model), replace)
+        outcome = self.documents.write_screened(documents, is_storable(self.model, documents), replace)
         if outcome.refused.inputFiles():
             self.quarantine.add_invalid(outcome.refused, self.documents.version)
         return outcome

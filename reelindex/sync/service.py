@@ -10,39 +10,52 @@ import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from time import sleep
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Row
 
 from reelindex.concurrency import run_together
 from reelindex.functions.times import shifted
-from reelindex.operators.changes import TimeRange, high_water_marks, ranges_after, scan_changes
-from reelindex.operators.frames import literal_rows
+from reelindex.operators.changes import TimeRange, high_water_marks, ranges_after, scan_changes, undated_changes
+from reelindex.operators.frames import literal_rows, union_all
 from reelindex.schemas import CURSOR
 from reelindex.storage.cursors import CursorStore
 from reelindex.storage.keyed_table import KeyedTable, Screening
+from reelindex.storage.scratch import scratch_space, with_known_size
 from reelindex.sync.collection import Collection
 from reelindex.sync.settings import SyncSettings
 
 log = logging.getLogger(__name__)
 
-# Brings something derived from the collection up to date, such as a search index.
-Follower = Callable[[KeyedTable], None]
+Result = TypeVar("Result")
+
+# Brings something derived from the collection up to date, such as a search index. One that delivers
+# documents gives the number that the receiver has refused.
+Follower = Callable[[KeyedTable], int | None]
 
 
 @dataclass(frozen=True)
 class FeedReport:
-    """What one feed did in one cycle, and the ``cursor`` that it saved."""
+    """What one feed did in one cycle, and the ``cursor`` that it saved.
+
+    ``undelivered`` counts the stored documents, of any feed and cycle, that a search service still refuses.
+    """
 
     feed: str
     changes: int
     reached: int
     written: int
     cursor: datetime
+    undelivered: int = 0
 
 
 class SyncService:
-    """Keeps one collection in step with its source. All feeds share one writer, so they can't race."""
+    """Keeps one collection in step with its source. All feeds share one writer, so they can't race.
+
+    While the source is unreachable, every kind of cycle is repeated with growing waits.
+    """
 
     def __init__(self, settings: SyncSettings, followers: Sequence[Follower] = ()) -> None:
         self.settings = settings
@@ -57,6 +70,10 @@ class SyncService:
         """The stored collection."""
         return self.collection.documents
 
+    def despite_outages(self, action: Callable[[], Result]) -> Result:
+        """Repeat an action that reads the source until the source can be reached."""
+        return self.settings.backoff.call(action, self.source.is_outage)
+
     def backlog(self) -> DataFrame:
         """Per feed, its ``cursor``, the number of pending ``changes`` and their ``oldest`` and ``newest`` time."""
         cursors = self.cursors.load(self.model.feeds)
@@ -76,15 +93,12 @@ class SyncService:
         feeds = list(self.model.feeds if feeds is None else feeds)
         if unknown := [feed for feed in feeds if feed not in self.model.feeds]:
             raise ValueError(f"unknown feeds {unknown}; the model has {list(self.model.feeds)}")
-        return self._run_cycle(feeds, self.cursors.load(feeds), up_to or {})
+        return self.despite_outages(partial(self._run_cycle, feeds, self.cursors.load(feeds), up_to or {}))
 
     def poll(self) -> Iterator[list[FeedReport]]:
-        """Run cycles of all feeds for as long as the caller iterates, with a pause between them.
-
-        While the source is unreachable, the cycle is repeated with growing waits.
-        """
+        """Run cycles of all feeds for as long as the caller iterates, with a pause between them."""
         while True:
-            yield self.settings.backoff.call(self.run_cycle, self.source.is_outage)
+            yield self.run_cycle()
             sleep(self.settings.pause.total_seconds())
 
     def catch_up(self, span: timedelta = timedelta(days=7)) -> Iterator[list[FeedReport]]:
@@ -96,9 +110,9 @@ class SyncService:
             raise ValueError("a cycle must span some time")
         cursors = self.cursors.load(self.model.feeds)
         self.documents.create_if_missing()
-        while pending := self._high_water_marks(ranges_after(self.model, cursors)):
+        while pending := self.despite_outages(lambda: _marks_of(self._changes(ranges_after(self.model, cursors)))):
             up_to = {feed: shifted(mark.oldest, span - timedelta.resolution) for feed, mark in pending.items()}
-            reports = self._run_cycle(list(pending), cursors, up_to)
+            reports = self.despite_outages(partial(self._run_cycle, list(pending), cursors, up_to))
             cursors.update({report.feed: report.cursor for report in reports})
             yield reports
 
@@ -107,55 +121,73 @@ class SyncService:
 
         This repairs what polling can't see: deleted rows, edits of links alone and late commits.
         """
+        return self.despite_outages(self._rebuild)
+
+    def _rebuild(self) -> list[FeedReport]:
         all_time = ranges_after(self.model, {})
-        marks = self._high_water_marks(all_time)
+        marks = _marks_of(self._changes(all_time))
         outcome = self.collection.load(self.source, all_time, replace=True)
         newest = {feed: marks[feed].updated_at if feed in marks else None for feed in all_time}
-        return self._commit(marks, outcome, newest)
+        return self._commit(marks, outcome, newest, saved={})
 
     def _run_cycle(
         self, feeds: Sequence[str], cursors: Mapping[str, datetime], up_to: Mapping[str, datetime]
     ) -> list[FeedReport]:
-        is_new = self.documents.create_if_missing()
         starts = {feed: shifted(cursor, -self.settings.overlap) for feed, cursor in cursors.items()}
-        marks = self._high_water_marks({feed: TimeRange(starts.get(feed), up_to.get(feed)) for feed in feeds})
-        if not marks:
-            self._update_followers()
-            return []
-
-        # The marks close each range, so whatever is stamped from here on waits for the next cycle.
-        ranges = {feed: TimeRange(starts.get(feed), mark.updated_at) for feed, mark in marks.items()}
-        root_feed = self.model.root.feed
-        if root_feed in marks and root_feed not in cursors:
-            outcome = self.collection.load(self.source, ranges, replace=is_new)
-        else:
-            outcome = self.collection.update(self.source, self._changes(ranges))
-        moved = {feed: max(mark.updated_at, cursors.get(feed, datetime.min)) for feed, mark in marks.items()}
-        return self._commit(marks, outcome, moved)
+        ranges = {feed: TimeRange(starts.get(feed), up_to.get(feed)) for feed in feeds}
+        is_load = ranges.get(self.model.root.feed) == TimeRange()
+
+        with self.documents.writes.listed_once(), scratch_space(self.source.spark) as keep:
+            is_new, marks = not self.documents.version, {}
+            tables = self.source.read_all(self.model.feeds[feed].table for feed in feeds)
+            if feeds:
+                # Marks and changes come from one scan, so whatever is stamped later waits for the next cycle.
+                changes = scan_changes(tables, self.model, ranges)
+                changes = changes if is_load else with_known_size(changes, keep)
+                marks = _marks_of(changes)
+            self.documents.create_if_missing()
+            if not marks:
+                self._update_followers()
+                return []
+
+            if is_load:
+                closed = {feed: TimeRange(starts.get(feed), mark.updated_at) for feed, mark in marks.items()}
+                outcome = self.collection.load(self.source, closed, replace=is_new)
+            else:
+                taken = union_all([changes.select("feed", "id"), *undated_changes(tables, self.model, feeds)])
+                outcome = self.collection.update(self.source, taken)
+            moved = {feed: max(mark.updated_at, cursors.get(feed, datetime.min)) for feed, mark in marks.items()}
+            return self._commit(marks, outcome, moved, saved=cursors)
 
     def _changes(self, ranges: Mapping[str, TimeRange]) -> DataFrame:
         tables = self.source.read_all(self.model.feeds[feed].table for feed in ranges)
         return scan_changes(tables, self.model, ranges)
 
-    def _high_water_marks(self, ranges: Mapping[str, TimeRange]) -> dict[str, Row]:
-        """One row for each feed that has changes in its range."""
-        return {mark.feed: mark for mark in high_water_marks(self._changes(ranges)).collect()} if ranges else {}
-
-    def _update_followers(self) -> None:
-        for follow in self.followers:
-            follow(self.documents)
+    def _update_followers(self) -> int:
+        undelivered = sum(follow(self.documents) or 0 for follow in self.followers)
+        if undelivered:
+            log.warning("%d stored documents are refused by the search service", undelivered)
+        return undelivered
 
     def _commit(
-        self, marks: Mapping[str, Row], outcome: Screening, cursors: Mapping[str, datetime | None]
+        self,
+        marks: Mapping[str, Row],
+        outcome: Screening,
+        cursors: Mapping[str, datetime | None],
+        saved: Mapping[str, datetime],
     ) -> list[FeedReport]:
-        self._update_followers()
-        _, tallies = run_together(
-            self.source.spark, [lambda: self.cursors.save(cursors), lambda: self.collection.tallies(outcome)]
-        )
+        undelivered = self._update_followers()
+        saving = [] if cursors.items() <= saved.items() else [partial(self.cursors.save, cursors)]
+        tallies, *_ = run_together(self.source.spark, [partial(self.collection.tallies, outcome), *saving])
         reports = [
-            FeedReport(feed, marks[feed].changes, tallies[feed].reached, tallies[feed].written, cursors[feed])
-            for feed in sorted(marks)
+            FeedReport(feed, mark.changes, tallies[feed].reached, tallies[feed].written, cursors[feed], undelivered)
+            for feed, mark in sorted(marks.items())
         ]
         for report in reports:
             log.info("%s", report)
         return reports
+
+
+def _marks_of(changes: DataFrame) -> dict[str, Row]:
+    """One row for each feed that has changes."""
+    return {mark.feed: mark for mark in high_water_marks(changes).collect()}

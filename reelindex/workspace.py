@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelindex.catalogue import FILM_SEARCH, FILMS
 from reelindex.functions.analysis import Analyzer
 from reelindex.operators.frames import literal_rows
-from reelindex.schemas import TABLE_SCHEMAS
+from reelindex.schemas import TABLE_SCHEMAS, UNREADABLE
 from reelindex.search.definition import collection_definition
 from reelindex.search.index import IndexStore, SearchIndex
 from reelindex.storage import folders
@@ -65,20 +66,31 @@ class Workspace:
             raise FileNotFoundError(f"{self.folder} holds no search index")
         return self.index.open(), self.collection.documents.read(indexed_version)
 
+    def rejected(self) -> DataFrame:
+        """The quarantined documents that haven't been repaired, and those that a search service still refuses."""
+        documents = self.collection.documents
+        rows = self.collection.quarantine.unresolved(documents).select("id", "title", "reasons", "nameless_ids", UNREADABLE)
+        for name, receipts in self._receipts().items():
+            refused = receipts.read().where(F.col("error").isNotNull()).join(documents.read(), "id", "left")
+            reason = F.format_string("%s answered %d: %s", F.lit(name), "status", "error")
+            rows = rows.unionByName(refused.select("id", "title", F.array(reason).alias("reasons")), True)
+        return rows
+
     def obsolete_folders(self) -> list[str]:
         """The folders of old versions that neither a new reader nor a follower that is behind still needs."""
         index = IndexStore(self.spark, f"{self.folder}/index", FILM_SEARCH.text_fields, Analyzer())
         statistics = [index.frequencies.table, index.lengths.table]
-        receipts = [
-            KeyedTable(self.spark, f"{self.folder}/receipts/{name}", RECEIPT)
-            for name in folders.children(self.spark, f"{self.folder}/receipts")
-        ]
+        receipts = self._receipts().values()
         obsolete = _unneeded_by(self.collection.documents, followers=[index.postings, *receipts])
         obsolete += _unneeded_by(index.postings, followers=statistics)
         for table in (self.collection.quarantine.table, self.cursors.table, *statistics, *receipts):
             obsolete += table.obsolete_folders()
         return obsolete
 
+    def _receipts(self) -> dict[str, KeyedTable]:
+        names = folders.children(self.spark, f"{self.folder}/receipts")
+        return {name: KeyedTable(self.spark, f"{self.folder}/receipts/{name}", RECEIPT) for name in names}
+
     def _standard_stop_words(self) -> DataFrame:
         rows = [(word, lang) for lang, words in Analyzer.standard().stop_words.items() for word in words]
         return literal_rows(self.spark, rows, TABLE_SCHEMAS["stop_words"])

@@ -8,7 +8,7 @@ import pytest
 from reelindex.catalogue import FILM_SEARCH
 from reelindex.plans import bulk, streams
 from reelindex.plans.bulk_sql import CHANGED_DOCUMENTS
-from reelindex.plans.sync_sql import FULL_LOAD
+from reelindex.plans.sync_sql import FULL_LOAD, INCREMENTAL_SYNC
 from tests import plain_actions
 from tests.plain_search import PlainAnalyzer, values_of
 from tests.support import assert_same_rows, by_key, grouped
@@ -33,6 +33,21 @@ def test_exported_lines_parse_back_to_the_documents(spark, catalogue, job, state
     assert all(size <= 500 for size in Counter(row["chunk_file"] for row in exported.values()).values())
 
 
+def test_a_repair_mends_exactly_what_differs_from_a_full_load(spark, catalogue):
+    def unordered(document):
+        return {name: sorted(value, key=repr) if isinstance(value, list) else value for name, value in document.items()}
+
+    held, fresh = (by_key(list(map(unordered, catalogue.query(sql)))) for sql in (INCREMENTAL_SYNC, FULL_LOAD))
+    actions = by_key(bulk.repair_search_service(spark, catalogue.folder))
+    assert {row["action"] for row in actions.values()} == {"update", "delete"}
+    for key, row in actions.items():
+        assert json.loads(row["action_line"]) == {row["action"]: {"_index": "movies", "_id": key}}
+        assert held.pop(key, None) != fresh.get(key)
+        if row["body_line"] is not None:
+            held[key] = unordered(json.loads(row["body_line"])["doc"])
+    assert held == fresh
+
+
 def test_statuses(spark, catalogue):
     expected = [
         dict(action_id=action["action_id"], doc_id=action["doc_id"], status=plain_actions.status(action["doc"]))

@@ -35,6 +35,7 @@ class EditableSource(Source):
     def __init__(self, spark):
         super().__init__(spark)
         self.tables = small_tables()
+        self.outages = 0
 
     def edit(self, table, key, **values):
         """Change some columns of a row, or add the row."""
@@ -47,4 +48,7 @@ class EditableSource(Source):
         self.tables[table] = [row for row in self.tables[table] if row[0] != key]
 
     def _scan(self, table, schema):
+        if self.outages:
+            self.outages -= 1
+            raise ConnectionRefusedError("the source is down")
         return frame(self.spark, schema, self.tables[table])

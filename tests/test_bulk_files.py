@@ -11,7 +11,7 @@ from reelindex.storage.bulk_files import FILE_ACTION, export_documents, read_act
 from reelindex.storage.scratch import materialize
 from reelindex.sync.bulk import BulkTarget
 from tests.small_catalogue import EditableSource
-from tests.support import assert_same_rows, by_key, frame
+from tests.support import assert_same_rows, by_key, frame, spark_settings
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +75,15 @@ def test_a_late_batch_and_its_replay(spark, tmp_path, any_order, final_title):
         target.apply(actions(spark, (1, '{"title":"Older","imdb_rating":0}'), (2, '{"budget":1}'), (2, '{"budget":1}')))
     assert target.documents.read().select("title", "imdb_rating", "genres").collect() == [(final_title, 0.0, None)]
     assert target.quarantine.read().select("doc", "status").collect() == [('{"budget":1}', "unknown_field")]
+
+
+def test_a_large_file_is_read_in_splits_with_the_same_pairs(spark, tmp_path, monkeypatch):
+    update, deletion = '{"update":{"_id":"%d"}}\n{"doc":{},"doc_as_upsert":true}\n', '{"delete":{"_id":"%d"}}\n'
+    (tmp_path / "large.ndjson").write_text("".join((update if key % 7 else deletion) % key for key in range(300)))
+    (tmp_path / "small.ndjson").write_text(update % 300)
+    whole = by_key(read_line_pairs(spark, str(tmp_path)))
+    assert {key: row["body_line"] is None for key, row in whole.items()} == {str(key): key % 7 == 0 for key in range(301)}
+
+    monkeypatch.setattr("reelindex.storage.bulk_files.WHOLE_FILE_BYTES", 1000)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert by_key(read_line_pairs(spark, str(tmp_path))) == whole

@@ -6,6 +6,8 @@ import subprocess
 import sys
 import urllib.error
 import uuid
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark import cloudpickle
@@ -18,6 +20,10 @@ from reelindex.search.definition import collection_definition
 from reelindex.storage.keyed_table import KeyedTable
 from reelindex.storage.publisher import Publisher
 from reelindex.storage.search_service import HttpTransport, SearchService
+from reelindex.sync.service import SyncService
+from reelindex.sync.settings import SyncSettings
+from reelindex.workspace import Workspace
+from tests.small_catalogue import EditableSource
 from tests.support import by_key, frame
 
 
@@ -38,8 +44,9 @@ def outcomes(**statuses):
     return 200, json.dumps({"items": [{"update": {"_id": key, "status": status}} for key, status in statuses.items()]})
 
 
-def test_only_what_the_service_put_off_is_sent_again():
-    service, requests = scripted_service(ConnectionResetError(), (503, ""), outcomes(a=201, b=429), outcomes(b=200))
+@pytest.mark.parametrize("status", [409, 429, 500])
+def test_only_what_the_service_put_off_is_sent_again(status):
+    service, requests = scripted_service(ConnectionResetError(), (503, ""), outcomes(a=201, b=status), outcomes(b=200))
     receipts = service.send_chunk(["a1\na2", "b1\nb2"])
     assert [(receipt["id"], receipt["status"]) for receipt in receipts] == [("a", 201), ("b", 200)]
     assert [body for _, _, body in requests] == ["a1\na2\nb1\nb2\n"] * 3 + ["b1\nb2\n"]
@@ -72,25 +79,57 @@ def test_http_requests_and_their_failures(monkeypatch):
         transport("POST", "/_bulk", "ё\n")
 
 
-def test_a_publisher_sends_each_write_once_in_bounded_chunks(spark, tmp_path):
+def recording_transport(folder, refused):
+    """Notes each bulk request in a file. It refuses one id for good, and first fails every other request."""
+    calls = []
+
     def transport(method, path, body):
+        calls.append(path)
+        if len(calls) % 2:
+            raise ConnectionResetError
         if method != "POST":
             return 200, ""
-        keys = [json.loads(line)["doc"]["id"] for line in body.splitlines()[1::2]]
-        (tmp_path / f"{uuid.uuid4()}.sent").write_text(" ".join(keys))
+        actions = [(kind, line[kind]["_id"]) for line in map(json.loads, body.splitlines()) for kind in line if "doc" not in line]
+        (folder / f"{uuid.uuid4()}.sent").write_text(" ".join("-" * (kind == "delete") + key for kind, key in actions))
         refusal = {"status": 400, "error": {"type": "too_long"}}
-        items = [{"update": {"_id": key, **(refusal if key == "e" else {"status": 200})}} for key in keys]
+        items = [{kind: {"_id": key, **(refusal if key == refused else {"status": 200})}} for kind, key in actions]
         return 200, json.dumps({"items": items})
 
+    return transport
+
+
+def sent_to(folder):
+    return sorted(path.read_text() for path in folder.glob("*.sent"))
+
+
+def test_a_publisher_sends_each_write_once_in_bounded_chunks_and_refusals_again(spark, tmp_path):
     collection = KeyedTable(spark, str(tmp_path / "documents"), record(id=TEXT))
-    publisher = Publisher(spark, str(tmp_path / "receipts"), SearchService(transport, "films", chunk_size=2), {})
+    service = SearchService(recording_transport(tmp_path, "e"), "films", chunk_size=2, backoff=Backoff(first=0))
+    publisher = Publisher(spark, str(tmp_path / "receipts"), service, {})
     for keys in ("abcde", "af"):
         collection.upsert(frame(spark, collection.schema, keys).coalesce(1))
-        publisher.follow(collection)
-        publisher.follow(collection)
-    assert sorted(path.read_text() for path in tmp_path.glob("*.sent")) == ["a b", "a f", "c d", "e"]
+        assert publisher.follow(collection) == publisher.follow(collection) == 1
+    assert sent_to(tmp_path) == ["a b", "a f", "c d", "e", "e"]
     assert by_key(publisher.refused()) == {"e": {"id": "e", "status": 400, "error": '{"type": "too_long"}'}}
 
+    mended = replace(service, transport=recording_transport(tmp_path, None))
+    assert Publisher(spark, str(tmp_path / "receipts"), mended, {}).follow(collection) == 0
+    assert sent_to(tmp_path).count("e") == 3
+
+
+def test_a_sync_delivers_through_outages_reports_refusals_and_deletes_after_a_rebuild(spark, tmp_path):
+    source, workspace = EditableSource(spark), Workspace(spark, str(tmp_path))
+    publisher = workspace.publisher(SearchService(recording_transport(tmp_path, "f2"), "films", backoff=Backoff(first=0)))
+    service = SyncService(SyncSettings.in_folder(source, str(tmp_path), backoff=Backoff(first=0)), [publisher.follow])
+    source.outages = 2
+    assert {report.undelivered for report in next(service.poll())} == {1}
+    assert workspace.rejected().select("id", "reasons").collect() == [("f2", ['films answered 400: {"type": "too_long"}'])]
+
+    source.delete("film_work", "f3")
+    source.outages = 2
+    service.rebuild()
+    assert Counter(" ".join(sent_to(tmp_path)).split()) == {"f1": 2, "f2": 2, "f3": 1, "f4": 2, "-f3": 1}
+
 
 def test_the_client_loads_on_an_executor_without_the_library():
     client = SearchService(HttpTransport("http://search.invalid"), "films", chunk_size=7)

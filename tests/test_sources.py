@@ -112,3 +112,27 @@ def test_slices_hold_every_row_once(spark, count):
     sizes = [rows.where(condition).count() for condition in uuid_slices("id", count)]
     assert sum(sizes) == len(keys)
     assert len(sizes) == count and max(sizes) - min(sizes) <= 2
+
+
+def test_text_from_a_database_is_converted_or_quarantined(spark, tmp_path, database_url):
+    def insert(**films):
+        rows = (f"('{key}', 'Title', NULL, {literal(rating)}, 'movie', '{time}')" for key, (rating, time) in films.items())
+        execute(spark, database_url, f"INSERT INTO content.film_work VALUES {', '.join(rows)}")
+
+    columns = ", ".join(f"{name} VARCHAR(40)" for name in TABLE_SCHEMAS["film_work"].names)
+    execute(spark, database_url, "DROP TABLE content.film_work", f"CREATE TABLE content.film_work ({columns})")
+    service = SyncService(SyncSettings.in_folder(JdbcSource(spark, database_url), str(tmp_path / "store")))
+    # The unreadable values are made up for the test.
+    ratings = dict(a="7.5", b="", c=None, d="0", e="N/A", f="7,5", g="NaN", h="1e999")
+    insert(**{key: (rating, LOADED_AT) for key, rating in ratings.items()}, i=("7f", "unknown"))
+    service.run_cycle()
+    insert(j=("1", later(days=1)), k=("2", "2024"))
+    service.run_cycle()
+
+    assert dict(service.documents.read().select("id", "imdb_rating").collect()) == dict(a=7.5, b=None, c=None, d=0, j=1)
+    refused = service.collection.quarantine.unresolved(service.documents).collect()
+    assert {row.id: (row.reasons, row.unreadable) for row in refused} == {
+        **{key: (["imdb_rating"], {"imdb_rating": ratings[key]}) for key in "efgh"},
+        "i": (["imdb_rating", "updated_at"], {"imdb_rating": "7f", "updated_at": "unknown"}),
+        "k": (["updated_at"], {"updated_at": "2024"}),
+    }

@@ -5,16 +5,20 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from reelindex.catalogue import FILMS
-from reelindex.schemas import CHANGE_RECORD
+from reelindex.catalogue import FILM_SEARCH, FILMS
+from reelindex.functions.analysis import LOWERCASE_ONLY
+from reelindex.operators.skew import salted_join
+from reelindex.schemas import BULK_ACTION, CHANGE_RECORD, SEARCH_REQUEST
 from reelindex.search.facets import stored_facet
+from reelindex.streaming.alerts import SearchAlerts
 from reelindex.streaming.monitors import LatestChanges
 from reelindex.streaming.runner import StreamJob, read_arrivals, replay
 from reelindex.streaming.sync import sync_changes
 from reelindex.sync.collection import Collection
 from tests.small_catalogue import LOADED_AT, EditableSource, later
-from tests.support import by_key, frame
+from tests.support import by_key, frame, spark_settings
 
 
 @pytest.fixture
@@ -59,6 +63,7 @@ def test_a_restarted_sync_repeats_only_the_open_batch(spark, tmp_path, arrive):
     committed = collection.documents.version
 
     source.edit("genre", "g1", name="Tragedy")
+    source.outages = 2
     very_late = arrive(("genre_data", "g1", later(days=-999)), ("award_data", "f3", LOADED_AT))
     drain_through_a_crash(sync_changes(very_late, source, collection, [facet.follow]), checkpoint)
     assert by_key(collection.documents.written_after(committed)).keys() == {"f1", "f4"}
@@ -71,3 +76,24 @@ def test_a_replayed_batch_is_counted_once(spark, tmp_path, arrive):
     latest.job(arrive(newer)).drain(checkpoint)
     drain_through_a_crash(latest.job(arrive(newer, older)), checkpoint)
     assert latest.entries.read().collect() == [(*newer, LOADED_AT, 2, 3)]
+
+
+def test_alerts_spread_a_hot_term_and_count_a_replayed_batch_once(spark, tmp_path, monkeypatch):
+    shares = []
+
+    def measured(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    monkeypatch.setattr("reelindex.streaming.alerts.salted_join", measured)
+    actions = frame(spark, BULK_ACTION, [(n, f"d{n % 2}", '{"title":"hot hot"}', LOADED_AT) for n in range(600)])
+    requests = frame(spark, SEARCH_REQUEST, [(1, "match", "title", "hot", None)])
+    watcher = SearchAlerts(spark, str(tmp_path), FILMS, FILM_SEARCH, LOWERCASE_ONLY)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        job = watcher.job(actions, requests)
+        job.handle(actions)
+        job.handle(actions)
+    assert sorted(watcher.alerts.read().collect()) == [(1, "d0", 0, 300), (1, "d1", 1, 300)]
+    assert max(shares) < 0.25

@@ -7,10 +7,15 @@ import pytest
 
 from reelindex.catalogue import FILM_FEED, FILMS, GENRE_FEED, PERSON_FEED
 from reelindex.retry import Backoff
+from reelindex.sources.parquet import ParquetSource
+from reelindex.storage import folders
+from reelindex.storage.bulk_files import read_line_pairs
+from reelindex.sync.backfill import Backfill
+from reelindex.sync.repair import write_repair
 from reelindex.sync.service import FeedReport, SyncService
 from reelindex.sync.settings import SyncSettings
 from tests.small_catalogue import LOADED_AT, EditableSource, later
-from tests.support import by_key
+from tests.support import assert_same_rows, by_key
 
 
 @pytest.fixture
@@ -209,3 +214,50 @@ def test_an_error_is_raised_once_trying_again_is_pointless(is_transient, expecte
     with pytest.raises(RuntimeError):
         Backoff(first=0, attempts=3).call(lambda: crash(calls.append(1)), lambda _: is_transient)
     assert len(calls) == expected_calls
+
+
+def test_single_cycles_and_catching_up_wait_out_an_outage(source, loaded):
+    for day, run in enumerate([loaded.run_cycle, lambda: list(loaded.catch_up())], start=1):
+        source.edit("film_work", "f1", title=f"Day {day}", updated_at=later(days=day))
+        source.outages = 2
+        run()
+        assert by_key(loaded.documents.read())["f1"]["title"] == f"Day {day}"
+
+
+def test_an_overlapping_cycle_lists_the_collection_once_and_saves_no_unmoved_cursor(settings, loaded, monkeypatch):
+    service, saved = SyncService(replace(settings, overlap=timedelta(hours=1))), loaded.cursors.table.version
+    listed, children = [], folders.children
+    monkeypatch.setattr(folders, "children", lambda spark, folder: listed.append(folder) or children(spark, folder))
+    assert service.run_cycle()
+    assert listed.count(settings.target) == 1 and service.cursors.table.version == saved
+
+
+def test_a_stopped_backfill_repeats_no_step_and_splits_no_tie(source, loaded, tmp_path):
+    for key, day in {"f1": 1, "f2": 2, "f3": 2, "f4": 3}.items():
+        source.edit("film_work", key, updated_at=later(days=day))
+
+    def backfill():
+        service = SyncService(SyncSettings.in_folder(source, str(tmp_path / "stepwise")))
+        return Backfill(service, str(tmp_path / "manifest"), batch_size=1, batches_per_step=1)
+
+    def taken(reports):
+        return {report.feed: report.changes for report in reports}
+
+    source.outages = 1
+    assert taken(next(backfill().run())) == {FILM_FEED: 1, PERSON_FEED: 6, GENRE_FEED: 3}
+    source.edit("film_work", "f4", updated_at=later(days=9))
+    assert list(map(taken, backfill().run())) == [{FILM_FEED: 2}, {}]
+    assert_same_rows(backfill().service.documents.read(), loaded.documents.read())
+    assert taken(backfill().service.run_cycle()) == {FILM_FEED: 1}
+
+
+def test_a_repair_leaves_a_sound_collection_alone_and_trusts_no_bare_folder(spark, loaded, tmp_path):
+    write_repair(loaded, loaded.documents.read(), "films", str(tmp_path / "nothing"))
+    assert read_line_pairs(spark, str(tmp_path / "nothing")).isEmpty()
+
+    for table in FILMS.tables:
+        (tmp_path / "bare" / f"{table}.parquet").mkdir(parents=True)
+    unmounted = SyncService(replace(loaded.settings, source=ParquetSource(spark, tmp_path / "bare")))
+    with pytest.raises(FileNotFoundError):
+        write_repair(unmounted, loaded.documents.read(), "films", str(tmp_path / "deletions"))
+    assert not (tmp_path / "deletions").exists()
