@@ -43,7 +43,7 @@ def root_components(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def label_nodes(edges: DataFrame, keep: Materialize) -> DataFrame:
-    """Rows ``(id, label)`` with one label per component of the two-column ``edges``. A node without a neighbour has no row."""
+    """Rows ``(id, label)`` with one label per component of the two-column ``edges``. A lone node has no row."""
     renamings = []
     for step in count():
         edges = edges.toDF("one", "other").where("one != other")

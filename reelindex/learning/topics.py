@@ -48,7 +48,8 @@ def tag_with_topics(
 
 def _telling_terms(tagged: DataFrame) -> DataFrame:
     """For each ``topic``, the terms that are in many of its texts and in few others."""
-    in_topic = materialize(tagged.select("topic", F.explode(F.array_distinct("terms")).alias("term")).groupBy(1, 2).count())
+    uses = tagged.select("topic", F.explode(F.array_distinct("terms")).alias("term"))
+    in_topic = materialize(uses.groupBy("topic", "term").count())
     overall = in_topic.groupBy("term").agg(F.sum("count").alias("overall"))
     order = [(F.col("count") / F.col("overall") * F.col("count")).desc(), "term"]
     best = top_per_group(in_topic.join(overall, "term"), ["topic"], order, _TERMS_SHOWN)

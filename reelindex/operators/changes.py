@@ -64,11 +64,13 @@ def undated_changes(tables: Tables, model: DocumentModel, feeds: Iterable[str])
 
     No cursor can tell whether such a row has been handled, so every cycle that runs takes it along.
     """
-    entities = {feed: model.feeds[feed] for feed in feeds if UNREADABLE in tables[model.feeds[feed].table].columns}
-    return [
-        tables[entity.table].where(has_unreadable_time(tables, entity)).select(F.lit(feed), entity.key).toDF("feed", "id")
-        for feed, entity in entities.items()
-    ]
+    undated = []
+    for feed in feeds:
+        entity = model.feeds[feed]
+        if UNREADABLE in tables[entity.table].columns:
+            rows = tables[entity.table].where(has_unreadable_time(tables, entity))
+            undated.append(rows.select(F.lit(feed), entity.key).toDF("feed", "id"))
+    return undated
 
 
 def high_water_marks(changes: DataFrame) -> DataFrame:

@@ -20,10 +20,11 @@ def convert(rows: DataFrame, schema: StructType) -> DataFrame:
     be converted, and is now null, to the text of that value. An empty text is a missing number.
     """
     rows = rows.select(*schema.names)
-    # A needless cast of a VARCHAR column would keep filters on it from reaching the database.
-    differing = [(field, found.dataType) for field, found in zip(schema, rows.schema) if field.dataType != found.dataType]
     converted, failures = {}, []
-    for field, found in differing:
+    for field, found in zip(schema, (column.dataType for column in rows.schema)):
+        # A needless cast of a VARCHAR column would keep filters on it from reaching the database.
+        if found == field.dataType:
+            continue
         given, value = _read(field, found)
         converted[field.name] = value
         # Databases hand over zoned times. Those always convert, and filters on them must stay simple.

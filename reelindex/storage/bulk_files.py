@@ -86,8 +86,9 @@ def read_line_pairs(spark: SparkSession, folder: str) -> DataFrame:
     null body too. A file is usually one request body, so its lines are paired where they lie, without a shuffle.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    pairs = _pair_in_place(spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True).where(~is_large))
+    pairs = _pair_in_place(files.where(~is_large))
     if estimated_bytes(lines) > WHOLE_FILE_BYTES and not lines.where(is_large).isEmpty():
         pairs = pairs.unionByName(_pair_by_position(lines.where(is_large)))
     ids = (F.get_json_object("action_line", f"$.{action}._id") for action in ("update", "delete"))
@@ -114,7 +115,8 @@ def _pair_in_place(files: DataFrame) -> DataFrame:
 
 def _pair_by_position(lines: DataFrame) -> DataFrame:
     places = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    lines = lines.select("value", F.col("value").rlike(_DELETION), *places).toDF("line", "single", "chunk_file", "block", "at")
+    is_single = F.col("value").rlike(_DELETION)
+    lines = lines.select("value", is_single, *places).toDF("line", "single", "chunk_file", "block", "at")
     numbered = with_position(lines, ["block", "at"], group=["chunk_file", "single"])
     pair = F.expr("int(if(single, -position, (position - 1) DIV 2)) AS pair")
     return numbered.groupBy("chunk_file", pair).agg(

@@ -69,7 +69,8 @@ class Workspace:
     def rejected(self) -> DataFrame:
         """The quarantined documents that haven't been repaired, and those that a search service still refuses."""
         documents = self.collection.documents
-        rows = self.collection.quarantine.unresolved(documents).select("id", "title", "reasons", "nameless_ids", UNREADABLE)
+        rows = self.collection.quarantine.unresolved(documents)
+        rows = rows.select("id", "title", "reasons", "nameless_ids", UNREADABLE)
         for name, receipts in self._receipts().items():
             refused = receipts.read().where(F.col("error").isNotNull()).join(documents.read(), "id", "left")
             reason = F.format_string("%s answered %d: %s", F.lit(name), "status", "error")

@@ -82,7 +82,8 @@ def test_a_large_file_is_read_in_splits_with_the_same_pairs(spark, tmp_path, mon
     (tmp_path / "large.ndjson").write_text("".join((update if key % 7 else deletion) % key for key in range(300)))
     (tmp_path / "small.ndjson").write_text(update % 300)
     whole = by_key(read_line_pairs(spark, str(tmp_path)))
-    assert {key: row["body_line"] is None for key, row in whole.items()} == {str(key): key % 7 == 0 for key in range(301)}
+    assert len(whole) == 301
+    assert all((row["body_line"] is None) == (int(key) % 7 == 0) for key, row in whole.items())
 
     monkeypatch.setattr("reelindex.storage.bulk_files.WHOLE_FILE_BYTES", 1000)
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):

@@ -89,7 +89,8 @@ def recording_transport(folder, refused):
             raise ConnectionResetError
         if method != "POST":
             return 200, ""
-        actions = [(kind, line[kind]["_id"]) for line in map(json.loads, body.splitlines()) for kind in line if "doc" not in line]
+        addresses = [line for line in map(json.loads, body.splitlines()) if "doc" not in line]
+        actions = [(kind, line[kind]["_id"]) for line in addresses for kind in line]
         (folder / f"{uuid.uuid4()}.sent").write_text(" ".join("-" * (kind == "delete") + key for kind, key in actions))
         refusal = {"status": 400, "error": {"type": "too_long"}}
         items = [{kind: {"_id": key, **(refusal if key == refused else {"status": 200})}} for kind, key in actions]
@@ -119,11 +120,13 @@ def test_a_publisher_sends_each_write_once_in_bounded_chunks_and_refusals_again(
 
 def test_a_sync_delivers_through_outages_reports_refusals_and_deletes_after_a_rebuild(spark, tmp_path):
     source, workspace = EditableSource(spark), Workspace(spark, str(tmp_path))
-    publisher = workspace.publisher(SearchService(recording_transport(tmp_path, "f2"), "films", backoff=Backoff(first=0)))
+    search_service = SearchService(recording_transport(tmp_path, "f2"), "films", backoff=Backoff(first=0))
+    publisher = workspace.publisher(search_service)
     service = SyncService(SyncSettings.in_folder(source, str(tmp_path), backoff=Backoff(first=0)), [publisher.follow])
     source.outages = 2
     assert {report.undelivered for report in next(service.poll())} == {1}
-    assert workspace.rejected().select("id", "reasons").collect() == [("f2", ['films answered 400: {"type": "too_long"}'])]
+    rejected = workspace.rejected().select("id", "reasons")
+    assert rejected.collect() == [("f2", ['films answered 400: {"type": "too_long"}'])]
 
     source.delete("film_work", "f3")
     source.outages = 2

@@ -102,9 +102,11 @@ def test_one_changed_document_and_one_searched_term_each_read_one_bucket(spark,
     index.follow(collection)
     hits = Searcher(index.open()).match("title", "w7")
     assert by_key(hits).keys() == {f"f{number}" for number in range(57, 1000, 50)}
-    for scans in (scans_of("documents", plans), scans_of("postings", plans), scans_of("postings", [physical_plan(hits)])):
+    searched = scans_of("postings", [physical_plan(hits)])
+    for scans in (scans_of("documents", plans), scans_of("postings", plans), searched):
         assert scans and all(re.search(r"PartitionFilters: \[[^]]*\(_bucket#\d+ = \d+\)", scan) for scan in scans)
-    assert dict(index.frequencies.read().where("df != 20").select("term", "df").collect()) == {"film": 1000, "w7": 19, "w8": 21}
+    uneven = index.frequencies.read().where("df != 20").select("term", "df")
+    assert dict(uneven.collect()) == {"film": 1000, "w7": 19, "w8": 21}
 
 
 def test_lookups_agree_across_folders_with_different_buckets(spark, bucketed, monkeypatch):

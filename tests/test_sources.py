@@ -116,7 +116,7 @@ def test_slices_hold_every_row_once(spark, count):
 
 def test_text_from_a_database_is_converted_or_quarantined(spark, tmp_path, database_url):
     def insert(**films):
-        rows = (f"('{key}', 'Title', NULL, {literal(rating)}, 'movie', '{time}')" for key, (rating, time) in films.items())
+        rows = (f"('{key}', 'Title', NULL, {literal(rating)}, 'movie', '{at}')" for key, (rating, at) in films.items())
         execute(spark, database_url, f"INSERT INTO content.film_work VALUES {', '.join(rows)}")
 
     columns = ", ".join(f"{name} VARCHAR(40)" for name in TABLE_SCHEMAS["film_work"].names)
