@@ -77,7 +77,7 @@ class _SwapSearch:
             length = self._length(given)
             for count in (1, 2) if len(given) == 1 else (1,):
                 for growth, heap in enumerate(self.offers[count][length + 1 : length + 1 + self.capacity - fill], 1):
-                    # Half the rise in squared fill. The top of a heap may be out of date, but never promises too little.
+                    # Half the rise in squared fill. A heap's top may be out of date, but never promises too little.
                     if heap and growth * (fill + growth - heap[0][0]) > best_gain:
                         offer = self._emptiest(heap, taker)
                         if offer and (gain := growth * (fill + growth - offer[0])) > best_gain:

@@ -95,7 +95,7 @@ class WindowMatcher:
             places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
             for end, (_, number) in zip(ends.tolist(), matches):
                 first = end - windows[number][0]
-                spans.append({"start": places[first][0], "end": places[end - 1][1], "first_word": first, "end_word": end})
+                spans.append(dict(start=places[first][0], end=places[end - 1][1], first_word=first, end_word=end))
             item_ids.update(*(windows[number][1] for number in {number for _, number in matches}))
         spans = _merged(spans)
         n_hit = sum(span["end_word"] - span["first_word"] for span in spans)

@@ -69,8 +69,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_FOLD)
     model = train_language_model(documents.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    scores = model.score(documents)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(documents).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

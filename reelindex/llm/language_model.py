@@ -211,7 +211,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
 def _choose_symbols(counts: DataFrame, short: DataFrame, documents: int, settings: ModelSettings) -> Symbols:
     frequent = short.where(F.col("count") >= settings.min_count).orderBy(F.desc("count"), "word").take(settings.words)
     words = {bytes(word): count + _SMOOTHING for word, count in frequent}
-    by_ending = counts.groupBy(F.substring("word", -_ENDING_BYTES, _ENDING_BYTES)).agg(F.sum(F.col("count") + _SMOOTHING))
+    last_bytes = F.substring("word", -_ENDING_BYTES, _ENDING_BYTES)
+    by_ending = counts.groupBy(last_bytes).agg(F.sum(F.col("count") + _SMOOTHING))
     rest = {bytes(ending): mass for ending, mass in by_ending.collect()}
     for word, mass in words.items():
         rest[word[-_ENDING_BYTES:]] -= mass
@@ -250,7 +251,8 @@ def _train_round(network: Gru, symbols: Symbols, dealt: DataFrame, rate: float,
     # The copies are added in two steps, so that their number doesn't decide how much is collected.
     adders = math.isqrt(dealt.sparkSession.sparkContext.defaultParallelism) + 1
     copies = dealt.select("shard", "draw", "text").groupBy("shard").applyInArrow(train, "sum binary")
-    sums = [np.frombuffer(row["sum"]) for row in map_batches(copies.repartition(adders), add_up, "sum binary").collect()]
+    partial_sums = map_batches(copies.repartition(adders), add_up, "sum binary")
+    sums = [np.frombuffer(row["sum"]) for row in partial_sums.collect()]
     start.destroy()
     return network.with_weights((sum(sums)[:-1] / sum(sums)[-1]).astype(np.float32)) if sums else network
 

@@ -143,7 +143,7 @@ def _seat_in_tiles(meetings: DataFrame, texts: DataFrame, block_bytes: int, keep
     return (
         salted_join(present, hosts, "node", spread_by="text_id")
         .groupBy("text_id", "block")
-        .agg(F.collect_list("node").alias("nodes"), F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("visits"))
+        .agg(F.collect_list("node").alias("nodes"), F.expr("array_distinct(flatten(collect_list(blocks))) AS visits"))
     )
 
 
@@ -153,7 +153,8 @@ def _assign_blocks(meetings: DataFrame, texts: DataFrame, block_bytes: int, keep
     circles = salted_join(nearest, nearest.toDF("first", "centre"), "first", "left", spread_by="text_id")
     circles = circles.select("text_id", F.coalesce("centre", "first").alias("centre"))
     circles = keep(circles.join(texts.select("text_id", "n_bytes"), "text_id"))
-    parts = circles.groupBy("centre").agg(F.ceil(F.sum(F.col("n_bytes") + _BYTES_PER_TEXT) / block_bytes).alias("parts"))
+    weight = F.sum(F.col("n_bytes") + _BYTES_PER_TEXT)
+    parts = circles.groupBy("centre").agg(F.ceil(weight / block_bytes).alias("parts"))
     block = F.xxhash64("centre", F.pmod(F.xxhash64("text_id"), "parts"))
     return salted_join(circles, parts, "centre", spread_by="text_id").select("text_id", block.alias("block"))
 
@@ -180,7 +181,8 @@ def _verify(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
         linked_rows = np.bincount(lesser, copies[greater], len(ids)) + np.bincount(greater, copies[lesser], len(ids))
         counts = np.bincount(lesser, minlength=len(ids))
         roots = ids[_least_connected(len(ids), lesser, greater)]
-        columns = [ids, roots, linked_rows.astype(np.int64), as_lists(ids[greater], counts), as_lists(similarities, counts)]
+        partners = as_lists(ids[greater], counts), as_lists(similarities, counts)
+        columns = [ids, roots, linked_rows.astype(np.int64), *partners]
         return pa.table(columns, schema=layout).filter(linked_rows > 0)
 
     return tiles.groupBy("low", "high").applyInArrow(verify, _TILE_RESULT)

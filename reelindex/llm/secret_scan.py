@@ -192,7 +192,8 @@ def _random_stretches(run: Column, characters: CharacterClass) -> Column:
 
         moved = entering != leaving
         counts = F.when(moved, F.transform(before["counts"], recount)).otherwise(before["counts"])
-        growth = F.when(moved, change(entering, 1) + F.when(end > window, change(leaving, -1)).otherwise(0)).otherwise(0)
+        dropped = F.when(end > window, change(leaving, -1)).otherwise(0)
+        growth = F.when(moved, change(entering, 1) + dropped).otherwise(0)
 
         def after(sameness: Column) -> Column:
             is_random = (end >= window) & (sameness <= most_sameness)
@@ -223,4 +224,5 @@ def _extended(stretches: Column, start: Column, end: Column) -> Column:
     last = F.try_element_at(stretches, F.lit(-1))
     touches = last["end"] >= start
     earlier = F.when(touches, F.slice(stretches, 1, F.size(stretches) - 1)).otherwise(stretches)
-    return F.concat(earlier, F.array(F.struct(F.when(touches, last["start"]).otherwise(start).alias("start"), end.alias("end"))))
+    newest = F.struct(F.when(touches, last["start"]).otherwise(start).alias("start"), end.alias("end"))
+    return F.concat(earlier, F.array(newest))

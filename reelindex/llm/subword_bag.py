@@ -74,7 +74,8 @@ class SubwordBag:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of the second class for each whole text. For one without words the biases decide."""
         bags = _Bags(texts, self.settings)
-        return _second_of_softmax(bags.means(self._cache(bags.words.view(pa.binary())).to_numpy()) + np.diff(self.biases))
+        by_word = self._cache(bags.words.view(pa.binary())).to_numpy()
+        return _second_of_softmax(bags.means(by_word) + np.diff(self.biases))
 
     @cached_property
     def _cache(self) -> WordCache:
@@ -120,7 +121,8 @@ class _Bags:
         plain = pc.utf8_trim(pc.utf8_lower(written.dictionary), _PUNCTUATION).dictionary_encode()
         codes = plain.indices.take(written.indices).to_numpy()
         cells, counts = np.unique(owners_of(words) << 32 | codes, return_counts=True)
-        self.words, self._texts, self._rows, self._columns = plain.dictionary, len(texts), cells >> 32, cells & 0xFFFFFFFF
+        self.words, self._texts = plain.dictionary, len(texts)
+        self._rows, self._columns = cells >> 32, cells & 0xFFFFFFFF
         lengths = sizes_of(words)[self._rows] + settings.neutral_words
         self._shares = np.minimum(counts, np.maximum(1, settings.max_word_share * lengths)) / lengths
 

@@ -138,15 +138,18 @@ class TokenStore:
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 for (name, _), run in groupby(batch.to_pylist(), itemgetter("file", "stretch")):
-                    doc_ids, starts, offsets, lengths = zip(*map(itemgetter("doc_id", "start", "offset", "length"), run))
+                    fields = itemgetter("doc_id", "start", "offset", "length")
+                    doc_ids, starts, offsets, lengths = zip(*map(fields, run))
                     ids = files.read(name, offsets, lengths)
                     yield list(doc_ids), list(starts), sizes_of(ids), checksums(ids), ids
 
+        entries = self.index if entries is None else entries
+        entries = entries.withColumn("stretch", F.expr(f"start div {_IDS_PER_BATCH}"))
         # The index is tiny beside the frames, so its own size must not decide the number of tasks.
-        entries = (self.index if entries is None else entries).withColumn("stretch", F.expr(f"start div {_IDS_PER_BATCH}"))
         tasks = max(1, entries.select("file").distinct().count())
         in_file_order = entries.repartitionByRange(tasks, "start").sortWithinPartitions("start")
-        return map_batches(in_file_order, decode, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
+        schema = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
+        return map_batches(in_file_order, decode, schema)
 
     def ids_of(self, doc_id: int) -> list[int]:
         """The ids of one document, read with a single seek. Of several with that id, it is the first."""
@@ -193,7 +196,8 @@ def _train_dictionary(examples: list[np.ndarray], settings: StoreSettings) -> by
     # The trainer needs more to choose from than it may keep. Fewer examples serve as a dictionary as they are.
     if len(serialized) < 16 or sum(map(len, serialized)) <= settings.dictionary_bytes:
         return b"".join(serialized)[: settings.dictionary_bytes]
-    return zstandard.train_dictionary(settings.dictionary_bytes, serialized, k=256, d=6, level=settings.level).as_bytes()
+    trained = zstandard.train_dictionary(settings.dictionary_bytes, serialized, k=256, d=6, level=settings.level)
+    return trained.as_bytes()
 
 
 def _write_frames(ordered: DataFrame, encoder: TextEncoder, files: _FrameFiles, settings: StoreSettings) -> DataFrame:

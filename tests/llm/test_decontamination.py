@@ -45,7 +45,8 @@ def plain_finding(text):
 
 
 def benchmark_of(spark, items, **settings):
-    return Benchmark(frame(spark, "item_id long, question string, answer string", items), ("question", "answer"), **settings)
+    table = frame(spark, "item_id long, question string, answer string", items)
+    return Benchmark(table, ("question", "answer"), **settings)
 
 
 @pytest.mark.parametrize("automaton_bytes", [10_000, 200])
@@ -62,7 +63,7 @@ def test_findings_equal_brute_force_with_one_automaton_or_several(spark, automat
 def test_spans_point_into_the_original_text(spark):
     texts = dict(ROWS[-6:])
     found = by_key(find_contamination(documents(spark, texts.items()), benchmark_of(spark, ITEMS)), "doc_id")
-    excerpts = {doc_id: [texts[doc_id][span["start"] : span["end"]] for span in row["spans"]] for doc_id, row in found.items()}
+    excerpts = {key: [texts[key][span["start"] : span["end"]] for span in found[key]["spans"]] for key in found}
     assert excerpts[900] == ["WHICH rivér--flows\nthrough the old town of Velra in"]
     assert excerpts[901] == [f"{QUESTION} the lune", "The_Lune"]
     assert excerpts[902] == excerpts[903] == []

@@ -59,7 +59,8 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     definition["normalizer"] = {"type": "Prepend", "prepend": "#"}
     (tmp_path / "prefixed.json").write_text(json.dumps(definition))
     encoder, texts = TextEncoder(str(tmp_path / "prefixed.json")), ODD_TEXTS[1:]
-    assert encoder.encode(pa.array(texts), 7).to_pylist() == [[*encoder.tokenizer.encode(text).ids, 7] for text in texts]
+    expected = [[*encoder.tokenizer.encode(text).ids, 7] for text in texts]
+    assert encoder.encode(pa.array(texts), 7).to_pylist() == expected
 
 
 def test_the_cache_stays_bounded_and_keeps_what_is_used_most():

@@ -94,9 +94,8 @@ def test_the_model_learns_order_and_topic_whatever_the_partitioning(spark):
     unseen = text(1000).split()
     probes = documents(spark, [(1, " ".join(unseen)), (2, " ".join(random.Random(0).sample(unseen, len(unseen))))])
     settings = ModelSettings(shard_tokens=10_000)
-    first, second = (
-        by_key(train_language_model(docs, settings).score(probes), "doc_id") for docs in (training, training.repartition(5))
-    )
+    models = (train_language_model(docs, settings) for docs in (training, training.repartition(5)))
+    first, second = (by_key(model.score(probes), "doc_id") for model in models)
     assert first[1]["base_score"] == pytest.approx(first[2]["base_score"])
     assert first[2]["score"] < first[1]["base_score"] < 2 * first[1]["score"]
     assert first[1]["score"] == pytest.approx(second[1]["score"], rel=1e-3)

@@ -34,7 +34,8 @@ def test_only_clean_and_redacted_documents_are_packed(spark, tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_file(jobs.PACKING_VOCABULARY))
     encoded = [(doc_id, np.array([*tokenizer.encode(text).ids, 0], "<u4")) for doc_id, text in [*clean, redacted]]
     pieces = [(doc_id, zlib.crc32(ids[at : at + 2048])) for doc_id, ids in encoded for at in range(0, len(ids), 2048)]
-    assert tuples(corpus_pipeline.run(spark, folder_with(spark, tmp_path, rows)), "doc_id", "ids_crc32") == in_order(pieces)
+    packed = corpus_pipeline.run(spark, folder_with(spark, tmp_path, rows))
+    assert tuples(packed, "doc_id", "ids_crc32") == in_order(pieces)
 
 
 def test_a_corpus_that_the_first_stage_empties_passes_the_others(spark, tmp_path):

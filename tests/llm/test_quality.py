@@ -23,7 +23,8 @@ def plain_measures(text):
 
 def test_measurements_equal_brute_force(spark):
     chance = random.Random(1)
-    jumbled = ["".join(chance.choices(["a ", "b ", "a\n", "#|\r\n", "\n"], [9, 9, 2, 1, 1], k=size)) for size in range(120)]
+    fragments = ["a ", "b "] * 9 + ["a\n", "a\n", "#|\r\n", "\n"]
+    jumbled = ["".join(chance.choices(fragments, k=size)) for size in range(120)]
     rows = odd_rows() + list(enumerate([*jumbled, "a " * 8, "a " * 9, f"{prose(1, 9000)} {prose(1, 500)}"], start=1000))
     judged = judge_quality(documents(spark, rows)).documents
     measured = tuples(judged, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -43,14 +44,15 @@ def test_each_rule_rejects_its_kind_of_text(spark):
         (text.upper(), ["capitals"]),
     ]
     judged = judge_quality(documents(spark, [(number, case[0]) for number, case in enumerate(cases)])).documents
-    assert tuples(judged, "doc_id", "failed_rules", "kept") == [(n, rules, not rules) for n, (_, rules) in enumerate(cases)]
+    expected = [(number, rules, not rules) for number, (_, rules) in enumerate(cases)]
+    assert tuples(judged, "doc_id", "failed_rules", "kept") == expected
 
 
 def test_a_bad_host_loses_its_good_documents_but_a_small_one_gets_the_benefit_of_doubt(spark):
     sources = {f"site{number}.example": (18, 2) for number in range(30)}
     sources |= {"hot.example": (360, 40), "small.example": (1, 2), None: (1, 9)}
     sources |= {"https://www.Spam.example/a?b": (1, 14), "spam.example:8080": (1, 14)}
-    texts = [(text, source) for source, (good, bad) in sources.items() for text in [prose(1, 30)] * good + ["short"] * bad]
+    texts = [(text, host) for host, (good, bad) in sources.items() for text in [prose(1, 30)] * good + ["short"] * bad]
     rows = [(number % 700 or None, *text) for number, text in enumerate(texts)]
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         hosts = by_key(judge_quality(documents(spark, rows)).hosts, "host")
@@ -72,7 +74,8 @@ def test_the_prior_recovers_the_distribution_of_hosts(spark):
 @pytest.mark.parametrize("counts", [[(5, 2)], [(1, 0), (1, 1)], [(3, 0), (4, 0)], [(3, 3), (4, 4)], [(3, 0), (4, 4)]])
 def test_the_prior_is_defined_for_degenerate_hosts(spark, counts):
     alpha, beta = fit_beta_prior(frame(spark, "n_docs long, n_failed long", counts))
-    assert alpha / (alpha + beta) == pytest.approx(sum(failed for _, failed in counts) / sum(size for size, _ in counts))
+    docs, failed = np.sum(counts, axis=0)
+    assert alpha / (alpha + beta) == pytest.approx(failed / docs)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -42,7 +42,9 @@ def test_more_weight_draws_rows_only_into_the_subtrees_that_gained_it():
     assert_shares(after, [place.weight for place in heavier])
 
 
-@pytest.mark.parametrize("places", [[], PLACES[:1] * 2, [replace(PLACES[0], weight=0)], [replace(PLACES[0], shard=None)]])
+@pytest.mark.parametrize(
+    "places", [[], PLACES[:1] * 2, [replace(PLACES[0], weight=0)], [replace(PLACES[0], shard=None)]]
+)
 def test_a_tree_that_can_hold_nothing_or_is_ambiguous_is_refused(places):
     with pytest.raises(ValueError):
         ShardTree(places)

@@ -22,7 +22,8 @@ ROWS = odd_rows() + [(1000 + seed, prose(seed, 25)) for seed in range(300)]
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tokens") / "a store"
-    write_token_store(documents(spark, ROWS), str(folder), vocabulary_file(VOCABULARY), StoreSettings(dictionary_bytes=8192))
+    settings = StoreSettings(dictionary_bytes=8192)
+    write_token_store(documents(spark, ROWS), str(folder), vocabulary_file(VOCABULARY), settings)
     return folder
 
 
@@ -86,5 +87,6 @@ def test_a_store_is_never_overwritten(spark, folder):
 @pytest.mark.parametrize("rows, expected", [([], []), ([(1, None)], [(1, [70_000])])])
 def test_a_store_needs_no_examples_and_widens_for_large_ids(spark, tmp_path, rows, expected):
     settings = StoreSettings(end_id=70_000)
-    store = write_token_store(documents(spark, rows), (tmp_path / "new").as_uri(), vocabulary_file(VOCABULARY), settings)
+    address = (tmp_path / "new").as_uri()
+    store = write_token_store(documents(spark, rows), address, vocabulary_file(VOCABULARY), settings)
     assert tuples(store.read(), "doc_id", "ids") == expected

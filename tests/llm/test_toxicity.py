@@ -60,7 +60,8 @@ def test_every_row_is_scored_by_its_text_alone(spark, model):
 @pytest.mark.parametrize("bound", [SampleBound(texts=20), SampleBound(text_bytes=9000)])
 def test_the_sample_keeps_its_bound_whatever_the_row_order(spark, monkeypatch, bound):
     monkeypatch.setattr(toxicity, "train_subword_bag", lambda texts, labels, _: dict(zip(texts.to_pylist(), labels)))
-    sample, again = (train_toxicity(documents(spark, rows), labels_of(spark, LABELS), bound) for rows in (ROWS, ROWS[::-1]))
+    labels = labels_of(spark, LABELS)
+    sample, again = (train_toxicity(documents(spark, rows), labels, bound) for rows in (ROWS, ROWS[::-1]))
     assert list(sample.items()) == list(again.items())
     for label in (0, 1):
         sizes = [len(text.encode()) for text in sample if sample[text] == label]
