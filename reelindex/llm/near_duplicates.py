@@ -2,10 +2,15 @@
 
 1. Exact copies are reduced to one *text* with a count, before anything is paired.
 2. An LSH forest decides which texts meet (``lsh_forest``).
-3. Texts that meet are gathered into blocks of bounded size, mostly one for each group of near copies.
-   A *tile* is one block, or two whose texts meet. Each tile verifies its meetings exactly in one call,
-   so candidate pairs never become rows, and a large group spreads over many tasks.
-4. Linked texts form classes, by connected components of one edge per text and tile.
+3. Texts that meet are gathered into *circles*, mostly one for each group of near copies. In a large circle,
+   the texts closest to one pivot form a *core*. Jaccard distance obeys the triangle inequality, so they
+   are all linked with each other and need no further comparing.
+4. Circles are cut into blocks of bounded size. A *tile* is one block, or two whose texts meet. Each tile
+   verifies its meetings exactly in one call, so candidate pairs never become rows, and a large group
+   spreads over many tasks.
+5. Linked texts form classes, by connected components of one edge per text and tile.
+
+No link is false. One exactly on the threshold is missed with a chance below ``1 - target_recall``.
 
 Words are runs of anything but ASCII white space, with A to Z in lower case. A text too short for a
 shingle is one shingle. Null, empty and blank texts are thus all linked with each other.
@@ -13,12 +18,12 @@ shingle is one shingle. Null, empty and blank texts are thus all linked with eac
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +39,9 @@ from reelindex.storage.scratch import Materialize, materialize, scratch_space
 
 # A text weighs this much more than its bytes, which bounds the number of texts in a block too.
 _BYTES_PER_TEXT = 2048
+# The blocks of a circle are listed in shelves of this many, so that no list grows with the circle.
+_BLOCKS_PER_SHELF = 1024
+_NO_CORE = -1
 _TILE_RESULT = "text_id long, root long, linked_rows long, partners array<long>, similarities array<double>"
 
 
@@ -52,41 +60,23 @@ class JoinSettings:
     block_bytes: int = 2 * 1024 * 1024
 
 
-@dataclass(frozen=True)
-class JaccardJoin:
-    """The result of ``jaccard_join``.
-
-    Attributes:
-        documents: For every row: ``doc_id``; ``class_id``, the least id that chains of links reach;
-            ``n_links``, the other rows at or above the threshold, copies included; ``class_size`` in rows;
-            and ``copy_of``, the least id with the same text.
-        pairs: Every link between different texts once, as ``doc_id`` and ``other_id`` of their least
-            copies, with the exact ``similarity``.
-        representatives: The ``key`` (see ``row_key``) of the row that names each class.
-    """
-
-    documents: DataFrame
-    pairs: DataFrame
-    representatives: DataFrame
-
-
-def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> JaccardJoin:
+def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Link all documents whose whole texts are at least as similar as the threshold.
 
-    No link is false. One exactly on the threshold is missed with a chance below ``1 - target_recall``.
     Repeated rows are copies like any others. A row without an id takes part, but names its class or
     its copies (as null) only if no row there has an id. Other columns are ignored, and an empty table
-    gives empty ones.
+    gives no rows.
+
+    Returns:
+        For every row: ``doc_id``; ``class_id``, the least id that chains of links reach; ``n_links``, the other
+        rows at or above the threshold, copies included; ``class_size`` in rows; and ``copy_of``, the least id
+        with the same text.
     """
     with scratch_space(docs.sparkSession) as keep:
         signed = keep(_sign(docs, settings))
         texts = keep(_distinct_texts(signed))
-        seats = _seat_in_tiles(find_meetings(texts, settings.forest, keep), texts, settings.block_bytes, keep)
-        links = materialize(_verify(_with_texts(seats, texts, docs), settings))
-        labels = label_nodes(links.select("text_id", "root"), keep).toDF("text_id", "label")
-        degrees = links.groupBy("text_id").agg(F.sum("linked_rows").alias("linked_rows"))
-        texts = texts.drop("signature").join(labels, "text_id", "left").join(degrees, "text_id", "left")
-        texts = materialize(texts.withColumn("label", F.coalesce("label", "text_id")).fillna({"linked_rows": 0}))
+        within_half_the_distance = (1 + settings.forest.threshold) / 2
+        texts = materialize(_classify(texts, _find_links(docs, texts, settings, within_half_the_distance, keep), keep))
         rows = materialize(signed.select("doc_id", "fingerprint"))
 
     classes = texts.groupBy("label").agg(F.min("least").alias("leader"), F.sum("copies").alias("class_size"))
@@ -97,18 +87,35 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Ja
         "class_size",
         "least.doc_id AS copy_of",
     )
-    documents = salted_join(rows, described, "fingerprint", spread_by="doc_id").drop("fingerprint")
-    return JaccardJoin(documents, _pairs(links, texts), classes.select("leader.key"))
+    return salted_join(rows, described, "fingerprint", spread_by="doc_id").drop("fingerprint")
+
+
+def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Every link between different texts once: ``doc_id`` and ``other_id`` of their least copies, and ``similarity``.
+
+    A group of near copies has pairs by the square of its size. ``jaccard_join`` only counts them.
+    """
+    with scratch_space(docs.sparkSession) as keep:
+        texts = keep(_distinct_texts(_sign(docs, settings)))
+        names = texts.select("text_id", "least.doc_id")
+        links = _find_links(docs, texts, settings, math.inf, keep).join(names, "text_id")
+        pairs = links.selectExpr("doc_id AS one", "inline(arrays_zip(partners, similarities)) AS (text_id, similarity)")
+        ends = pairs.join(names, "text_id").selectExpr("array_sort(array(one, doc_id)) AS ends", "similarity")
+        return materialize(ends.selectExpr("ends[0] AS doc_id", "ends[1] AS other_id", "similarity"))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep exactly one row of each class, unchanged: the one with the least id.
+    """Keep exactly one row of each class of ``jaccard_join``, unchanged: the one with the least id.
 
     Of rows that are equal in id and text, any one stays. Of other rows with one id, a hash decides.
     """
+    with scratch_space(docs.sparkSession) as keep:
+        texts = keep(_distinct_texts(_sign(docs, settings)))
+        # Links needn't be counted here, so a core may take in all that is linked with its pivot.
+        classified = _classify(texts, _find_links(docs, texts, settings, settings.forest.threshold, keep), keep)
+        leaders = materialize(classified.groupBy("label").agg(F.min("least")["key"].alias("key")).select("key"))
     key = unused_name(docs, "key")
-    representatives = jaccard_join(docs, settings).representatives.toDF(key)
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(representatives, key, "left_semi").drop(key)
+    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(leaders.toDF(key), key, "left_semi").drop(key)
 
 
 def _sign(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -116,10 +123,10 @@ def _sign(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
     def sign(batch: pa.RecordBatch) -> Columns:
         labels = [signature.tobytes() for signature in signatures(batch["text"], settings.shingle_words, length)]
-        return batch["doc_id"], batch["key"], batch["fingerprint"], pc.binary_length(batch["text"]), labels
+        return batch["doc_id"], batch["key"], batch["fingerprint"], labels
 
     rows = ids_and_texts(docs, row_key().alias("key"), fingerprint(whole_text()).alias("fingerprint"))
-    schema = "doc_id long, key binary, fingerprint binary, n_bytes long, signature binary"
+    schema = "doc_id long, key binary, fingerprint binary, signature binary"
     # Every label takes a pass over the shingles, so they should fit the processor's cache.
     return map_texts(rows, sign, schema, slice_bytes=512 * 1024)
 
@@ -129,42 +136,78 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     texts = signed.groupBy("fingerprint").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("least"),
         F.count("*").alias("copies"),
-        F.first("n_bytes").alias("n_bytes"),
         F.first("signature").alias("signature"),
     )
     return texts.withColumn("text_id", F.monotonically_increasing_id())
 
 
-def _seat_in_tiles(meetings: DataFrame, texts: DataFrame, block_bytes: int, keep: Materialize) -> DataFrame:
-    """For each text that meets another: its ``block``, its ``nodes``, and the blocks that it ``visits``."""
-    blocks = _assign_blocks(meetings, texts, block_bytes, keep)
-    present = keep(meetings.join(blocks, "text_id").select("text_id", "node", "block"))
-    hosts = present.groupBy("node").agg(F.collect_set("block").alias("blocks"))
-    return (
-        salted_join(present, hosts, "node", spread_by="text_id")
-        .groupBy("text_id", "block")
-        .agg(F.collect_list("node").alias("nodes"), F.expr("array_distinct(flatten(collect_list(blocks))) AS visits"))
-    )
+def _classify(texts: DataFrame, links: DataFrame, keep: Materialize) -> DataFrame:
+    """Add each text's class ``label``, and the ``linked_rows`` of other texts."""
+    links = keep(links.select("text_id", "root", "linked_rows"))
+    labels = label_nodes(links.select("text_id", "root"), keep).toDF("text_id", "label")
+    degrees = links.groupBy("text_id").agg(F.sum("linked_rows").alias("linked_rows"))
+    texts = texts.drop("signature").join(labels, "text_id", "left").join(degrees, "text_id", "left")
+    return texts.withColumn("label", F.coalesce("label", "text_id")).fillna({"linked_rows": 0})
 
 
-def _assign_blocks(meetings: DataFrame, texts: DataFrame, block_bytes: int, keep: Materialize) -> DataFrame:
-    """Gather texts around the least text within two meetings, and cut each such circle into blocks by size."""
-    nearest = keep(meetings.groupBy("text_id").agg(F.min("first").alias("first")))
-    circles = salted_join(nearest, nearest.toDF("first", "centre"), "first", "left", spread_by="text_id")
-    circles = circles.select("text_id", F.coalesce("centre", "first").alias("centre"))
-    circles = keep(circles.join(texts.select("text_id", "n_bytes"), "text_id"))
-    weight = F.sum(F.col("n_bytes") + _BYTES_PER_TEXT)
-    parts = circles.groupBy("centre").agg(F.ceil(weight / block_bytes).alias("parts"))
-    block = F.xxhash64("centre", F.pmod(F.xxhash64("text_id"), "parts"))
-    return salted_join(circles, parts, "centre", spread_by="text_id").select("text_id", block.alias("block"))
+def _find_links(
+    docs: DataFrame, texts: DataFrame, settings: JoinSettings, core_similarity: float, keep: Materialize
+) -> DataFrame:
+    """The rows of ``_verify``, and one without partners for each member of a core."""
+    meetings = find_meetings(texts, settings.forest, keep)
+    contents = docs.select(row_key().alias("key"), whole_text().alias("text")).dropDuplicates(["key"])
+    met = _circles(meetings, keep).join(texts.select("text_id", "least.key", "copies"), "text_id")
+    members = keep(_assign_blocks(keep(met.join(contents, "key").drop("key")), settings, core_similarity, keep))
 
+    visits = _plan_visits(meetings, members, keep).join(members, "text_id").withColumn("other", F.explode("visits"))
+    tiles = visits.selectExpr(
+        "least(block, other) AS low", "greatest(block, other) AS high", "text_id", "block", "nodes", "copies", "text"
+    )
+    cores = members.where(F.col("core") != _NO_CORE).selectExpr("text_id", "core AS root", "copies")
+    sized = salted_join(cores, cores.groupBy("root").agg(F.sum("copies").alias("rows")), "root", spread_by="text_id")
+    within_cores = sized.selectExpr("text_id", "root", "rows - copies AS linked_rows")
+    return _verify(tiles, settings).unionByName(within_cores, allowMissingColumns=True)
 
-def _with_texts(seats: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """One row with the ``text`` itself for each tile (``low``, ``high``) that a text takes part in."""
-    contents = docs.select(row_key().alias("key"), whole_text().alias("text")).dropDuplicates(["key"])
-    seated = seats.join(texts.select("text_id", "least.key", "copies"), "text_id").join(contents, "key")
-    visits = seated.select("text_id", "block", "nodes", "copies", "text", F.explode("visits").alias("other"))
-    return visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+def _circles(meetings: DataFrame, keep: Materialize) -> DataFrame:
+    """Name each text's ``circle`` after the least text within two meetings."""
+    nearest = keep(meetings.groupBy("text_id").agg(F.min("first").alias("first")))
+    circles = salted_join(nearest, nearest.toDF("first", "circle"), "first", "left", spread_by="text_id")
+    return circles.select("text_id", F.coalesce("circle", "first").alias("circle"))
+
+
+def _assign_blocks(met: DataFrame, settings: JoinSettings, core_similarity: float, keep: Materialize) -> DataFrame:
+    """Give each text its ``block``, and as ``core`` the pivot that it is close enough to."""
+
+    @F.arrow_udf("double")
+    def similarity(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        pairs = (pa.array(pair, pa.string()) for pair in zip(texts.to_pylist(), pivots.to_pylist()))
+        return pa.array([ShingleSets(pair, settings.shingle_words).jaccard(0, [1])[0] for pair in pairs], pa.float64())
+
+    def placed(rows: DataFrame, core: Column, part: Column) -> DataFrame:
+        rows = rows.withColumn("core", core.cast("long"))
+        block, shelf = F.xxhash64("circle", "core", part), F.floor(part / _BLOCKS_PER_SHELF)
+        return rows.select("text_id", "copies", "text", "core", block.alias("block"), shelf.alias("shelf"))
+
+    parts = F.ceil(F.sum(F.octet_length("text") + _BYTES_PER_TEXT) / settings.block_bytes).alias("parts")
+    large = met.groupBy("circle").agg(parts, F.min("text_id").alias("pivot")).where("parts > 1")
+    large = keep(large.join(met.selectExpr("text_id AS pivot", "text AS pivot_text"), "pivot"))
+    in_small = salted_join(met, large.select("circle"), "circle", "left_anti", spread_by="text_id")
+    in_large = salted_join(met, large, "circle", spread_by="text_id")
+    core = F.when(similarity("text", "pivot_text") >= core_similarity, F.col("pivot")).otherwise(_NO_CORE)
+    part = F.pmod(F.xxhash64("text_id"), "parts")
+    return placed(in_small, F.lit(_NO_CORE), F.lit(0)).union(placed(in_large, core, part))
+
+
+def _plan_visits(meetings: DataFrame, members: DataFrame, keep: Materialize) -> DataFrame:
+    """For each text and shelf, the blocks outside its core that it ``visits``, and the ``nodes`` that lead there."""
+    present = keep(meetings.drop("first").join(members.select("text_id", "core", "block", "shelf"), "text_id"))
+    hosts = present.groupBy("node", F.col("core").alias("hosting"), "shelf").agg(F.collect_set("block").alias("blocks"))
+    guests = present.select("node", "core").distinct()
+    open_to = guests.join(hosts, "node").where(f"core != hosting OR core = {_NO_CORE}")
+    invited = salted_join(present.select("text_id", "node", "core"), open_to, ["node", "core"], spread_by="text_id")
+    visits = F.array_distinct(F.flatten(F.collect_list("blocks")))
+    return invited.groupBy("text_id", "shelf").agg(F.collect_set("node").alias("nodes"), visits.alias("visits"))
 
 
 def _verify(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
