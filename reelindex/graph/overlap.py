@@ -107,7 +107,8 @@ def _compare(seats: DataFrame, offers: DataFrame, size: int, crowd: int) -> Data
     candidates = """flatten(transform(offers, offer -> transform(offer.ids, other -> struct(
         -size(array_intersect(rest, offer.rest)) AS fewer, other AS related_id
     ))))"""
-    best = met.selectExpr("id", "size(circle) AS depth", f"inline(slice(sort_array({candidates}), 1, {size}))")
+    # A document can be in a block twice: with its own rest, and with the empty one.
+    best = met.selectExpr("id", "size(circle) AS depth", f"inline(slice(sort_array({candidates}), 1, {2 * size}))")
     return best.selectExpr("id", "related_id", "depth - fewer AS shared")
 
 
