@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.catalogue import FILM_SEARCH, FILMS
+from reelindex.concurrency import run_together
 from reelindex.operators.actions import SET_BY
 from reelindex.plans.inputs import catalogue_analyzer, new_index, table
 from reelindex.search.facets import bucket_counts, stored_facet
@@ -79,8 +80,12 @@ def _stream(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
 def _sync_from_stream(spark: SparkSession, data_dir: str, followers: Sequence[Follower] = ()) -> Collection:
     source, folder = ParquetSource(spark, data_dir), new_folder(spark, "sync")
     collection = Collection(spark, FILMS, f"{folder}/documents", f"{folder}/quarantine")
-    collection.documents.replace(source.read("movie_docs"))
-    for follow in followers:
-        follow(collection.documents)
-    sync_changes(_stream(spark, data_dir, "change_feed"), source, collection, followers).drain(f"{folder}/progress")
+
+    def take_over() -> None:
+        collection.documents.replace(source.read("movie_docs"))
+        for follow in followers:
+            follow(collection.documents)
+
+    _, records = run_together(spark, [take_over, lambda: _stream(spark, data_dir, "change_feed")])
+    sync_changes(records, source, collection, followers).drain(f"{folder}/progress")
     return collection
