@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from reelindex.llm.ragged import WordCache, append_to_each, as_lists, cut_texts, sizes_of, sums_by_list
 
 # Every kind of character on either side of every kind of break.
-_EDGES = ("the", "A", "12", ".", "):", "'s", "é", "́", "語")
+_EDGES = ("the", "A", "12", ".", "):", "'s", "é", "\u0301", "語")
 _BREAKS = (" ", "  ", "\n", "\n\n", "\r\n", "\t", " \n ", ".", ",", ". ", ",\n")
 _PROBES = ["".join(parts) for parts in product(_EDGES, _BREAKS, _EDGES)]
 # A call costs the library more than a word does, so it gets many pieces at once with a special token between.

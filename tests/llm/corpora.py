@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "one",
     "  Leading, trailing and   inner\n\n\nspace. \n",
     "It's 3.14, isn't it?! e.g. a,b..c",
-    "no-break  space  　\nand\u0085 next line",
-    "İSTANBUL ΣΟΦΟΣ Straße é ́ 😀😀 漢字だけの文章",
+    "no-break\u00a0 space\u2003 \u3000\nand\u0085 next line",
+    "İSTANBUL ΣΟΦΟΣ Straße e\u0301 \u0301 😀😀 漢字だけの文章",
     "special <|endoftext|> strings<|endoftext|><s> </s> <unk> <0x0A> ▁marks▁ ▁",
     "nul \x00 and\x00controls \x1c\x1f\x7f",
     "x" * 5000,
