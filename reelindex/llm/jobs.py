@@ -75,7 +75,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link documents whose five-word shingles have a similarity of 0.8 or more; give each its class and links."""
-    return jaccard_join(read_table(spark, data_dir, "documents")).documents.select("doc_id", "class_id", "n_links")
+    return jaccard_join(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
