@@ -76,8 +76,9 @@ def find_meetings(signed: DataFrame, forest: Forest, keep: Materialize) -> DataF
 
     Returns rows of ``text_id``, ``node``, and ``first``, the least text in that node.
     """
-    entries, meetings, crowded_leaves = keep(_matched_entries(signed, forest)), [], None
+    entries, meetings, crowded_leaves = _matched_entries(signed, forest), [], None
     for depth, spare in forest.spare_trees.items():
+        entries = keep(entries)
         members = _node_members(entries, depth, keep)
         crowded = members.where(F.col("size") > forest.crowd)
         crowded_leaves = crowded if crowded_leaves is None else crowded_leaves
@@ -88,7 +89,7 @@ def find_meetings(signed: DataFrame, forest: Forest, keep: Materialize) -> DataF
         # A finished text has met all its partners, so the others need only find each other.
         entries = entries.join(unfinished, "text_id", "left_semi")
     else:
-        meetings.append(crowded_leaves.join(unfinished, "text_id", "left_semi"))
+        meetings.append(keep(crowded_leaves.join(unfinished, "text_id", "left_semi")))
     return union_all(meetings).select("text_id", "node", "first")
 
 
