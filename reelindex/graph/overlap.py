@@ -85,7 +85,8 @@ def _best_by_cast(casts: DataFrame, size: int, crowd: int, keep: Materialize) ->
         sizes = keep(offers.groupBy("circle").agg(F.count("*").alias("rests")))
         compares = F.expr(f"rests <= greatest({crowd}, pow(2, size(rest)) / {_CIRCLES_PER_COMPARISON})")
         seats = salted_join(seats, sizes, "circle", spread_by="id").withColumn("compares", compares)
-        offers = salted_join(offers, sizes, "circle", spread_by="ids").withColumn("compares", compares)
+        for_all = compares | (F.size("rest") == 0)
+        offers = salted_join(offers, sizes, "circle", spread_by="ids").withColumn("compares", for_all)
         found.append(keep(_best_of(_compare(seats.where("asks"), offers, size, crowd), size)))
         unsettled = keep(seats.where("NOT compares AND size(rest) > 0").select(*unsettled.columns))
     return _best_of(union_all(found), size).join(firsts, "id").select("cast", "related_id", "shared")
