@@ -30,6 +30,7 @@ _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _LONG_HEX = "[0-9a-f]{24,}"
 # Entropy is summed in whole multiples of this, so that no rounding error builds up along a run.
 _UNIT = 1e-9
+_STRETCHES = "array<struct<start: int, end: int>>"
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
     - ``assign``: a password, secret, token or API key with a value of six characters or more.
     - ``access``: ``AKIA`` and at least sixteen more capitals or digits.
     - ``hex``: at least 24 hexadecimal digits in lower case.
-    - ``entropy``: the union of overlapping windows that reach the threshold of their class.
+    - ``entropy``: a stretch covered by windows that reach the threshold of their class.
 
     A null or empty text has no spans. Other columns are ignored, and an empty table gives no rows.
     """
@@ -128,11 +129,7 @@ def _spans(text: Column, rules: SecretRules) -> Column:
         whole_matches("hex", _LONG_HEX),
         _entropy_spans(text, rules),
     )
-
-    def without_repeats(ordered: Column) -> Column:
-        return F.filter(ordered, lambda span, rank: ~span.eqNullSafe(F.get(ordered, rank - 1)))
-
-    return F.transform(let(F.sort_array(spans), without_repeats), lambda span: span.dropFields("rank"))
+    return F.transform(F.sort_array(spans), lambda span: span.dropFields("rank"))
 
 
 def _span(kind: str, start: Column, end: Column, secret_start: Column | None = None) -> Column:
@@ -156,12 +153,14 @@ def _entropy_spans(text: Column, rules: SecretRules) -> Column:
         def of_run(run: Column) -> Column:
             offset = candidate["start"] + run["start"]
             stretches = _random_stretches(run["match"], characters)
-            return F.transform(stretches, lambda part: _span("entropy", offset + part["start"], offset + part["end"]))
+            return F.transform(stretches, lambda part: _stretch(offset + part["start"], offset + part["end"]))
 
         return F.flatten(F.transform(suspects(candidate["match"], characters.pattern), of_run))
 
     def of_candidate(candidate: Column) -> Column:
-        return F.concat(*(of_class(candidate, characters) for characters in rules.classes))
+        stretches = F.sort_array(F.concat(*(of_class(candidate, characters) for characters in rules.classes)))
+        joined = F.aggregate(stretches, F.array().cast(_STRETCHES), _extended)
+        return F.transform(joined, lambda stretch: _span("entropy", stretch["start"], stretch["end"]))
 
     if not rules.classes:
         return F.array()
@@ -197,7 +196,7 @@ def _random_stretches(run: Column, characters: CharacterClass) -> Column:
 
         def after(sameness: Column) -> Column:
             is_random = (end >= window) & (sameness <= most_sameness)
-            covering = F.when(is_random, _extended(before["stretches"], end - window, end))
+            covering = F.when(is_random, _extended(before["stretches"], _stretch(end - window, end)))
             return state(counts, sameness, covering.otherwise(before["stretches"]))
 
         return let(before["sameness"] + growth, after)
@@ -211,7 +210,7 @@ def _random_stretches(run: Column, characters: CharacterClass) -> Column:
             return let(F.array(symbol(end), symbol(end - window)), lambda pair: slide(before, end, pair[0], pair[1]))
 
         empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0), F.array()).cast(
-            "struct<counts: array<int>, sameness: long, stretches: array<struct<start: int, end: int>>>"
+            f"struct<counts: array<int>, sameness: long, stretches: {_STRETCHES}>"
         )
         return F.aggregate(F.sequence(F.lit(1), F.length(octets)), empty, step)["stretches"]
 
@@ -219,10 +218,13 @@ def _random_stretches(run: Column, characters: CharacterClass) -> Column:
     return let(run.cast("binary"), walk)
 
 
-def _extended(stretches: Column, start: Column, end: Column) -> Column:
-    """Add a window to ascending stretches, joining it to the last one if they touch."""
+def _stretch(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _extended(stretches: Column, added: Column) -> Column:
+    """Add a stretch that starts no earlier than the others, joining it to the last one if they touch."""
     last = F.try_element_at(stretches, F.lit(-1))
-    touches = last["end"] >= start
-    earlier = F.when(touches, F.slice(stretches, 1, F.size(stretches) - 1)).otherwise(stretches)
-    newest = F.struct(F.when(touches, last["start"]).otherwise(start).alias("start"), end.alias("end"))
-    return F.concat(earlier, F.array(newest))
+    joined = _stretch(last["start"], F.greatest(last["end"], added["end"]))
+    with_last_joined = F.concat(F.slice(stretches, 1, F.size(stretches) - 1), F.array(joined))
+    return F.when(last["end"] >= added["start"], with_last_joined).otherwise(F.concat(stretches, F.array(added)))

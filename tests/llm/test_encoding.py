@@ -19,7 +19,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, in_order, odd_rows, tuples
 JSON_FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 PIECE_FILE = "piece_bpe_32k.model"
 
-FRAGMENTS = [*" \n\t\r.,'!1aZé▁\x00\x85\xa0\u0301\u2003\u3000語😀", "  ", "'s", "the", " the", "<|endoftext|>", "<s>", ";\r"]
+FRAGMENTS = [*" \n\t\r.,'!1aZé▁\x00\x85\xa0\u0301\u2003\u3000語😀"]
+FRAGMENTS += ["  ", "'s", "the", " the", "<|endoftext|>", "<s>", ";\r"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join), min_size=1)
 
 encoder_of = cache(lambda name: TextEncoder(vocabulary_file(name)))

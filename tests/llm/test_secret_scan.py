@@ -43,12 +43,13 @@ def plain_spans(text):
     spans = {(m.start(), "assign", m.end(), m.start(2)) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6}
     for kind, pattern, shortest in (("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)):
         spans |= {(m.start(), kind, m.end(), m.start()) for m in re.finditer(pattern, text) if len(m[0]) >= shortest}
+    covered = set()
     for characters in UNSUPPRESSED.classes:
-        size, covered = characters.window, set()
+        size = characters.window
         for window in re.finditer(f"(?=([{re.escape(characters.alphabet)}]{{{size}}}))", text):
             if -sum(n / size * math.log2(n / size) for n in Counter(window[1]).values()) >= characters.min_bits:
                 covered.update(range(*window.span(1)))
-        spans |= {(start, "entropy", end, start) for start, end in runs_of(covered)}
+    spans |= {(start, "entropy", end, start) for start, end in runs_of(covered)}
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[1]), span[2]))
 
 
