@@ -55,19 +55,32 @@ def located_matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def replace_spans(text: Column, starts: Column, ends: Column, replacement: str) -> Column:
-    """Put ``replacement`` in place of each stretch that at least one span covers. There must be a span."""
+def stretch(start: Column, end: Column) -> Column:
+    """A struct of ``start`` and exclusive ``end``."""
+    return F.struct(start.alias("start"), end.alias("end"))
 
-    def outside(edges: Column) -> Column:
-        # With both kinds of edge sorted apart, no span is open between the nth end and the next start.
-        froms = F.array_prepend(F.sort_array(edges["ends"]), 0)
-        untils = F.array_append(F.sort_array(edges["starts"]), F.length(text))
-        gaps = F.zip_with(froms, untils, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-        return F.filter(gaps, lambda gap, n: (gap["start"] < gap["end"]) | n.isin(0, F.size(edges["ends"])))
+
+def joined_stretches(stretches: Column) -> Column:
+    """The stretches in ascending order, with those that overlap or touch made one."""
+
+    def join(edges: Column) -> Column:
+        # With both kinds of edge sorted apart, nothing is covered between the nth end and the next start.
+        starts = F.filter(edges[0], lambda start, n: F.coalesce(start > F.get(edges[1], n - 1), F.lit(True)))
+        ends = F.filter(edges[1], lambda end, n: F.coalesce(end < F.get(edges[0], n + 1), F.lit(True)))
+        return F.zip_with(starts, ends, stretch)
+
+    return let(let(stretches, lambda given: F.array(F.sort_array(given["start"]), F.sort_array(given["end"]))), join)
+
+
+def replace_stretches(text: Column, stretches: Column, replacement: str) -> Column:
+    """Put ``replacement`` in place of each of the ``joined_stretches``."""
 
     def remains(blocks: Column) -> Column:
-        gaps = let(F.struct(starts.alias("starts"), ends.alias("ends")), outside)
-        return F.transform(gaps, lambda gap: _excerpt(blocks, gap["start"], gap["end"]))
+        def between(hidden: Column) -> Column:
+            starts, ends = F.array_prepend(hidden["end"], 0), F.array_append(hidden["start"], F.length(text))
+            return F.zip_with(starts, ends, lambda start, end: _excerpt(blocks, start, end))
+
+        return let(joined_stretches(stretches), between)
 
     # Finding a code point takes a walk from the start of its string, so the text is cut into blocks first.
     blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHARACTERS_PER_BLOCK}}}+"), 0)

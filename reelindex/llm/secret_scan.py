@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.llm.corpus import ids_and_texts, unused_name, whole_text
-from reelindex.llm.expressions import let, located_matches, replace_spans
+from reelindex.llm.expressions import joined_stretches, let, located_matches, replace_stretches, stretch
 from reelindex.operators.frames import computed_once
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -30,7 +30,8 @@ _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _LONG_HEX = "[0-9a-f]{24,}"
 # Entropy is summed in whole multiples of this, so that no rounding error builds up along a run.
 _UNIT = 1e-9
-_STRETCHES = "array<struct<start: int, end: int>>"
+# A long run is walked in legs of this many windows, so that the state stays small.
+_WINDOWS_PER_LEG = 1024
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,10 @@ class CharacterClass:
     window: int
     min_bits: float
 
+    def __post_init__(self) -> None:
+        if not self.alphabet.isascii() or not 0 < self.window < 256:
+            raise ValueError("a class has ASCII characters and a window of 1 to 255")
+
     @property
     def pattern(self) -> str:
         """A run that is long enough for a window."""
@@ -105,8 +110,8 @@ def redact_secrets(docs: DataFrame, rules: SecretRules = SecretRules(), mask: st
     Any other row is left exactly as it was, null text included.
     """
     found, masked = unused_name(docs, "spans"), unused_name(docs, "masked")
-    spans = F.col(found)
-    redacted = F.when(F.size(spans) > 0, replace_spans(whole_text(), spans["secret_start"], spans["end"], mask))
+    secrets = F.transform(found, lambda span: stretch(span["secret_start"], span["end"]))
+    redacted = F.when(F.size(found) > 0, replace_stretches(whole_text(), secrets, mask))
     scanned = docs.withColumn(found, computed_once(_spans(whole_text(), rules)))
     changes = {"text": F.coalesce(masked, "text")}
     if "n_chars" in docs.columns:
@@ -151,16 +156,13 @@ def _entropy_spans(text: Column, rules: SecretRules) -> Column:
 
     def of_class(candidate: Column, characters: CharacterClass) -> Column:
         def of_run(run: Column) -> Column:
-            offset = candidate["start"] + run["start"]
-            stretches = _random_stretches(run["match"], characters)
-            return F.transform(stretches, lambda part: _stretch(offset + part["start"], offset + part["end"]))
+            return _random_stretches(run["match"], candidate["start"] + run["start"], characters)
 
         return F.flatten(F.transform(suspects(candidate["match"], characters.pattern), of_run))
 
     def of_candidate(candidate: Column) -> Column:
-        stretches = F.sort_array(F.concat(*(of_class(candidate, characters) for characters in rules.classes)))
-        joined = F.aggregate(stretches, F.array().cast(_STRETCHES), _extended)
-        return F.transform(joined, lambda stretch: _span("entropy", stretch["start"], stretch["end"]))
+        stretches = joined_stretches(F.concat(*(of_class(candidate, characters) for characters in rules.classes)))
+        return F.transform(stretches, lambda found: _span("entropy", found["start"], found["end"]))
 
     if not rules.classes:
         return F.array()
@@ -169,11 +171,28 @@ def _entropy_spans(text: Column, rules: SecretRules) -> Column:
     return F.flatten(F.transform(suspects(text, any_class.pattern), of_candidate))
 
 
-def _random_stretches(run: Column, characters: CharacterClass) -> Column:
-    """The stretches (``start``, ``end``) of a run that windows at or above the threshold cover.
+def _random_stretches(run: Column, offset: Column, characters: CharacterClass) -> Column:
+    """Stretches that cover the windows at or above the threshold, in a run that starts at ``offset``."""
+
+    def in_legs(octets: Column) -> Column:
+        def leg(first: Column) -> Column:
+            part = F.substring(octets, first + 1, _WINDOWS_PER_LEG + characters.window - 1).cast("string")
+            symbols = F.transform(F.split(part, ""), lambda one: F.instr(F.lit(characters.alphabet), one))
+            return let(symbols, lambda known: _slide_window(known, offset + first, characters))
+
+        firsts = F.sequence(F.lit(0), F.length(octets) - characters.window, F.lit(_WINDOWS_PER_LEG))
+        return F.flatten(F.transform(firsts, leg))
+
+    # As bytes, any place of the run is reached in constant time.
+    return let(run.cast("binary"), in_legs)
+
+
+def _slide_window(symbols: Column, offset: Column, characters: CharacterClass) -> Column:
+    """Walk along ``symbols``, which are places in the class's alphabet, from 1.
 
     A window of w characters has the entropy log2(w) - S / w, where S is the sum of n * log2(n) over the
-    counts of its characters. The state holds those counts and S, called its ``sameness``.
+    counts of its characters. The state holds those counts, S as its ``sameness``, and the stretches so far.
+    The counts are a string with one character per symbol, since that is far cheaper to update than an array.
     """
     window = characters.window
     terms = F.lit([round(n * math.log2(max(n, 1)) / _UNIT) for n in range(window + 1)]).cast("array<long>")
@@ -182,49 +201,35 @@ def _random_stretches(run: Column, characters: CharacterClass) -> Column:
     def state(counts: Column, sameness: Column, stretches: Column) -> Column:
         return F.struct(counts.alias("counts"), sameness.alias("sameness"), stretches.alias("stretches"))
 
-    def slide(before: Column, end: Column, entering: Column, leaving: Column) -> Column:
-        def change(symbol: Column, by: int) -> Column:
-            return terms[before["counts"][symbol] + by] - terms[before["counts"][symbol]]
-
-        def recount(count: Column, symbol: Column) -> Column:
-            return F.when(symbol == entering, count + 1).when(symbol == leaving, count - 1).otherwise(count)
-
-        moved = entering != leaving
-        counts = F.when(moved, F.transform(before["counts"], recount)).otherwise(before["counts"])
-        dropped = F.when(end > window, change(leaving, -1)).otherwise(0)
-        growth = F.when(moved, change(entering, 1) + dropped).otherwise(0)
-
-        def after(sameness: Column) -> Column:
-            is_random = (end >= window) & (sameness <= most_sameness)
-            covering = F.when(is_random, _extended(before["stretches"], _stretch(end - window, end)))
-            return state(counts, sameness, covering.otherwise(before["stretches"]))
-
-        return let(before["sameness"] + growth, after)
+    def step(before: Column, end: Column) -> Column:
+        # Nothing leaves until the window is full.
+        entering, leaving = symbols[end - 1], F.get(symbols, end - 1 - window)
 
-    def walk(octets: Column) -> Column:
-        def symbol(position: Column) -> Column:
-            character = F.substring(octets, position, 1).cast("string")
-            return F.when(position > 0, F.instr(F.lit(characters.alphabet), character) - 1).otherwise(-1)
+        def count(symbol: Column) -> Column:
+            return F.ascii(F.substring(before["counts"], symbol, 1))
 
-        def step(before: Column, end: Column) -> Column:
-            return let(F.array(symbol(end), symbol(end - window)), lambda pair: slide(before, end, pair[0], pair[1]))
-
-        empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0), F.array()).cast(
-            f"struct<counts: array<int>, sameness: long, stretches: {_STRETCHES}>"
-        )
-        return F.aggregate(F.sequence(F.lit(1), F.length(octets)), empty, step)["stretches"]
+        def change(symbol: Column, by: int) -> Column:
+            return F.coalesce(terms[count(symbol) + by] - terms[count(symbol)], F.lit(0))
 
-    # As bytes, any place of the run is reached in constant time.
-    return let(run.cast("binary"), walk)
+        def recounted(counts: Column, symbol: Column, by: int) -> Column:
+            return F.when(symbol.isNull(), counts).otherwise(F.overlay(counts, F.char(count(symbol) + by), symbol, 1))
 
+        same = entering.eqNullSafe(leaving)
+        moved_on = recounted(recounted(before["counts"], entering, 1), leaving, -1)
+        counts = F.when(same, before["counts"]).otherwise(moved_on)
+        sameness = before["sameness"] + F.when(same, 0).otherwise(change(entering, 1) + change(leaving, -1))
+        covering = _extended(before["stretches"], offset + end - window, offset + end)
+        is_random = (end >= window) & (sameness <= most_sameness)
+        return state(counts, sameness, F.when(is_random, covering).otherwise(before["stretches"]))
 
-def _stretch(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))
+    empty = state(F.lit(chr(0) * len(characters.alphabet)), F.lit(0), F.array()).cast(
+        "struct<counts: string, sameness: long, stretches: array<struct<start: int, end: int>>>"
+    )
+    return F.aggregate(F.sequence(F.lit(1), F.size(symbols)), empty, step)["stretches"]
 
 
-def _extended(stretches: Column, added: Column) -> Column:
-    """Add a stretch that starts no earlier than the others, joining it to the last one if they touch."""
+def _extended(stretches: Column, start: Column, end: Column) -> Column:
+    """Add the newest window to the stretches, joining it to the last one if they touch."""
     last = F.try_element_at(stretches, F.lit(-1))
-    joined = _stretch(last["start"], F.greatest(last["end"], added["end"]))
-    with_last_joined = F.concat(F.slice(stretches, 1, F.size(stretches) - 1), F.array(joined))
-    return F.when(last["end"] >= added["start"], with_last_joined).otherwise(F.concat(stretches, F.array(added)))
+    joined = F.concat(F.slice(stretches, 1, F.size(stretches) - 1), F.array(stretch(last["start"], end)))
+    return F.when(last["end"] >= start, joined).otherwise(F.concat(stretches, F.array(stretch(start, end))))

@@ -29,6 +29,7 @@ def rows_with_secrets():
         f"{'a' * 50}{made_up_key(2, 30)}{'z' * 50}{made_up_key(3, 44, string.ascii_letters + '+/')}",
         "".join(f"é😀 password={made_up_key(seed, 8 + seed % 30)}\n" for seed in range(300)),
         made_up_key(4, 3000),
+        made_up_key(8, 60_000, "0123456789AB"),
     ]
     return odd_rows() + list(enumerate(texts, start=1000))
 
