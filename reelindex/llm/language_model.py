@@ -38,6 +38,8 @@ _SMOOTHING = 0.5
 _ENDING_BYTES = 2
 # Longer words stay in the table of counts, which bounds what is broadcast.
 _LONGEST_COMMON_WORD = 32
+# Copies of the network are added up in a tree, so that no task reads more of them and no more are collected.
+_COPIES_PER_SUM = 16
 # How much text a task holds. Counting and the network both gain from seeing many documents at once.
 _PORTION_BYTES = 32 * 1024 * 1024
 
@@ -187,7 +189,7 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
     ends = {math.ceil(shards ** (number / (settings.rounds - 1))) for number in range(settings.rounds - 1) if shards}
     for number, (first, end) in enumerate(pairwise(sorted({0, *ends, shards})), start=1):
         part = dealt.where(F.col("shard").between(first, end - 1))
-        network = _train_round(network, symbols, part, settings.learning_rate / number, settings)
+        network = _train_round(network, symbols, part, end - first, settings.learning_rate / number, settings)
     return LanguageModel(network, symbols, counts, common, documents, tokens, distinct_tokens)
 
 
@@ -230,7 +232,9 @@ def _choose_symbols(counts: DataFrame, short: DataFrame, documents: int, setting
     )
 
 
-def _train_round(network: Gru, symbols: Symbols, dealt: DataFrame, rate: float, settings: ModelSettings) -> Gru:
+def _train_round(
+    network: Gru, symbols: Symbols, dealt: DataFrame, shards: int, rate: float, settings: ModelSettings
+) -> Gru:
     """Train a copy on each ``shard``, and average the copies by their numbers of tokens."""
     start = share(dealt.sparkSession, (network, symbols))
 
@@ -248,11 +252,11 @@ def _train_round(network: Gru, symbols: Symbols, dealt: DataFrame, rate: float,
         if np.ndim(total):
             yield ([total.tobytes()],)
 
-    # The copies are added in two steps, so that their number doesn't decide how much is collected.
-    adders = math.isqrt(dealt.sparkSession.sparkContext.defaultParallelism) + 1
     copies = dealt.select("shard", "draw", "text").groupBy("shard").applyInArrow(train, "sum binary")
-    partial_sums = map_batches(copies.repartition(adders), add_up, "sum binary")
-    sums = [np.frombuffer(row["sum"]) for row in partial_sums.collect()]
+    while shards > _COPIES_PER_SUM:
+        shards = math.ceil(shards / _COPIES_PER_SUM)
+        copies = map_batches(copies.repartition(shards), add_up, "sum binary")
+    sums = [np.frombuffer(row["sum"]) for row in copies.collect()]
     start.destroy()
     return network.with_weights((sum(sums)[:-1] / sum(sums)[-1]).astype(np.float32)) if sums else network
 

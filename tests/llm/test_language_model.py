@@ -85,7 +85,7 @@ def test_base_scores_equal_plain_counts_however_few_are_broadcast(spark, trainin
     assert all(math.isfinite(row[4]) and row[4] < 0 for row in scored)
 
 
-def test_the_model_learns_order_and_topic_whatever_the_partitioning(spark):
+def test_the_model_learns_order_and_topic_whatever_the_partitioning(spark, monkeypatch):
     def text(seed):
         chance, topic = random.Random(seed), "xy"[seed % 2]
         return " ".join(f"{topic}{number} is {number} ." for number in chance.choices(range(8), k=25))
@@ -93,7 +93,8 @@ def test_the_model_learns_order_and_topic_whatever_the_partitioning(spark):
     training = documents(spark, [(seed, text(seed)) for seed in range(400)])
     unseen = text(1000).split()
     probes = documents(spark, [(1, " ".join(unseen)), (2, " ".join(random.Random(0).sample(unseen, len(unseen))))])
-    settings = ModelSettings(shard_tokens=10_000)
+    settings = ModelSettings(shard_tokens=10_000, rounds=2)
+    monkeypatch.setattr("reelindex.llm.language_model._COPIES_PER_SUM", 2)
     models = (train_language_model(docs, settings) for docs in (training, training.repartition(5)))
     first, second = (by_key(model.score(probes), "doc_id") for model in models)
     assert first[1]["base_score"] == pytest.approx(first[2]["base_score"])
