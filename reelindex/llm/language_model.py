@@ -252,7 +252,9 @@ def _train_round(
         if np.ndim(total):
             yield ([total.tobytes()],)
 
-    copies = dealt.select("shard", "draw", "text").groupBy("shard").applyInArrow(train, "sum binary")
+    # Hashing would give some tasks many shards and others none.
+    one_per_task = dealt.selectExpr("int(shard) AS shard", "draw", "text").repartitionById(shards, "shard")
+    copies = one_per_task.groupBy("shard").applyInArrow(train, "sum binary")
     while shards > _COPIES_PER_SUM:
         shards = math.ceil(shards / _COPIES_PER_SUM)
         copies = map_batches(copies.repartition(shards), add_up, "sum binary")
