@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reelindex.llm.ragged import distinct_words, owners_of, scramble, sizes_of, split_words
+from reelindex.llm.ragged import as_lists, distinct_words, owners_of, scramble, sizes_of, split_words
 
 
 def signatures(texts: pa.Array, shingle_words: int, length: int) -> np.ndarray:
@@ -27,7 +27,12 @@ def signatures(texts: pa.Array, shingle_words: int, length: int) -> np.ndarray:
 
 
 class ShingleSets:
-    """The shingles of some texts, numbered without hashing so that comparisons are exact."""
+    """The shingles of some texts, numbered without hashing so that comparisons are exact.
+
+    A text *deviates* in the shingles that it lacks though most have them, and in those it has though most
+    don't. Two texts differ exactly where one deviates and the other doesn't. Comparing near copies thus
+    takes a step for each deviation that they share, and none for all the text they have in common.
+    """
 
     def __init__(self, texts: pa.Array, shingle_words: int) -> None:
         words = split_words(texts)
@@ -36,16 +41,34 @@ class ShingleSets:
         coded = pa.Array.from_buffers(width, len(shingles), [None, pa.py_buffer(shingles)]).dictionary_encode()
         self._sets = [_sorted_set(numbers) for numbers in np.split(coded.indices.to_numpy(), firsts[1:])]
         self._sizes = np.array([len(numbers) for numbers in self._sets])
-        self._marks = np.zeros(len(coded.dictionary), np.int32)
+        holders = np.bincount(np.concatenate(self._sets))
+        self._usual = np.flatnonzero(2 * holders > len(self))
+        by_text = [self._deviations(numbers) for numbers in self._sets]
+        self._deviation_counts, deviations = np.array([len(numbers) for numbers in by_text]), np.concatenate(by_text)
+        owners = np.repeat(np.arange(len(self)), self._deviation_counts)
+        self._deviating = as_lists(owners[np.argsort(deviations)], np.bincount(deviations, minlength=len(holders)))
+
+    def __len__(self) -> int:
+        return len(self._sets)
 
     def jaccard(self, text: int, others: Sequence[int]) -> np.ndarray:
-        """The similarity of one text to each of some others, of which there must be one at least."""
-        sizes = self._sizes[others]
-        self._marks[self._sets[text]] = 1
-        in_both = self._marks.take(np.concatenate([self._sets[other] for other in others]))
-        self._marks[self._sets[text]] = 0
-        shared = np.add.reduceat(in_both, np.cumsum(sizes) - sizes, dtype=np.int32)
-        return shared / (self._sizes[text] + sizes - shared)
+        """The similarity of one text to each of some others."""
+        return self._similarities(self._sets[text], others)
+
+    def jaccard_to_consensus(self, voters: Sequence[int], others: Sequence[int]) -> np.ndarray:
+        """The similarity of each of ``others`` to the shingles that more than half of the ``voters`` have."""
+        numbers, votes = np.unique(np.concatenate([self._sets[voter] for voter in voters]), return_counts=True)
+        return self._similarities(numbers[2 * votes > len(voters)], others)
+
+    def _similarities(self, numbers: np.ndarray, others: Sequence[int]) -> np.ndarray:
+        deviations = self._deviations(numbers)
+        shared = np.bincount(self._deviating.take(deviations).flatten().to_numpy(), minlength=len(self))[others]
+        in_one_only = len(deviations) + self._deviation_counts[others] - 2 * shared
+        sizes = len(numbers) + self._sizes[others]
+        return (sizes - in_one_only) / (sizes + in_one_only)
+
+    def _deviations(self, numbers: np.ndarray) -> np.ndarray:
+        return np.setxor1d(numbers, self._usual, assume_unique=True)
 
 
 def _shingles(words: pa.ListArray, numbers: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,8 +3,7 @@
 1. Exact copies are reduced to one *text* with a count, before anything is paired.
 2. An LSH forest decides which texts meet (``lsh_forest``).
 3. Texts that meet are gathered into *circles*, mostly one for each group of near copies. In a large circle,
-   the texts closest to one pivot form a *core*. Jaccard distance obeys the triangle inequality, so they
-   are all linked with each other and need no further comparing.
+   one linear pass finds the *cores*: texts that needn't be compared with each other (``cores``).
 4. Circles are cut into blocks of bounded size. A *tile* is one block, or two whose texts meet. Each tile
    verifies its meetings exactly in one call, so candidate pairs never become rows, and a large group
    spreads over many tasks.
@@ -18,17 +17,17 @@ shingle is one shingle. Null, empty and blank texts are thus all linked with eac
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelindex.graph.components import label_nodes
+from reelindex.llm.cores import NO_CORE, Detail, least_connected, with_cores
 from reelindex.llm.corpus import fingerprint, ids_and_texts, row_key, unused_name, whole_text
 from reelindex.llm.lsh_forest import Forest, find_meetings
 from reelindex.llm.minhash import ShingleSets, signatures
@@ -41,7 +40,6 @@ from reelindex.storage.scratch import Materialize, materialize, scratch_space
 _BYTES_PER_TEXT = 2048
 # The blocks of a circle are listed in shelves of this many, so that no list grows with the circle.
 _BLOCKS_PER_SHELF = 1024
-_NO_CORE = -1
 _TILE_RESULT = "text_id long, root long, linked_rows long, partners array<long>, similarities array<double>"
 
 
@@ -75,8 +73,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     with scratch_space(docs.sparkSession) as keep:
         signed = keep(_sign(docs, settings))
         texts = keep(_distinct_texts(signed))
-        within_half_the_distance = (1 + settings.forest.threshold) / 2
-        texts = materialize(_classify(texts, _find_links(docs, texts, settings, within_half_the_distance, keep), keep))
+        texts = materialize(_classify(texts, _find_links(docs, texts, settings, Detail.COUNTS, keep), keep))
         rows = materialize(signed.select("doc_id", "fingerprint"))
 
     classes = texts.groupBy("label").agg(F.min("least").alias("leader"), F.sum("copies").alias("class_size"))
@@ -98,7 +95,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
     with scratch_space(docs.sparkSession) as keep:
         texts = keep(_distinct_texts(_sign(docs, settings)))
         names = texts.select("text_id", "least.doc_id")
-        links = _find_links(docs, texts, settings, math.inf, keep).join(names, "text_id")
+        links = _find_links(docs, texts, settings, Detail.PAIRS, keep).join(names, "text_id")
         pairs = links.selectExpr("doc_id AS one", "inline(arrays_zip(partners, similarities)) AS (text_id, similarity)")
         ends = pairs.join(names, "text_id").selectExpr("array_sort(array(one, doc_id)) AS ends", "similarity")
         return materialize(ends.selectExpr("ends[0] AS doc_id", "ends[1] AS other_id", "similarity"))
@@ -111,8 +108,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """
     with scratch_space(docs.sparkSession) as keep:
         texts = keep(_distinct_texts(_sign(docs, settings)))
-        # Links needn't be counted here, so a core may take in all that is linked with its pivot.
-        classified = _classify(texts, _find_links(docs, texts, settings, settings.forest.threshold, keep), keep)
+        classified = _classify(texts, _find_links(docs, texts, settings, Detail.CLASSES, keep), keep)
         leaders = materialize(classified.groupBy("label").agg(F.min("least")["key"].alias("key")).select("key"))
     key = unused_name(docs, "key")
     return docs.withColumn(key, row_key()).dropDuplicates([key]).join(leaders.toDF(key), key, "left_semi").drop(key)
@@ -151,20 +147,21 @@ def _classify(texts: DataFrame, links: DataFrame, keep: Materialize) -> DataFram
 
 
 def _find_links(
-    docs: DataFrame, texts: DataFrame, settings: JoinSettings, core_similarity: float, keep: Materialize
+    docs: DataFrame, texts: DataFrame, settings: JoinSettings, detail: Detail, keep: Materialize
 ) -> DataFrame:
     """The rows of ``_verify``, and one without partners for each member of a core."""
     meetings = find_meetings(texts, settings.forest, keep)
     contents = docs.select(row_key().alias("key"), whole_text().alias("text")).dropDuplicates(["key"])
     met = _circles(meetings, keep).join(texts.select("text_id", "least.key", "copies"), "text_id")
-    members = keep(_assign_blocks(keep(met.join(contents, "key").drop("key")), settings, core_similarity, keep))
+    members = keep(_assign_blocks(keep(met.join(contents, "key").drop("key")), settings, detail, keep))
 
     visits = _plan_visits(meetings, members, keep).join(members, "text_id").withColumn("other", F.explode("visits"))
     tiles = visits.selectExpr(
         "least(block, other) AS low", "greatest(block, other) AS high", "text_id", "block", "nodes", "copies", "text"
     )
-    cores = members.where(F.col("core") != _NO_CORE).selectExpr("text_id", "core AS root", "copies")
-    sized = salted_join(cores, cores.groupBy("root").agg(F.sum("copies").alias("rows")), "root", spread_by="text_id")
+    cores = members.where(F.col("core") != NO_CORE).select("text_id", "core", "copies")
+    totals = cores.groupBy("core").agg(F.min("text_id").alias("root"), F.sum("copies").alias("rows"))
+    sized = salted_join(cores, totals, "core", spread_by="text_id")
     within_cores = sized.selectExpr("text_id", "root", "rows - copies AS linked_rows")
     return _verify(tiles, settings).unionByName(within_cores, allowMissingColumns=True)
 
@@ -176,27 +173,23 @@ def _circles(meetings: DataFrame, keep: Materialize) -> DataFrame:
     return circles.select("text_id", F.coalesce("circle", "first").alias("circle"))
 
 
-def _assign_blocks(met: DataFrame, settings: JoinSettings, core_similarity: float, keep: Materialize) -> DataFrame:
-    """Give each text its ``block``, and as ``core`` the pivot that it is close enough to."""
+def _assign_blocks(met: DataFrame, settings: JoinSettings, detail: Detail, keep: Materialize) -> DataFrame:
+    """Give each text its ``core``, ``block`` and ``shelf``."""
 
-    @F.arrow_udf("double")
-    def similarity(texts: pa.Array, pivots: pa.Array) -> pa.Array:
-        pairs = (pa.array(pair, pa.string()) for pair in zip(texts.to_pylist(), pivots.to_pylist()))
-        return pa.array([ShingleSets(pair, settings.shingle_words).jaccard(0, [1])[0] for pair in pairs], pa.float64())
+    def in_parts(rows: DataFrame, *group: str) -> DataFrame:
+        """Add the ``part`` of its group that a text belongs to; null if the whole group fits a block."""
+        parts = F.ceil(F.sum(F.octet_length("text") + _BYTES_PER_TEXT) / settings.block_bytes).alias("parts")
+        large = keep(rows.groupBy(*group).agg(parts).where("parts > 1"))
+        sized = salted_join(rows, large, group, "left", spread_by="text_id")
+        return sized.withColumn("part", F.pmod(F.xxhash64("text_id"), "parts")).drop("parts")
 
-    def placed(rows: DataFrame, core: Column, part: Column) -> DataFrame:
-        rows = rows.withColumn("core", core.cast("long"))
-        block, shelf = F.xxhash64("circle", "core", part), F.floor(part / _BLOCKS_PER_SHELF)
-        return rows.select("text_id", "copies", "text", "core", block.alias("block"), shelf.alias("shelf"))
-
-    parts = F.ceil(F.sum(F.octet_length("text") + _BYTES_PER_TEXT) / settings.block_bytes).alias("parts")
-    large = met.groupBy("circle").agg(parts, F.min("text_id").alias("pivot")).where("parts > 1")
-    large = keep(large.join(met.selectExpr("text_id AS pivot", "text AS pivot_text"), "pivot"))
-    in_small = salted_join(met, large.select("circle"), "circle", "left_anti", spread_by="text_id")
-    in_large = salted_join(met, large, "circle", spread_by="text_id")
-    core = F.when(similarity("text", "pivot_text") >= core_similarity, F.col("pivot")).otherwise(_NO_CORE)
-    part = F.pmod(F.xxhash64("text_id"), "parts")
-    return placed(in_small, F.lit(_NO_CORE), F.lit(0)).union(placed(in_large, core, part))
+    cut = in_parts(met, "circle")
+    in_small = cut.where("part IS NULL").withColumn("core", F.lit(NO_CORE).cast("long"))
+    in_large = with_cores(cut.dropna(subset="part"), settings.shingle_words, settings.forest.threshold, detail, keep)
+    # A core visits every block outside it, so the few texts out there are cut anew, into as few as they fill.
+    members = in_small.unionByName(in_parts(in_large, "circle", "core")).fillna({"part": 0})
+    block, shelf = F.xxhash64("circle", "core", "part"), F.floor(F.col("part") / _BLOCKS_PER_SHELF)
+    return members.select("text_id", "copies", "text", "core", block.alias("block"), shelf.alias("shelf"))
 
 
 def _plan_visits(meetings: DataFrame, members: DataFrame, keep: Materialize) -> DataFrame:
@@ -204,7 +197,7 @@ def _plan_visits(meetings: DataFrame, members: DataFrame, keep: Materialize) ->
     present = keep(meetings.drop("first").join(members.select("text_id", "core", "block", "shelf"), "text_id"))
     hosts = present.groupBy("node", F.col("core").alias("hosting"), "shelf").agg(F.collect_set("block").alias("blocks"))
     guests = present.select("node", "core").distinct()
-    open_to = guests.join(hosts, "node").where(f"core != hosting OR core = {_NO_CORE}")
+    open_to = guests.join(hosts, "node").where(f"core != hosting OR core = {NO_CORE}")
     invited = salted_join(present.select("text_id", "node", "core"), open_to, ["node", "core"], spread_by="text_id")
     visits = F.array_distinct(F.flatten(F.collect_list("blocks")))
     return invited.groupBy("text_id", "shelf").agg(F.collect_set("node").alias("nodes"), visits.alias("visits"))
@@ -223,7 +216,7 @@ def _verify(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
         lesser, greater, similarities = _links_in(tile, settings)
         linked_rows = np.bincount(lesser, copies[greater], len(ids)) + np.bincount(greater, copies[lesser], len(ids))
         counts = np.bincount(lesser, minlength=len(ids))
-        roots = ids[_least_connected(len(ids), lesser, greater)]
+        roots = ids[least_connected(len(ids), lesser, greater)]
         partners = as_lists(ids[greater], counts), as_lists(similarities, counts)
         columns = [ids, roots, linked_rows.astype(np.int64), *partners]
         return pa.table(columns, schema=layout).filter(linked_rows > 0)
@@ -250,21 +243,3 @@ def _links_in(tile: pa.RecordBatch, settings: JoinSettings) -> tuple[np.ndarray,
     similarities = np.concatenate([[], *map(sets.jaccard, texts, np.split(greater, firsts[1:]))])
     linked = similarities >= settings.forest.threshold
     return lesser[linked], greater[linked], similarities[linked]
-
-
-def _least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the least that the edges connect it with."""
-    least = np.arange(count)
-    while (least[one] != least[other]).any():
-        np.minimum.at(least, np.maximum(least[one], least[other]), np.minimum(least[one], least[other]))
-        while (least != least[least]).any():
-            least = least[least]
-    return least
-
-
-def _pairs(links: DataFrame, texts: DataFrame) -> DataFrame:
-    names = texts.select("text_id", "least.doc_id")
-    pairs = links.join(names, "text_id").selectExpr("doc_id", "inline(arrays_zip(partners, similarities))")
-    named = pairs.join(names.toDF("partners", "other_id"), "partners")
-    ends = F.array_sort(F.array("doc_id", "other_id"))
-    return named.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), F.col("similarities").alias("similarity"))
