@@ -96,7 +96,9 @@ def write_token_store(
     # A file takes as much text as a task would read.
     parts = max(spark.sparkContext.defaultParallelism, (text_bytes or 0) / spark._jconf.filesMaxPartitionBytes())
     order = ["doc_id", "tie"]
-    ranges = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(math.ceil(parts), *order)
+    # Where a row was read tells its repeats apart, so that a great many of them spread over several files.
+    keyed = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranges = keyed.repartitionByRange(math.ceil(parts), *order, "origin")
     ordered = ranges.sortWithinPartitions(*order).select("doc_id", "text", F.spark_partition_id().alias("part"))
     with scratch_space(spark) as keep:
         _with_global_start(keep(_write_frames(ordered, encoder, files, settings))).write.parquet(f"{folder}/index")

@@ -90,3 +90,10 @@ def test_a_store_needs_no_examples_and_widens_for_large_ids(spark, tmp_path, row
     address = (tmp_path / "new").as_uri()
     store = write_token_store(documents(spark, rows), address, vocabulary_file(VOCABULARY), settings)
     assert tuples(store.read(), "doc_id", "ids") == expected
+
+
+def test_a_row_with_a_great_many_repeats_spreads_over_several_files(spark, tmp_path):
+    docs = spark.range(0, 4000, numPartitions=8).selectExpr("7L AS doc_id", "'the' AS text")
+    store = write_token_store(docs, str(tmp_path / "store"), vocabulary_file(VOCABULARY))
+    assert tuples(store.read(), "start", "n_tokens") == in_order((2 * number, 2) for number in range(4000))
+    assert len(set(tuples(store.index, "file"))) >= min(4, spark.sparkContext.defaultParallelism)
