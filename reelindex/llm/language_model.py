@@ -8,7 +8,7 @@ Tokens are words (runs of anything but ASCII white space, A to Z in lower case)
   word has a probability, known or not.
 - **Training.** All training documents are dealt into shards by hash. The shards of a round each train a
   copy of the network, and the copies are averaged (McDonald, Hall and Mann 2010). Neither the cluster's
-  size nor the input's partitioning affects the model beyond rounding.
+  size nor the input's partitioning affects the model beyond rounding, unless one id has more rows than a shard.
 - **Scoring.** One pass runs the network over each document from start to end. The counts of the commonest
   words travel with it, and those of the long tail are fetched by a join.
 """
@@ -40,6 +40,8 @@ _ENDING_BYTES = 2
 _LONGEST_COMMON_WORD = 32
 # Copies of the network are added up in a tree, so that no task reads more of them and no more are collected.
 _COPIES_PER_SUM = 16
+# Any id beyond the hottest thousand holds less than a thousandth of the rows.
+_MAX_HOT_IDS = 1000
 # How much text a task holds. Counting and the network both gain from seeing many documents at once.
 _PORTION_BYTES = 32 * 1024 * 1024
 
@@ -185,7 +187,7 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
     symbols = _choose_symbols(counts, short, documents, settings)
     network = Gru.untrained(symbols.masses, settings.hidden, settings.classes)
     shards = math.ceil(tokens / settings.shard_tokens)
-    dealt = texts.withColumn("draw", F.xxhash64("doc_id", "text")).withColumn("shard", F.pmod("draw", F.lit(shards)))
+    dealt = deal_into_shards(texts, shards)
     ends = {math.ceil(shards ** (number / (settings.rounds - 1))) for number in range(settings.rounds - 1) if shards}
     for number, (first, end) in enumerate(pairwise(sorted({0, *ends, shards})), start=1):
         part = dealt.where(F.col("shard").between(first, end - 1))
@@ -193,6 +195,19 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
     return LanguageModel(network, symbols, counts, common, documents, tokens, distinct_tokens)
 
 
+def deal_into_shards(texts: DataFrame, shards: int) -> DataFrame:
+    """Give each row its ``shard`` and the ``draw`` that orders it there, by a hash of its id and text.
+
+    The rows of a hot id, null included, may all be equal. Their place in the input then spreads them.
+    """
+    identity, name = [F.col("doc_id"), F.col("text")], "xxhash64(doc_id)"
+    if shards > 1:
+        hottest, rows = texts.selectExpr(f"approx_top_k({name}, {_MAX_HOT_IDS})", "count(*)").first()
+        if hot := [key for key, count in hottest if count > max(1, rows / min(shards, _MAX_HOT_IDS))]:
+            identity.append(F.when(F.expr(name).isin(hot), F.monotonically_increasing_id()))
+    return texts.withColumn("draw", F.xxhash64(*identity)).withColumn("shard", F.pmod("draw", F.lit(shards)))
+
+
 def _places(values: pa.Array, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Where each value stands ``among`` others; behind the last if it is missing."""
     return pc.index_in(values, among).fill_null(len(among)).to_numpy()

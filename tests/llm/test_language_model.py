@@ -9,7 +9,7 @@ import pytest
 
 from reelindex.llm import gru
 from reelindex.llm.gru import END, Gru
-from reelindex.llm.language_model import ModelSettings, train_language_model
+from reelindex.llm.language_model import ModelSettings, deal_into_shards, train_language_model
 from tests.llm.corpora import ascii_lower, documents, in_order, odd_rows, plain_words, tuples
 from tests.support import by_key, spark_settings
 
@@ -100,3 +100,10 @@ def test_the_model_learns_order_and_topic_whatever_the_partitioning(spark, monke
     assert first[1]["base_score"] == pytest.approx(first[2]["base_score"])
     assert first[2]["score"] < first[1]["base_score"] < 2 * first[1]["score"]
     assert first[1]["score"] == pytest.approx(second[1]["score"], rel=1e-3)
+
+
+@pytest.mark.parametrize("hot_id", ["1L", "NULL"])
+def test_a_row_that_is_a_third_of_the_corpus_overfills_no_shard(spark, hot_id):
+    texts = spark.range(30_000).selectExpr(f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "'one text' AS text")
+    sizes = Counter(tuples(deal_into_shards(texts, 20), "shard"))
+    assert sizes.total() == 30_000 and max(sizes.values()) < 1.2 * 30_000 / 20
