@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelindex.model import DocumentModel, Entity, Relation, Tables, names_of
 from reelindex.operators.changes import TimeRange, has_unreadable_time, ranges_after, reached_by
 from reelindex.operators.frames import estimated_bytes, is_small
+from reelindex.operators.keys import have_text_ids, unpacked, with_packed_ids
 from reelindex.operators.links import (
     has_listed_role,
     has_role,
@@ -19,12 +20,13 @@ from reelindex.operators.links import (
     members_of,
     roots_of,
 )
+from reelindex.operators.sieve import likely_matches
 from reelindex.operators.validation import is_storable
 from reelindex.schemas import UNREADABLE
 from reelindex.storage.scratch import Materialize, materialize, with_known_size
 
 # Beyond this share of the roots, setting their links aside costs more than it saves.
-_SMALL_SHARE = 0.1
+_SMALL_SHARE = 0.05
 
 
 def denormalize(tables: Tables, model: DocumentModel) -> DataFrame:
@@ -36,11 +38,12 @@ def denormalize(tables: Tables, model: DocumentModel) -> DataFrame:
     Each relation is reduced to one row per root before it meets the others. Joining them first
     would multiply a root's credits by its genres.
     """
+    pack = _is_worth_packing(tables, model)
     lists = [
-        _nested_lists(_listed_links(tables, relation), members_of(tables, relation), relation)
+        _nested_lists(_listed_links(tables, relation), members_of(tables, relation), relation, pack)
         for relation in model.relations
     ]
-    return _assemble(roots_of(tables, model), lists, model).select(*model.schema.names)
+    return _assemble(roots_of(tables, model), lists, model, pack).select(*model.schema.names)
 
 
 def denormalize_some(
@@ -48,20 +51,22 @@ def denormalize_some(
 ) -> DataFrame:
     """The documents of the roots that ``wanted`` lists once each by ``id``, with its further columns.
 
-    Where those are a small share of all roots, their links are picked out first. The large tables
-    are then only scanned, and what is shuffled is in proportion to the documents built.
+    Roots and links are narrowed as they are read, so they are shuffled in proportion to the documents
+    built. Where those are few, their links are set aside first, and the members too are only scanned.
     """
     (roots, carried), ids = _roots_with_faults(tables, model), wanted.select("id")
-    is_small_share = estimated_bytes(ids) < _SMALL_SHARE * estimated_bytes(roots.select("id"))
+    are_few = is_small(ids) and estimated_bytes(ids) < _SMALL_SHARE * estimated_bytes(roots.select("id"))
+    pack = not are_few and have_text_ids([ids]) and _is_worth_packing(tables, model)
     lists = []
     for relation in model.relations:
         listed, members = _listed_links(tables, relation), members_of(tables, relation)
-        links = join_by_root(listed, ids, "left_semi")
-        if is_small_share and not is_small(members):
+        links = likely_matches(listed, ids)
+        if are_few and not is_small(members):
             # Copies of one link would compress to a file that only looks small enough to broadcast.
             listed = links = with_known_size(links.distinct(), keep)
-        lists.append(_nested_lists(links, members, relation, table=listed))
-    documents = _assemble(roots.join(wanted, "id"), lists, model)
+        lists.append(_nested_lists(links, members, relation, pack, table=listed))
+    roots = likely_matches(roots, ids) if pack or not is_small(wanted) else roots
+    documents = _assemble(roots, lists, model, pack, wanted)
     return documents.select(*model.schema.names, *carried, *wanted.drop("id").columns)
 
 
@@ -77,14 +82,14 @@ def denormalize_changed(tables: Tables, model: DocumentModel, ranges: Mapping[st
         changed = times.contains(F.col(entity.changed_at)) if times else F.lit(False)
         return [(changed | has_unreadable_time(tables, entity)).alias(reached_by(entity.feed))] if entity.feed else []
 
-    lists = []
+    lists, pack = [], _is_worth_packing(tables, model)
     for relation in model.relations:
         members = members_of(tables, relation, *flags(relation.member))
-        lists.append(_nested_lists(links_of(tables, relation).dropna(subset="id"), members, relation))
+        lists.append(_nested_lists(links_of(tables, relation).dropna(subset="id"), members, relation, pack))
 
     names = list(map(reached_by, model.feeds))
     roots, carried = _roots_with_faults(tables, model, *flags(model.root))
-    documents = _assemble(roots, lists, model).fillna(False, names)
+    documents = _assemble(roots, lists, model, pack).fillna(False, names)
     return documents.where(F.array_contains(F.array(*names), True)).select(*model.schema.names, *carried, *names)
 
 
@@ -127,23 +132,45 @@ def _listed_links(tables: Tables, relation: Relation) -> DataFrame:
     return links_of(tables, relation).where(has_listed_role(relation))
 
 
+def _is_worth_packing(tables: Tables, model: DocumentModel) -> bool:
+    """Unless the members can be broadcast, links are shuffled twice, and they consist of little but ids."""
+    members = [members_of(tables, relation) for relation in model.relations]
+    if all(map(is_small, members)):
+        return False
+    links = (links_of(tables, relation) for relation in model.relations)
+    return have_text_ids([roots_of(tables, model), *members, *links])
+
+
 def _nested_lists(
-    links: DataFrame, members: DataFrame, relation: Relation, table: DataFrame | None = None
+    links: DataFrame, members: DataFrame, relation: Relation, pack: bool, table: DataFrame | None = None
 ) -> DataFrame:
     """One row per linked root ``id`` with all lists of the relation, and whether any member has each further flag.
 
     Repeats are dropped before the shuffle, so a group holds no more than the document itself will.
+    With ``pack``, ids travel packed, and the root's stays so.
     """
-    member = F.struct(F.col("member_id").alias("id"), "name")
-    lists = (
-        F.sort_array(F.collect_set(F.when(has_role(role), member))).alias(name) for name, role in relation.lists.items()
-    )
+
+    def listed(role: str | None) -> Column:
+        found = F.collect_set(F.when(has_role(role), F.struct(F.col("member_id").alias("id"), "name")))
+        if pack:
+            found = F.transform(found, lambda member: member.withField("id", unpacked(member["id"])))
+        return F.sort_array(found)
+
+    if pack:
+        links, members, table = map(with_packed_ids, (links, members, links if table is None else table))
+    lists = (listed(role).alias(name) for name, role in relation.lists.items())
     flags = (F.bool_or(flag).alias(flag) for flag in members.columns if flag not in ("member_id", "name"))
     return join_by_member(links, members, table=table).groupBy("id").agg(*lists, *flags)
 
 
-def _assemble(roots: DataFrame, lists: Sequence[DataFrame], model: DocumentModel) -> DataFrame:
-    documents = roots
+def _assemble(
+    roots: DataFrame, lists: Sequence[DataFrame], model: DocumentModel, pack: bool, wanted: DataFrame | None = None
+) -> DataFrame:
+    documents = with_packed_ids(roots, ["id"]) if pack else roots
+    if wanted is not None:
+        documents = documents.join(with_packed_ids(wanted, ["id"]) if pack else wanted, "id")
     for of_relation in lists:
         documents = documents.join(of_relation, "id", "left")
+    if pack:
+        documents = documents.withColumn("id", unpacked(F.col("id")))
     return with_names(documents.withColumns({name: F.expr(f"ifnull({name}, array())") for name in model.lists}), model)

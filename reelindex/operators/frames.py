@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 # About what one task reads from a file.
 TASK_BYTES = 128 * 1024 * 1024
+# So many narrow rows take about that much memory in a few aggregations on top of each other.
+GROUPED_ROWS = TASK_BYTES // 512
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -62,3 +64,21 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     if rows.isStreaming or estimated_bytes(rows) >= cores * TASK_BYTES:
         return rows
     return rows.repartition(cores, key)
+
+
+def in_pieces(rows: DataFrame, key: str, piece_bytes: int) -> DataFrame:
+    """Like ``use_all_cores``, with about ``piece_bytes`` of input to a task at most: for work that multiplies rows."""
+    pieces = min(estimated_bytes(rows), input_bytes(rows) or 0) // piece_bytes + 1
+    if pieces <= rows.sparkSession.sparkContext.defaultParallelism:
+        return use_all_cores(rows, key)
+    return rows.repartition(pieces, key)
+
+
+def in_groupable_parts(rows: DataFrame, keys: Sequence[str], count: int | None) -> DataFrame:
+    """Shuffle about ``count`` narrow rows by ``keys``, to so many tasks that each can hold its groups in memory.
+
+    Left alone, Spark sizes tasks by compressed bytes, which say little about the hash tables that they fill.
+    """
+    if not count or count <= GROUPED_ROWS:
+        return rows.repartition(*keys)
+    return rows.repartition(max(count // GROUPED_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism), *keys)

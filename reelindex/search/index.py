@@ -13,15 +13,19 @@ from pyspark.sql.types import DataType
 from reelindex.concurrency import run_together
 from reelindex.functions.analysis import Analyzer
 from reelindex.functions.literals import is_one_of
-from reelindex.operators.frames import use_all_cores
+from reelindex.operators.frames import TASK_BYTES, in_pieces, use_all_cores
+from reelindex.operators.keys import digest
+from reelindex.operators.sieve import without_keys
 from reelindex.schemas import LONG, TEXT, extended, record
 from reelindex.search.postings import UNITS, analyze, analyzed_units, count_terms, posting_schema, unit_list
 from reelindex.storage.keyed_table import KeyedTable, bucket_of
-from reelindex.storage.scratch import materialize, scratch_space
+from reelindex.storage.scratch import Materialize, materialize, scratch_space
 from reelindex.storage.totals import RunningTotals
 
 # Up to this many query terms are handed to the Parquet reader as a filter.
 MAX_PUSHED_TERMS = 5000
+# A task indexes this much of the documents' files, so that it can sort their postings in memory.
+SEGMENT_BYTES = TASK_BYTES // 16
 
 _IS_MARKER = "term IS NULL"
 
@@ -158,20 +162,23 @@ class IndexStore:
             self.build(collection.read(current), current)
         else:
             written = collection.written_after(done, current)
-            changed = self._with_new_texts(written, collection.lookup(written.select("id"), as_of=done))
+            indexed = collection.lookup(written.select("id"), as_of=done, exact=False)
             with scratch_space(collection.spark) as keep:
-                self.refresh(keep(changed), current)
+                self.refresh(keep(self._with_new_texts(written, indexed, keep)), current)
 
-    def _with_new_texts(self, written: DataFrame, indexed: DataFrame) -> DataFrame:
+    def _with_new_texts(self, written: DataFrame, indexed: DataFrame, keep: Materialize) -> DataFrame:
         """Overlapping polls, replays and new ratings all rewrite documents whose postings are still right."""
-        texts = F.struct(*dict.fromkeys(field.split(".")[0] for field in self.fields))
-        old = indexed.select("id", texts.alias("old"))
-        pairs = written.select("id", texts.alias("new")).join(old, "id", "left")
-        return pairs.where("NOT new <=> old").select("id", "new.*")
+        columns = list(dict.fromkeys(field.split(".")[0] for field in self.fields))
+        texts = digest(F.struct(*columns))
+        pairs = written.select("id", texts.alias("new")).join(indexed.select("id", texts.alias("old")), "id", "left")
+        verdicts = keep(pairs.groupBy("id").agg(F.expr("bool_and(new <=> old) AS is_same")))
+        same, changed = (verdicts.where(condition).select("id") for condition in ("is_same", "NOT is_same"))
+        return without_keys(written.select("id", *columns), same, others=changed)
 
     def _postings_and_markers(self, documents: DataFrame) -> DataFrame:
-        postings = count_terms(analyzed_units(documents, self.fields, self.analyzer))
-        markers = documents.selectExpr("id", f"{unit_list(documents, self.fields)} AS units")
+        units, segments = unit_list(documents, self.fields), in_pieces(documents, "id", SEGMENT_BYTES)
+        postings = count_terms(analyze(segments.selectExpr("id", f"inline({units})"), self.analyzer))
+        markers = documents.selectExpr("id", f"{units} AS units")
         return postings.unionByName(markers, allowMissingColumns=True)
 
     def _update_statistics(self) -> None:

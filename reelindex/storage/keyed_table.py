@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelindex.functions.literals import is_one_of
-from reelindex.operators.frames import TASK_BYTES, estimated_bytes, input_bytes, literal_rows, union_all
+from reelindex.operators.frames import TASK_BYTES, estimated_bytes, input_bytes, is_small, literal_rows, union_all
+from reelindex.operators.sieve import likely_matches, without_keys
 from reelindex.schemas import INT, LONG, TEXT, extended
 from reelindex.storage import folders
+from reelindex.storage.scratch import COMPRESSION
 from reelindex.storage.versions import Write, Writes
 
 VERSION = "_version"
@@ -31,10 +33,19 @@ VERSION = "_version"
 # A bucket is meant to hold this much. Their number is a power of two, so all divide the greatest.
 BUCKET_BYTES = TASK_BYTES
 MAX_BUCKETS = 4096
+# A task of a fresh start writes its own file for each of up to this many buckets. With more, the files
+# would be so small that it pays to shuffle the rows first.
+MAX_FILES_PER_TASK = 64
 # Up to this many keys are handed to the Parquet reader as a filter.
 MAX_PUSHED_KEYS = 5000
 
 _BUCKETS_IF_SIZE_UNKNOWN = 16
+_WRITE_OPTIONS = {
+    "compression": COMPRESSION,
+    # Room for a hundred thousand ids, so that a file spells out a much-repeated one only once.
+    "parquet.dictionary.page.size": TASK_BYTES // 32,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 # The partition columns of a screened write and of a large one.
 _ACCEPTED = "_accepted"
 _BUCKET = "_bucket"
@@ -65,7 +76,7 @@ class KeyedTable:
     A table that is derived from another one passes that table's version as ``progress``. The mark
     is stored in the same step as the rows, so after a crash the two never disagree.
 
-    If every upsert has a row for each of its keys that meets the SQL condition ``marker``, only those
+    If every write has a row for each of its keys that meets the SQL condition ``marker``, only those
     rows are read to hide older ones.
     """
 
@@ -153,17 +164,19 @@ class KeyedTable:
         """Like ``read``, with a column ``_version`` that tells which write each row came from."""
         return self._newest_rows(self.writes.live(as_of))
 
-    def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+    def lookup(self, keys: DataFrame, as_of: int | None = None, exact: bool = True) -> DataFrame:
         """The rows of ``read(as_of)`` that match ``keys``, which has all or some of the key's columns.
 
-        The files are narrowed before anything else is done, so a few keys never shuffle the table.
+        The files are narrowed before anything else is done, so a few keys never shuffle the table, and many
+        shuffle little more than their own rows. A caller who joins on the keys anyway can spare that too:
+        unless the lookup is ``exact``, some rows of other keys may come along.
         """
         live, column = self.writes.live(as_of), self._bucket_value
         if column not in keys.columns or not any(write.buckets for write in live):
-            return self._newest_rows(live, keys.distinct()).drop(VERSION)
+            return self._rows_of(live, keys, exact)
         few = keys.select(column, bucket_of(column)).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
         if len(few) > MAX_PUSHED_KEYS:
-            return self._newest_rows(live, keys.distinct()).drop(VERSION)
+            return self._rows_of(live, keys, exact)
         rows = self._newest_rows(live, keys.distinct(), {bucket for _, bucket in few}).drop(VERSION)
         is_text = self.schema[column].dataType == TEXT
         return rows.where(is_one_of(column, (value for value, _ in few))) if is_text else rows
@@ -202,26 +215,49 @@ class KeyedTable:
         partitions = [_ACCEPTED] if _ACCEPTED in rows.columns else []
         if write.buckets:
             partitions.append(_BUCKET)
-            # Rebalancing gives each bucket a few files of even size, however hot it is.
-            rows = rows.withColumn(_BUCKET, bucket_of(self._bucket_value) % write.buckets).hint("rebalance", _BUCKET)
+            rows = rows.withColumn(_BUCKET, bucket_of(self._bucket_value) % write.buckets)
+            if write.kind == "compact" or write.buckets > MAX_FILES_PER_TASK:
+                # Rebalancing gives each bucket a few files of even size, however hot it is.
+                rows = rows.hint("rebalance", _BUCKET)
         if self.sort_by or write.buckets:
             rows = rows.sortWithinPartitions(*partitions, *(self.sort_by or self.key))
         self.writes.begin(write)
-        writer = rows.write.partitionBy(partitions).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{write.name}")
+        rows.write.partitionBy(partitions).options(**_WRITE_OPTIONS).parquet(f"{self.path}/{write.name}")
 
     def _next_version(self) -> int:
         return max((write.version for write in self.writes.begun()), default=0) + 1
 
+    def _rows_of(self, writes: Sequence[Write], keys: DataFrame, exact: bool) -> DataFrame:
+        if is_small(keys):
+            return self._newest_rows(writes, keys.distinct()).drop(VERSION)
+        rows = self._without_hidden(likely_matches(self._scan(writes), keys), writes)
+        return (rows.join(keys.distinct(), keys.columns, "left_semi") if exact else rows).select(*self.schema.names)
+
     def _newest_rows(
         self, writes: Sequence[Write], keys: DataFrame | None = None, buckets: Collection[int] | None = None
     ) -> DataFrame:
         rows = self._scan(writes, keys, buckets)
+        if len(writes) < 2 or (keys is None and buckets is None):
+            return self._without_hidden(rows, writes)
+        later = self._scan(writes[1:], keys, buckets if self._bucket_value in self.key else None)
+        return self._not_older_than(rows, later)
+
+    def _without_hidden(self, rows: DataFrame, writes: Sequence[Write]) -> DataFrame:
+        """The newest among ``rows``, which hold either all or none of a key's rows in ``writes``."""
         if len(writes) < 2:
             return rows
         # Only the keys of the later writes are needed to hide older rows. While they are few, Spark
-        # broadcasts them and the bulk of the table is never shuffled.
-        later = self._scan(writes[1:], keys, buckets if self._bucket_value in self.key else None)
+        # broadcasts them. Otherwise keys and versions are sorted out alone, unless rows are little else.
+        later = self._scan(writes[1:])
+        later_keys = later.select(*self.key, VERSION)
+        if is_small(later_keys) or 3 * estimated_bytes(later_keys) > 2 * estimated_bytes(later):
+            return self._not_older_than(rows, later)
+        stamps = rows.where(self.marker or "true").where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.key))
+        history, newest = stamps.groupBy(*self.key).agg(F.collect_set(VERSION).alias("_all")), F.array_max("_all")
+        hidden = history.select(*self.key, F.explode(F.array_remove("_all", newest)).alias(VERSION))
+        return without_keys(rows, hidden, others=history.select(*self.key, newest.alias(VERSION)))
+
+    def _not_older_than(self, rows: DataFrame, later: DataFrame) -> DataFrame:
         later = later.where(self.marker or "true").groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
         same_key = " AND ".join(f"stored.`{column}` = later.`{column}`" for column in self.key)
         is_hidden = F.expr(f"{same_key} AND stored.{VERSION} < later.{VERSION}")

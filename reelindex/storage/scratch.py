@@ -19,6 +19,9 @@ from reelindex.storage.folders import file_system
 
 Materialize = Callable[[DataFrame], DataFrame]
 
+# Spark's default, Snappy, leaves hexadecimal ids at their full size.
+COMPRESSION = "zstd"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
@@ -55,7 +58,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Materialize]:
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.option("compression", COMPRESSION).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
