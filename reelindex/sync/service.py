@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row
 from reelindex.concurrency import run_together
 from reelindex.functions.times import shifted
 from reelindex.operators.changes import TimeRange, high_water_marks, ranges_after, scan_changes, undated_changes
-from reelindex.operators.frames import literal_rows, union_all
+from reelindex.operators.frames import input_bytes, is_small, literal_rows, union_all
 from reelindex.schemas import CURSOR
 from reelindex.storage.cursors import CursorStore
 from reelindex.storage.keyed_table import KeyedTable, Screening
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+# Once this share of a large member table has changed, most documents are reached: each has several members.
+_SWEEPING_SHARE = 0.25
+
 # Brings something derived from the collection up to date, such as a search index. One that delivers
 # documents gives the number that the receiver has refused.
 Follower = Callable[[KeyedTable], int | None]
@@ -150,15 +153,26 @@ class SyncService:
                 self._update_followers()
                 return []
 
-            if is_load:
+            if is_load or self._are_sweeping(marks):
                 closed = {feed: TimeRange(starts.get(feed), mark.updated_at) for feed, mark in marks.items()}
-                outcome = self.collection.load(self.source, closed, replace=is_new)
+                outcome = self.collection.load(self.source, closed, replace=is_load and is_new)
             else:
                 taken = union_all([changes.select("feed", "id"), *undated_changes(tables, self.model, feeds)])
                 outcome = self.collection.update(self.source, taken)
             moved = {feed: max(mark.updated_at, cursors.get(feed, datetime.min)) for feed, mark in marks.items()}
             return self._commit(marks, outcome, moved, saved=cursors)
 
+    def _are_sweeping(self, marks: Mapping[str, Row]) -> bool:
+        """Whether one pass over the whole source costs less than tracing the changes to their documents first."""
+        tables = self.source.read_all(entity.table for entity in self.model.feeds.values())
+        if undated_changes(tables, self.model, self.model.feeds):
+            return False
+        members = {feed: tables[self.model.feeds[feed].table] for feed in marks if feed != self.model.root.feed}
+        return any(
+            not is_small(rows) and input_bytes(rows) and marks[feed].changes >= _SWEEPING_SHARE * rows.count()
+            for feed, rows in members.items()
+        )
+
     def _changes(self, ranges: Mapping[str, TimeRange]) -> DataFrame:
         tables = self.source.read_all(self.model.feeds[feed].table for feed in ranges)
         return scan_changes(tables, self.model, ranges)
