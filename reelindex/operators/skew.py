@@ -8,11 +8,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.operators.frames import estimated_bytes, is_small, shuffle_partitions
+from reelindex.operators.frames import TASK_BYTES, estimated_bytes, is_small, shuffle_partitions
+from reelindex.operators.keys import key_hash
+
+# The lookup rows of the commonest keys are broadcast up to this size in memory.
+COMMON_KEY_BYTES = TASK_BYTES // 4
+_BYTES_PER_ENTRY = 64
 
 # Any key beyond the hottest thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
@@ -54,21 +60,35 @@ def salted_join(
 
     hot = ", ".join(f"{key}L" for key in salts)
     counts = f"map_from_arrays(array({hot}), array({', '.join(map(str, salts.values()))}))"
-    salt_count = F.expr(f"if({_key_hash(keys)} IN ({hot}), {counts}[{_key_hash(keys)}], 1)")
+    salt_count = F.expr(f"if({key_hash(keys)} IN ({hot}), {counts}[{key_hash(keys)}], 1)")
     # The partition number also spreads exact copies, and is the same when a lost task runs again.
     salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), salt_count)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    """Keys are hashed as text, so that both sides agree even if their numeric types differ."""
-    return f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"
+def join_with_totals(rows: DataFrame, totals: DataFrame, on: Sequence[str], count: str) -> DataFrame:
+    """``rows.join(totals, on)`` for stored ``totals``: a few numbers per key, among them the ``count`` of its rows.
+
+    The totals of the commonest keys are broadcast, up to a fixed size. Only the rows of the other keys
+    are shuffled. With words, those are few, and none of their keys is hot.
+    """
+    keys = list(on)
+    if is_small(totals):
+        return rows.join(totals, keys)
+    grade = F.floor(4 * F.log2(F.greatest(count, F.lit(1))))
+    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY)
+    sizes = dict(sorted(totals.groupBy(grade).agg(size).collect(), reverse=True))
+    too_many = (level for level, so_far in zip(sizes, accumulate(sizes.values())) if so_far > COMMON_KEY_BYTES)
+    is_common = grade > next(too_many, -1)
+    common = F.broadcast(totals.where(is_common))
+    of_rare_keys = rows.join(common, keys, "left_anti").join(totals.where(~is_common), keys)
+    return rows.join(common, keys).unionByName(of_rare_keys)
 
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of salts for the hash of each hot key, hottest first. A sketch finds them without shuffling rows."""
-    sketch = f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS}, {4 * _MAX_HOT_KEYS})"
+    sketch = f"approx_top_k({key_hash(keys)}, {_MAX_HOT_KEYS}, {4 * _MAX_HOT_KEYS})"
     fraction = min(1.0, max(_PROBED_FRACTION, _PROBED_BYTES / max(1, estimated_bytes(rows))))
     hottest, total = rows.select(*keys).sample(fraction, seed=0).selectExpr(sketch, "count(*)").first()
     pieces = shuffle_partitions(rows) * _PIECES_PER_PARTITION

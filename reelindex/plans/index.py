@@ -12,7 +12,7 @@ from reelindex.concurrency import run_together
 from reelindex.functions.relevance import inverse_frequency
 from reelindex.operators import sketches
 from reelindex.operators.frames import use_all_cores
-from reelindex.operators.skew import salted_join
+from reelindex.operators.skew import join_with_totals
 from reelindex.plans.inputs import catalogue_analyzer, new_index, running_service, table
 from reelindex.search.facets import bucket_counts, in_buckets
 from reelindex.search.postings import postings_of, tokens_of
@@ -35,7 +35,7 @@ def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, [build_first_index, service.run_cycle])
     store.follow(service.documents)
     index = store.open()
-    postings = salted_join(index.postings, index.frequencies, ["field", "term"], spread_by="id")
+    postings = join_with_totals(index.postings, materialize(index.frequencies), ["field", "term"], count="df")
     return postings.select(*_POSTING_COLUMNS, "df")
 
 
