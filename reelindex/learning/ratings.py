@@ -14,28 +14,33 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelindex.operators.frames import union_all
-from reelindex.operators.skew import salted_join
+from reelindex.operators.skew import join_with_totals
 from reelindex.storage.scratch import materialize
 
 
 def estimate_from_traits(items: DataFrame, traits: Mapping[str, DataFrame], smoothing: float = 10.0) -> DataFrame:
     """Add a ``prediction`` to ``items`` (``id``, ``target``), learned from those whose ``target`` is not null.
 
-    Each trait is a frame of distinct ``(id, value)`` rows. Without any target, predictions are null.
+    Each trait is a frame of ``(id, value)`` rows, in which repeats count once, or of each item's ``id``
+    and list of distinct values. Without any target, predictions are null.
     """
     mean = items.agg(F.avg("target")).first()[0]
     if mean is None:
         return items.withColumn("prediction", F.lit(None).cast("double"))
 
-    values = union_all(rows.toDF("id", "value").withColumn("trait", F.lit(name)) for name, rows in traits.items())
+    lists = union_all(_value_lists(rows).withColumn("trait", F.lit(name)) for name, rows in traits.items())
     deviations = items.select("id", (F.col("target") - mean).alias("deviation"))
-    values = materialize(salted_join(values, deviations, "id", spread_by="value"))
-    totals = values.groupBy("trait", "value").agg(F.sum("deviation").alias("total"), F.count("deviation").alias("seen"))
+    # Values are shuffled and stored as lists, so that an item's id isn't repeated for each of them.
+    values = materialize(lists.join(deviations, "id")).withColumn("value", F.explode("values")).drop("values")
+    totals = values.groupBy("trait", "value").agg(
+        F.sum("deviation").alias("total"), F.count("deviation").alias("seen"), F.count("*").alias("holders")
+    )
     # A training item is left out of its own encoding, or a value that only it has would give its target away.
     effect = F.expr(f"(total - coalesce(deviation, 0)) / (seen - int(deviation IS NOT NULL) + {smoothing})")
-    effects = salted_join(values, materialize(totals), ["trait", "value"], spread_by="id").groupBy("id")
+    effects = join_with_totals(values, materialize(totals), ["trait", "value"], count="holders").groupBy("id")
     effects = effects.agg(*(F.avg(F.when(F.col("trait") == name, effect)).alias(name) for name in traits))
 
     encoded = materialize(items.join(effects, "id", "left").fillna(0.0, list(traits)))
@@ -53,3 +58,9 @@ def prediction_error(predictions: DataFrame, actual: str, predicted: str) -> Dat
         f"sqrt(avg(pow({predicted} - {actual}, 2))) AS rmse",
         f"sqrt(avg(pow(baseline - {actual}, 2))) AS baseline_rmse",
     )
+
+
+def _value_lists(trait: DataFrame) -> DataFrame:
+    if isinstance(trait.schema[1].dataType, ArrayType):
+        return trait.toDF("id", "values")
+    return trait.toDF("id", "value").dropna(subset="id").groupBy("id").agg(F.collect_set("value").alias("values"))

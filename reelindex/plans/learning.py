@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.catalogue import CREDITS, FILMS, GENRES
@@ -40,9 +40,9 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     films = tables["film_work"]
     traits = {
         "type": films.select("id", "type"),
-        "genres": links_of(tables, GENRES).select("id", "member_id").distinct(),
-        "people": links_of(tables, CREDITS).select("id", "member_id").distinct(),
-        "words": _words(films),
+        "genres": links_of(tables, GENRES).select("id", "member_id"),
+        "people": links_of(tables, CREDITS).select("id", "member_id"),
+        "words": films.select("id", _word_list()),
     }
     items = films.selectExpr("id", f"{HELD_OUT} AS held_out", "rating", f"if({HELD_OUT}, NULL, rating) AS target")
     on_scale = "CASE WHEN prediction < 0 THEN 0 WHEN prediction > 10 THEN 10 ELSE round(prediction, 6) END"
@@ -58,10 +58,14 @@ def learn_description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_with_topics(use_all_cores(table(spark, data_dir, "movie_docs"), "id").select("id", terms.alias("terms")))
 
 
+def _word_list() -> Column:
+    """The distinct words of a film's title and description."""
+    return F.array_distinct(LOWERCASE_ONLY.slots(F.concat_ws(" ", "title", "description")))
+
+
 def _words(films: DataFrame) -> DataFrame:
-    """The distinct words of each film's title and description."""
-    words = F.array_distinct(LOWERCASE_ONLY.slots(F.concat_ws(" ", "title", "description")))
-    return use_all_cores(films, "id").select("id", F.explode(words).alias("term"))
+    """One row for each film and distinct word of it."""
+    return use_all_cores(films, "id").select("id", F.explode(_word_list()).alias("term"))
 
 
 def _report(name: str, figures: DataFrame) -> None:
