@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from reelindex.functions.times import time_literal
 from reelindex.model import DocumentModel, Entity, Tables
-from reelindex.operators.frames import union_all
+from reelindex.operators.frames import is_small, union_all
 from reelindex.operators.links import join_by_member, join_by_root, links_of, members_of, roots_of
 from reelindex.operators.ordering import with_position
+from reelindex.operators.sieve import likely_matches
 from reelindex.schemas import UNREADABLE
 from reelindex.storage.scratch import materialize, with_known_size
 
@@ -90,7 +91,9 @@ def trace_changes(tables: Tables, model: DocumentModel, changes: DataFrame) -> D
     for relation in model.relations:
         if feed := relation.member.feed:
             changed = changes.where(F.col("feed") == feed).select(F.col("id").alias("member_id"))
-            links = join_by_member(links_of(tables, relation).where(F.col("id").isNotNull()), changed, "left_semi")
+            table = links_of(tables, relation).where(F.col("id").isNotNull())
+            links = table if is_small(changed) else likely_matches(table, changed)
+            links = join_by_member(links, changed, "left_semi", table=table)
             traced.append(links.select("id", F.lit(feed).alias("feed"), F.col("member_id").alias("changed_id")))
     return union_all(traced)
 
