@@ -7,31 +7,38 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from reelindex.functions.times import micros_between
 from reelindex.model import DocumentModel, Relation, Tables
 from reelindex.operators.frames import union_all
+from reelindex.operators.keys import digest
 from reelindex.operators.links import has_listed_role, join_by_member, join_by_root, links_of, members_of, roots_of
 from reelindex.operators.ordering import with_preceding_max
 from reelindex.operators.skew import salted_join
+from reelindex.schemas import TEXT
 
 
 def compare_collections(stored: DataFrame, fresh: DataFrame, ignore_list_order: bool = False) -> DataFrame:
     """One row per ``id`` on which two collections disagree.
 
     ``status`` is ``missing`` (only fresh), ``leftover`` (only stored) or ``stale``. For a stale
-    document, ``fields`` names the columns that differ, sorted. Null equals only null.
+    document, ``fields`` names the columns that differ, sorted. Null equals only null. Texts and
+    lists of them are compared by their SHA-256, so that the documents themselves aren't shuffled.
     """
 
-    def value(side: str, field: StructField) -> Column:
-        column = F.col(f"{side}.{field.name}")
-        return F.sort_array(column) if ignore_list_order and isinstance(field.dataType, ArrayType) else column
+    def value(field: StructField) -> Column:
+        column, kind = F.col(field.name), field.dataType
+        column = F.sort_array(column) if ignore_list_order and isinstance(kind, ArrayType) else column
+        is_alike = stored.schema[field.name].dataType.simpleString() == kind.simpleString()
+        return (digest(column) if is_alike and _is_all_text(kind) else column).alias(field.name)
 
     fields = sorted((field for field in fresh.schema if field.name != "id"), key=lambda field: field.name)
-    differing = [F.when(~value("old", field).eqNullSafe(value("new", field)), field.name) for field in fields]
+    names, values = [field.name for field in fields], list(map(value, fields))
+    differing = [F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), name) for name in names]
     old_id, new_id = F.col("old.id"), F.col("new.id")
-    pairs = stored.alias("old").join(fresh.alias("new"), old_id == new_id, "full")
+    old, new = stored.select("id", *values).alias("old"), fresh.select("id", *values).alias("new")
+    pairs = old.join(new, old_id == new_id, "full")
     return pairs.select(
         F.coalesce(old_id, new_id).alias("id"),
         F.when(old_id.isNull(), "missing").when(new_id.isNull(), "leftover").otherwise("stale").alias("status"),
@@ -128,3 +135,9 @@ def lost_updates(actions: DataFrame) -> DataFrame:
         F.col("rival.built_at").alias("newer_built_at"),
         F.col("is_last").isNotNull().alias("is_last"),
     )
+
+
+def _is_all_text(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_all_text(field.dataType) for field in kind)
+    return _is_all_text(kind.elementType) if isinstance(kind, ArrayType) else kind == TEXT
