@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from reelindex.operators.audits import compare_collections
 from reelindex.operators.changes import ranges_after
 from reelindex.operators.denormalize import denormalize_changed
+from reelindex.operators.sieve import without_keys
 from reelindex.operators.validation import is_storable
 from reelindex.storage import folders
 from reelindex.storage.bulk_files import to_deletions, to_line_pairs, write_actions
@@ -36,6 +37,8 @@ def write_repair(service: SyncService, held: DataFrame, collection: str, folder:
         service.collection.quarantine.add_invalid(built, service.documents.version)
         fresh = built.where(is_storable(model, built)).select(*model.schema.names)
         drift = keep(compare_collections(held, fresh, ignore_list_order=True))
-        updates = to_line_pairs(fresh.join(drift, "id", "left_semi"), collection)
+        wrong = drift.select("id")
+        sound = keep(fresh.select("id").join(wrong, "id", "left_anti"))
+        updates = to_line_pairs(without_keys(fresh.dropna(subset="id"), sound, others=wrong), collection)
         deletions = to_deletions(drift.where("status = 'leftover'"), collection)
         write_actions(updates.unionByName(deletions), folder, chunk_size)
