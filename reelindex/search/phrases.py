@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelindex.operators.frames import in_groupable_parts
 from reelindex.operators.skew import salted_join
 from reelindex.search.index import SearchIndex
 from reelindex.storage.scratch import materialize
@@ -25,10 +26,12 @@ def phrase_hits(index: SearchIndex, phrases: DataFrame) -> DataFrame:
             {"distance": F.col("pos") - F.min("pos").over(phrase), "votes_needed": F.count("*").over(phrase)}
         )
     )
-    matches = salted_join(index.narrowed_to(terms).postings, terms, ["field", "term"], spread_by="id")
+    index = index.narrowed_to(terms)
+    count = index.frequencies.join(terms, ["field", "term"]).agg(F.sum("total_tf")).first()[0]
+    matches = salted_join(index.postings, terms, ["field", "term"], spread_by="id")
     votes = matches.select("request_id", "id", "votes_needed", "distance", F.explode("positions").alias("position"))
     return (
-        votes.repartition("request_id", "id")
+        in_groupable_parts(votes, ["request_id", "id"], count)
         .groupBy("request_id", "id", "votes_needed", F.col("position") - F.col("distance"))
         .count()
         .where(F.col("count") == F.col("votes_needed"))

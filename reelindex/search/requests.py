@@ -30,7 +30,7 @@ from reelindex.operators.ranking import in_rank_order, page_per_group
 from reelindex.search.index import SearchIndex
 from reelindex.search.keywords import completion_hits, exact_hits
 from reelindex.search.phrases import phrase_hits
-from reelindex.search.scoring import PAGE_SIZE, score_hits, term_scores
+from reelindex.search.scoring import PAGE_SIZE, contributions_of, look_up_terms, score_hits
 
 KINDS = ("match", "bool", "nested", "multi_match", "fuzzy", "query_string", "phrase", "term", "prefix")
 
@@ -80,13 +80,14 @@ def clauses_of(requests: DataFrame, mapping: SearchMapping) -> DataFrame:
 
 def scored_hits(index: SearchIndex, documents: DataFrame, requests: DataFrame, mapping: SearchMapping) -> DataFrame:
     """All hits ``(request_id, id, score)`` of the requests of the six scored kinds."""
-    in_texts = term_scores(index, clauses_of(requests, mapping))
+    index, terms = look_up_terms(index, clauses_of(requests, mapping))
+    in_texts, count = contributions_of(index, terms), terms.agg(F.sum("df")).first()[0]
     # An id scores like a term that only one document holds, as one more clause of its request.
     id_score = inverse_frequency(F.lit(1), documents.agg(F.count("*")).scalar())
     as_ids = texts_of(requests, "query_string").withColumn("field", F.lit("id"))
     by_id = exact_hits(documents.select("id"), as_ids, ["id"])
     by_id = by_id.withColumns({"elem": F.lit(-1), "contribution": id_score})
-    return score_hits(in_texts.unionByName(by_id, allowMissingColumns=True))
+    return score_hits(in_texts.unionByName(by_id, allowMissingColumns=True), count)
 
 
 def answer_requests(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelindex.functions.analysis import Analyzer
 from reelindex.functions.relevance import Bm25, best_first
+from reelindex.operators.frames import in_groupable_parts
 from reelindex.operators.ranking import top_per_group
 from reelindex.operators.skew import salted_join
 from reelindex.schemas import FLAG, INT, LONG, TEXT, record
@@ -35,7 +36,12 @@ def query_terms(clauses: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 
 def term_scores(index: SearchIndex, clauses: DataFrame, similarity: Bm25 = Bm25()) -> DataFrame:
-    """One row per clause, unit and matching term: its ``contribution`` and the statistics behind that.
+    """One row per clause, unit and matching term: its ``contribution`` and the statistics behind that."""
+    return contributions_of(*look_up_terms(index, clauses), similarity)
+
+
+def look_up_terms(index: SearchIndex, clauses: DataFrame) -> tuple[SearchIndex, DataFrame]:
+    """The part of the index that the clauses need, and one row per clause and indexed term with its statistics.
 
     The query side is completed and stored first, so that its size is known. While it is small it is
     broadcast, and the postings are never shuffled by term.
@@ -51,21 +57,26 @@ def term_scores(index: SearchIndex, clauses: DataFrame, similarity: Bm25 = Bm25(
     index = index.narrowed_to(terms)
     lengths = index.lengths.selectExpr("field", "units", "total_terms / units AS mean_dl")
     terms = materialize(index.frequencies.drop("total_tf").join(terms, ["field", "term"]).join(lengths, "field"))
+    return index, terms
+
 
+def contributions_of(index: SearchIndex, terms: DataFrame, similarity: Bm25 = Bm25()) -> DataFrame:
+    """The ``term_scores`` for what ``look_up_terms`` gave: ``df`` rows for each of the terms."""
     bm25 = similarity.weight(*map(F.col, ["tf", "dl", "df", "units", "mean_dl"]))
     matches = salted_join(index.postings, terms, ["field", "term"], spread_by="id")
     return matches.withColumn("contribution", F.col("query_tf") * F.col("weight") * bm25)
 
 
-def score_hits(contributions: DataFrame) -> DataFrame:
+def score_hits(contributions: DataFrame, count: int | None = None) -> DataFrame:
     """Sum ``term_scores`` up to one ``(request_id, id, score)`` per hit.
 
     A document with several matching members scores their mean. All three levels share one shuffle,
-    whose key includes the document and so has no hot values.
+    whose key includes the document and so has no hot values. Given the rough ``count`` of the
+    contributions, a task's memory doesn't grow with it.
     """
     by_hit = contributions.select("request_id", "id", "elem", "clause", "must_match", "contribution")
     clauses = (
-        by_hit.repartition("request_id", "id")
+        in_groupable_parts(by_hit, ["request_id", "id"], count)
         .groupBy("request_id", "id", "elem", "must_match", "clause")
         .agg(F.sum("contribution").alias("score"))
     )
