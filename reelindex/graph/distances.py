@@ -7,8 +7,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.operators.frames import union_all
+from reelindex.operators.frames import is_small, union_all
+from reelindex.operators.keys import have_text_ids, unpacked, with_packed_ids
 from reelindex.operators.links import join_by_member, join_by_root
+from reelindex.operators.sieve import likely_matches
 from reelindex.storage.scratch import materialize, scratch_space
 
 
@@ -18,17 +20,30 @@ def member_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
     ``distance`` is the least number of steps, each between two members of one root, and
     ``origin_id`` is the smallest origin that near. A step goes from members to their roots and on
     to those roots' members, so the pairs within a large cast are never formed. While a frontier is
-    small it is broadcast, and the links aren't shuffled.
+    small it is broadcast, and the links aren't shuffled. A large one shuffles little more than its
+    own links, so all steps together move each link only a few times.
     """
-    levels = [materialize(origins.selectExpr("member_id", "member_id AS origin_id", "0 AS distance"))]
+    origins = origins.selectExpr("member_id", "member_id AS origin_id", "0 AS distance")
+    if not have_text_ids([links, origins]):
+        return _search(links, origins)
+    found = _search(with_packed_ids(links), with_packed_ids(origins))
+    return found.withColumn("member_id", unpacked(F.col("member_id")))
+
+
+def _search(links: DataFrame, origins: DataFrame) -> DataFrame:
+    def near(frontier: DataFrame, key: str) -> DataFrame:
+        return links if is_small(frontier) else likely_matches(links, frontier.select(key))
+
+    levels = [materialize(origins)]
     smallest_origin = F.min("origin_id").alias("origin_id")
     with scratch_space(links.sparkSession) as keep:
         links = keep(links)
         for distance in count(1):
             if levels[-1].isEmpty():
                 break
-            roots = keep(join_by_member(links, levels[-1]).groupBy("id").agg(smallest_origin))
-            members = join_by_root(links, roots).groupBy("member_id").agg(smallest_origin)
+            reached = join_by_member(near(levels[-1], "member_id"), levels[-1], table=links)
+            roots = keep(reached.groupBy("id").agg(smallest_origin))
+            members = join_by_root(near(roots, "id"), roots, table=links).groupBy("member_id").agg(smallest_origin)
             # Steps go both ways, so a neighbour that was seen before is on one of the last two levels.
             unseen = members.join(union_all(levels[-2:]), "member_id", "left_anti")
             levels.append(materialize(unseen.withColumn("distance", F.lit(distance))))

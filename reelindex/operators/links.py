@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.model import DocumentModel, Relation, Tables
+from reelindex.operators.frames import is_small
+from reelindex.operators.keys import have_text_ids, unpacked, with_packed_ids
 from reelindex.operators.skew import salted_join
 
 
@@ -46,9 +48,14 @@ def join_by_root(links: DataFrame, lookup: DataFrame, how: str = "inner", table:
 def sound_links(tables: Tables, model: DocumentModel, relation: Relation) -> DataFrame:
     """The distinct ``(id, member_id)`` pairs whose two ends exist, whatever the role."""
     links = links_of(tables, relation)
-    pairs = join_by_root(links.select("id", "member_id"), roots_of(tables, model).select("id"), "left_semi")
-    pairs = join_by_member(pairs, members_of(tables, relation).select("member_id"), "left_semi", table=links)
-    return pairs.select("id", "member_id").distinct()
+    roots, members = roots_of(tables, model).select("id"), members_of(tables, relation).select("member_id")
+    if is_small(members) or not have_text_ids([links, roots, members]):
+        pairs = join_by_root(links.select("id", "member_id"), roots, "left_semi")
+        return join_by_member(pairs, members, "left_semi", table=links).select("id", "member_id").distinct()
+    links, roots, members = map(with_packed_ids, (links.select("id", "member_id"), roots, members))
+    # Spark would move a semi-join ahead of the packing, and shuffle the text after all.
+    pairs = join_by_member(join_by_root(links, roots), members, table=links).distinct()
+    return pairs.select(*(unpacked(F.col(column)).alias(column) for column in links.columns))
 
 
 def has_role(role: str | None) -> Column:
