@@ -147,20 +147,27 @@ def _nested_lists(
     """One row per linked root ``id`` with all lists of the relation, and whether any member has each further flag.
 
     Repeats are dropped before the shuffle, so a group holds no more than the document itself will.
-    With ``pack``, ids travel packed, and the root's stays so.
+    All roles share one set: a task sees only one or two links of most roots, and would send the other
+    roles' empty sets along with each. With ``pack``, ids travel packed, and the root's stays so.
     """
+    roles = list(relation.lists.values())
+
+    def shown(entry: Column) -> Column:
+        key = unpacked(entry["member_id"]) if pack else entry["member_id"]
+        return F.struct(key.alias("id"), entry["name"].alias("name"))
 
     def listed(role: str | None) -> Column:
-        found = F.collect_set(F.when(has_role(role), F.struct(F.col("member_id").alias("id"), "name")))
-        if pack:
-            found = F.transform(found, lambda member: member.withField("id", unpacked(member["id"])))
-        return F.sort_array(found)
+        in_role = F.filter("_entries", lambda entry: entry["role_no"] == roles.index(role))
+        return F.sort_array(F.transform(in_role, shown))
 
     if pack:
         links, members, table = map(with_packed_ids, (links, members, links if table is None else table))
-    lists = (listed(role).alias(name) for name, role in relation.lists.items())
-    flags = (F.bool_or(flag).alias(flag) for flag in members.columns if flag not in ("member_id", "name"))
-    return join_by_member(links, members, table=table).groupBy("id").agg(*lists, *flags)
+    role_no = F.coalesce(*(F.when(has_role(role), number) for number, role in enumerate(roles)))
+    entries = F.collect_set(F.when(role_no.isNotNull(), F.struct(role_no.alias("role_no"), "member_id", "name")))
+    flags = [column for column in members.columns if column not in ("member_id", "name")]
+    by_root = join_by_member(links, members, table=table).groupBy("id")
+    gathered = by_root.agg(entries.alias("_entries"), *(F.bool_or(flag).alias(flag) for flag in flags))
+    return gathered.select("id", *(listed(role).alias(name) for name, role in relation.lists.items()), *flags)
 
 
 def _assemble(
