@@ -10,6 +10,7 @@ from reelindex.operators.changes import trace_changes
 from reelindex.operators.denormalize import denormalize_some
 from reelindex.operators.frames import union_all
 from reelindex.operators.ranking import top_per_group
+from reelindex.operators.sieve import without_keys
 from reelindex.operators.validation import is_valid
 from reelindex.storage.scratch import materialize
 
@@ -23,7 +24,7 @@ def apply_edits(rows: DataFrame, table: str, model: DocumentModel, edits: DataFr
     """One table of the model after its ``final_edits``, each of which replaces or adds a whole row.
 
     An edit carries the row's key as ``id``, a member's name as ``name``, and all other columns under
-    their own names. Link tables are never edited.
+    their own names. Link tables are never edited. Hardly any row is shuffled but those that are replaced.
     """
     entity = next((entity for entity in model.entities if entity.table == table), None)
     if entity is None:
@@ -32,7 +33,7 @@ def apply_edits(rows: DataFrame, table: str, model: DocumentModel, edits: DataFr
     carried_as[entity.key] = "id"
     columns = (F.col(carried_as.get(column, column)).alias(column) for column in rows.columns)
     written = edits.where(F.col("table_name") == table).select(*columns)
-    return rows.join(written, entity.key, "left_anti").unionByName(written)
+    return without_keys(rows, written.select(entity.key)).unionByName(written)
 
 
 def preview_edits(tables: Tables, model: DocumentModel, edits: DataFrame) -> DataFrame:

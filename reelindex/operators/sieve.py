@@ -52,12 +52,17 @@ def with_membership(rows: DataFrame, keys: DataFrame, name: str, others: DataFra
     )
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that ``with_membership`` would flag as false."""
+def without_keys(rows: DataFrame, keys: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """The rows that ``with_membership`` would flag as false.
+
+    Without ``others``, the dropped rows are shuffled, so that suits ``keys`` that are a small share of all.
+    """
     if is_small(keys) or not _hash_alike(rows, keys):
         return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
     members = _Sieve(keys)
-    doubtful = _Sieve(others).passing(members.passing(rows))
+    doubtful = members.passing(rows)
+    if others is not None:
+        doubtful = _Sieve(others).passing(doubtful)
     return members.failing(rows).unionByName(doubtful.join(keys, keys.columns, "left_anti"))
 
 
