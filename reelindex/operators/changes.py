@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelindex.functions.times import time_literal
 from reelindex.model import DocumentModel, Entity, Tables
 from reelindex.operators.frames import is_small, union_all
+from reelindex.operators.keys import aggregate_by_keys
 from reelindex.operators.links import join_by_member, join_by_root, links_of, members_of, roots_of
 from reelindex.operators.ordering import with_position
 from reelindex.operators.sieve import likely_matches
@@ -104,9 +105,9 @@ def reached_by(feed: str) -> str:
 
 
 def reached_roots(tables: Tables, model: DocumentModel, changes: DataFrame) -> DataFrame:
-    """Each ``id`` that ``trace_changes`` finds, once, with a ``reached_by`` flag for every feed."""
+    """Each non-null ``id`` that ``trace_changes`` finds, once, with a ``reached_by`` flag for every feed."""
     flags = (F.bool_or(F.col("feed") == feed).alias(reached_by(feed)) for feed in model.feeds)
-    return trace_changes(tables, model, changes).groupBy("id").agg(*flags)
+    return aggregate_by_keys(trace_changes(tables, model, changes), ["id"], *flags)
 
 
 def affected_roots(tables: Tables, model: DocumentModel, changes: DataFrame) -> DataFrame:

@@ -54,3 +54,19 @@ def unpacked(key: Column) -> Column:
     as_uuid = F.lower(F.concat_ws("-", *(F.hex(F.substring(key, *group)) for group in _UUID_GROUPS)))
     as_it_was = F.substring(key, 1, F.length(key) - len(_PADDING)).cast("string")
     return F.when(F.length(key) == _UUID_BYTES, as_uuid).otherwise(as_it_was)
+
+
+def packable_ids(keys: Sequence[str], *frames: DataFrame) -> list[str]:
+    """Those of the ``keys`` that are ids, and text in all of the frames."""
+    return [key for key in keys if key in _ID_COLUMNS and all(rows.schema[key].dataType == TEXT for rows in frames)]
+
+
+def aggregate_by_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by ``keys``, with ids packed while they are shuffled. As in a join, rows with a null key are left out."""
+    ids, filled = packable_ids(keys, rows), rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    return _with_filled_ids_unpacked(with_packed_ids(filled, ids).groupBy(*keys).agg(*aggregates), ids)
+
+
+def _with_filled_ids_unpacked(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+    # Unless Spark knows that an id is never null, a later join checks that in the scan, by packing and unpacking it.
+    return rows.withColumns({column: F.coalesce(unpacked(F.col(column)), F.lit("")) for column in ids})

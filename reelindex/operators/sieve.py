@@ -62,7 +62,8 @@ def without_keys(rows: DataFrame, keys: DataFrame, others: DataFrame | None = No
     members = _Sieve(keys)
     doubtful = members.passing(rows)
     if others is not None:
-        doubtful = _Sieve(others).passing(doubtful)
+        strangers = _Sieve(others)
+        doubtful, keys = strangers.passing(doubtful), strangers.passing(keys)
     return members.failing(rows).unionByName(doubtful.join(keys, keys.columns, "left_anti"))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from reelindex.functions.literals import is_one_of
 from reelindex.operators.frames import TASK_BYTES, estimated_bytes, input_bytes, is_small, literal_rows, union_all
+from reelindex.operators.keys import aggregate_by_keys
 from reelindex.operators.sieve import likely_matches, without_keys
 from reelindex.schemas import INT, LONG, TEXT, extended
 from reelindex.storage import folders
@@ -252,8 +253,8 @@ class KeyedTable:
         later_keys = later.select(*self.key, VERSION)
         if is_small(later_keys) or 3 * estimated_bytes(later_keys) > 2 * estimated_bytes(later):
             return self._not_older_than(rows, later)
-        stamps = rows.where(self.marker or "true").where(" AND ".join(f"`{key}` IS NOT NULL" for key in self.key))
-        history, newest = stamps.groupBy(*self.key).agg(F.collect_set(VERSION).alias("_all")), F.array_max("_all")
+        history = aggregate_by_keys(rows.where(self.marker or "true"), self.key, F.collect_set(VERSION).alias("_all"))
+        newest = F.array_max("_all")
         hidden = history.select(*self.key, F.explode(F.array_remove("_all", newest)).alias(VERSION))
         return without_keys(rows, hidden, others=history.select(*self.key, newest.alias(VERSION)))
 

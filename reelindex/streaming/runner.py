@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelindex.operators.frames import TASK_BYTES, estimated_bytes
+from reelindex.storage.scratch import COMPRESSION
 
 _SMALLEST_FILE_BYTES = 100_000
 
@@ -27,7 +28,7 @@ def replay(log: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """
     batch_bytes, cores = estimated_bytes(log) // batches, log.sparkSession.sparkContext.defaultParallelism
     files_per_batch = max(1, batch_bytes // TASK_BYTES, min(cores, batch_bytes // _SMALLEST_FILE_BYTES))
-    log.repartition(batches * files_per_batch).write.mode("append").parquet(folder)
+    log.repartition(batches * files_per_batch).write.mode("append").option("compression", COMPRESSION).parquet(folder)
     return read_arrivals(log.sparkSession, folder, log.schema, files_per_batch)
 
 
