@@ -67,6 +67,16 @@ def aggregate_by_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return _with_filled_ids_unpacked(with_packed_ids(filled, ids).groupBy(*keys).agg(*aggregates), ids)
 
 
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in its columns, with ids packed while they are shuffled."""
+    ids = packable_ids(keys.columns, rows, keys)
+    if ids != keys.columns:
+        return rows.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    # Spark would move a semi-join ahead of the packing, and shuffle the text after all.
+    found = with_packed_ids(rows, ids).join(with_packed_ids(keys, ids).distinct(), ids)
+    return _with_filled_ids_unpacked(found, ids).select(*rows.columns)
+
+
 def _with_filled_ids_unpacked(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     # Unless Spark knows that an id is never null, a later join checks that in the scan, by packing and unpacking it.
     return rows.withColumns({column: F.coalesce(unpacked(F.col(column)), F.lit("")) for column in ids})

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from reelindex.functions.literals import is_one_of
 from reelindex.operators.frames import TASK_BYTES, estimated_bytes, input_bytes, is_small, literal_rows, union_all
-from reelindex.operators.keys import aggregate_by_keys
+from reelindex.operators.keys import aggregate_by_keys, matching_rows
 from reelindex.operators.sieve import likely_matches, without_keys
 from reelindex.schemas import INT, LONG, TEXT, extended
 from reelindex.storage import folders
@@ -232,7 +232,7 @@ class KeyedTable:
         if is_small(keys):
             return self._newest_rows(writes, keys.distinct()).drop(VERSION)
         rows = self._without_hidden(likely_matches(self._scan(writes), keys), writes)
-        return (rows.join(keys.distinct(), keys.columns, "left_semi") if exact else rows).select(*self.schema.names)
+        return (matching_rows(rows, keys) if exact else rows).select(*self.schema.names)
 
     def _newest_rows(
         self, writes: Sequence[Write], keys: DataFrame | None = None, buckets: Collection[int] | None = None
