@@ -52,7 +52,7 @@ def denormalize_some(
     """The documents of the roots that ``wanted`` lists once each by ``id``, with its further columns.
 
     Roots and links are narrowed as they are read, so they are shuffled in proportion to the documents
-    built. Where those are few, their links are set aside first, and the members too are only scanned.
+    built. Where those are few, their links are set aside first, and narrow the members in turn.
     """
     (roots, carried), ids = _roots_with_faults(tables, model), wanted.select("id")
     are_few = is_small(ids) and estimated_bytes(ids) < _SMALL_SHARE * estimated_bytes(roots.select("id"))
@@ -64,6 +64,8 @@ def denormalize_some(
         if are_few and not is_small(members):
             # Copies of one link would compress to a file that only looks small enough to broadcast.
             listed = links = with_known_size(links.distinct(), keep)
+            if not is_small(links):
+                members = likely_matches(members, links.select("member_id"))
         lists.append(_nested_lists(links, members, relation, pack, table=listed))
     roots = likely_matches(roots, ids) if pack or not is_small(wanted) else roots
     documents = _assemble(roots, lists, model, pack, wanted)

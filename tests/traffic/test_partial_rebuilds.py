@@ -2,7 +2,7 @@
 
 from reelindex.catalogue import FILMS
 from reelindex.operators.denormalize import denormalize_some
-from tests.support import by_key, frame
+from tests.support import by_key, frame, spark_settings
 from tests.traffic.measuring import CAST_SIZE, key, rows_with, shuffles_of
 
 
@@ -13,3 +13,12 @@ def test_only_the_wanted_films_and_their_credits_are_shuffled(spark, source, exp
     shuffles = shuffles_of(documents)
     assert rows_with("description", shuffles) < 220
     assert rows_with("role", shuffles) < 220 * CAST_SIZE
+
+
+def test_few_films_with_too_many_credits_to_broadcast_shuffle_only_their_own_people(spark, source, expected):
+    wanted = [key(f"f{n}") for n in range(0, 50, 10)]
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+        documents = denormalize_some(source.read_all(FILMS.tables), FILMS, frame(spark, "id string", zip(wanted)))
+        assert by_key(documents) == {film: expected[film] for film in wanted}
+        # Salting copies each of the people twice, and the one genre 32 times.
+        assert rows_with("name", shuffles_of(documents)) == 2 * len(wanted) * CAST_SIZE + 32
