@@ -165,6 +165,15 @@ class KeyedTable:
         """Like ``read``, with a column ``_version`` that tells which write each row came from."""
         return self._newest_rows(self.writes.live(as_of))
 
+    def written_keys(self) -> DataFrame:
+        """The table's keys, each at least once. That takes no shuffle."""
+        return self._scan(self.writes.live()).select(*self.key)
+
+    def versions_of(self, keys: DataFrame) -> DataFrame:
+        """Key and ``_version`` of the rows that match ``keys``. Some rows of other keys may come along."""
+        live = self.writes.live()
+        return self._without_hidden(likely_matches(self._scan(live), keys), live).select(*self.key, VERSION)
+
     def lookup(self, keys: DataFrame, as_of: int | None = None, exact: bool = True) -> DataFrame:
         """The rows of ``read(as_of)`` that match ``keys``, which has all or some of the key's columns.
 

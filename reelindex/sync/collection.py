@@ -51,7 +51,7 @@ class Quarantine:
 
     def unresolved(self, collection: KeyedTable) -> DataFrame:
         """The entries for which no valid document has been stored since. ``is_stored`` tells of an earlier one."""
-        entries = self.table.read().join(collection.read_with_versions().select("id", VERSION), "id", "left")
+        entries = self.table.read().join(collection.versions_of(self.table.written_keys()), "id", "left")
         still_open = entries.where(F.coalesce(VERSION, F.lit(0)) <= F.col("collection_version"))
         return still_open.withColumn("is_stored", F.col(VERSION).isNotNull()).drop(VERSION)
 

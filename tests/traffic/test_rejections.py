@@ -15,3 +15,17 @@ def test_earlier_rejections_of_a_document_are_not_shuffled(spark, expected, tmp_
     still_open = collection.quarantine.unresolved(collection.documents)
     assert still_open.groupBy("collection_version", "is_stored").count().collect() == [(3, True, FILM_COUNT)]
     assert rows_with("reasons", shuffles_of(still_open)) < 1.1 * FILM_COUNT
+
+
+def test_the_ids_of_documents_that_were_never_rejected_are_not_shuffled(spark, expected, tmp_path):
+    def documents(rows, **values):
+        return frame(spark, FILMS.schema, ({**row, **values}.values() for row in rows))
+
+    collection = Collection(spark, FILMS, str(tmp_path / "documents"), str(tmp_path / "quarantine"))
+    new, broken, repaired, *sound = expected.values()
+    collection.documents.replace(documents([broken, repaired, *sound]))
+    collection.quarantine.add_invalid(documents([new, broken, repaired], title=None), collection.documents.version)
+    collection.documents.upsert(documents([repaired, *sound]))
+    still_open = collection.quarantine.unresolved(collection.documents)
+    assert sorted(still_open.select("is_stored", "id").collect()) == [(False, new["id"]), (True, broken["id"])]
+    assert rows_with("id", shuffles_of(still_open)) < 50
