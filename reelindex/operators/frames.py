@@ -39,9 +39,18 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int | None:
-    """The size of all that a frame reads, which no join inflates. None if a source doesn't tell its size."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size())]
+    """The size of all that a frame reads, which no join inflates. None if a source doesn't tell its size.
+
+    Files that the frame scans several times count once.
+    """
+    found = rows._jdf.queryExecution().analyzed().collectLeaves()
+    files, others = {}, []
+    for leaf in map(found.apply, range(found.size())):
+        if leaf.nodeName() == "LogicalRelation":
+            files[leaf.semanticHash()] = leaf
+        else:
+            others.append(leaf)
+    sizes = [int(leaf.stats().sizeInBytes()) for leaf in (*files.values(), *others)]
     return sum(sizes) if max(sizes) < rows.sparkSession._jconf.defaultSizeInBytes() else None
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType
 
 from reelindex.operators.frames import estimated_bytes, is_small, union_all
-from reelindex.operators.keys import key_hash
+from reelindex.operators.keys import aggregate_by_keys, key_hash
 from reelindex.schemas import TEXT
 
 # A filter is a table of 64-bit words, about one for every 64 bytes of keys. A key sets three bits of one word.
@@ -33,21 +33,22 @@ def with_membership(rows: DataFrame, keys: DataFrame, name: str, others: DataFra
     shuffled. ``others`` are all remaining keys of ``rows``, for a caller who has them at hand.
     """
 
-    def joined(some: DataFrame) -> DataFrame:
-        flagged = some.join(keys.distinct().withColumn(name, F.lit(True)), keys.columns, "left")
+    def joined(some: DataFrame, their_keys: DataFrame) -> DataFrame:
+        flagged = some.join(their_keys.distinct().withColumn(name, F.lit(True)), keys.columns, "left")
         return flagged.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
     if is_small(keys) or not _hash_alike(rows, keys):
-        return joined(rows)
+        return joined(rows, keys)
     if others is None:
-        others = rows.select(*keys.columns).distinct().join(keys, keys.columns, "left_anti")
+        both = rows.select(*keys.columns, F.lit(False).alias(name)).unionByName(keys.withColumn(name, F.lit(True)))
+        others = aggregate_by_keys(both, keys.columns, F.bool_or(name).alias(name)).where(~F.col(name)).drop(name)
     members, strangers = _Sieve(keys), _Sieve(others)
     likely = members.passing(rows)
     return union_all(
         [
             members.failing(rows).withColumn(name, F.lit(False)),
             strangers.failing(likely).withColumn(name, F.lit(True)),
-            joined(strangers.passing(likely)),
+            joined(strangers.passing(likely), strangers.passing(keys)),
         ]
     )
 
