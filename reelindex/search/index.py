@@ -176,9 +176,11 @@ class IndexStore:
         return without_keys(written.select("id", *columns), same, others=changed)
 
     def _postings_and_markers(self, documents: DataFrame) -> DataFrame:
+        """Both come from one read and one shuffle of the indexed texts, so no task sorts more than a segment."""
         units, segments = unit_list(documents, self.fields), in_pieces(documents, "id", SEGMENT_BYTES)
-        postings = count_terms(analyze(segments.selectExpr("id", f"inline({units})"), self.analyzer))
-        markers = documents.selectExpr("id", f"{units} AS units")
+        markers = segments.selectExpr("id", f"{units} AS units")
+        # For a plain ``inline``, Spark would filter this side ahead of the shuffle, and could no longer share it.
+        postings = count_terms(analyze(markers.selectExpr("id", "inline_outer(units)"), self.analyzer))
         return postings.unionByName(markers, allowMissingColumns=True)
 
     def _update_statistics(self) -> None:
