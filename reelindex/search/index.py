@@ -26,6 +26,8 @@ from reelindex.storage.totals import RunningTotals
 MAX_PUSHED_TERMS = 5000
 # A task indexes this much of the documents' files, so that it can sort their postings in memory.
 SEGMENT_BYTES = TASK_BYTES // 16
+# Every file of a segment spells out nearly all of its document ids again.
+FILES_PER_SEGMENT = 4
 
 _IS_MARKER = "term IS NULL"
 
@@ -119,6 +121,7 @@ class IndexStore:
             sort_by=("term", "field", "id"),
             bucket_by="coalesce(term, string(id))",
             marker=_IS_MARKER,
+            max_unshuffled_buckets=FILES_PER_SEGMENT,
         )
         frequencies = record(field=TEXT, term=TEXT, df=LONG, total_tf=LONG)
         self.frequencies = RunningTotals(

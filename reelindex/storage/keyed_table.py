@@ -79,6 +79,9 @@ class KeyedTable:
 
     If every write has a row for each of its keys that meets the SQL condition ``marker``, only those
     rows are read to hide older ones.
+
+    A fresh start that is written without a shuffle gets at most ``max_unshuffled_buckets``, a power of two.
+    A lookup then opens one file per writing task, however many buckets there are.
     """
 
     spark: SparkSession
@@ -89,6 +92,7 @@ class KeyedTable:
     bucket_by: str | None = None
     marker: str | None = None
     max_upserts: int = 30
+    max_unshuffled_buckets: int = MAX_FILES_PER_TASK
 
     @cached_property
     def writes(self) -> Writes:
@@ -211,6 +215,8 @@ class KeyedTable:
         if kind == "upsert" and len(self.writes.live()) > self.max_upserts:
             self.compact()
         buckets = _buckets_for(input_bytes(rows)) if kind == "replace" else 0
+        if buckets <= MAX_FILES_PER_TASK:
+            buckets = min(buckets, self.max_unshuffled_buckets)
         write = Write(self._next_version(), kind, progress=progress, buckets=buckets)
         declared = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
         stamped = rows.selectExpr(*declared, f"{write.version}L AS {VERSION}", *(f"`{name}`" for name in further))
