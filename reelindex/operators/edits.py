@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.concurrency import run_together
 from reelindex.model import DocumentModel, Tables
 from reelindex.operators.changes import trace_changes
 from reelindex.operators.denormalize import denormalize_some
@@ -20,6 +23,16 @@ def final_edits(edits: DataFrame) -> DataFrame:
     return top_per_group(edits, ["table_name", "id"], [F.desc("poll_no"), F.desc("edit_id")], 1).drop("rank")
 
 
+def final_edits_by_table(edits: DataFrame, model: DocumentModel) -> dict[str, DataFrame]:
+    """The ``final_edits`` of each table of the model that can be edited, computed once.
+
+    They are stored apart. Spark would otherwise take every edited table to be at least as large as all
+    edits together, and shuffle the links to a small one instead of broadcasting it.
+    """
+    parts = {entity.table: final_edits(edits.where(F.col("table_name") == entity.table)) for entity in model.entities}
+    return dict(zip(parts, run_together(edits.sparkSession, [partial(materialize, rows) for rows in parts.values()])))
+
+
 def apply_edits(rows: DataFrame, table: str, model: DocumentModel, edits: DataFrame) -> DataFrame:
     """One table of the model after its ``final_edits``, each of which replaces or adds a whole row.
 
@@ -41,11 +54,10 @@ def preview_edits(tables: Tables, model: DocumentModel, edits: DataFrame) -> Dat
 
     Only those documents are built, once before and once after the edits.
     """
-    edits = materialize(final_edits(edits))
-    edited = {table: apply_edits(rows, table, model, edits) for table, rows in tables.items()}
+    final = final_edits_by_table(edits, model)
+    edited = {**tables, **{table: apply_edits(tables[table], table, model, rows) for table, rows in final.items()}}
     changes = union_all(
-        edits.where(F.col("table_name") == entity.table).select(F.lit(feed).alias("feed"), "id")
-        for feed, entity in model.feeds.items()
+        final[entity.table].select(F.lit(feed).alias("feed"), "id") for feed, entity in model.feeds.items()
     )
     reached = materialize(trace_changes(edited, model, changes).select("id").distinct())
 
