@@ -20,7 +20,7 @@ from reelindex.schemas import LONG, TEXT, extended, record
 from reelindex.search.postings import UNITS, analyze, analyzed_units, count_terms, posting_schema, unit_list
 from reelindex.storage.keyed_table import KeyedTable, bucket_of
 from reelindex.storage.scratch import Materialize, materialize, scratch_space
-from reelindex.storage.totals import RunningTotals
+from reelindex.storage.totals import RunningTotals, net_change
 
 # Up to this many query terms are handed to the Parquet reader as a filter.
 MAX_PUSHED_TERMS = 5000
@@ -32,13 +32,22 @@ FILES_PER_SEGMENT = 4
 _IS_MARKER = "term IS NULL"
 
 
-def term_frequencies(postings: DataFrame) -> DataFrame:
-    """Per ``field`` and ``term``, the units that hold it (``df``) and all its occurrences (``total_tf``)."""
-    return postings.groupBy("field", "term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+def term_frequencies(postings: DataFrame, with_units: bool = False) -> DataFrame:
+    """Per ``field`` and ``term``, the units that hold it (``df``) and all its occurrences (``total_tf``).
+
+    ``with_units`` adds the ``units`` that the term opens, so that ``field_lengths`` needn't read the postings again.
+    """
+    units = [F.count_if("opens_unit").alias("units")] if with_units else []
+    return postings.groupBy("field", "term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"), *units)
 
 
 def field_lengths(postings: DataFrame) -> DataFrame:
-    """Per ``field``, the ``units`` that have any term and the ``total_terms`` in them."""
+    """Per ``field``, the ``units`` that have any term and the ``total_terms`` in them.
+
+    The ``postings`` of all terms may also come summed up, as ``term_frequencies`` with units.
+    """
+    if "total_tf" in postings.columns:
+        return postings.groupBy("field").agg(F.sum("units").alias("units"), F.sum("total_tf").alias("total_terms"))
     units = postings.where("opens_unit")
     return units.groupBy("field").agg(F.count("*").alias("units"), F.sum("dl").alias("total_terms"))
 
@@ -190,11 +199,22 @@ class IndexStore:
         statistics, current = (self.frequencies, self.lengths), self.postings.version
         behind = {totals.table.progress for totals in statistics} - {current}
         with scratch_space(self.postings.spark) as keep:
-            # Both statistics are usually at the same version, and share what has been replaced since.
-            replaced = {done: keep(self._replaced(done)) for done in behind if not self.postings.replaced_after(done)}
-            updates = [partial(totals.follow, self.postings, replaced.get) for totals in statistics]
+            # Both statistics are usually at the same version, and share one pass over the postings since.
+            changes = {done: keep(self._term_changes(done, current)) for done in behind}
+            updates = [
+                partial(self.frequencies.follow, self.postings, lambda done: changes[done].drop("units")),
+                partial(self.lengths.follow, self.postings, lambda done: keep(field_lengths(changes[done]))),
+            ]
             run_together(self.postings.spark, updates)
 
+    def _term_changes(self, done: int, current: int) -> DataFrame:
+        """By how much each term's counts have moved between two versions; its whole counts after a fresh start."""
+        counts = partial(term_frequencies, with_units=True)
+        if self.postings.replaced_after(done):
+            return counts(_without_markers(self.postings.read(current)))
+        written = _without_markers(self.postings.written_after(done, current))
+        return net_change(counts(written), counts(self._replaced(done)), ["field", "term"])
+
     def _replaced(self, version: int) -> DataFrame:
         """The postings of ``version`` whose documents have been written again."""
         rewritten = self.postings.written_after(version).where(_IS_MARKER).select("id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,25 +27,23 @@ class RunningTotals:
         """The groups that something contributes to, with the options of ``KeyedTable.read``."""
         return self.table.read(as_of, buckets).where(F.col(self._measures[0]) > 0)
 
-    def follow(self, followed: KeyedTable, replaced_since: Callable[[int], DataFrame] | None = None) -> None:
+    def follow(self, followed: KeyedTable, change_since: Callable[[int], DataFrame] | None = None) -> None:
         """Add what was written since the last call, and take back what it replaced.
 
         The totals remember the version that they reflect, so calling this again, or after a crash,
-        counts nothing twice. The replaced rows are looked up in ``followed``, unless ``replaced_since``
-        has a cheaper way to give those of a version.
+        counts nothing twice. The change is worked out from ``followed``, unless ``change_since`` has it stored
+        for that version: one row per key with its ``net_change``, or with its whole sums after a fresh start.
         """
         done, current = self.table.progress, followed.version
         if done == current:
             return
         if followed.replaced_after(done):
-            self.table.replace(self._sum(self.contributions(followed.read(current))), current)
+            sums = change_since(done) if change_since else self._sum(self.contributions(followed.read(current)))
+            self.table.replace(sums, current)
             return
-        written = followed.written_after(done, current)
-        replaced = replaced_since(done) if replaced_since else followed.lookup(written.select(*followed.key), done)
-        taken_back = self.contributions(replaced).withColumns({name: -F.col(name) for name in self._measures})
-        change = self._sum(self.contributions(written).unionByName(taken_back))
         with scratch_space(self.table.spark) as keep:
-            change = keep(change.where(" OR ".join(f"`{name}` != 0" for name in self._measures)))
+            change = change_since(done) if change_since else keep(self._change(followed, done, current))
+            change = change.where(_any_nonzero(self._measures))
             before = self.table.lookup(change.select(*self.table.key))
             self.table.upsert(self._sum(before.unionByName(change)), current)
 
@@ -55,3 +53,19 @@ class RunningTotals:
 
     def _sum(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in self._measures))
+
+    def _change(self, followed: KeyedTable, done: int, current: int) -> DataFrame:
+        written = followed.written_after(done, current)
+        replaced = followed.lookup(written.select(*followed.key), done)
+        return net_change(self.contributions(written), self.contributions(replaced), self.table.key)
+
+
+def net_change(added: DataFrame, taken_back: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of ``added`` less those of ``taken_back``, for the ``keys`` where they differ."""
+    measures = [name for name in added.columns if name not in keys]
+    signed = added.unionByName(taken_back.withColumns({name: -F.col(name) for name in measures}))
+    return signed.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures)).where(_any_nonzero(measures))
+
+
+def _any_nonzero(measures: Sequence[str]) -> str:
+    return " OR ".join(f"`{name}` != 0" for name in measures)

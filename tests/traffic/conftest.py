@@ -7,7 +7,7 @@ from reelindex.catalogue import FILMS
 from reelindex.operators.denormalize import denormalize
 from reelindex.sources.parquet import ParquetSource
 from tests.support import by_key, spark_settings, write_tables
-from tests.traffic.measuring import catalogue_tables, shuffles_of
+from tests.traffic.measuring import catalogue_tables, scans_of, shuffles_of
 
 
 @pytest.fixture(autouse=True)
@@ -39,3 +39,16 @@ def shuffles(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
     return seen
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """The scans of every Parquet write from here on."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, path):
+        seen.extend(scans_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return seen

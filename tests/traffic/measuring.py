@@ -1,4 +1,4 @@
-"""Counting what a frame shuffles, and made-up rows to count it on."""
+"""Counting what a frame reads and shuffles, and made-up rows to count it on."""
 
 from typing import NamedTuple
 from uuid import NAMESPACE_URL, uuid5
@@ -30,6 +30,23 @@ def shuffles_of(rows):
     return found
 
 
+class Scan(NamedTuple):
+    columns: set[str]
+    rows: int
+
+
+def scans_of(rows):
+    """Compute a frame, with adaptive execution off, and describe each of its Parquet scans."""
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    leaves = execution.executedPlan().collectLeaves()
+    return [
+        Scan(set(leaf.schema().fieldNames()), leaf.metrics().apply("numOutputRows").value())
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName().startswith("Scan parquet")
+    ]
+
+
 def rows_with(column, shuffles):
     return sum(shuffle.rows for shuffle in shuffles if column in shuffle.columns)
 
