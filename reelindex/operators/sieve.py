@@ -6,13 +6,14 @@ goes through an ordinary join, so a crowded filter costs more shuffling and neve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType
 
 from reelindex.operators.frames import estimated_bytes, is_small, union_all
 from reelindex.operators.keys import aggregate_by_keys, key_hash
 from reelindex.schemas import TEXT
+from reelindex.storage.scratch import Materialize
 
 # A filter is a table of 64-bit words, about one for every 64 bytes of keys. A key sets three bits of one word.
 MIN_WORDS = 1 << 10
@@ -53,14 +54,21 @@ def with_membership(rows: DataFrame, keys: DataFrame, name: str, others: DataFra
     )
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, others: DataFrame | None = None) -> DataFrame:
+def without_keys(
+    rows: DataFrame, keys: DataFrame, others: DataFrame | None = None, keep: Materialize | None = None
+) -> DataFrame:
     """The rows that ``with_membership`` would flag as false.
 
     Without ``others``, the dropped rows are shuffled, so that suits ``keys`` that are a small share of all.
+    With ``others`` and ``keep``, the keys that the filter gets wrong are worked out at once. If those are few
+    enough to broadcast, no row is left in doubt, and ``rows`` are read once instead of twice.
     """
     if is_small(keys) or not _hash_alike(rows, keys):
         return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
     members = _Sieve(keys)
+    if keep and others is not None and is_small(mistaken := keep(members.passing(others).distinct())):
+        flagged = rows.join(F.broadcast(mistaken.withColumn("_is_mistaken", F.lit(True))), keys.columns, "left")
+        return members.failing(flagged, also=F.col("_is_mistaken").isNotNull()).select(*rows.columns)
     doubtful = members.passing(rows)
     if others is not None:
         strangers = _Sieve(others)
@@ -82,8 +90,8 @@ class _Sieve:
     def passing(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._words, self._passes, "left_semi")
 
-    def failing(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._words, self._passes, "left_anti")
+    def failing(self, rows: DataFrame, also: Column | None = None) -> DataFrame:
+        return rows.join(self._words, self._passes if also is None else self._passes & ~also, "left_anti")
 
 
 def _hash_alike(rows: DataFrame, keys: DataFrame) -> bool:

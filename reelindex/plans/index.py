@@ -34,7 +34,7 @@ def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     build_first_index = partial(store.build, service.documents.read(), progress=service.documents.version)
     run_together(spark, [build_first_index, service.run_cycle])
     store.follow(service.documents)
-    index = store.open()
+    index = store.open(keep=materialize)
     postings = join_with_totals(index.postings, materialize(index.frequencies), ["field", "term"], count="df")
     return postings.select(*_POSTING_COLUMNS, "df")
 

@@ -142,13 +142,13 @@ class IndexStore:
             field_lengths,
         )
 
-    def open(self) -> SearchIndex:
-        """The index as it is stored now."""
+    def open(self, keep: Materialize | None = None) -> SearchIndex:
+        """The index as it is stored now. ``keep`` is for a reader of all postings, as in ``KeyedTable.read``."""
         postings_version, frequencies_version = self.postings.version, self.frequencies.table.version
         lengths = self.lengths.read()
 
         def open_only(buckets: Collection[int] | None) -> SearchIndex:
-            postings = _without_markers(self.postings.read(postings_version, buckets))
+            postings = _without_markers(self.postings.read(postings_version, buckets, keep))
             return SearchIndex(self.analyzer, postings, self.frequencies.read(frequencies_version, buckets), lengths)
 
         return replace(open_only(None), open_only=open_only)

@@ -26,7 +26,7 @@ from reelindex.operators.keys import aggregate_by_keys, matching_rows
 from reelindex.operators.sieve import likely_matches, without_keys
 from reelindex.schemas import INT, LONG, TEXT, extended
 from reelindex.storage import folders
-from reelindex.storage.scratch import COMPRESSION
+from reelindex.storage.scratch import COMPRESSION, Materialize
 from reelindex.storage.versions import Write, Writes
 
 VERSION = "_version"
@@ -158,12 +158,15 @@ class KeyedTable:
         write = Write(self._next_version(), "compact", since, self.progress, _buckets_for(sum(sizes[kept:])))
         self._store(self._newest_rows(live[kept:]), write)
 
-    def read(self, as_of: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+    def read(
+        self, as_of: int | None = None, buckets: Collection[int] | None = None, keep: Materialize | None = None
+    ) -> DataFrame:
         """The table as it is now, or as it was at an earlier version.
 
         With ``buckets``, which are values of ``bucket_of``, rows of other buckets may be left unread.
+        With ``keep``, a job on the keys may run at once, to spare a reader of all rows a second pass over them.
         """
-        return self._newest_rows(self.writes.live(as_of), buckets=buckets).drop(VERSION)
+        return self._newest_rows(self.writes.live(as_of), buckets=buckets, keep=keep).drop(VERSION)
 
     def read_with_versions(self, as_of: int | None = None) -> DataFrame:
         """Like ``read``, with a column ``_version`` that tells which write each row came from."""
@@ -250,15 +253,19 @@ class KeyedTable:
         return (matching_rows(rows, keys) if exact else rows).select(*self.schema.names)
 
     def _newest_rows(
-        self, writes: Sequence[Write], keys: DataFrame | None = None, buckets: Collection[int] | None = None
+        self,
+        writes: Sequence[Write],
+        keys: DataFrame | None = None,
+        buckets: Collection[int] | None = None,
+        keep: Materialize | None = None,
     ) -> DataFrame:
         rows = self._scan(writes, keys, buckets)
         if len(writes) < 2 or (keys is None and buckets is None):
-            return self._without_hidden(rows, writes)
+            return self._without_hidden(rows, writes, keep)
         later = self._scan(writes[1:], keys, buckets if self._bucket_value in self.key else None)
         return self._not_older_than(rows, later)
 
-    def _without_hidden(self, rows: DataFrame, writes: Sequence[Write]) -> DataFrame:
+    def _without_hidden(self, rows: DataFrame, writes: Sequence[Write], keep: Materialize | None = None) -> DataFrame:
         """The newest among ``rows``, which hold either all or none of a key's rows in ``writes``."""
         if len(writes) < 2:
             return rows
@@ -271,7 +278,7 @@ class KeyedTable:
         history = aggregate_by_keys(rows.where(self.marker or "true"), self.key, F.collect_set(VERSION).alias("_all"))
         newest = F.array_max("_all")
         hidden = history.select(*self.key, F.explode(F.array_remove("_all", newest)).alias(VERSION))
-        return without_keys(rows, hidden, others=history.select(*self.key, newest.alias(VERSION)))
+        return without_keys(rows, hidden, others=history.select(*self.key, newest.alias(VERSION)), keep=keep)
 
     def _not_older_than(self, rows: DataFrame, later: DataFrame) -> DataFrame:
         later = later.where(self.marker or "true").groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
