resumable_backfill: build the documents of large steps once per run

Symptom: Every large step read and joined the whole catalogue again, to build nearly the same documents as the step before.
Evidence: On the large input each of the four steps read 2,337,582 rows and shuffled 129 MB for its build, out of 14,620,593 rows and 566 MB in all.
Fix: A run builds the documents of its large steps together, with a flag per step, into scratch files. Each step still stores its own documents and then its cursors. If the source's files change, or the source can't tell, a step builds anew as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1741 -> 1425 s, shuffle 5.66 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 7.72 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 312 -> 174 MB; at 6 GB of input CPU 6973 -> 5364 s, shuffle 35.51 -> 20.32 GB, spill 0.00 -> 0.00 GB, read 46.73 -> 46.13 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 302 -> 478 MB; with hot keys, at 1 GB of input CPU 1607 -> 1402 s, shuffle 5.19 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.70 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 458 -> 231 MB.

@@ -99,9 +99,9 @@ def trace_changes(tables: Tables, model: DocumentModel, changes: DataFrame) -> D
     return union_all(traced)
 
 
-def reached_by(feed: str) -> str:
-    """The name of the column that tells whether a change of ``feed`` reaches a root."""
-    return f"_reached_by_{feed}"
+def reached_by(feed: str, cycle: int = 0) -> str:
+    """The name of the column that tells whether a change of ``feed`` reaches a root, now or in a later ``cycle``."""
+    return f"_reached_in_{cycle}_by_{feed}" if cycle else f"_reached_by_{feed}"
 
 
 def reached_roots(tables: Tables, model: DocumentModel, changes: DataFrame) -> DataFrame:

@@ -72,29 +72,44 @@ def denormalize_some(
     return documents.select(*model.schema.names, *carried, *wanted.drop("id").columns)
 
 
-def denormalize_changed(tables: Tables, model: DocumentModel, ranges: Mapping[str, TimeRange]) -> DataFrame:
+def denormalize_changed(
+    tables: Tables, model: DocumentModel, ranges: Mapping[str, TimeRange], *later: Mapping[str, TimeRange]
+) -> DataFrame:
     """The documents that the feeds' changes within ``ranges`` reach, with a ``reached_by`` flag for every feed.
 
     For changes that reach nearly all documents. The flags travel with the members' names, so the
     links are read and shuffled once, instead of once to trace the changes and once to build.
+    The ranges of ``later`` cycles add their documents and flags, for ``reached_in`` to tell apart.
     """
+    cycles = dict(enumerate([ranges, *later]))
 
-    def flags(entity: Entity) -> list[Column]:
-        times = ranges.get(entity.feed)
+    def flag(entity: Entity, cycle: int) -> Column:
+        times = cycles[cycle].get(entity.feed)
         changed = times.contains(F.col(entity.changed_at)) if times else F.lit(False)
-        return [(changed | has_unreadable_time(tables, entity)).alias(reached_by(entity.feed))] if entity.feed else []
+        return (changed | has_unreadable_time(tables, entity)).alias(reached_by(entity.feed, cycle))
+
+    def flags(entity: Entity) -> list[Column]:
+        return [flag(entity, cycle) for cycle in cycles] if entity.feed else []
 
     lists, pack = [], _is_worth_packing(tables, model)
     for relation in model.relations:
         members = members_of(tables, relation, *flags(relation.member))
         lists.append(_nested_lists(links_of(tables, relation).dropna(subset="id"), members, relation, pack))
 
-    names = list(map(reached_by, model.feeds))
+    names = [reached_by(feed, cycle) for cycle in cycles for feed in model.feeds]
     roots, carried = _roots_with_faults(tables, model, *flags(model.root))
     documents = _assemble(roots, lists, model, pack).fillna(False, names)
     return documents.where(F.array_contains(F.array(*names), True)).select(*model.schema.names, *carried, *names)
 
 
+def reached_in(documents: DataFrame, model: DocumentModel, cycle: int) -> DataFrame:
+    """Of what ``denormalize_changed`` gave for several cycles, what it would give for one, counted from 0."""
+    flags = {reached_by(feed): F.col(reached_by(feed, cycle)) for feed in model.feeds}
+    carried = [UNREADABLE] if UNREADABLE in documents.columns else []
+    reached = documents.withColumns(flags).where(F.array_contains(F.array(*flags), True))
+    return reached.select(*model.schema.names, *carried, *flags)
+
+
 def loadable_documents(tables: Tables, model: DocumentModel) -> DataFrame:
     """The documents that a first load stores: valid, and within reach of a row that has a timestamp."""
     documents = denormalize_changed(tables, model, ranges_after(model, {}))

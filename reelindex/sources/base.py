@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,6 +52,10 @@ class Source(ABC):
         """Fail unless the tables are really there, before a job concludes anything from absent rows."""
         self.read_all(tables)
 
+    def revision(self, tables: Iterable[str]) -> Hashable | None:
+        """A value that stays equal only while the tables are unchanged; ``None`` if the source can't tell."""
+        return None
+
     def is_outage(self, error: Exception) -> bool:
         """Whether a job failed because the source was unreachable, so that trying again later may help."""
         return isinstance(error, (ConnectionError, TimeoutError))

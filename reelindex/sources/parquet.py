@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Hashable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +11,7 @@ from reelindex.operators.frames import input_bytes
 from reelindex.schemas import TABLE_SCHEMAS
 from reelindex.sources.base import Source
 from reelindex.sources.conversion import convert
+from reelindex.storage.folders import file_stamps
 
 
 class ParquetSource(Source):
@@ -36,6 +37,10 @@ class ParquetSource(Source):
             if not input_bytes(rows):
                 raise FileNotFoundError(f"{self.path_of(table)} holds no Parquet file")
 
+    def revision(self, tables: Iterable[str]) -> Hashable:
+        """Parquet is changed only by adding, removing or rewriting files."""
+        return tuple(file_stamps(self.spark, self.path_of(table)) for table in tables)
+
     def _scan(self, table: str, schema: StructType) -> DataFrame:
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         if self.untyped:

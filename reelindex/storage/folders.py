@@ -31,5 +31,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(listing[1:-1].removeprefix(parent).split(f",{parent}"))
 
 
+def file_stamps(spark: SparkSession, path: str) -> frozenset[tuple[str, int, int]]:
+    """Path, size and modification time of every file at or below ``path``."""
+    files, hadoop_path = file_system(spark, path)
+    entries, stamps = list(files.globStatus(hadoop_path) or ()), set()
+    while entries:
+        entry = entries.pop()
+        if entry.isDirectory():
+            entries.extend(files.listStatus(entry.getPath()))
+        else:
+            stamps.add((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+    return frozenset(stamps)
+
+
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelindex.operators.changes import batch_manifest, ranges_after, scan_changes
+from reelindex.operators.changes import TimeRange, batch_manifest, ranges_after, scan_changes
 from reelindex.schemas import FLAG, LONG, TEXT, TIME, record
 from reelindex.storage.keyed_table import KeyedTable
-from reelindex.sync.service import FeedReport, SyncService
+from reelindex.storage.scratch import scratch_space
+from reelindex.sync.service import SWEEPING_SHARE, FeedReport, SyncService
+from reelindex.sync.shared_build import SharedBuild
 
 MANIFEST = record(feed=TEXT, batch_no=LONG, changes=LONG, high_water_mark=TIME, splits_tie=FLAG)
 
+Step = Mapping[str, TimeRange]
+
+# No feed has more steps that are large enough to share a build.
+_STEPS_AHEAD = int(1 / SWEEPING_SHARE)
+
 
 class Backfill:
     """Plans the load once, as a stored manifest of batches, and executes whatever the cursors haven't passed.
 
     In each step every feed takes ``batches_per_step`` batches of ``batch_size`` changes, or else its batches'
     share of so many ``steps``. It takes further ones while a stop would split rows with one timestamp.
+    Steps that each reach most documents share one pass over the source, for as long as that is unchanged.
     """
 
     def __init__(
@@ -41,24 +52,57 @@ class Backfill:
         self.service.documents.create_if_missing()
         if not self.manifest.version:
             self.service.despite_outages(self._plan)
-        while marks := self._next_marks():
-            reports = self.service.run_cycle(marks, up_to=marks)
-            # The row at a mark may have been stamped anew since the planning. The step has still covered the mark.
-            if {report.feed: report.cursor for report in reports} != marks:
-                self.service.cursors.save(marks)
-            yield reports
+        while steps := self._next_steps():
+            yield from self._run_steps(steps)
+
+    def _run_steps(self, steps: Sequence[Step]) -> Iterator[list[FeedReport]]:
+        """Stops early if the caller moves the cursors between two steps, since the rest must then be planned anew."""
+        service, cursors = self.service, self.service.cursors
+        with scratch_space(service.source.spark) as keep:
+            shared = SharedBuild(service.source, service.model, self._large(steps), keep)
+            for step in steps:
+                marks = {feed: times.up_to for feed, times in step.items()}
+                reports = service.run_cycle(marks, up_to=marks, shared=shared)
+                # The row at a mark may have been stamped anew since the planning. The step has still covered the mark.
+                if {report.feed: report.cursor for report in reports} != marks:
+                    cursors.save(marks)
+                saved = cursors.table.version
+                yield reports
+                if cursors.table.version != saved:
+                    return
 
     def _plan(self) -> None:
         model = self.service.model
         tables = self.service.source.read_all(entity.table for entity in model.feeds.values())
         self.manifest.replace(batch_manifest(scan_changes(tables, model, ranges_after(model, {})), self.batch_size))
 
-    def _next_marks(self) -> dict[str, datetime]:
+    def _next_steps(self) -> list[Step]:
+        """The ranges of the next few steps behind the saved cursors."""
+        steps, cursors = [], self.service.cursors.load(self.service.model.feeds)
+        while len(steps) < _STEPS_AHEAD and (marks := self._next_marks(cursors)):
+            steps.append(self.service.ranges_of(marks, cursors, up_to=marks))
+            cursors |= marks
+        return steps
+
+    def _next_marks(self, cursors: Mapping[str, datetime]) -> dict[str, datetime]:
         """For each feed with batches left, the time at which its next step ends."""
         mark, number = F.col("high_water_mark"), F.col("batch_no")
-        batches = self.manifest.read().join(self.service.cursors.table.read(), "feed", "left")
-        pending = batches.where(F.col("updated_at").isNull() | (mark > F.col("updated_at")))
+        pending = self.manifest.read().where(_ends_within(ranges_after(self.service.model, cursors)))
         per_step = self.batches_per_step or F.ceil((F.max(number) + 1) / self.steps)
         least = pending.groupBy("feed").agg((F.min(number) + per_step - 1).alias("least"))
         safe_stop = F.min(F.when((number >= F.col("least")) & ~F.col("splits_tie"), mark))
         return dict(pending.join(least, "feed").groupBy("feed").agg(F.coalesce(safe_stop, F.max(mark))).collect())
+
+    def _large(self, steps: Sequence[Step]) -> list[Step]:
+        """Those of the ``steps`` that take enough of a member feed to reach most documents."""
+        changes = F.col("changes")
+        is_large = (F.sum(F.when(_ends_within(step), changes)) >= SWEEPING_SHARE * F.sum(changes) for step in steps)
+        by_feed = dict(self.manifest.read().groupBy("feed").agg(F.array(*is_large)).collect())
+        by_feed.pop(self.service.model.root.feed, None)
+        return [step for step, *verdicts in zip(steps, *by_feed.values()) if any(verdicts)]
+
+
+def _ends_within(ranges: Mapping[str, TimeRange]) -> Column:
+    """Whether a batch of the manifest ends within its feed's range."""
+    mark = F.col("high_water_mark")
+    return reduce(or_, ((F.col("feed") == feed) & times.contains(mark) for feed, times in ranges.items()))

@@ -78,12 +78,17 @@ class Collection:
             documents = denormalize_some(source.read_for_roots(self.model, reached), self.model, reached, keep)
             return self._store(documents, replace=False)
 
-    def load(self, source: Source, ranges: Mapping[str, TimeRange], replace: bool = False) -> Screening:
+    def load(
+        self, source: Source, ranges: Mapping[str, TimeRange], replace: bool = False, built: DataFrame | None = None
+    ) -> Screening:
         """Like ``update`` for all changes within ``ranges``, when those reach nearly every document.
 
-        With ``replace`` the result takes the place of the whole collection.
+        With ``replace`` the result takes the place of the whole collection. ``built`` are those documents,
+        for a caller who has them at hand.
         """
-        return self._store(denormalize_changed(source.read_all(self.model.tables), self.model, ranges), replace)
+        if built is None:
+            built = denormalize_changed(source.read_all(self.model.tables), self.model, ranges)
+        return self._store(built, replace)
 
     def tallies(self, outcome: Screening) -> dict[str, Tally]:
         """Each feed's share of what ``update`` or ``load`` did. Only the stored flags are read."""

@@ -26,13 +26,14 @@ from reelindex.storage.keyed_table import KeyedTable, Screening
 from reelindex.storage.scratch import scratch_space, with_known_size
 from reelindex.sync.collection import Collection
 from reelindex.sync.settings import SyncSettings
+from reelindex.sync.shared_build import SharedBuild
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
 # Once this share of a large member table has changed, most documents are reached: each has several members.
-_SWEEPING_SHARE = 0.25
+SWEEPING_SHARE = 0.25
 
 # Brings something derived from the collection up to date, such as a search index. One that delivers
 # documents gives the number that the receiver has refused.
@@ -85,18 +86,29 @@ class SyncService:
         backlog = feeds.toDF("feed", "cursor").join(pending, "feed", "left")
         return backlog.withColumnRenamed("updated_at", "newest").fillna({"changes": 0})
 
+    def ranges_of(
+        self, feeds: Iterable[str], cursors: Mapping[str, datetime], up_to: Mapping[str, datetime]
+    ) -> dict[str, TimeRange]:
+        """The times that a cycle of ``feeds`` looks at, the overlap included."""
+        starts = {feed: shifted(cursor, -self.settings.overlap) for feed, cursor in cursors.items()}
+        return {feed: TimeRange(starts.get(feed), up_to.get(feed)) for feed in feeds}
+
     def run_cycle(
-        self, feeds: Iterable[str] | None = None, up_to: Mapping[str, datetime] | None = None
+        self,
+        feeds: Iterable[str] | None = None,
+        up_to: Mapping[str, datetime] | None = None,
+        shared: SharedBuild | None = None,
     ) -> list[FeedReport]:
         """Take the pending changes of ``feeds`` (all by default) and report on those that had any.
 
         A feed without a cursor takes everything, so the first cycle is the full load. ``up_to``
-        leaves a feed's later changes for another cycle.
+        leaves a feed's later changes for another cycle. A cycle that reaches most documents takes them
+        from the ``shared`` build, if that has them.
         """
         feeds = list(self.model.feeds if feeds is None else feeds)
         if unknown := [feed for feed in feeds if feed not in self.model.feeds]:
             raise ValueError(f"unknown feeds {unknown}; the model has {list(self.model.feeds)}")
-        return self.despite_outages(partial(self._run_cycle, feeds, self.cursors.load(feeds), up_to or {}))
+        return self.despite_outages(partial(self._run_cycle, feeds, self.cursors.load(feeds), up_to or {}, shared))
 
     def poll(self) -> Iterator[list[FeedReport]]:
         """Run cycles of all feeds for as long as the caller iterates, with a pause between them."""
@@ -134,10 +146,13 @@ class SyncService:
         return self._commit(marks, outcome, newest, saved={})
 
     def _run_cycle(
-        self, feeds: Sequence[str], cursors: Mapping[str, datetime], up_to: Mapping[str, datetime]
+        self,
+        feeds: Sequence[str],
+        cursors: Mapping[str, datetime],
+        up_to: Mapping[str, datetime],
+        shared: SharedBuild | None = None,
     ) -> list[FeedReport]:
-        starts = {feed: shifted(cursor, -self.settings.overlap) for feed, cursor in cursors.items()}
-        ranges = {feed: TimeRange(starts.get(feed), up_to.get(feed)) for feed in feeds}
+        ranges = self.ranges_of(feeds, cursors, up_to)
         is_load = ranges.get(self.model.root.feed) == TimeRange()
 
         with self.documents.writes.listed_once(), scratch_space(self.source.spark) as keep:
@@ -154,8 +169,9 @@ class SyncService:
                 return []
 
             if is_load or self._are_sweeping(marks):
-                closed = {feed: TimeRange(starts.get(feed), mark.updated_at) for feed, mark in marks.items()}
-                outcome = self.collection.load(self.source, closed, replace=is_load and is_new)
+                closed = {feed: TimeRange(ranges[feed].after, mark.updated_at) for feed, mark in marks.items()}
+                built = shared.documents(ranges) if shared else None
+                outcome = self.collection.load(self.source, closed, replace=is_load and is_new, built=built)
             else:
                 taken = union_all([changes.select("feed", "id"), *undated_changes(tables, self.model, feeds)])
                 outcome = self.collection.update(self.source, taken)
@@ -169,7 +185,7 @@ class SyncService:
             return False
         members = {feed: tables[self.model.feeds[feed].table] for feed in marks if feed != self.model.root.feed}
         return any(
-            not is_small(rows) and input_bytes(rows) and marks[feed].changes >= _SWEEPING_SHARE * rows.count()
+            not is_small(rows) and input_bytes(rows) and marks[feed].changes >= SWEEPING_SHARE * rows.count()
             for feed, rows in members.items()
         )
 
